@@ -20,7 +20,8 @@ def sql_result(data_dir, sql):
         for name in TABLES:
             path = table_path(data_dir, name)
             if os.path.exists(path):
-                database.execute(f"CREATE VIEW {name} AS FROM read_parquet('{path}')")
+                files = f"{path}/*.parquet" if os.path.isdir(path) else path
+                database.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
         result = database.sql(sql)
         return result.columns, [_plain(row) for row in result.fetchall()]
 

@@ -1,0 +1,23 @@
+"""Every query that has reference SQL returns the same rows as that SQL on the recorded tables."""
+
+import importlib
+import pkgutil
+
+import pytest
+
+from tests.compare import assert_matches_sql
+from tiltbook import plans
+
+
+def _cases():
+    for module in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
+        if module.name.endswith("_sql"):
+            queries = importlib.import_module(module.name.removesuffix("_sql"))
+            for name, sql in vars(importlib.import_module(module.name)).items():
+                if isinstance(sql, str) and sql.lstrip().startswith(("WITH", "SELECT")):
+                    yield pytest.param(getattr(queries, name.lower()), sql, id=name.lower())
+
+
+@pytest.mark.parametrize(("query", "sql"), list(_cases()))
+def test_query_matches_its_sql(spark, data_dir, query, sql):
+    assert assert_matches_sql(query(spark, data_dir), data_dir, sql)

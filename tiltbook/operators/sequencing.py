@@ -117,28 +117,10 @@ def sequence(openings: DataFrame, diffs: DataFrame, slices: Slices, warmup: int
     rows = rows.unionByName(openings.withColumn("opening", F.lit(True)), allowMissingColumns=True)
     rows = slices.assign(rows, F.when(~F.col("opening"), F.col("arrival_seq")))
     if slices.any_cut:
-        rows = rows.unionByName(_slice_openings(rows, slices), allowMissingColumns=True)
-
-    earlier = _earlier_rows(slices)
-    placed = rows.withColumns(
-        {
-            "id_before": F.max("final_update_id").over(earlier),
-            "in_warmup": F.coalesce(F.sum("diff_count").over(earlier), F.lit(0)) < warmup,
-            "_opened": F.bool_or("opening").over(earlier),
-        }
-    )
-    status = (
-        F.when(F.col("opening"), None)
-        .when(F.col("final_update_id").isNull(), MALFORMED)
-        .when(~F.col("_opened").eqNullSafe(True), NO_SNAPSHOT)
-        .when(F.bool_or(F.col("ended") | _skips_updates()).over(earlier), AFTER_GAP)
-        .when(F.col("final_update_id") <= F.col("id_before"), STALE)
-        .when(_skips_updates(), GAP)
-        .otherwise(APPLIED)
-    )
-    publishes = ~F.col("opening") & F.col("status").isin(APPLIED, STALE) & ~F.col("in_warmup")
-    classified = placed.withColumn("status", status).withColumn("publishes", publishes)
-    return SessionLog(classified.drop("_opened"), slices)
+        derived = _slice_openings(rows, slices).withColumn("_derived", F.lit(True))
+        classified = _classify(rows.unionByName(derived, allowMissingColumns=True), slices, warmup)
+        return SessionLog(classified.where(F.col("_derived").isNull()).drop("_derived"), slices)
+    return SessionLog(_classify(rows, slices, warmup), slices)
 
 
 def align_diffs(snapshots: DataFrame, diffs: DataFrame) -> DataFrame:
@@ -205,6 +187,28 @@ def _skips_updates() -> Column:
     return F.col("id_before") < _needed_id()
 
 
+def _classify(rows: DataFrame, slices: Slices, warmup: int) -> DataFrame:
+    earlier = _earlier_rows(slices)
+    placed = rows.withColumns(
+        {
+            "id_before": F.max("final_update_id").over(earlier),
+            "in_warmup": F.coalesce(F.sum("diff_count").over(earlier), F.lit(0)) < warmup,
+            "_opened": F.bool_or("opening").over(earlier),
+        }
+    )
+    status = (
+        F.when(F.col("opening"), None)
+        .when(F.col("final_update_id").isNull(), MALFORMED)
+        .when(~F.col("_opened").eqNullSafe(True), NO_SNAPSHOT)
+        .when(F.bool_or(F.col("ended") | _skips_updates()).over(earlier), AFTER_GAP)
+        .when(F.col("final_update_id") <= F.col("id_before"), STALE)
+        .when(_skips_updates(), GAP)
+        .otherwise(APPLIED)
+    )
+    publishes = ~F.col("opening") & F.col("status").isin(APPLIED, STALE) & ~F.col("in_warmup")
+    return placed.withColumn("status", status).withColumn("publishes", publishes).drop("_opened")
+
+
 def _slice_openings(rows: DataFrame, slices: Slices) -> DataFrame:
     """An opening row for every slice of a long session but the first.
 

@@ -82,7 +82,7 @@ def with_earlier_max(rows: DataFrame, order: str, value: str, name: str) -> Data
     ``rows`` is read three times, and should be stored. Both columns are ``bigint`` and ``order`` is unique.
     """
     budget = _slice_budget(rows.sparkSession)
-    cuts = sorted(set(rows.agg(_quantiles(order, budget)).first()[0] or []))
+    cuts = sorted(set(rows.agg(_quantiles(order, budget)).first()[0] or [0]))
     sliced = _locate(rows, _long_array(cuts), len(cuts), F.col(order))
     peaks = dict(sliced.groupBy("slice").agg(F.max(value)).collect())
     carried = accumulate((peaks.get(index) for index in range(-1, len(cuts))), _greater)
