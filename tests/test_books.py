@@ -144,7 +144,7 @@ def test_book_as_of_uses_the_latest_session_before_the_instant(spark):
 
 def test_level_table_ignores_where_loads_are_cut_and_repeated_loads(spark, random_dir, tmp_path):
     snapshots = read_table(spark, random_dir, "depth_snapshots")
-    diffs = read_table(spark, random_dir, "depth_diffs").where("final_update_id is not null")
+    diffs = read_table(spark, random_dir, "depth_diffs")
     store = BookStore(spark, str(tmp_path))
     store.merge(snapshots.limit(0), diffs.where("arrival_seq < 50"))
     store.merge(snapshots, diffs.where("arrival_seq between 50 and 200"))

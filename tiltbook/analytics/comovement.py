@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 
 from tiltbook.functions.clock import HOUR, SECOND
 from tiltbook.operators.components import connected_components
+from tiltbook.operators.slicing import spread
 from tiltbook.operators.timeline import in_hours_with_margin
+from tiltbook.sources.files import checkpointed
 
 _MOMENTS = (
     "symbol_a string, symbol_b string, lag_seconds int, pairs bigint, "
@@ -36,8 +38,9 @@ def pair_correlations(
     def tile_moments(tile: pa.Table) -> pa.Table:
         return _tile_moments(tile, lags)
 
-    tiles = _tiles(history, max_lag, min_pairs, block_symbols)
-    moments = tiles.groupBy("hour", "low_block", "high_block").applyInArrow(tile_moments, _MOMENTS)
+    tile = ("hour", "low_block", "high_block")
+    tiles = spread(_tiles(history, max_lag, min_pairs, block_symbols), *tile)
+    moments = tiles.groupBy(*tile).applyInArrow(tile_moments, _MOMENTS)
 
     pairs = F.col("pairs")
 
@@ -69,14 +72,16 @@ def correlated_groups(history: DataFrame, min_correlation: float = 0.5, min_pair
 
 def _tiles(history: DataFrame, max_lag: int, min_pairs: int, block_symbols: int) -> DataFrame:
     """Each symbol's hour as one row, copied to every pair of that hour's blocks that includes its own."""
-    frequent = history.groupBy("symbol").count().where(F.col("count") >= min_pairs)
     second = ((F.col("window_start") - F.col("hour")) / SECOND).cast("int")
-    vectors = (
+    packed = checkpointed(
         in_hours_with_margin(history, after=max_lag * SECOND)
+        .repartition("symbol", "hour")
         .groupBy("symbol", "hour")
         .agg(F.collect_list(F.struct(second.alias("second"), "imbalance")).alias("points"))
-        .join(frequent, "symbol", "left_semi")
     )
+    # A symbol with fewer rows than that cannot reach ``min_pairs`` with any partner.
+    frequent = packed.groupBy("symbol").agg(F.sum(F.array_size("points")).alias("rows")).where(F.col("rows") >= min_pairs)
+    vectors = packed.join(frequent, "symbol", "left_semi")
     blocks = vectors.groupBy("hour").agg(F.ceil(F.count("*") / block_symbols).alias("blocks"))
     return (
         vectors.join(blocks, "hour")

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from tiltbook.functions.clock import HOUR, SECOND
 from tiltbook.functions.numbers import correlation
+from tiltbook.operators.joins import join_per_key
 from tiltbook.operators.timeline import consecutive_runs, in_hours_with_margin, seconds_later, symbol_hour
+from tiltbook.sources.files import checkpointed
 
 
 def rolling_scores(history: DataFrame, seconds: int = 60, min_rows: int = 30, spike: float = 3.0) -> DataFrame:
@@ -62,20 +64,23 @@ def autocorrelation(
 
 def similar_patterns(history: DataFrame, length: int = 10, matches: int = 3) -> DataFrame:
     """The earlier stretches that are nearest to each symbol's latest ``length`` seconds, and what followed."""
-    values = F.collect_list("imbalance").over(symbol_hour().rangeBetween(0, (length - 1) * SECOND))
+    values = F.array(*[F.lead("imbalance", step).over(symbol_hour()) for step in range(length)])
+    padded = in_hours_with_margin(checkpointed(history.select("symbol", "window_start", "imbalance")), after=length * SECOND)
+    last_start = F.lead("window_start", length - 1).over(symbol_hour())
+    starts = padded.withColumn("is_whole", last_start - F.col("window_start") == (length - 1) * SECOND)
     patterns = (
-        in_hours_with_margin(history, after=length * SECOND)
-        .withColumns({"pattern": values, "next_imbalance": seconds_later(length)})
-        .where(F.col("is_own") & (F.array_size("pattern") == length))
+        starts.withColumns({"pattern": values, "next_imbalance": seconds_later(length)})
+        .where(F.col("is_own") & F.col("is_whole"))
         .select("symbol", F.col("window_start").alias("match_start"), "pattern", "next_imbalance")
     )
     probes = patterns.groupBy("symbol").agg(
-        F.max("match_start").alias("probe_start"), F.max_by("pattern", "match_start").alias("probe")
+        F.max("match_start").alias("probe_start"),
+        F.array(*[F.max_by(F.get("pattern", step), "match_start") for step in range(length)]).alias("probe"),
     )
     distance = F.sqrt(F.expr(" + ".join(f"pow(pattern[{i}] - probe[{i}], 2)" for i in range(length))))
     nearest = Window.partitionBy("symbol").orderBy(F.round("distance", 9), "match_start")
     return (
-        patterns.join(probes, "symbol")
+        join_per_key(patterns, probes, ["symbol"], "match_start")
         .where(F.col("match_start") <= F.col("probe_start") - length * SECOND)
         .withColumn("distance", distance)
         .withColumn("match_rank", F.row_number().over(nearest))

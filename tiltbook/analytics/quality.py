@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tiltbook.functions.clock import SECOND, floor_to
 from tiltbook.functions.numbers import INFINITY, is_finite
-from tiltbook.operators.events import all_numbers, valid_events, with_numbers
+from tiltbook.functions.once import with_columns_once
+from tiltbook.operators.events import NUMBER_ARRAYS, valid_events, with_numbers
 from tiltbook.operators.imbalance import TOLERATED_DISORDER, measured_events, precedence
 from tiltbook.operators.slicing import plan_slices, with_earlier_max
 from tiltbook.operators.timeline import with_neighbour
@@ -15,13 +16,13 @@ from tiltbook.sources.files import checkpointed
 def quality_report(events: DataFrame) -> DataFrame:
     """Per symbol, how many books are invalid, one-sided, odd in their numbers, crossed or out of sequence."""
     named = F.coalesce("symbol", F.lit("")).alias("symbol")
-    bid, ask = F.get("bid_prices", 0), F.get("ask_prices", 0)
+    bid, ask, numbers = F.get("bid_prices", 0), F.get("ask_prices", 0), F.concat(*NUMBER_ARRAYS)
     flaws = {
         "empty_side": bid.isNull() | ask.isNull(),
-        "odd_numbers": (F.array_min(all_numbers()) < 0) | (F.array_max(all_numbers()) >= INFINITY),
+        "odd_numbers": (F.array_min(numbers) < 0) | (F.array_max(numbers) >= INFINITY),
         "crossed": is_finite(bid) & is_finite(ask) & (bid >= ask),
     }
-    checked = with_numbers(events).withColumns(flaws)
+    checked = with_columns_once(with_numbers(events), flaws)
     checked = checked.select(named, "arrival_seq", "last_update_id", "is_valid", *flaws).distinct()
 
     slices = plan_slices(events.select(named, "arrival_seq"), ["symbol"], "arrival_seq")

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _SCALARS = {"int": T.LongType(), "long": T.LongType(), "double": T.DoubleType(), "string": T.StringType()}
-_EVERY_BYTE = f"X'{bytes(range(256)).hex()}'"
 
 
 def expand_schema(schema, named: dict | None = None) -> dict:
@@ -40,9 +39,9 @@ def expand_schema(schema, named: dict | None = None) -> dict:
 
 
 def write_record(schema: dict) -> Column:
-    """The row's columns as one record of strings, longs, records and arrays, in the shortest encoding."""
+    """The row's columns, which must hold no null, as a record of strings, longs, records and arrays."""
     fields = expand_schema(schema)["fields"]
-    return F.concat(*[F.expr(_write(f"`{field['name']}`", field["type"])) for field in fields])
+    return F.concat(*[F.expr(_write(f"`{field['name']}`", field["type"])) for field in fields]).cast("binary")
 
 
 def read_record(body: Column, schema: dict) -> Column:
@@ -101,31 +100,34 @@ def _spark_type(node: dict) -> T.DataType:
 
 
 def _write(value: str, node: dict) -> str:
-    """SQL for the bytes of the SQL expression ``value``."""
+    """SQL for the bytes of the SQL expression ``value``.
+
+    The bytes are typed as a string, which Spark does not inspect, because only strings have ``array_join``.
+    """
     match node["type"]:
         case "int" | "long":
             return _varint(f"(shiftleft(bigint({value}), 1) ^ shiftright(bigint({value}), 63))", 10)
         case "string":
-            return f"concat({_varint(f'(2L * octet_length({value}))', 5)}, binary({value}))"
+            return f"concat({_size(f'octet_length({value})')}, {value})"
         case "record":
             parts = [_write(f"{value}.`{field['name']}`", field["type"]) for field in node["fields"]]
             return f"concat({', '.join(parts)})"
         case "array":
-            count = _varint(f"(2L * array_size({value}))", 5)
-            block = f"aggregate({value}, {count}, (bytes, item) -> concat(bytes, {_write('item', node['items'])}))"
-            return f"if(array_size({value}) = 0, X'00', concat({block}, X'00'))"
+            items = f"array_join(transform({value}, item -> {_write('item', node['items'])}), '')"
+            return f"if(array_size({value}) = 0, chr(0), concat({_size(f'array_size({value})')}, {items}, chr(0)))"
     raise ValueError(f"writing {node['type']} is not supported")
 
 
+def _size(count: str) -> str:
+    return f"if({count} < 64, chr(shiftleft({count}, 1)), {_varint(f'(2L * {count})', 5)})"
+
+
 def _varint(unsigned: str, most_bytes: int) -> str:
     """SQL for seven bits a byte, lowest first, with the top bit set on every byte but the last."""
-    encoded = "X''"
-    for shift in reversed(range(0, 7 * most_bytes, 7)):
-        rest = f"shiftrightunsigned({unsigned}, {shift})"
-        last = f"substring({_EVERY_BYTE}, int({rest} & 127) + 1, 1)"
-        continued = f"substring({_EVERY_BYTE}, int({rest} & 127) + 129, 1)"
-        encoded = f"if(({rest} & -128) = 0, {last}, concat({continued}, {encoded}))"
-    return encoded
+    rests = f"transform(sequence(0, {7 * most_bytes - 1}, 7), shift -> shiftrightunsigned({unsigned}, shift))"
+    used = f"filter({rests}, (rest, place) -> place = 0 OR rest != 0)"
+    digits = f"transform({used}, rest -> lpad(hex(rest & 127 | if(rest & -128 = 0, 0, 128)), 2, '0'))"
+    return f"string(unhex(array_join({digits}, '')))"
 
 
 class _BatchReader:

@@ -19,13 +19,11 @@ _DECIMAL = r"[0-9]++(?:\.[0-9]++)?+"
 def has_plain_levels() -> Column:
     """Whether ``bids`` and ``asks`` exist and every price and quantity is digits with an optional fraction.
 
-    One match on the joined texts is much cheaper than one match per text.
+    One match on the levels' JSON is much cheaper than one per text, and JSON's escaping rules out that a
+    text imitates the delimiters.
     """
-    texts = F.concat("bids.price", "bids.quantity", "asks.price", "asks.quantity")
-    all_decimals = F.array_join(texts, ";", "?").rlike(rf"\A{_DECIMAL}(?:;{_DECIMAL})*+\z")
-    holds_separator = F.array_join(texts, "").contains(";")
-    is_empty = F.array_size("bids") + F.array_size("asks") == 0
-    return F.coalesce(is_empty | (all_decimals & ~holds_separator), F.lit(False))
+    level = rf'\{{"price":"{_DECIMAL}","quantity":"{_DECIMAL}"\}}'
+    return F.to_json(F.concat("bids", "asks")).rlike(rf"\A\[(?:{level},?+)*+\]\z").eqNullSafe(True)
 
 
 def best_first(side: str = "side", price: str = "price") -> list[Column]:

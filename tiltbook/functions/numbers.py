@@ -21,13 +21,13 @@ def is_finite(number: Column | str) -> Column:
     return F.abs(number) < INFINITY
 
 
-def is_complete(numbers: Column | str) -> Column:
-    """Whether an array of doubles exists and holds no null.
+def is_complete(values: Column | str, example: float | str = 0.0) -> Column:
+    """Whether an array exists and holds no null. ``example`` is any value of its element type.
 
     Searching an array for a value it lacks gives null exactly if it holds a null. Unlike ``forall``,
     that keeps the scan inside whole-stage code generation.
     """
-    return F.array_contains(F.array_remove(numbers, 0.0), 0.0).isNotNull()
+    return F.array_contains(F.array_remove(values, example), example).isNotNull()
 
 
 def correlation(left: Column | str, right: Column | str) -> Column:

@@ -7,13 +7,15 @@ or backlog of diffs has to fit in one state value.
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import reduce
 from typing import Literal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tiltbook.operators.joins import join_per_key
 from tiltbook.operators.levels import final_levels
-from tiltbook.operators.replay import level_openings
+from tiltbook.operators.replay import with_saved_levels
 from tiltbook.operators.sequencing import (
     APPLIED,
     GAP,
@@ -22,6 +24,8 @@ from tiltbook.operators.sequencing import (
     sequence,
     slice_sessions,
     snapshot_openings,
+    well_formed_diffs,
+    well_formed_snapshots,
 )
 from tiltbook.schemas import DEPTH_DIFFS, SESSION
 from tiltbook.sources.sinks import cached
@@ -63,10 +67,10 @@ class BookStore:
         return _part(self._table.read(), "level")
 
     def merge(self, snapshots: DataFrame, diffs: DataFrame) -> None:
-        """Merge well-formed snapshots and diffs as the next load. What was merged before is ignored."""
+        """Merge snapshots and diffs as the next load. What is malformed, or was merged before, is ignored."""
         newest = self._table.newest()
         load_id = 0 if newest is None else newest + 1
-        with self.advancing(load_id, snapshots, diffs, diffs):
+        with self.advancing(load_id, well_formed_snapshots(snapshots), well_formed_diffs(diffs), diffs):
             pass
 
     @contextmanager
@@ -78,17 +82,23 @@ class BookStore:
         A session's diffs must come in loads of rising ``arrival_seq``. A retried load starts again from
         the load before it. ``arrivals`` is any cheap table of the diffs' sessions and ``arrival_seq``.
         """
-        openings, arrivals = snapshot_openings(snapshots), arrivals.select(*SESSION, "arrival_seq")
+        openings, arrivals, levels = snapshot_openings(snapshots), arrivals.select(*SESSION, "arrival_seq"), None
         if load_id > 0:
             saved = self._without_idle(self._table.read(load_id - 1))
-            openings, diffs = self._resume(saved, openings, diffs)
+            openings, diffs = _resume(saved, openings, diffs)
             arrivals = arrivals.unionByName(_part(saved, "waiting").select(*arrivals.columns))
+            levels = self._carried_levels(saved)
         if self._keep_levels == "none":
             openings, diffs = openings.drop("bids", "asks"), diffs.drop("bids", "asks")
         log = sequence(openings, diffs, slice_sessions(arrivals))
         with cached(log.rows):
-            yield log
-            self._table.write(self._outcome(log), load_id, "part")
+            books = log if levels is None else with_saved_levels(log, levels)
+            yield books
+            parts = [_as_part(_cursors(log), "cursor"), _as_part(log.rows.where(_is_waiting()), "waiting")]
+            if self._keep_levels != "none":
+                parts.append(_as_part(final_levels(books.effective()), "level"))
+            outcome = reduce(lambda rows, part: rows.unionByName(part, allowMissingColumns=True), parts)
+            self._table.write(outcome, load_id, "part")
 
     def _without_idle(self, saved: DataFrame) -> DataFrame:
         if self._idle_ms is None:
@@ -98,42 +108,45 @@ class BookStore:
         active = sessions.where(F.col("heard_at") > saved.agg(heard_at).scalar() - self._idle_ms)
         return saved.join(active, list(SESSION), "left_semi")
 
-    def _resume(self, saved: DataFrame, openings: DataFrame, diffs: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Put the saved sessions before a load, without its second snapshots and the diffs it repeats."""
-        session = list(SESSION)
-        cursors, levels, waiting = (_part(saved, name) for name in _PARTS)
+    def _carried_levels(self, saved: DataFrame) -> DataFrame | None:
         if self._keep_levels == "live":
-            levels = levels.join(cursors.where(~F.col("ended")), session, "left_semi")
-        openings = openings.join(cursors, session, "left_anti")
-        for carried in (cursors, level_openings(levels)):
-            openings = openings.unionByName(carried, allowMissingColumns=True)
-
-        seen = saved.where(F.col("part") != "level").groupBy(*session).agg(F.max("arrival_seq").alias("seen"))
-        is_new = F.col("seen").isNull() | (F.col("arrival_seq") > F.col("seen"))
-        return openings, diffs.join(seen, session, "left").where(is_new).drop("seen").unionByName(waiting)
-
-    def _outcome(self, log: SessionLog) -> DataFrame:
-        is_waiting = F.col("status").eqNullSafe(NO_SNAPSHOT)
-        sets_id = F.col("opening") | (F.col("status") == APPLIED)
-        cursors = log.rows.where(~is_waiting).groupBy(*SESSION)
-        parts = {
-            "cursor": cursors.agg(
-                F.max(F.when(F.col("diff_count") > 0, F.col("arrival_seq"))).alias("arrival_seq"),
-                F.max("received_at").alias("received_at"),
-                F.max(F.when(sets_id, F.col("final_update_id"))).alias("final_update_id"),
-                F.sum("diff_count").alias("diff_count"),
-                F.bool_or(F.col("ended") | F.col("status").eqNullSafe(GAP)).alias("ended"),
-            ),
-            "waiting": log.rows.where(is_waiting),
-        }
-        if self._keep_levels != "none":
-            parts["level"] = final_levels(log.effective())
-        outcome = None
-        for name, rows in parts.items():
-            present = [column for column in _PARTS[name] if column in rows.columns]
-            part = rows.select(*SESSION, *present, F.lit(name).alias("part"))
-            outcome = part if outcome is None else outcome.unionByName(part, allowMissingColumns=True)
-        return outcome
+            live = _part(saved, "cursor").where(~F.col("ended"))
+            return _part(saved, "level").join(live, list(SESSION), "left_semi")
+        return _part(saved, "level") if self._keep_levels == "all" else None
+
+
+def _resume(saved: DataFrame, openings: DataFrame, diffs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Put the saved sessions before a load, without its second snapshots and the diffs that it repeats."""
+    session, cursors = list(SESSION), _part(saved, "cursor")
+    seen = saved.where(F.col("part") != "level").groupBy(*session).agg(F.max("arrival_seq").alias("seen"))
+    is_new = F.col("seen").isNull() | (F.col("arrival_seq") > F.col("seen"))
+    new_diffs = join_per_key(diffs, seen, session, "arrival_seq", "left").where(is_new).drop("seen")
+    return (
+        openings.join(cursors, session, "left_anti").unionByName(cursors, allowMissingColumns=True),
+        new_diffs.unionByName(_part(saved, "waiting")),
+    )
+
+
+def _cursors(log: SessionLog) -> DataFrame:
+    """Where the log leaves each session that has had its snapshot, as an opening row for the next load."""
+    sets_id = F.col("opening") | (F.col("status") == APPLIED)
+    sessions = log.rows.where(~_is_waiting()).groupBy(*SESSION)
+    return sessions.agg(
+        F.max("arrival_seq").alias("arrival_seq"),
+        F.max("received_at").alias("received_at"),
+        F.max(F.when(sets_id, F.col("final_update_id"))).alias("final_update_id"),
+        F.sum("diff_count").alias("diff_count"),
+        F.bool_or(F.col("ended") | F.col("status").eqNullSafe(GAP)).alias("ended"),
+    )
+
+
+def _is_waiting() -> Column:
+    return F.col("status").eqNullSafe(NO_SNAPSHOT)
+
+
+def _as_part(rows: DataFrame, name: str) -> DataFrame:
+    present = [column for column in _PARTS[name] if column in rows.columns]
+    return rows.select(*SESSION, *present, F.lit(name).alias("part"))
 
 
 def _part(saved: DataFrame, name: str) -> DataFrame:

@@ -15,6 +15,4 @@ def compact_archive(lines: DataFrame, output: str) -> None:
     """
     write_hours(last_written(sound_lines(lines)), f"{output}/history")
     damaged = parse_lines(lines).where(~F.col("is_sound")).select(*lines.columns)
-    written_on = F.regexp_extract("file_path", r"\A\d{4}-\d\d-\d\d", 0)
-    filed = damaged.withColumn("written_on", F.when(written_on != "", written_on).otherwise("unknown"))
-    append_new(filed, f"{output}/quarantine", "written_on", ["line_id"])
+    append_new(damaged, f"{output}/quarantine", ["line_id"])

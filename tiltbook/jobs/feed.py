@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame
 
-from tiltbook.functions.clock import day_label
 from tiltbook.functions.depth import WEIGHTED_DEPTH
 from tiltbook.operators.imbalance import windowed_imbalance
 from tiltbook.operators.replay import publish_books
@@ -25,8 +24,8 @@ def publish_feed(frames: DataFrame, output: str, schema_id: int = SCHEMA_ID) ->
     log = feed_log(frames)
     with cached(log.rows):
         messages = encode_events(publish_books(log), schema_id)
-        append_new(messages, f"{output}/messages", "topic_partition", POSITION)
-        append_new(log.gaps().withColumn("day", day_label("event_time")), f"{output}/gaps", "day", SESSION)
+        append_new(messages, f"{output}/messages", POSITION, "topic_partition")
+        append_new(log.gaps(), f"{output}/gaps", SESSION)
 
 
 def backfill_imbalance(frames: DataFrame, output: str) -> None:

@@ -24,7 +24,7 @@ DEAD_LETTERS = f"{BOOK_MESSAGES}, reason string"
 
 def publish_events(events: DataFrame, path: str, schema_id: int = SCHEMA_ID) -> None:
     """Write each event that the schema can hold to a topic table, once."""
-    append_new(encode_events(events.distinct(), schema_id), path, "topic_partition", POSITION)
+    append_new(encode_events(events.distinct(), schema_id), path, POSITION, "topic_partition")
 
 
 def triage_messages(messages: DataFrame, output: str, schemas: TopicSchemas = CURRENT_SCHEMAS) -> None:
@@ -36,9 +36,9 @@ def triage_messages(messages: DataFrame, output: str, schemas: TopicSchemas = CU
     )
     with cached(screened):
         dead_letters = screened.where(rejected).drop(*RECORD_COLUMNS)
-        append_new(dead_letters, f"{output}/dead_letters", "topic_partition", POSITION)
+        append_new(dead_letters, f"{output}/dead_letters", POSITION, "topic_partition")
         events = screened.where(~rejected).select(*envelope, *RECORD_COLUMNS)
-        append_new(events, f"{output}/events", "topic_partition", POSITION)
+        append_new(events, f"{output}/events", POSITION, "topic_partition")
 
 
 def replay_into_history(messages: DataFrame, path: str, schemas: TopicSchemas = CURRENT_SCHEMAS) -> None:

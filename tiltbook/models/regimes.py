@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiltbook.functions.clock import HOUR, SECOND, floor_to
+from tiltbook.operators.joins import join_per_key
+from tiltbook.operators.slicing import spread
 from tiltbook.sources.files import checkpointed
 
 _FEATURES = ("tilt_score", "depth_score")
@@ -74,16 +76,16 @@ def fit_regimes(sequences: DataFrame, regimes: int, max_iterations: int, toleran
 def _sequences(history: DataFrame) -> DataFrame:
     depth = F.log(F.abs("weighted_bids") / 2 + F.abs("weighted_asks") / 2 + 1e-4)
     tilt = F.least(F.greatest("imbalance", F.lit(-1.0)), F.lit(1.0))
-    raw = history.withColumns(dict(zip(_FEATURES, (tilt, depth), strict=True)))
+    features = dict(zip(_FEATURES, (tilt, depth), strict=True))
+    raw = checkpointed(history.withColumns(features).select("symbol", "window_start", "imbalance", *features))
     scales = raw.groupBy("symbol").agg(
-        *[F.struct(F.avg(name).alias("mean"), F.stddev_pop(name).alias("spread")).alias(f"{name}_scale") for name in _FEATURES]
+        *[F.avg(name).alias(f"{name}_mean") for name in features],
+        *[F.greatest(F.stddev_pop(name), F.lit(1e-6)).alias(f"{name}_spread") for name in features],
     )
-    scores = [
-        ((F.col(name) - F.col(f"{name}_scale.mean")) / F.greatest(f"{name}_scale.spread", F.lit(1e-6))).alias(name)
-        for name in _FEATURES
-    ]
+    scores = [((F.col(name) - F.col(f"{name}_mean")) / F.col(f"{name}_spread")).alias(name) for name in features]
     points = F.sort_array(F.collect_list(F.struct("window_start", "imbalance", *scores)))
-    return raw.join(scales, "symbol").groupBy("symbol", floor_to("window_start", HOUR).alias("hour")).agg(points.alias("points"))
+    scaled = join_per_key(raw, scales, ["symbol"], "window_start").withColumn("hour", floor_to("window_start", HOUR))
+    return spread(scaled, "symbol", "hour").groupBy("symbol", "hour").agg(points.alias("points"))
 
 
 def _maximise(sums: np.ndarray, regimes: int) -> tuple[RegimeModel, float]:

@@ -7,10 +7,11 @@ It is *quoted* if it also describes a sane market: both sides present, positive,
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tiltbook.functions.numbers import INFINITY, is_complete
+from tiltbook.functions.once import with_columns_once
 
 # The arrays of doubles that ``with_numbers`` adds, and the text that each is read from.
 NUMBER_ARRAYS = {
@@ -23,14 +24,12 @@ EVENT_FIELDS = ("symbol", "event_time", "last_update_id")
 
 
 def with_numbers(events: DataFrame) -> DataFrame:
-    """Add the ``NUMBER_ARRAYS`` and ``is_valid`` to every event.
-
-    Parsing is most of the cost of reading books. It sits in a one-row generator because Spark would
-    copy a plain projection into every later filter and parse the same text again.
-    """
-    parsed = [F.col(text).try_cast("array<double>").alias(name) for name, text in NUMBER_ARRAYS.items()]
-    checks = [F.col(name).isNotNull() for name in EVENT_FIELDS] + [is_complete(name) for name in NUMBER_ARRAYS]
-    return events.select("*", F.inline(F.array(F.struct(*parsed)))).withColumn("is_valid", reduce(and_, checks))
+    """Add the ``NUMBER_ARRAYS`` and ``is_valid`` to every event."""
+    books = events.withColumn("is_valid", reduce(and_, [F.col(name).isNotNull() for name in EVENT_FIELDS]))
+    for name, text in NUMBER_ARRAYS.items():
+        books = with_columns_once(books, {name: F.col(text).try_cast("array<double>")})
+        books = with_columns_once(books, {"is_valid": F.col("is_valid") & is_complete(name)})
+    return books
 
 
 def valid_events(events: DataFrame) -> DataFrame:
@@ -41,22 +40,15 @@ def valid_events(events: DataFrame) -> DataFrame:
 def quoted_events(events: DataFrame) -> DataFrame:
     """The quoted events, with their ``NUMBER_ARRAYS``, ``mid`` price and ``spread``."""
     bid, ask = F.get("bid_prices", 0), F.get("ask_prices", 0)
-    checks = [
-        bid < ask,
-        F.array_min(all_numbers()) > 0,
-        F.array_max(all_numbers()) < INFINITY,
-        F.col("bid_prices") == F.sort_array("bid_prices", asc=False),
-        F.col("ask_prices") == F.sort_array("ask_prices"),
-    ]
-    quoted = valid_events(events).where(reduce(and_, checks))
+    quoted = valid_events(events).where(bid < ask)
+    for name in NUMBER_ARRAYS:
+        is_sane = (F.array_min(name) > 0) & (F.array_max(name) < INFINITY)
+        if name.endswith("prices"):
+            is_sane &= F.col(name) == F.sort_array(name, asc=name == "ask_prices")
+        quoted = with_columns_once(quoted, {"is_sane": is_sane}).where("is_sane").drop("is_sane")
     return quoted.withColumns({"mid": (bid + ask) / 2, "spread": ask - bid})
 
 
-def all_numbers() -> Column:
-    """Every price and quantity of an event in one array."""
-    return F.concat(*NUMBER_ARRAYS)
-
-
 def typed_books(events: DataFrame) -> DataFrame:
     """Each valid event once, with prices and quantities as doubles in their listed order."""
     typed_levels = "array<struct<price:double,quantity:double>>"
@@ -73,3 +65,11 @@ def best_quotes(events: DataFrame) -> DataFrame:
     """Each valid event once, with the first listed price of each side; null for an empty side."""
     best = [F.get("bids.price", 0).alias("best_bid"), F.get("asks.price", 0).alias("best_ask")]
     return valid_events(events).select("arrival_seq", *EVENT_FIELDS, *best).distinct()
+
+
+def first_copies(events: DataFrame) -> DataFrame:
+    """Of valid events with the same symbol, time and id, whatever their levels, the first to arrive."""
+    arrival = F.row_number().over(Window.partitionBy("event_time", "symbol", "last_update_id").orderBy("arrival_seq"))
+    # Spark applies a filter on the first rank before the shuffle as well, which thins out a flood of copies.
+    firsts = valid_events(events).withColumn("copy", arrival).where(F.col("copy") == 1)
+    return firsts.select(*EVENT_FIELDS, "bids", "asks", "arrival_seq")

@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiltbook.functions.clock import SECOND, floor_to
-from tiltbook.functions.depth import WEIGHTED_DEPTH, imbalance_ratio, weighted_depth
+from tiltbook.functions.depth import ASK, BID, WEIGHTED_DEPTH, imbalance_ratio, weighted_depth
 from tiltbook.functions.formats import stored_measures
+from tiltbook.functions.once import with_columns_once
 from tiltbook.operators.events import EVENT_FIELDS, valid_events
 from tiltbook.schemas import BOUNDS, MEASURES
 
@@ -79,17 +80,14 @@ def latest_per_symbol(windows: DataFrame) -> DataFrame:
 
 def parameter_sweep(events: DataFrame, widths: Sequence[int], depths: Sequence[int]) -> DataFrame:
     """The imbalance for every combination of window width and depth, from one scan and one shuffle."""
-    sums, by_depth = {}, []
+    books, by_depth = valid_events(events), []
     for depth in depths:
-        bids, asks = f"bids_{depth}", f"asks_{depth}"
-        sums[bids] = weighted_depth("bid_quantities", depth)
-        sums[asks] = weighted_depth("ask_quantities", depth)
-        ratio = imbalance_ratio(F.col(bids), F.col(asks))
-        by_depth.append(F.struct(F.lit(depth).alias("depth"), ratio.alias("imbalance")))
+        # One step per depth keeps each generated method small enough for the JVM to compile.
+        sums = {f"{side}_{depth}": weighted_depth(f"{side}_quantities", depth) for side in (BID, ASK)}
+        books = with_columns_once(books, sums)
+        by_depth.append(F.struct(F.lit(depth).alias("depth"), imbalance_ratio(*map(F.col, sums)).alias("imbalance")))
     return (
-        valid_events(events)
-        .withColumns(sums)
-        .withColumn("by_depth", F.array(*by_depth))
+        books.withColumn("by_depth", F.array(*by_depth))
         .withColumn("width_ms", F.explode(F.lit(list(widths))))
         .groupBy(floor_to("event_time", F.col("width_ms")).alias("window_start"), "width_ms", "symbol")
         .agg(F.max_by("by_depth", precedence()).alias("by_depth"))

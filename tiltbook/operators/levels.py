@@ -11,10 +11,14 @@ from pyspark.sql import functions as F
 
 from tiltbook.functions.clock import HOUR, MINUTE, SECOND, floor_to, is_before
 from tiltbook.functions.depth import ASK, BID, PUBLISHED_DEPTH, TOMBSTONE, best_first, collect_side
+from tiltbook.operators.joins import join_per_key
 from tiltbook.operators.sequencing import (
     APPLIED,
     SessionLog,
+    screen_diffs,
+    sequence,
     session_log,
+    slice_sessions,
     snapshot_openings,
     well_formed_diffs,
     well_formed_snapshots,
@@ -25,22 +29,26 @@ from tiltbook.sources.files import checkpointed
 
 # The price comes first because sorts compare a prefix of their first key, and it is the most selective.
 LEVEL = ("price", "side", *SESSION)
-_MOST_BROADCAST_SESSIONS = 1_000_000
 
 
-def entries(messages: DataFrame) -> DataFrame:
-    """One row per entry of ``bids`` and ``asks``, with ``side``, ``position``, ``price`` and ``quantity``."""
+def entries(messages: DataFrame, markers: bool = False) -> DataFrame:
+    """One row per entry of ``bids`` and ``asks``, with ``side``, ``position``, ``price`` and ``quantity``.
+
+    With ``markers``, each message gets a further entry without a side. It lets a grouping by level also
+    count messages, or find their greatest id, where that would otherwise take a second pass.
+    """
     others = [name for name in messages.columns if name not in ("bids", "asks")]
-    both = messages.select(*others, F.array_size("bids").alias("_bids"), F.concat("bids", "asks").alias("_all"))
-    listed = both.select(*others, "_bids", F.posexplode("_all").alias("position", "level"))
-    side = F.when(F.col("position") < F.col("_bids"), BID).otherwise(ASK)
+    levels = F.array_append(F.concat("bids", "asks"), F.lit(None)) if markers else F.concat("bids", "asks")
+    counted = messages.withColumn("_bids", F.array_size("bids"))
+    listed = counted.select(*others, "_bids", F.posexplode(levels).alias("position", "level"))
+    side = F.when(F.col("position") < F.col("_bids"), BID).when(F.col("level").isNotNull(), ASK)
     return listed.select(*others, side.alias("side"), "position", "level.price", "level.quantity")
 
 
-def level_writes(effective: DataFrame) -> DataFrame:
+def level_writes(effective: DataFrame, markers: bool = False) -> DataFrame:
     """The entries of opening rows and applied diffs, with their ``update_id`` and whether each ``deletes``."""
-    deletes = ~F.col("opening") & (F.col("quantity") == TOMBSTONE)
-    return entries(effective).withColumnRenamed("final_update_id", "update_id").withColumn("deletes", deletes)
+    deletes = ~F.col("opening") & F.col("quantity").eqNullSafe(TOMBSTONE)
+    return entries(effective, markers).withColumnRenamed("final_update_id", "update_id").withColumn("deletes", deletes)
 
 
 def last_writes(writes: DataFrame, *scope: str) -> DataFrame:
@@ -55,34 +63,26 @@ def final_levels(effective: DataFrame) -> DataFrame:
     return remaining.select("symbol", "session_id", "side", "price", "quantity", "update_id")
 
 
-def book_ids(effective: DataFrame) -> DataFrame:
-    """Each session's ``last_update_id`` after the given opening rows and applied diffs."""
-    return effective.groupBy(*SESSION).agg(F.max("final_update_id").alias("last_update_id"))
-
-
 def snapshot_levels(snapshots: DataFrame) -> DataFrame:
     """The levels of well-formed snapshots. The last entry of a repeated price wins, and zeros stay."""
-    openings = snapshot_openings(well_formed_snapshots(snapshots))
+    # Whole snapshots are cheaper to shuffle than their levels, and the grouping then needs no shuffle.
+    openings = snapshot_openings(well_formed_snapshots(snapshots)).repartition(*SESSION)
     return final_levels(openings.withColumn("opening", F.lit(True))).drop("update_id")
 
 
 def top_levels(levels: DataFrame, depth: int = PUBLISHED_DEPTH) -> DataFrame:
-    """The best ``depth`` levels of each session and side, ranked from 1."""
+    """The best ``depth`` levels of each session and side, with their ``level_rank`` from 1."""
     rank = F.row_number().over(Window.partitionBy(*SESSION, "side").orderBy(*best_first()))
-    ranked = levels.select("symbol", "session_id", "side", rank.alias("level_rank"), "price", "quantity")
-    return ranked.where(F.col("level_rank") <= depth)
+    return levels.withColumn("level_rank", rank).where(F.col("level_rank") <= depth)
 
 
 def final_books(log: SessionLog, depth: int = PUBLISHED_DEPTH) -> DataFrame:
     """Each session's last book in the published form: upper-cased symbol, id and the best levels."""
-    sides = (
-        top_levels(final_levels(log.effective()), depth)
-        .groupBy(*SESSION)
-        .agg(collect_side(BID).alias("bids"), collect_side(ASK).alias("asks"))
+    sessions = top_levels(_levels_and_id(log.effective()), depth).groupBy(*SESSION)
+    books = sessions.agg(
+        F.max("update_id").alias("last_update_id"), collect_side(BID).alias("bids"), collect_side(ASK).alias("asks")
     )
-    books = book_ids(log.effective()).join(sides, list(SESSION), "left")
-    filled = [F.coalesce(name, F.array()).alias(name) for name in ("bids", "asks")]
-    return books.select("session_id", F.upper("symbol").alias("symbol"), "last_update_id", *filled)
+    return books.withColumn("symbol", F.upper("symbol"))
 
 
 def book_as_of(snapshots: DataFrame, diffs: DataFrame, instant: datetime) -> DataFrame:
@@ -95,12 +95,10 @@ def book_as_of(snapshots: DataFrame, diffs: DataFrame, instant: datetime) -> Dat
     candidates = well_formed_snapshots(snapshots.where(in_time))
     chosen = checkpointed(candidates.groupBy("symbol").agg(latest).select("symbol", "latest.*"))
 
-    sessions = chosen.select(*SESSION)
-    if sessions.count() <= _MOST_BROADCAST_SESSIONS:
-        sessions = F.broadcast(sessions)
-    log = session_log(chosen, diffs.join(sessions, list(SESSION), "left_semi"))
-    used = checkpointed(log.effective().where(in_time))
-    book = final_levels(used).join(book_ids(used), list(SESSION))
+    log = session_log(chosen, join_per_key(diffs, chosen.select(*SESSION), SESSION, "arrival_seq", "left_semi"))
+    remaining = checkpointed(_levels_and_id(log.effective().where(in_time)))
+    ids = remaining.where(F.col("side").isNull()).select(*SESSION, F.col("update_id").alias("last_update_id"))
+    book = remaining.where(F.col("side").isNotNull()).join(ids, list(SESSION))
     return book.select("symbol", "session_id", "last_update_id", "side", "price", "quantity")
 
 
@@ -166,18 +164,13 @@ def liquidity_turnover(log: SessionLog) -> DataFrame:
 
 def conflate_diffs(log: SessionLog, width: int = SECOND) -> DataFrame:
     """One net diff per session and window: the last entry for each price, deletes included, best first."""
-    applied = log.rows.where(F.col("status") == APPLIED)
-    # Every diff gets one extra entry without a price, which counts it even if it lists no level.
-    marked = applied.withColumns(
-        {"window_start": floor_to("event_time", width), "asks": F.array_append("asks", F.lit(None))}
-    )
+    applied = log.rows.where(F.col("status") == APPLIED).withColumn("window_start", floor_to("event_time", width))
     id_range = [F.min("first_update_id").alias("first_update_id"), F.max("final_update_id").alias("final_update_id")]
     net = (
-        entries(marked)
-        .withColumn("side", F.when(F.col("price").isNotNull(), F.col("side")))
+        entries(applied, markers=True)
         .groupBy("window_start", *LEVEL)
         .agg(
-            F.count_if(F.col("price").isNull()).alias("diffs"),
+            F.count_if(F.col("side").isNull()).alias("diffs"),
             *id_range,
             F.max(F.struct("final_update_id", "position", "quantity"))["quantity"].alias("quantity"),
         )
@@ -192,47 +185,44 @@ def conflate_diffs(log: SessionLog, width: int = SECOND) -> DataFrame:
 
 def resync_drift(snapshots: DataFrame, diffs: DataFrame) -> DataFrame:
     """How each session's last book differs from the snapshot that starts its symbol's next session."""
-    starts = well_formed_snapshots(snapshots).select(*SESSION, "received_at", "last_update_id")
-    successions = with_neighbour(
-        starts.withColumn("hour", floor_to(F.unix_millis("received_at"), HOUR)),
-        "next",
-        F.struct(F.col("session_id").alias("next_session_id"), F.col("last_update_id").alias("next_id")),
-        keys=["symbol"],
-        bucket=["hour"],
-        order=["received_at", "session_id"],
-        following=True,
+    starts = well_formed_snapshots(snapshots).select(*SESSION, "received_at")
+    hours = starts.withColumn("hour", floor_to(F.unix_millis("received_at"), HOUR))
+    in_turn = with_neighbour(
+        hours, "previous", "session_id", keys=["symbol"], bucket=["hour"], order=["received_at", "session_id"]
     )
-    links = checkpointed(successions.where(F.col("next").isNotNull()).select(*SESSION, "next.*"))
-
-    # The successor's snapshot is filed under the earlier session, so one grouping compares the two books.
-    successors = (
-        snapshots.withColumnRenamed("session_id", "next_session_id")
-        .join(links, ["symbol", "next_session_id"])
-        .select(*SESSION, "bids", "asks", F.lit(True).alias("opening"), F.lit(True).alias("is_next"))
+    links = in_turn.where(F.col("previous").isNotNull()).select(*SESSION, "previous")
+    # Each snapshot also joins the log of the session before it, without an id, so that it affects no diff.
+    # One grouping by level then compares the two books.
+    successors = snapshots.join(links, list(SESSION)).select(
+        "symbol",
+        F.col("previous").alias("session_id"),
+        F.col("session_id").alias("next_session_id"),
+        F.col("last_update_id").alias("next_id"),
+        "bids",
+        "asks",
     )
-    effective = session_log(snapshots, diffs).effective()
-    both = effective.withColumn("is_next", F.lit(False)).unionByName(successors, allowMissingColumns=True)
+    openings = snapshot_openings(well_formed_snapshots(snapshots)).unionByName(successors, allowMissingColumns=True)
+    log = sequence(openings, screen_diffs(diffs), slice_sessions(diffs))
+
+    is_next, old, new = F.col("next_id").isNotNull(), F.col("old"), F.col("new")
     write = F.struct("update_id", "position", F.when(~F.col("deletes"), F.col("quantity")).alias("held"))
-    old, new = F.col("old"), F.col("new")
+    ids = [F.max(name).alias(name) for name in ("update_id", "next_session_id", "next_id")]
     outcomes = {
         "added": old.isNull() & new.isNotNull(),
         "removed": old.isNotNull() & new.isNull(),
         "changed": old != new,
         "unchanged": old == new,
     }
-    counts = (
-        level_writes(both)
+    missed = F.try_subtract("next_id", "update_id").alias("missed_updates")
+    return (
+        level_writes(log.effective(), markers=True)
         .groupBy(*LEVEL)
-        .agg(
-            F.max(F.when(~F.col("is_next"), write))["held"].alias("old"),
-            F.max(F.when(F.col("is_next"), write))["held"].alias("new"),
-        )
+        .agg(*ids, F.max(F.when(~is_next, write))["held"].alias("old"), F.max(F.when(is_next, write))["held"].alias("new"))
         .groupBy(*SESSION)
-        .agg(*[F.count_if(test).alias(name) for name, test in outcomes.items()])
+        .agg(*ids, *[F.count_if(test).alias(name) for name, test in outcomes.items()])
+        .where(is_next)
+        .select("symbol", "session_id", "next_session_id", missed, *outcomes)
     )
-    missed = F.try_subtract("next_id", "last_update_id").alias("missed_updates")
-    compared = links.join(book_ids(effective), list(SESSION)).join(counts, list(SESSION), "left")
-    return compared.fillna(0, list(outcomes)).select("symbol", "session_id", "next_session_id", missed, *outcomes)
 
 
 def summarize_diffs(diffs: DataFrame) -> DataFrame:
@@ -257,3 +247,8 @@ def summarize_snapshots(snapshots: DataFrame) -> DataFrame:
         F.array_size(F.array_distinct("bids.price")).alias("bid_levels"),
         F.array_size(F.array_distinct("asks.price")).alias("ask_levels"),
     )
+
+
+def _levels_and_id(effective: DataFrame) -> DataFrame:
+    """The levels that are left, and for each session a row without a side whose ``update_id`` is the book's."""
+    return last_writes(level_writes(effective, markers=True)).where(~F.col("deletes"))

@@ -51,13 +51,19 @@ def publish_books(log: SessionLog, depth: int = PUBLISHED_DEPTH) -> DataFrame:
     return steps.mapInArrow(partial(_fold, depth=depth), _BOOKS).withColumn("symbol", F.upper("symbol"))
 
 
-def level_openings(levels: DataFrame) -> DataFrame:
+def with_saved_levels(log: SessionLog, levels: DataFrame) -> SessionLog:
+    """Add to a log the ``levels`` that its sessions held before it began."""
+    openings = log.slices.assign(_level_openings(levels), F.lit(None))
+    return SessionLog(log.rows.unionByName(openings, allowMissingColumns=True), log.slices)
+
+
+def _level_openings(levels: DataFrame) -> DataFrame:
     """Level rows as opening rows of one level each, so that no book has to be gathered into a row."""
     level = F.array(F.struct("price", "quantity"))
     sides = {"bids": BID, "asks": ASK}
     listed = {name: F.when(F.col("side") == side, level).otherwise(F.array()) for name, side in sides.items()}
     openings = levels.withColumns(listed).withColumnRenamed("update_id", "final_update_id")
-    return openings.drop("side", "price", "quantity")
+    return openings.withColumn("opening", F.lit(True)).drop("side", "price", "quantity")
 
 
 def _slice_books(log: SessionLog) -> DataFrame:
@@ -70,7 +76,7 @@ def _slice_books(log: SessionLog) -> DataFrame:
         .where(~F.col("deletes") & (F.col("slice") < F.col("until")))
         .select(*LEVEL, "quantity", F.explode(F.sequence(F.col("slice") + 1, "until")).alias("slice"))
     )
-    return level_openings(held).withColumn("opening", F.lit(True))
+    return _level_openings(held)
 
 
 def _fold(batches: Iterator[pa.RecordBatch], depth: int) -> Iterator[pa.RecordBatch]:

@@ -16,9 +16,11 @@ from pyspark.sql import functions as F
 
 from tiltbook.functions.clock import HOUR, floor_to
 from tiltbook.functions.depth import has_plain_levels
-from tiltbook.operators.slicing import Slices, plan_slices
+from tiltbook.operators.joins import join_per_key
+from tiltbook.operators.slicing import Slices, plan_slices, uncut
 from tiltbook.operators.timeline import with_neighbour
 from tiltbook.schemas import SESSION
+from tiltbook.sources.files import checkpointed
 
 APPLIED, STALE, GAP, AFTER_GAP = "applied", "stale", "gap", "after_gap"
 NO_SNAPSHOT, MALFORMED = "no_snapshot", "malformed"
@@ -76,6 +78,11 @@ def well_formed_diffs(diffs: DataFrame) -> DataFrame:
     return diffs.where(_is_well_formed_diff())
 
 
+def screen_diffs(diffs: DataFrame) -> DataFrame:
+    """All diffs, with the malformed ones marked for ``sequence`` by having no final id."""
+    return diffs.withColumn("final_update_id", F.when(_is_well_formed_diff(), F.col("final_update_id")))
+
+
 def well_formed_snapshots(snapshots: DataFrame) -> DataFrame:
     """The snapshots that hold no null and whose prices and quantities are plain decimals."""
     return snapshots.where(F.col("last_update_id").isNotNull() & has_plain_levels())
@@ -101,9 +108,8 @@ def slice_sessions(diffs: DataFrame) -> Slices:
 
 def session_log(snapshots: DataFrame, diffs: DataFrame, warmup: int = WARMUP_DIFFS) -> SessionLog:
     """Classify recorded diffs, well-formed or not, against recorded snapshots."""
-    screened = diffs.withColumn("final_update_id", F.when(_is_well_formed_diff(), F.col("final_update_id")))
     openings = snapshot_openings(well_formed_snapshots(snapshots))
-    return sequence(openings, screened, slice_sessions(diffs), warmup)
+    return sequence(openings, screen_diffs(diffs), slice_sessions(diffs), warmup)
 
 
 def sequence(openings: DataFrame, diffs: DataFrame, slices: Slices, warmup: int = WARMUP_DIFFS) -> SessionLog:
@@ -115,19 +121,22 @@ def sequence(openings: DataFrame, diffs: DataFrame, slices: Slices, warmup: int
     counted = F.col("final_update_id").isNotNull().cast("bigint")
     rows = diffs.withColumns({"opening": F.lit(False), "diff_count": counted, "ended": F.lit(False)})
     rows = rows.unionByName(openings.withColumn("opening", F.lit(True)), allowMissingColumns=True)
-    rows = slices.assign(rows, F.when(~F.col("opening"), F.col("arrival_seq")))
-    if slices.any_cut:
-        derived = _slice_openings(rows, slices).withColumn("_derived", F.lit(True))
-        classified = _classify(rows.unionByName(derived, allowMissingColumns=True), slices, warmup)
-        return SessionLog(classified.where(F.col("_derived").isNull()).drop("_derived"), slices)
-    return SessionLog(_classify(rows, slices, warmup), slices)
+    if not slices.any_cut:
+        return SessionLog(_classify(uncut(rows), slices, warmup), slices)
+
+    # Stitching looks at long sessions several times, so they are stored. Each row is still checked only once.
+    whole, long = slices.divide(rows)
+    sliced = checkpointed(slices.assign(long, F.when(~F.col("opening"), F.col("arrival_seq"))))
+    derived = checkpointed(_slice_openings(sliced, slices)).withColumn("_derived", F.lit(True))
+    rows = uncut(whole).unionByName(sliced).unionByName(derived, allowMissingColumns=True)
+    return SessionLog(_classify(rows, slices, warmup).where(F.col("_derived").isNull()).drop("_derived"), slices)
 
 
 def align_diffs(snapshots: DataFrame, diffs: DataFrame) -> DataFrame:
     """Each well-formed diff beside its session's snapshot id, and whether the snapshot already covers it."""
     ids = well_formed_snapshots(snapshots).select(*SESSION, F.col("last_update_id").alias("snapshot_id"))
     covered = (F.col("final_update_id") <= F.col("snapshot_id")).alias("covered")
-    aligned = well_formed_diffs(diffs).join(ids, list(SESSION))
+    aligned = join_per_key(well_formed_diffs(diffs), ids, SESSION, "arrival_seq")
     return aligned.select(
         "arrival_seq", "symbol", "session_id", "first_update_id", "final_update_id", "snapshot_id", covered
     )
@@ -217,8 +226,7 @@ def _slice_openings(rows: DataFrame, slices: Slices) -> DataFrame:
     """
     unmet = F.col("id_before").isNull() | _skips_updates()
     summaries = (
-        rows.where(F.col("slice").isNotNull())
-        .withColumn("id_before", F.max("final_update_id").over(_earlier_rows(slices)))
+        rows.withColumn("id_before", F.max("final_update_id").over(_earlier_rows(slices)))
         .groupBy(*SESSION, "slice", "last_slice")
         .agg(
             F.max("final_update_id").alias("top_id"),

@@ -4,8 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiltbook.functions.clock import HOUR, SECOND, time_of_day
+from tiltbook.operators.joins import join_per_key
+from tiltbook.operators.slicing import spread
 from tiltbook.operators.timeline import join_as_of
 from tiltbook.schemas import MEASURES, WINDOW_COLUMNS
+from tiltbook.sources.files import checkpointed
 
 # The reply to a lookup that finds nothing; the symbol follows as it was typed.
 MISS_PREFIX = "No data for "
@@ -13,8 +16,9 @@ MISS_PREFIX = "No data for "
 
 def answer_lookups(requests: DataFrame, latest: DataFrame) -> DataFrame:
     """One reply per request that names a symbol: the entry of that symbol in upper case, or an error."""
-    asked = requests.where(F.col("symbol").isNotNull()).select("request_id", F.col("symbol").alias("typed"))
-    replies = asked.distinct().join(latest, F.upper("typed") == F.col("symbol"), "left")
+    asked = requests.where(F.col("symbol").isNotNull()).select("request_id", F.col("symbol").alias("typed")).distinct()
+    entries = latest.withColumn("key", F.col("symbol"))
+    replies = join_per_key(asked.withColumn("key", F.upper("typed")), entries, ["key"], "request_id", "left")
     error = F.when(F.col("symbol").isNull(), F.concat(F.lit(MISS_PREFIX), "typed"))
     return replies.select("request_id", *WINDOW_COLUMNS, error.alias("error"))
 
@@ -34,21 +38,20 @@ def audit_lookups(requests: DataFrame, history: DataFrame) -> DataFrame:
 
 def feed_frames(subscriptions: DataFrame, history: DataFrame) -> DataFrame:
     """The frame that each subscriber gets every second: its symbol's latest window, even if unchanged."""
+    history = checkpointed(history)
     first_values = history.groupBy("symbol").agg(F.min("window_end").alias("first_value"))
     opened, first_value = F.unix_millis("opened_at"), F.col("first_value")
     # Polls before a symbol's first value see nothing, so they are never generated.
     first_poll = F.greatest(opened, first_value + F.pmod(opened, F.lit(SECOND)))
     spans = (
-        subscriptions.withColumn("symbol", F.upper("symbol"))
-        .join(first_values, "symbol")
+        join_per_key(subscriptions.withColumn("symbol", F.upper("symbol")), first_values, ["symbol"], "subscription_id")
         .select("subscription_id", "symbol", first_poll.alias("first"), (F.unix_millis("closed_at") - 1).alias("last"))
         .where(F.col("first") <= F.col("last"))
     )
     # A long subscription is spread over tasks by the hour before it is expanded into seconds.
-    tasks = int(subscriptions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     hours = spans.withColumn("first", F.explode(F.sequence("first", "last", F.lit(HOUR))))
     ticks = F.sequence("first", F.least("last", F.col("first") + (HOUR - 1)), F.lit(SECOND))
-    polls = hours.repartition(tasks, "subscription_id", "first").withColumn("poll_time", F.explode(ticks))
+    polls = spread(hours, "subscription_id", "first").withColumn("poll_time", F.explode(ticks))
     frames = join_as_of(polls, history, "poll_time", MEASURES)
     return frames.select("subscription_id", "poll_time", "symbol", "window_end", *MEASURES)
 

@@ -10,9 +10,9 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 # Keys with fewer rows than this session setting stay whole: stitching would cost more than it saves.
 MIN_SLICE_ROWS = "spark.tiltbook.minSliceRows"
@@ -37,16 +37,26 @@ class Slices:
         """What to add to the keys in a window or a shuffle to address a single slice."""
         return ("slice",) if self.any_cut else ()
 
+    def divide(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of the keys that stay whole, and those of the keys that are cut."""
+        long_keys = F.broadcast(self.cuts.select(*self.keys))
+        return rows.join(long_keys, list(self.keys), "left_anti"), rows.join(long_keys, list(self.keys), "left_semi")
+
     def assign(self, rows: DataFrame, order: Column) -> DataFrame:
         """Add each row's ``slice``, counted from 0, and its key's ``last_slice``; null for whole keys."""
         if not self.any_cut:
-            return rows.withColumns(dict.fromkeys(("slice", "last_slice"), F.lit(None).cast("int")))
+            return uncut(rows)
         with_cuts = rows.join(F.broadcast(self.cuts), list(self.keys), "left")
         located = _locate(with_cuts, F.col("cuts"), self.most_cuts, order)
         last = F.array_size("cuts")
         return located.withColumns({"slice": F.when(last > 0, F.col("slice")), "last_slice": last}).drop("cuts")
 
 
+def uncut(rows: DataFrame) -> DataFrame:
+    """What ``Slices.assign`` gives for rows whose keys are known to stay whole."""
+    return rows.withColumns(dict.fromkeys(("slice", "last_slice"), F.lit(None).cast("int")))
+
+
 def plan_slices(rows: DataFrame, keys: Sequence[str], order: str) -> Slices:
     """Find the long keys and their cuts. Only the keys, which must not be null, and ``order`` are read."""
     spark, keys = rows.sparkSession, tuple(keys)
@@ -55,16 +65,12 @@ def plan_slices(rows: DataFrame, keys: Sequence[str], order: str) -> Slices:
     counts = rows.groupBy(*keys).count().where(F.col("count") > smallest)
     largest = counts.orderBy(F.desc("count")).limit(budget).collect()
     share = max(smallest, -(-rows.count() // budget)) if largest else smallest
-    wanted = {tuple(key): -(-size // share) for *key, size in largest if size > share}
+    wanted = [row.asDict() | {"pieces": -(-row["count"] // share)} for row in largest if row["count"] > share]
     if not wanted:
         return Slices(keys)
 
-    key_fields = rows.select(*keys).schema.fields
-    long_keys = spark.createDataFrame(
-        [(*key, pieces) for key, pieces in wanted.items()],
-        StructType([*key_fields, StructField("pieces", LongType())]),
-    )
-    most = max(wanted.values())
+    long_keys = spark.createDataFrame(pa.Table.from_pylist(wanted))
+    most = wanted[0]["pieces"]
     thinned = F.expr(f"transform(sequence(1, pieces - 1), n -> quantiles[n * {most} div pieces - 1])")
     cuts = (
         rows.join(F.broadcast(long_keys), list(keys))
@@ -97,8 +103,20 @@ def halves(rows: DataFrame, order: str) -> tuple[DataFrame, DataFrame]:
     return rows.where(F.col(order) <= median), rows.where(F.col(order) > median)
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition by ``keys`` over all shuffle partitions, for rows that are small but cause much work.
+
+    Left to itself, Spark merges partitions by their size in bytes, and would give such rows to few tasks.
+    """
+    return rows.repartition(_shuffle_partitions(rows.sparkSession), *keys)
+
+
+def _shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _slice_budget(spark: SparkSession) -> int:
-    return 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return 4 * _shuffle_partitions(spark)
 
 
 def _quantiles(order: str, pieces: int) -> Column:

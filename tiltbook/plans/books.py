@@ -62,7 +62,8 @@ def book_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best 20 levels a side of each session's last book, as ranked rows."""
-    return levels.top_levels(levels.final_levels(inputs.sessions(spark, data_dir).effective()))
+    best = levels.top_levels(levels.final_levels(inputs.sessions(spark, data_dir).effective()))
+    return best.select("symbol", "session_id", "side", "level_rank", "price", "quantity")
 
 
 def final_books(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,9 +75,9 @@ def merge_book_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """A table of current levels, started from the snapshots and advanced by two loads of diffs."""
     snapshots, diffs = inputs.depth(spark, data_dir)
     store = BookStore(spark, new_work_folder(spark, "levels"))
-    store.merge(sequencing.well_formed_snapshots(snapshots), diffs.limit(0))
+    store.merge(snapshots, diffs.limit(0))
     for load in halves(diffs, "arrival_seq"):
-        store.merge(snapshots.limit(0), sequencing.well_formed_diffs(load))
+        store.merge(snapshots.limit(0), load)
     return store.levels()
 
 

@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from tiltbook.functions.clock import SECOND, hour_label, is_hour_label
 from tiltbook.functions.formats import archive_line
 from tiltbook.functions.numbers import is_finite, parse_integer, parse_number
+from tiltbook.functions.once import with_columns_once
 from tiltbook.schemas import BOUNDS, MEASURES, WINDOW_COLUMNS
 from tiltbook.sources.files import Folder
 from tiltbook.sources.sinks import batch_writer, replacing_partitions
+from tiltbook.sources.tables import no_rows, read_written
 
 # The first hour that belongs to the history table.
 FIRST_HOUR = "2026-06-01--00"
@@ -33,10 +35,7 @@ def write_csv_archive(windows: DataFrame, path: str, batch_id: int | None = None
 
 def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines that ``write_csv_archive`` wrote. A filter on ``dt_hour`` prunes folders."""
-    lines = spark.read.schema("value string, dt_hour string").format("text")
-    if not Folder(spark, path).has_data():
-        return _no_lines(spark)
-    return lines.load(path).select(F.col("value").alias("line_text"), "dt_hour")
+    return read_written(spark, path, "value string, dt_hour string", "text").withColumnRenamed("value", "line_text")
 
 
 def read_csv_archive(spark: SparkSession, path: str) -> DataFrame:
@@ -45,7 +44,7 @@ def read_csv_archive(spark: SparkSession, path: str) -> DataFrame:
     numbers = F.substring_index(line, ",", 1 - len(WINDOW_COLUMNS))
     symbol = F.left(line, F.length(line) - F.length(numbers) - 1)
     fields = read_csv_lines(spark, path).withColumn("fields", F.array_prepend(F.split(numbers, ","), symbol))
-    return fields.select(*_typed_fields(F.col("fields")), "dt_hour")
+    return fields.withColumns(_typed_fields(F.col("fields"))).select(*WINDOW_COLUMNS, "dt_hour")
 
 
 def restore_hour_folders(lines: DataFrame, path: str) -> None:
@@ -70,7 +69,7 @@ def read_hour_folders(
     """The lines in the bare hour folders from ``first`` to ``last``, both included. No other is opened."""
     hours = [name for name in Folder(spark, path).names() if is_hour_label(name) and first <= name <= (last or name)]
     if not hours:
-        return _no_lines(spark)
+        return no_rows(spark, "line_text string, dt_hour string")
     folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
     lines = spark.read.text([f"{path}/{hour}" for hour in hours])
     return lines.select(F.col("value").alias("line_text"), folder.alias("dt_hour"))
@@ -89,9 +88,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
     A sound line has exactly those fields: a symbol, the bounds of a whole second and three finite numbers.
     """
-    # The one-row generators keep Spark from copying the split and the casts into later filters.
-    split = lines.withColumn("_fields", F.explode(F.array(F.split("line_text", ","))))
-    typed = split.select("*", F.inline(F.array(F.struct(*_typed_fields(F.col("_fields"))))))
+    split = with_columns_once(lines, {"_fields": F.split("line_text", ",")})
+    typed = with_columns_once(split, _typed_fields(F.col("_fields")))
     is_sound = (
         (F.array_size("_fields") == len(WINDOW_COLUMNS))
         & (F.col("symbol") != "")
@@ -128,18 +126,11 @@ def to_history(lines: DataFrame) -> DataFrame:
     return last_written(sound_lines(lines)).select(*WINDOW_COLUMNS)
 
 
-def _typed_fields(fields: Column) -> list[Column]:
+def _typed_fields(fields: Column) -> dict[str, Column]:
     text = {name: F.get(fields, position) for position, name in enumerate(WINDOW_COLUMNS)}
-    return [
-        text["symbol"].alias("symbol"),
-        *[parse_integer(text[name]).alias(name) for name in BOUNDS],
-        *[parse_number(text[name]).alias(name) for name in MEASURES],
-    ]
+    bounds = {name: parse_integer(text[name]) for name in BOUNDS}
+    return text | bounds | {name: parse_number(text[name]) for name in MEASURES}
 
 
 def _has_line_break() -> Column:
     return F.col("line_text").contains("\n") | F.col("line_text").contains("\r")
-
-
-def _no_lines(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], "line_text string, dt_hour string")

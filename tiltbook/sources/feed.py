@@ -10,6 +10,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tiltbook.functions.once import with_columns_once
 from tiltbook.operators.sequencing import (
     WARMUP_DIFFS,
     SessionLog,
@@ -20,7 +21,6 @@ from tiltbook.operators.sequencing import (
     well_formed_snapshots,
 )
 from tiltbook.schemas import SESSION
-from tiltbook.sources.files import checkpointed
 
 # The feed's JSON keys, by the column that each becomes. Their case matters.
 DIFF_KEYS = {"event_time": "E", "first_update_id": "U", "final_update_id": "u", "bids": "b", "asks": "a"}
@@ -46,12 +46,7 @@ def read_snapshots(frames: DataFrame) -> DataFrame:
 
 def feed_log(frames: DataFrame, warmup: int = WARMUP_DIFFS) -> SessionLog:
     """Classify a whole capture. A snapshot opens its session wherever it falls among the diffs."""
-    slices = slice_sessions(frames)
-    openings, diffs = snapshot_openings(read_snapshots(frames)), read_diffs(frames)
-    if slices.any_cut:
-        # Stitching slices reads the diffs three times, and JSON is too slow to parse that often.
-        diffs = checkpointed(diffs)
-    return sequence(openings, diffs, slices, warmup)
+    return sequence(snapshot_openings(read_snapshots(frames)), read_diffs(frames), slice_sessions(frames), warmup)
 
 
 def _parse(frames: DataFrame, keys: Mapping[str, str]) -> DataFrame:
@@ -63,14 +58,12 @@ def _parse(frames: DataFrame, keys: Mapping[str, str]) -> DataFrame:
     listed = F.concat(F.lit("["), "payload", F.lit(",null]"))
     values = F.from_json(listed, f"array<struct<{as_sent}>>", _STRICT_JSON).cast(f"array<struct<{as_named}>>")
     parsed = (
-        frames.select(*_ENVELOPE, "payload", F.explode(F.array(values)).alias("values"))
+        with_columns_once(frames, {"values": values})
         .where((F.array_size("values") == 2) & F.get("values", 1).isNull())
         .select(*_ENVELOPE, "payload", *[F.get("values", 0)[name].alias(name) for name in keys])
     )
     paired = parsed.where(reduce(and_, [_holds_string_pairs(side, keys[side]) for side in _SIDES]))
-    levels = F.struct(*[F.transform(side, _to_level).alias(side) for side in _SIDES])
-    scalars = [name for name in keys if name not in _SIDES]
-    return paired.select(*_ENVELOPE, *scalars, F.inline(F.array(levels)))
+    return with_columns_once(paired.drop("payload"), {side: F.transform(side, _to_level) for side in _SIDES})
 
 
 def _holds_string_pairs(side: str, key: str) -> Column:

@@ -16,6 +16,11 @@ class Folder:
         self._path = self._to_path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def is_local(self) -> bool:
+        """Whether it is on a disk that the machine has mounted, as opposed to HDFS or an object store."""
+        return self._files.getUri().getScheme() == "file"
+
     def names(self) -> list[str]:
         """The sorted names of the children; none if the folder does not exist yet."""
         if not self._files.exists(self._path):

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiltbook.functions.clock import hour_label
+from tiltbook.operators.slicing import spread
 from tiltbook.schemas import WINDOW_COLUMNS, WINDOWS
 from tiltbook.sources.files import Folder
 from tiltbook.sources.sinks import cached, replacing_partitions
@@ -55,11 +56,9 @@ def write_parquet_archive(windows: DataFrame, path: str) -> None:
             "symbol": _folder_name(F.col("symbol")),
         }
     )
-    # A partition has at most 3,600 rows, so the cost is opening files, which Spark's size-based merging
-    # of tasks does not see. A fixed number of tasks keeps it spread out.
-    tasks = int(windows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # A partition has at most 3,600 rows, so the work is in opening files.
     partition = ["dt_hour", "symbol"]
-    arranged = labelled.repartition(tasks, *partition).sortWithinPartitions(*partition, "window_start")
+    arranged = spread(labelled, *partition).sortWithinPartitions(*partition, "window_start")
     replacing_partitions(arranged, *partition).parquet(path)
 
 

@@ -30,18 +30,18 @@ def batch_writer(rows: DataFrame, batch_id: int, *outer: str) -> DataFrameWriter
     return replacing_partitions(rows.withColumn("batch_id", F.lit(batch_id)), *outer, "batch_id")
 
 
-def append_new(rows: DataFrame, path: str, partition: str, key: Sequence[str]) -> None:
-    """Add to a partitioned Parquet table those of the distinct ``rows`` whose ``key`` it does not hold yet.
+def append_new(rows: DataFrame, path: str, key: Sequence[str], *partition_by: str) -> None:
+    """Add to a Parquet table those of the distinct ``rows`` whose ``key`` it does not hold yet.
 
     Only the partitions and key ranges that the new rows span are read. Files are sorted by key, and a
     large partition is shared among several tasks.
     """
     spark = rows.sparkSession
-    identity = list(dict.fromkeys([partition, *key]))
+    identity = list(dict.fromkeys([*partition_by, *key]))
 
     def append(new: DataFrame) -> None:
-        arranged = new.hint("rebalance", partition).sortWithinPartitions(*identity)
-        arranged.write.mode("append").partitionBy(partition).parquet(path)
+        arranged = new.hint("rebalance", *partition_by).sortWithinPartitions(*identity)
+        arranged.write.mode("append").partitionBy(*partition_by).parquet(path)
 
     if not Folder(spark, path).has_data():
         append(rows)

@@ -3,6 +3,7 @@
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tiltbook.schemas import TABLES
@@ -19,12 +20,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
-def read_written(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """The columns of ``schema`` from a Parquet table that a job writes; no rows if it has written none yet."""
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty table that the optimizer knows to be empty."""
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.range(0).select(*[F.lit(None).cast(field.dataType).alias(field.name) for field in fields]).limit(0)
+
+
+def read_written(spark: SparkSession, path: str, schema: StructType | str, file_format: str = "parquet") -> DataFrame:
+    """The columns of ``schema`` from a table that a job writes; no rows if it has written none yet."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     if not Folder(spark, path).has_data():
-        return spark.createDataFrame([], fields)
-    return spark.read.schema(fields).parquet(path).select(*fields.names)
+        return no_rows(spark, fields)
+    return spark.read.load(path, file_format, fields).select(*fields.names)
 
 
 def deliver(rows: DataFrame, inbox: str) -> DataFrame:

@@ -7,6 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from tiltbook.sources.files import Folder
+from tiltbook.sources.tables import no_rows
 
 _VERSION_FOLDER = re.compile(r"v(\d+)-[0-9a-f]+")
 _KEPT_VERSIONS = 5
@@ -32,7 +33,7 @@ class VersionedTable:
         """The given version, by default the newest. A table that was never written is empty."""
         complete = self._complete()
         if version is None and not complete:
-            return self._spark.createDataFrame([], self._schema)
+            return no_rows(self._spark, self._schema)
         name = complete[max(complete) if version is None else version]
         return self._spark.read.schema(self._schema).parquet(f"{self._path}/{name}")
 

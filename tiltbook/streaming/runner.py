@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tiltbook.sources.files import Folder
 from tiltbook.sources.sinks import cached
 
 BatchHandler = Callable[[DataFrame, int], None]
@@ -22,6 +23,12 @@ _DEFAULTS = {
     # Session windows shuffle by symbol alone. Merging them before the shuffle thins out a hot symbol.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
+# On a mounted disk, Spark's default way to rename a checkpoint file starts several processes each time.
+_LOCAL_DISK_DEFAULTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
 
 
 @dataclass(frozen=True)
@@ -39,9 +46,9 @@ class Runner:
         """Append a stream to a Parquet table, each row exactly once."""
         return self._start(stream.sparkSession, stream.writeStream.format("parquet").option("path", path), name)
 
-    def each_batch(self, stream: DataFrame, name: str, handle: BatchHandler, mode: str = "append") -> StreamingQuery:
+    def each_batch(self, stream: DataFrame, name: str, handle: BatchHandler) -> StreamingQuery:
         """Hand each micro-batch and its id to ``handle``, which may get the same batch again after a failure."""
-        return self._start(stream.sparkSession, stream.writeStream.outputMode(mode).foreachBatch(handle), name)
+        return self._start(stream.sparkSession, stream.writeStream.foreachBatch(handle), name)
 
     def each_result(self, stream: DataFrame, name: str, handle: BatchHandler) -> StreamingQuery:
         """Like ``each_batch`` for a stream of closed windows, but cached, and only for batches that have any."""
@@ -62,8 +69,10 @@ class Runner:
     def _start(self, spark: SparkSession, writer: DataStreamWriter, name: str) -> StreamingQuery:
         pace = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         # State is opened and committed per partition in every batch, so Spark's 200 suit few clusters.
-        partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-        with _defaults(spark, {**_DEFAULTS, **partitions}):
+        settings = _DEFAULTS | {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+        if Folder(spark, self.checkpoint).is_local:
+            settings |= _LOCAL_DISK_DEFAULTS
+        with _defaults(spark, settings):
             query = writer.option("checkpointLocation", f"{self.checkpoint}/{name}").trigger(**pace).start()
         if not self.interval:
             query.awaitTermination()

@@ -14,15 +14,18 @@ from pyspark.sql.streaming import StreamingQuery
 from tiltbook.functions.clock import HOUR, SECOND, floor_to
 from tiltbook.functions.depth import ASK, BID
 from tiltbook.functions.formats import stored_measures
-from tiltbook.operators.imbalance import measured_events
+from tiltbook.operators.events import EVENT_FIELDS, first_copies
+from tiltbook.operators.imbalance import TOLERATED_DISORDER, measured_events
 from tiltbook.operators.timeline import in_hours_with_margin, symbol_hour, with_neighbour
 from tiltbook.schemas import SIDES, WINDOWS
 from tiltbook.sources.sinks import batch_writer
+from tiltbook.sources.tables import read_written
 from tiltbook.sources.versioned import VersionedTable
 from tiltbook.streaming.runner import Runner
-from tiltbook.streaming.windows import closed_windows, first_copies
+from tiltbook.streaming.windows import closed_windows
 
-DISTINCT_BOOKS = f"symbol string, event_time bigint, last_update_id bigint, {SIDES}, arrival_seq bigint"
+_BOOK_KEYS = "symbol string, event_time bigint, last_update_id bigint"
+DISTINCT_BOOKS = f"{_BOOK_KEYS}, {SIDES}, arrival_seq bigint"
 CHANGES = "symbol string, window_end bigint, imbalance double, previous_imbalance double"
 ALERTS = "symbol string, run_start bigint, side string, alert_time bigint, imbalance double"
 
@@ -41,12 +44,30 @@ def raise_pressure_alerts(
 
 
 def pass_distinct_books(events: DataFrame, output: str, runner: Runner) -> list[StreamingQuery]:
-    """Append each valid book to ``books`` once, however often it is resent."""
+    """Append each valid book to ``books`` once, however often it is resent.
 
-    def append(batch: DataFrame, batch_id: int) -> None:
-        batch_writer(batch, batch_id).parquet(f"{output}/books")
+    The built-in ``dropDuplicates`` keeps an arbitrary copy instead of the first, and an aggregate would hold
+    whole books as state. Here only keys are remembered, and only within the tolerated disorder of the newest
+    event; whatever is older than that when its batch starts is dropped as late.
+    """
+    spark, key = events.sparkSession, list(EVENT_FIELDS)
+    recent = VersionedTable(spark, f"{runner.checkpoint}/recent", _BOOK_KEYS)
+
+    def in_time(books: DataFrame, known: DataFrame) -> DataFrame:
+        horizon = F.try_subtract(known.agg(F.max("event_time")).scalar(), F.lit(TOLERATED_DISORDER))
+        return books.where(horizon.isNull() | (F.col("event_time") >= horizon))
 
-    return [runner.each_batch(first_copies(events), "distinct", append, mode="update")]
+    def append(batch: DataFrame, batch_id: int) -> None:
+        books, previous = first_copies(batch), recent.newest(before=batch_id)
+        known = None if previous is None else recent.read(previous)
+        if known is not None:
+            books = in_time(books, known).join(known, key, "left_anti")
+        batch_writer(books, batch_id).parquet(f"{output}/books")
+        passed = read_written(spark, f"{output}/books/batch_id={batch_id}", _BOOK_KEYS)
+        known = passed if known is None else known.unionByName(passed)
+        recent.write(in_time(known, known), batch_id)
+
+    return [runner.each_batch(events, "distinct", append)]
 
 
 def _follow_windows(

@@ -66,6 +66,6 @@ def land_messages(messages: DataFrame, output: str, runner: Runner) -> list[Stre
 
     def land(batch: DataFrame, _: int) -> None:
         dated = batch.distinct().withColumn("received_on", day_label(F.unix_millis("received_at")))
-        append_new(dated, f"{output}/raw", "received_on", POSITION)
+        append_new(dated, f"{output}/raw", POSITION, "received_on")
 
     return [runner.each_batch(messages, "landing", land)]

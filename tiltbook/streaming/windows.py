@@ -74,21 +74,6 @@ def activity_spells(events: DataFrame, silence: int = 5 * SECOND) -> DataFrame:
     return spells.drop("session_window")
 
 
-def first_copies(events: DataFrame) -> DataFrame:
-    """Of valid events with the same symbol, time and id, the first to arrive. Run it in update mode.
-
-    ``dropDuplicates`` would keep an arbitrary copy. This aggregate keeps the earliest, and is forgotten
-    when the watermark passes. It is updated again by a copy in a later batch; the batch times tell.
-    """
-    books = with_event_time(valid_events(events).select(*EVENT_FIELDS, "bids", "asks", "arrival_seq"))
-    copies = books.withColumn("batch_time", F.current_timestamp()).groupBy("at", *EVENT_FIELDS)
-    firsts = copies.agg(
-        F.min_by(F.struct("bids", "asks", "arrival_seq"), "arrival_seq").alias("first"),
-        (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
-    )
-    return firsts.where("is_new").select(*EVENT_FIELDS, "first.*")
-
-
 def _seconds(measured: DataFrame, arrival: Sequence[str]) -> DataFrame:
     start = floor_to("event_time", SECOND).alias("window_start")
     winners = (
