@@ -1,4 +1,4 @@
-"""Comparing results regardless of row order, and running reference SQL."""
+"""Comparing results regardless of row order, and running DuckDB SQL."""
 
 import math
 import os

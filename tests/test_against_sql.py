@@ -1,4 +1,4 @@
-"""Every query that has reference SQL returns the same rows as that SQL on the recorded tables."""
+"""Every query that is also stated in SQL returns the same rows as that SQL on the recorded tables."""
 
 import importlib
 import pkgutil

@@ -82,7 +82,8 @@ def test_malformed_messages_have_no_effect(spark):
     diffs = [diff(seq, 50, 60, bids=side) for seq, side in enumerate(sides)]
     diffs += [diff(20, None, 60), diff(21, 2, 2), diff(22, 2, 2, session=2)]
     log = log_of(spark, [snapshot(1), snapshot(1, "x:1", session=2)], diffs, warmup=1)
-    expected = [(row[0], "malformed", False) for row in diffs[:-2]] + [(21, "applied", False), (22, "no_snapshot", False)]
+    expected = [(row[0], "malformed", False) for row in diffs[:-2]]
+    expected += [(21, "applied", False), (22, "no_snapshot", False)]
     assert_same_rows(log.statuses().select("arrival_seq", "status", "publishes"), expected)
 
 

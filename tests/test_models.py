@@ -111,7 +111,8 @@ def test_shape_clusters_are_converged_and_near_the_best_of_ten_runs(spark, data_
             labels = distances(labels).argmin(axis=1)
         costs.append((distances(labels).min(axis=1) ** 2).sum())
 
-    seqs, _, labels, reported = map(np.array, zip(*sorted(rows_of(learning.cluster_book_shapes(spark, data_dir))), strict=True))
+    clustered = sorted(rows_of(learning.cluster_book_shapes(spark, data_dir)))
+    seqs, _, labels, reported = map(np.array, zip(*clustered, strict=True))
     assert seqs.tolist() == [row[0] for row in books]
     assert reported == pytest.approx(distances(labels)[np.arange(len(labels)), labels])
     assert np.mean(distances(labels).argmin(axis=1) == labels) >= 0.98

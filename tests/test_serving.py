@@ -5,7 +5,7 @@ import math
 from tests.builders import at, table, window, windows
 from tests.compare import assert_same_rows, rows_of
 from tiltbook.operators.serving import answer_lookups, gauges
-from tiltbook.sources.latest import LatestTable, stored_entries, to_key_values
+from tiltbook.sources.latest import LatestTable, compare_with_history, stored_entries, to_key_values
 from tiltbook.sources.versioned import VersionedTable
 
 HASHES = [
@@ -69,6 +69,15 @@ def test_upserts_never_go_back_in_time(spark, tmp_path):
     assert_same_rows(latest.read().drop("outcome"), [row[:-1] for row in expected])
 
 
+def test_store_and_history_are_compared_by_their_newest_window(spark):
+    served = [window(symbol, 5000, 0.1) for symbol in "ABCDE"]
+    history = [window("A", 0, 0.9), window("A", 5000, 0.1), window("B", 5000, 0.2), window("C", 6000, 0.1)]
+    history += [window("D", 4000, 0.1), window("F", 0, 0)]
+    verdicts = ["agree", "differ", "store_behind", "archive_behind", "not_archived", "not_served"]
+    compared = compare_with_history(windows(spark, served), windows(spark, history))
+    assert_same_rows(compared.select("symbol", "verdict"), zip("ABCDEF", verdicts, strict=True))
+
+
 def test_expiry_is_exclusive_and_stable(spark, tmp_path):
     latest = LatestTable(spark, str(tmp_path))
     rows = [window("NOW", 60_000, 0), window("JUST", 1000, 0), window("OLD", 0, 0), ("UNDATED", 0, None, 0.0, 0.0, 0.0)]

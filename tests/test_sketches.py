@@ -38,7 +38,8 @@ def diffs(spark):
 @pytest.fixture(scope="module")
 def touched(diffs):
     counts = defaultdict(Counter)
-    for symbol, time, bids, asks in rows_of(diffs.where("arrival_seq >= 0").select("symbol", "event_time", "bids", "asks")):
+    well_formed = diffs.where("arrival_seq >= 0").select("symbol", "event_time", "bids", "asks")
+    for symbol, time, bids, asks in rows_of(well_formed):
         for period in (f"{at(time):%Y-%m-%d}", "all"):
             counts[symbol, period].update([("bid", bids[0][0]), ("ask", asks[0][0])])
     return counts

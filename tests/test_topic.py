@@ -19,6 +19,7 @@ from tiltbook.sources.topic import (
     EVENT_SCHEMA,
     RECORD_COLUMNS,
     TopicSchemas,
+    audit_keys,
     decode_messages,
     encode_events,
     from_kafka_records,
@@ -123,6 +124,12 @@ def test_other_schema_versions_resolve_to_the_current_event(spark):
         decode_messages(messages_of(spark, values), TopicSchemas({7: older}))
 
 
+def test_key_audit_goes_by_the_symbol_in_the_record(spark):
+    value = encode(*BOOK)
+    rows = [message(1, value), message(2, value, key=None), message(1, value, 3, b"Y"), message(4, value[:-1])]
+    assert rows_of(audit_keys(table(spark, "book_messages", rows * 2))) == [("X", 3, 1, 1, 2)]
+
+
 def test_kafka_records_round_trip_in_order(spark):
     messages = table(spark, "book_messages", [message(offset, bytes([offset]), offset % 2) for offset in (3, 0, 2, 1)])
     records = to_kafka_records(messages.repartition(4))
@@ -140,7 +147,8 @@ def test_publishing_again_adds_only_new_messages(spark, tmp_path):
 
 def test_triage_puts_each_message_in_one_table_once(spark, tmp_path):
     # The broken messages are made up for the test.
-    values = [encode(*BOOK), None, b"\1" * 9, encode(*BOOK, 259), encode(*BOOK)[:-1], encode("X", 1, 1, [], [("", "1")])]
+    values = [encode(*BOOK), None, b"\1" * 9, encode(*BOOK, 259), encode(*BOOK)[:-1]]
+    values.append(encode("X", 1, 1, [], [("", "1")]))
     for _ in range(2):
         triage_messages(messages_of(spark, values), str(tmp_path))
     reasons = ["too_short", "bad_magic", "unknown_schema", "bad_record", "bad_number"]
@@ -162,7 +170,7 @@ def test_landing_ignores_repeats_across_batches_and_retries(spark, tmp_path):
 
 def test_retried_batches_change_no_output_of_the_main_job(spark, tmp_path):
     runner = Runner(f"{tmp_path}/checkpoint")
-    rows = [message(n, encode("X", time, n, levels("1:2 1:1"), levels("2:1"))) for n, time in enumerate([1000, 4000, 7000])]
+    rows = [message(n, encode("X", n * 1000, n, levels("1:2 1:1"), levels("2:1"))) for n in (1, 4, 7)]
     for part in ([*rows[:2], message(9, b"")], rows[2:]):
         run_imbalance_job(deliver(table(spark, "book_messages", part), f"{tmp_path}/inbox"), str(tmp_path), runner)
         forget_last_commit(runner, "decoding")
@@ -179,4 +187,5 @@ def test_retried_batches_change_no_output_of_the_main_job(spark, tmp_path):
     assert rows_of(LatestTable(spark, f"{tmp_path}/latest").read().drop("outcome")) == [
         ("X", 4000, 5000, 0.487179, 2.9, 1.0)
     ]
-    assert rows_of(spark.read.parquet(f"{tmp_path}/dead_letters").select("topic_offset", "reason")) == [(9, "too_short")]
+    dead_letters = spark.read.parquet(f"{tmp_path}/dead_letters")
+    assert rows_of(dead_letters.select("topic_offset", "reason")) == [(9, "too_short")]

@@ -14,11 +14,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tiltbook.execution import checkpointed, spread
 from tiltbook.functions.clock import HOUR, SECOND
 from tiltbook.operators.components import connected_components
-from tiltbook.operators.slicing import spread
+from tiltbook.operators.joins import join_per_key
 from tiltbook.operators.timeline import in_hours_with_margin
-from tiltbook.sources.files import checkpointed
 
 _MOMENTS = (
     "symbol_a string, symbol_b string, lag_seconds int, pairs bigint, "
@@ -72,7 +72,7 @@ def correlated_groups(history: DataFrame, min_correlation: float = 0.5, min_pair
 
 def _tiles(history: DataFrame, max_lag: int, min_pairs: int, block_symbols: int) -> DataFrame:
     """Each symbol's hour as one row, copied to every pair of that hour's blocks that includes its own."""
-    second = ((F.col("window_start") - F.col("hour")) / SECOND).cast("int")
+    second = (F.col("offset") / SECOND).cast("int")
     packed = checkpointed(
         in_hours_with_margin(history, after=max_lag * SECOND)
         .repartition("symbol", "hour")
@@ -80,11 +80,11 @@ def _tiles(history: DataFrame, max_lag: int, min_pairs: int, block_symbols: int)
         .agg(F.collect_list(F.struct(second.alias("second"), "imbalance")).alias("points"))
     )
     # A symbol with fewer rows than that cannot reach ``min_pairs`` with any partner.
-    frequent = packed.groupBy("symbol").agg(F.sum(F.array_size("points")).alias("rows")).where(F.col("rows") >= min_pairs)
-    vectors = packed.join(frequent, "symbol", "left_semi")
+    sizes = packed.groupBy("symbol").agg(F.sum(F.array_size("points")).alias("rows"))
+    vectors = join_per_key(packed, sizes.where(F.col("rows") >= min_pairs), ["symbol"], "hour", "left_semi")
     blocks = vectors.groupBy("hour").agg(F.ceil(F.count("*") / block_symbols).alias("blocks"))
     return (
-        vectors.join(blocks, "hour")
+        join_per_key(vectors, blocks, ["hour"], "symbol")
         .withColumn("block", F.pmod(F.xxhash64("symbol"), "blocks"))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumns({"low_block": F.least("block", "partner"), "high_block": F.greatest("block", "partner")})
@@ -129,8 +129,12 @@ class _Block:
 def _tile_moments(tile: pa.Table, lags: Sequence[int]) -> pa.Table:
     """The moments of all pairs across a tile's two blocks, or within its one. The earlier second owns a pair."""
     own_seconds, is_diagonal = HOUR // SECOND, tile["low_block"][0] == tile["high_block"][0]
-    low = _Block(tile.filter(pc.equal(tile["block"], tile["low_block"])), own_seconds + max(lags))
-    high = low if is_diagonal else _Block(tile.filter(pc.equal(tile["block"], tile["high_block"])), low.present.shape[1])
+
+    def block(name: str) -> _Block:
+        return _Block(tile.filter(pc.equal(tile["block"], tile[name])), own_seconds + max(lags))
+
+    low = block("low_block")
+    high = low if is_diagonal else block("high_block")
 
     parts = []
     for a, b in [(low, high)] if is_diagonal else [(low, high), (high, low)]:

@@ -8,11 +8,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tiltbook.execution import checkpointed
 from tiltbook.functions.clock import HOUR, SECOND
 from tiltbook.functions.numbers import correlation
 from tiltbook.operators.joins import join_per_key
 from tiltbook.operators.timeline import consecutive_runs, in_hours_with_margin, seconds_later, symbol_hour
-from tiltbook.sources.files import checkpointed
 
 
 def rolling_scores(history: DataFrame, seconds: int = 60, min_rows: int = 30, spike: float = 3.0) -> DataFrame:
@@ -65,7 +65,8 @@ def autocorrelation(
 def similar_patterns(history: DataFrame, length: int = 10, matches: int = 3) -> DataFrame:
     """The earlier stretches that are nearest to each symbol's latest ``length`` seconds, and what followed."""
     values = F.array(*[F.lead("imbalance", step).over(symbol_hour()) for step in range(length)])
-    padded = in_hours_with_margin(checkpointed(history.select("symbol", "window_start", "imbalance")), after=length * SECOND)
+    series = checkpointed(history.select("symbol", "window_start", "imbalance"))
+    padded = in_hours_with_margin(series, after=length * SECOND)
     last_start = F.lead("window_start", length - 1).over(symbol_hour())
     starts = padded.withColumn("is_whole", last_start - F.col("window_start") == (length - 1) * SECOND)
     patterns = (
@@ -81,7 +82,7 @@ def similar_patterns(history: DataFrame, length: int = 10, matches: int = 3) ->
     nearest = Window.partitionBy("symbol").orderBy(F.round("distance", 9), "match_start")
     return (
         join_per_key(patterns, probes, ["symbol"], "match_start")
-        .where(F.col("match_start") <= F.col("probe_start") - length * SECOND)
+        .where(F.col("match_start") + length * SECOND <= F.col("probe_start"))
         .withColumn("distance", distance)
         .withColumn("match_rank", F.row_number().over(nearest))
         .where(F.col("match_rank") <= matches)
@@ -98,14 +99,14 @@ def smoothed_imbalance(history: DataFrame, half_life: int = 10 * SECOND, reset_a
     """
     if half_life < 4 * SECOND:
         raise ValueError("with a half-life under four seconds, an hour of decay is beyond double precision")
-    start, hour = F.col("window_start"), F.col("hour")
+    offset = F.col("offset")
 
     def decay(millis: Column) -> Column:
         return F.pow(0.5, millis / half_life)
 
-    pause = start - F.lag(start).over(symbol_hour())
+    pause = offset - F.lag(offset).over(symbol_hour())
     restarts = F.col("pause").isNull() | (F.col("pause") > reset_after)
-    to_hour_end = decay(hour - start + HOUR)
+    to_hour_end = decay(HOUR - offset)
     term = F.when(restarts, 1.0).otherwise(1 - decay(F.col("pause"))) * F.col("imbalance") * to_hour_end
     terms = (
         in_hours_with_margin(history, before=reset_after)
@@ -123,11 +124,11 @@ def smoothed_imbalance(history: DataFrame, half_life: int = 10 * SECOND, reset_a
     earlier_hours = Window.partitionBy("symbol").orderBy("hour").rowsBetween(-remembered, -1)
     carries = (
         terms.groupBy("symbol", "hour")
-        .agg(F.max_by("total", start).alias("total"), F.max("restarts").alias("restarts"))
+        .agg(F.max_by("total", offset).alias("total"), F.max("restarts").alias("restarts"))
         .withColumn("earlier", F.collect_list(F.struct("total", "restarts")).over(earlier_hours))
         .select("symbol", "hour", F.aggregate("earlier", F.lit(0.0), carry_over).alias("carried"))
     )
-    inherited = F.when(F.col("restarts") == 0, F.col("carried") * decay(start - hour)).otherwise(0.0)
+    inherited = F.when(F.col("restarts") == 0, F.col("carried") * decay(offset)).otherwise(0.0)
     smoothed = F.when(restarts, F.col("imbalance")).otherwise(F.col("total") / to_hour_end + inherited)
     joined = terms.join(carries, ["symbol", "hour"])
     return joined.select("symbol", "window_start", "imbalance", smoothed.alias("smoothed"))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tiltbook.execution import checkpointed
 from tiltbook.functions.clock import SECOND, floor_to
 from tiltbook.functions.numbers import INFINITY, is_finite
 from tiltbook.functions.once import with_columns_once
@@ -10,7 +11,6 @@ from tiltbook.operators.events import NUMBER_ARRAYS, valid_events, with_numbers
 from tiltbook.operators.imbalance import TOLERATED_DISORDER, measured_events, precedence
 from tiltbook.operators.slicing import plan_slices, with_earlier_max
 from tiltbook.operators.timeline import with_neighbour
-from tiltbook.sources.files import checkpointed
 
 
 def quality_report(events: DataFrame) -> DataFrame:
@@ -54,11 +54,11 @@ def late_events(events: DataFrame, disorder: int = TOLERATED_DISORDER) -> DataFr
 
 def live_versus_backfill(events: DataFrame, disorder: int = TOLERATED_DISORDER) -> DataFrame:
     """Each window's imbalance with and without its late events, and whether they changed or made the winner."""
-    book, in_time = F.struct("arrival_seq", "imbalance"), ~F.col("is_late")
+    book, if_in_time = F.struct("arrival_seq", "imbalance"), F.when(~F.col("is_late"), precedence())
     winners = (
         _with_lateness(measured_events(events).drop("weighted_bids", "weighted_asks"), disorder)
         .groupBy("window_start", "symbol")
-        .agg(F.max_by(book, precedence()).alias("backfill"), F.max_by(book, F.when(in_time, precedence())).alias("live"))
+        .agg(F.max_by(book, precedence()).alias("backfill"), F.max_by(book, if_in_time).alias("live"))
     )
     verdict = (
         F.when(F.col("live").isNull(), "lost")

@@ -4,6 +4,7 @@ import argparse
 import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from inspect import Parameter, signature
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,7 @@ from tiltbook.sources.topic import EVENT_SCHEMA, TopicSchemas, stream_kafka
 from tiltbook.streaming.books import publish_live_books, request_resyncs, serve_live_imbalance
 from tiltbook.streaming.runner import Runner
 from tiltbook.streaming.signals import pass_distinct_books, push_changes, raise_pressure_alerts
-from tiltbook.streaming.topic import land_messages, run_imbalance_job
+from tiltbook.streaming.topic import forward_to_kafka, land_messages, run_imbalance_job
 
 
 @dataclass(frozen=True)
@@ -44,6 +45,7 @@ STREAMING_JOBS = {
     "resync-requests": Job(request_resyncs, "feed_capture", ("idle_ms",)),
     "hot-path": Job(serve_live_imbalance, "feed_capture", ("idle_ms",)),
     "land-topic": Job(land_messages, "book_messages"),
+    "forward-topic": Job(forward_to_kafka, "book_messages", ("servers",)),
     "imbalance": Job(run_imbalance_job, "book_messages", ("schemas",)),
     "distinct-books": Job(pass_distinct_books, "book_events"),
     "changes": Job(push_changes, "book_events"),
@@ -62,6 +64,7 @@ _OPTIONS = {
     "schema_id": (int, "the schema id to frame messages with"),
     "schemas": (load_schemas, "a JSON file with the Avro schema of each schema id under 'writers'"),
     "idle_ms": (int, "forget a session that has been silent for this many milliseconds"),
+    "servers": (str, "the Kafka brokers that hold the topic named by --output"),
     "threshold": (float, "the absolute imbalance from which a book leans to one side"),
     "seconds": (int, "for how many seconds in a row a book must lean"),
 }
@@ -84,7 +87,8 @@ def build_parser() -> argparse.ArgumentParser:
                 command.add_argument("--kafka", metavar="SERVERS", help="read --input as a topic on these brokers")
         for option in job.options:
             kind, explanation = _OPTIONS[option]
-            command.add_argument(f"--{option.replace('_', '-')}", type=kind, help=explanation)
+            required = signature(job.run).parameters[option].default is Parameter.empty
+            command.add_argument(f"--{option.replace('_', '-')}", type=kind, required=required, help=explanation)
     query = commands.add_parser("query", help="Run a ready-made query, and show or store its result.")
     query.add_argument("name", choices=QUERIES, metavar="NAME", help=f"one of: {', '.join(QUERIES)}")
     query.add_argument("--input", required=True, help="the folder of the recorded tables")

@@ -61,7 +61,7 @@ def level_shares(operator: Literal["+", "-"], depth: int = WEIGHTED_DEPTH) -> Co
     bids, asks = ([_quantity(f"{side}_quantities", level) for level in range(depth)] for side in (BID, ASK))
     levels = ", ".join(f"{bid} {operator} {ask}" for bid, ask in zip(bids, asks, strict=True))
     totals = f"array_repeat({' + '.join(bids + asks)}, {depth})"
-    return F.expr(f"zip_with(array({levels}), {totals}, (level, total) -> level / total)")
+    return F.expr(f"zip_with(array({levels}), {totals}, (level, total) -> nanvl(level / total, 0D))")
 
 
 def _quantity(quantities: str, level: int) -> str:

@@ -5,14 +5,14 @@ the same operators as a batch: a session with a third of the load is sliced like
 or backlog of diffs has to fit in one state value.
 """
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-from functools import reduce
+from collections.abc import Callable, Sequence
+from functools import partial, reduce
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tiltbook.execution import cached, side_by_side
 from tiltbook.operators.joins import join_per_key
 from tiltbook.operators.levels import final_levels
 from tiltbook.operators.replay import with_saved_levels
@@ -28,9 +28,10 @@ from tiltbook.operators.sequencing import (
     well_formed_snapshots,
 )
 from tiltbook.schemas import DEPTH_DIFFS, SESSION
-from tiltbook.sources.sinks import cached
 from tiltbook.sources.versioned import VersionedTable
 
+KeptLevels = Literal["all", "live", "none"]
+
 _SCHEMA = (
     f"{DEPTH_DIFFS}, diff_count bigint, ended boolean, "
     "side string, price string, quantity string, update_id bigint, part string"
@@ -51,13 +52,7 @@ class BookStore:
     for that long by the collector's clock; the feed has no other sign that a connection closed.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        keep_levels: Literal["all", "live", "none"] = "all",
-        idle_ms: int | None = None,
-    ):
+    def __init__(self, spark: SparkSession, path: str, keep_levels: KeptLevels = "all", idle_ms: int | None = None):
         self._table = VersionedTable(spark, path, _SCHEMA)
         self._keep_levels = keep_levels
         self._idle_ms = idle_ms
@@ -70,14 +65,17 @@ class BookStore:
         """Merge snapshots and diffs as the next load. What is malformed, or was merged before, is ignored."""
         newest = self._table.newest()
         load_id = 0 if newest is None else newest + 1
-        with self.advancing(load_id, well_formed_snapshots(snapshots), well_formed_diffs(diffs), diffs):
-            pass
+        self.advance(load_id, well_formed_snapshots(snapshots), well_formed_diffs(diffs), diffs)
 
-    @contextmanager
-    def advancing(
-        self, load_id: int, snapshots: DataFrame, diffs: DataFrame, arrivals: DataFrame
-    ) -> Iterator[SessionLog]:
-        """Yield the log of a load, numbered from 0, and store its outcome if the block succeeds.
+    def advance(
+        self,
+        load_id: int,
+        snapshots: DataFrame,
+        diffs: DataFrame,
+        arrivals: DataFrame,
+        consumers: Sequence[Callable[[SessionLog], None]] = (),
+    ) -> None:
+        """Apply a load of well-formed messages, numbered from 0, and hand its log to each of the ``consumers``.
 
         A session's diffs must come in loads of rising ``arrival_seq``. A retried load starts again from
         the load before it. ``arrivals`` is any cheap table of the diffs' sessions and ``arrival_seq``.
@@ -91,14 +89,18 @@ class BookStore:
         if self._keep_levels == "none":
             openings, diffs = openings.drop("bids", "asks"), diffs.drop("bids", "asks")
         log = sequence(openings, diffs, slice_sessions(arrivals))
+        books = log if levels is None else with_saved_levels(log, levels)
         with cached(log.rows):
-            books = log if levels is None else with_saved_levels(log, levels)
-            yield books
-            parts = [_as_part(_cursors(log), "cursor"), _as_part(log.rows.where(_is_waiting()), "waiting")]
-            if self._keep_levels != "none":
-                parts.append(_as_part(final_levels(books.effective()), "level"))
-            outcome = reduce(lambda rows, part: rows.unionByName(part, allowMissingColumns=True), parts)
-            self._table.write(outcome, load_id, "part")
+            log.rows.count()
+            outputs = [partial(consume, books) for consume in consumers]
+            side_by_side(diffs.sparkSession, *outputs, partial(self._save, load_id, log, books))
+
+    def _save(self, load_id: int, log: SessionLog, books: SessionLog) -> None:
+        parts = [_as_part(_cursors(log), "cursor"), _as_part(log.rows.where(_is_waiting()), "waiting")]
+        if self._keep_levels != "none":
+            parts.append(_as_part(final_levels(books.effective()), "level"))
+        outcome = reduce(lambda rows, part: rows.unionByName(part, allowMissingColumns=True), parts)
+        self._table.write(outcome, load_id, "part")
 
     def _without_idle(self, saved: DataFrame) -> DataFrame:
         if self._idle_ms is None:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from tiltbook.execution import cached
 from tiltbook.functions.depth import WEIGHTED_DEPTH
 from tiltbook.operators.imbalance import windowed_imbalance
 from tiltbook.operators.replay import publish_books
@@ -9,7 +10,7 @@ from tiltbook.schemas import POSITION, SESSION
 from tiltbook.sources.feed import feed_log
 from tiltbook.sources.history import upsert_hours
 from tiltbook.sources.latest import LatestTable
-from tiltbook.sources.sinks import append_new, cached
+from tiltbook.sources.sinks import append_new
 from tiltbook.sources.topic import SCHEMA_ID, encode_events
 
 # The table of published books that the batch job and the stream both write.

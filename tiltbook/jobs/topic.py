@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tiltbook.execution import cached
 from tiltbook.functions.formats import stored_measures
 from tiltbook.functions.numbers import is_finite
 from tiltbook.operators.imbalance import windowed_imbalance
 from tiltbook.schemas import BOOK_MESSAGES, MEASURES, POSITION
 from tiltbook.sources.history import upsert_hours
-from tiltbook.sources.sinks import append_new, cached
+from tiltbook.sources.sinks import append_new
 from tiltbook.sources.topic import (
     CURRENT_SCHEMAS,
     RECORD_COLUMNS,

@@ -15,10 +15,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tiltbook.execution import checkpointed, spread
 from tiltbook.functions.clock import HOUR, SECOND, floor_to
 from tiltbook.operators.joins import join_per_key
-from tiltbook.operators.slicing import spread
-from tiltbook.sources.files import checkpointed
 
 _FEATURES = ("tilt_score", "depth_score")
 _LABELS = (
@@ -90,8 +89,8 @@ def _sequences(history: DataFrame) -> DataFrame:
 
 def _maximise(sums: np.ndarray, regimes: int) -> tuple[RegimeModel, float]:
     """The model that best explains the expected counts, and the last model's log-likelihood per second."""
-    columns = sums[1:].reshape(regimes, -1)
-    starts, weights, totals, squares, moves = np.split(columns, np.cumsum([1, 1, len(_FEATURES), len(_FEATURES)]), axis=1)
+    borders = np.cumsum([1, 1, len(_FEATURES), len(_FEATURES)])
+    starts, weights, totals, squares, moves = np.hsplit(sums[1:].reshape(regimes, -1), borders)
     weights, starts, moves = weights + 1e-9, starts.ravel() + 1, moves + 1e-3
     means = totals / weights
     order = np.argsort(means[:, 0])

@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiltbook.analytics.market import SMALLEST_MOVE, forward_returns, imbalance_returns
+from tiltbook.execution import checkpointed
 from tiltbook.functions.clock import SECOND, epoch_millis
 from tiltbook.functions.depth import WEIGHTED_DEPTH, level_shares
 from tiltbook.operators.events import quoted_events
-from tiltbook.sources.files import checkpointed
 
 _LEAST_VARIANCE = 1e-12
 _MOST_LOG_ODDS = 30.0

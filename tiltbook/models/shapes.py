@@ -1,19 +1,18 @@
 """Clustering books by how their quantity is spread over the first levels."""
 
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
-from pyspark import inheritable_thread_target
-from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tiltbook.execution import checkpointed, side_by_side
 from tiltbook.functions.depth import WEIGHTED_DEPTH, level_shares
 from tiltbook.operators.events import quoted_events
-from tiltbook.sources.files import checkpointed
 
 
-def cluster_shapes(events: DataFrame, clusters: int = 3, restarts: int = 3, depth: int = WEIGHTED_DEPTH) -> DataFrame:
+def cluster_shapes(events: DataFrame, clusters: int = 3, restarts: int = 2, depth: int = WEIGHTED_DEPTH) -> DataFrame:
     """Each quoted book's k-means cluster, and its distance to the mean shape of that cluster.
 
     k-means can settle in a poor optimum, so it is run from several seeds side by side and the best is kept.
@@ -23,12 +22,9 @@ def cluster_shapes(events: DataFrame, clusters: int = 3, restarts: int = 3, dept
     if books.isEmpty():
         return books.select("arrival_seq", "symbol", F.lit(0).alias("cluster_id"), F.lit(0.0).alias("distance"))
 
-    @inheritable_thread_target(events.sparkSession)
-    def fit(seed: int) -> KMeansModel:
-        return KMeans(k=clusters, seed=seed, maxIter=60, tol=3e-4, predictionCol="cluster_id").fit(books)
-
-    with ThreadPoolExecutor(restarts) as pool:
-        best = min(pool.map(fit, range(restarts)), key=lambda model: model.summary.trainingCost)
+    runs = [KMeans(k=clusters, seed=seed, maxIter=60, tol=3e-4, predictionCol="cluster_id") for seed in range(restarts)]
+    models = side_by_side(events.sparkSession, *[partial(run.fit, books) for run in runs])
+    best = min(models, key=lambda model: model.summary.trainingCost)
 
     # The model's centres lag one step behind its assignment, so the means are taken afresh: one per cluster.
     assigned = best.transform(books)

@@ -6,7 +6,7 @@ The number of steps grows with the logarithm of the longest chain, and the edges
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiltbook.sources.files import checkpointed
+from tiltbook.execution import checkpointed
 
 
 def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:

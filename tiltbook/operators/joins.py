@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiltbook.sources.files import checkpointed
+from tiltbook.execution import checkpointed
 
 # The session setting for the most rows that are broadcast.
 MAX_BROADCAST_ROWS = "spark.tiltbook.maxBroadcastRows"

@@ -9,6 +9,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tiltbook.execution import checkpointed
 from tiltbook.functions.clock import HOUR, MINUTE, SECOND, floor_to, is_before
 from tiltbook.functions.depth import ASK, BID, PUBLISHED_DEPTH, TOMBSTONE, best_first, collect_side
 from tiltbook.operators.joins import join_per_key
@@ -25,7 +26,6 @@ from tiltbook.operators.sequencing import (
 )
 from tiltbook.operators.timeline import with_neighbour
 from tiltbook.schemas import SESSION
-from tiltbook.sources.files import checkpointed
 
 # The price comes first because sorts compare a prefix of their first key, and it is the most selective.
 LEVEL = ("price", "side", *SESSION)
@@ -91,7 +91,8 @@ def book_as_of(snapshots: DataFrame, diffs: DataFrame, instant: datetime) -> Dat
     Only the session of the symbol's latest snapshot matters, so the others are dropped before the shuffle.
     """
     in_time = is_before("received_at", instant)
-    latest = F.max(F.struct("received_at", "session_id", "last_update_id", "bids", "asks")).alias("latest")
+    recency = F.struct(F.unix_millis("received_at"), "session_id")
+    latest = F.max_by(F.struct("session_id", "received_at", "last_update_id", "bids", "asks"), recency).alias("latest")
     candidates = well_formed_snapshots(snapshots.where(in_time))
     chosen = checkpointed(candidates.groupBy("symbol").agg(latest).select("symbol", "latest.*"))
 
@@ -185,10 +186,10 @@ def conflate_diffs(log: SessionLog, width: int = SECOND) -> DataFrame:
 
 def resync_drift(snapshots: DataFrame, diffs: DataFrame) -> DataFrame:
     """How each session's last book differs from the snapshot that starts its symbol's next session."""
-    starts = well_formed_snapshots(snapshots).select(*SESSION, "received_at")
-    hours = starts.withColumn("hour", floor_to(F.unix_millis("received_at"), HOUR))
+    starts = well_formed_snapshots(snapshots).select(*SESSION, F.unix_millis("received_at").alias("started"))
+    hours = starts.withColumn("hour", floor_to("started", HOUR))
     in_turn = with_neighbour(
-        hours, "previous", "session_id", keys=["symbol"], bucket=["hour"], order=["received_at", "session_id"]
+        hours, "previous", "session_id", keys=["symbol"], bucket=["hour"], order=["started", "session_id"]
     )
     links = in_turn.where(F.col("previous").isNotNull()).select(*SESSION, "previous")
     # Each snapshot also joins the log of the session before it, without an id, so that it affects no diff.
@@ -206,6 +207,7 @@ def resync_drift(snapshots: DataFrame, diffs: DataFrame) -> DataFrame:
 
     is_next, old, new = F.col("next_id").isNotNull(), F.col("old"), F.col("new")
     write = F.struct("update_id", "position", F.when(~F.col("deletes"), F.col("quantity")).alias("held"))
+    quantities = [F.max(F.when(own, write))["held"].alias(name) for name, own in [("old", ~is_next), ("new", is_next)]]
     ids = [F.max(name).alias(name) for name in ("update_id", "next_session_id", "next_id")]
     outcomes = {
         "added": old.isNull() & new.isNotNull(),
@@ -217,7 +219,7 @@ def resync_drift(snapshots: DataFrame, diffs: DataFrame) -> DataFrame:
     return (
         level_writes(log.effective(), markers=True)
         .groupBy(*LEVEL)
-        .agg(*ids, F.max(F.when(~is_next, write))["held"].alias("old"), F.max(F.when(is_next, write))["held"].alias("new"))
+        .agg(*ids, *quantities)
         .groupBy(*SESSION)
         .agg(*ids, *[F.count_if(test).alias(name) for name, test in outcomes.items()])
         .where(is_next)

@@ -14,13 +14,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tiltbook.execution import checkpointed
 from tiltbook.functions.clock import HOUR, floor_to
 from tiltbook.functions.depth import has_plain_levels
 from tiltbook.operators.joins import join_per_key
 from tiltbook.operators.slicing import Slices, plan_slices, uncut
 from tiltbook.operators.timeline import with_neighbour
 from tiltbook.schemas import SESSION
-from tiltbook.sources.files import checkpointed
 
 APPLIED, STALE, GAP, AFTER_GAP = "applied", "stale", "gap", "after_gap"
 NO_SNAPSHOT, MALFORMED = "no_snapshot", "malformed"

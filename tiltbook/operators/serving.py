@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tiltbook.execution import checkpointed, spread
 from tiltbook.functions.clock import HOUR, SECOND, time_of_day
 from tiltbook.operators.joins import join_per_key
-from tiltbook.operators.slicing import spread
 from tiltbook.operators.timeline import join_as_of
 from tiltbook.schemas import MEASURES, WINDOW_COLUMNS
-from tiltbook.sources.files import checkpointed
 
 # The reply to a lookup that finds nothing; the symbol follows as it was typed.
 MISS_PREFIX = "No data for "

@@ -14,6 +14,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tiltbook.execution import shuffle_partitions
+
 # Keys with fewer rows than this session setting stay whole: stitching would cost more than it saves.
 MIN_SLICE_ROWS = "spark.tiltbook.minSliceRows"
 _DEFAULT_MIN_SLICE_ROWS = 20_000
@@ -103,20 +105,8 @@ def halves(rows: DataFrame, order: str) -> tuple[DataFrame, DataFrame]:
     return rows.where(F.col(order) <= median), rows.where(F.col(order) > median)
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Partition by ``keys`` over all shuffle partitions, for rows that are small but cause much work.
-
-    Left to itself, Spark merges partitions by their size in bytes, and would give such rows to few tasks.
-    """
-    return rows.repartition(_shuffle_partitions(rows.sparkSession), *keys)
-
-
-def _shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def _slice_budget(spark: SparkSession) -> int:
-    return 4 * _shuffle_partitions(spark)
+    return 4 * shuffle_partitions(spark)
 
 
 def _quantiles(order: str, pieces: int) -> Column:

@@ -50,21 +50,20 @@ def in_hours_with_margin(history: DataFrame, before: int = 0, after: int = 0) ->
     """Put each history row in its ``hour``, and copy it to a neighbouring hour that looks at it.
 
     A window over one symbol and hour can then look ``before`` or ``after`` milliseconds beyond the
-    hour. ``is_own`` is false for the copies.
+    hour. ``offset`` is the time since the start of ``hour``, and ``is_own`` is false for the copies.
     """
     if before + after >= HOUR:
         raise ValueError("the margins must add up to less than an hour")
     start = F.col("window_start")
     reach = [start, F.try_add(start, F.lit(before)), F.try_subtract(start, F.lit(after))]
     hours = F.array_distinct(F.array(*[floor_to(instant, HOUR) for instant in reach]))
-    return history.withColumn("hour", F.explode(hours)).withColumn(
-        "is_own", F.col("hour") == floor_to(start, HOUR)
-    )
+    placed = {"offset": start - F.col("hour"), "is_own": F.col("hour").eqNullSafe(floor_to(start, HOUR))}
+    return history.withColumn("hour", F.explode(hours)).withColumns(placed)
 
 
 def symbol_hour(*further_keys: str) -> WindowSpec:
     """The window over one symbol's history rows of one ``hour``: at most 3,600 and the margins."""
-    return Window.partitionBy("symbol", "hour", *further_keys).orderBy("window_start")
+    return Window.partitionBy("symbol", "hour", *further_keys).orderBy("offset")
 
 
 def seconds_later(seconds: int, column: str = "imbalance") -> Column:

@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tiltbook.execution import new_work_folder
 from tiltbook.jobs.compaction import compact_archive
 from tiltbook.plans import inputs
 from tiltbook.schemas import WINDOW_COLUMNS
 from tiltbook.sources import archive, history
-from tiltbook.sources.files import new_work_folder
 from tiltbook.sources.tables import read_table
 
 

@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tiltbook.execution import new_work_folder
 from tiltbook.jobs.book_store import BookStore
 from tiltbook.operators import levels, replay, sequencing
 from tiltbook.operators.slicing import halves
 from tiltbook.plans import inputs
-from tiltbook.sources.files import new_work_folder
 from tiltbook.sources.tables import read_table
 
 

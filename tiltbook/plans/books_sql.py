@@ -80,7 +80,7 @@ BOOK_AS_OF = query(
     DEPTH,
     f"""chosen AS (
         SELECT symbol, session_id FROM snapshots WHERE epoch_us(received_at) < 1000 * {CUTOFF}
-        QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY received_at DESC, session_id DESC) = 1
+        QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY epoch_us(received_at) // 1000 DESC, session_id DESC) = 1
     ), ids AS (
         SELECT symbol, session_id, arg_max(update_id, step) AS last_update_id
         FROM messages JOIN chosen USING (symbol, session_id)
@@ -144,7 +144,7 @@ RESYNC_DRIFT = query(
     """links AS (
         SELECT symbol, session_id, lead(session_id) OVER turn AS next_session_id,
             lead(last_update_id) OVER turn AS next_id
-        FROM snapshots WINDOW turn AS (PARTITION BY symbol ORDER BY received_at, session_id)
+        FROM snapshots WINDOW turn AS (PARTITION BY symbol ORDER BY epoch_us(received_at) // 1000, session_id)
         QUALIFY next_session_id IS NOT NULL
     ), successors AS (
         SELECT links.symbol, links.session_id, side, price, quantity

@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tiltbook.execution import new_work_folder
 from tiltbook.jobs.feed import PUBLISHED_MESSAGES, backfill_imbalance, publish_feed
 from tiltbook.operators.slicing import halves
 from tiltbook.schemas import WINDOW_COLUMNS
 from tiltbook.sources.feed import read_diffs, read_snapshots
-from tiltbook.sources.files import new_work_folder
 from tiltbook.sources.history import read_hours
 from tiltbook.sources.latest import LatestTable
 from tiltbook.sources.tables import deliver, read_table, read_written, stream_table

@@ -1,4 +1,4 @@
-"""DuckDB table expressions that the reference SQL of several queries builds on.
+"""DuckDB table expressions that the SQL of several queries builds on.
 
 They state each rule in the plainest way, with no thought for scale, so that they check the Spark code
 instead of mirroring it. Sessions, for one, are walked diff by diff in a recursive query.

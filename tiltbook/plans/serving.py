@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tiltbook.execution import new_work_folder
 from tiltbook.functions.clock import MINUTE
 from tiltbook.operators import serving
 from tiltbook.operators.imbalance import latest_per_symbol
 from tiltbook.plans import inputs
-from tiltbook.sources.files import new_work_folder
-from tiltbook.sources.latest import LatestTable, to_key_values, with_age
+from tiltbook.sources.latest import LatestTable, compare_with_history, to_key_values, with_age
 from tiltbook.sources.tables import read_table
 
 
@@ -51,6 +51,11 @@ def expire_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_age(table.read()).drop("outcome")
 
 
+def latest_versus_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each symbol, whether the stored latest value is the newest window of the archive."""
+    return compare_with_history(inputs.latest(spark, data_dir), inputs.history(spark, data_dir))
+
+
 def _stored_table(spark: SparkSession, data_dir: str) -> LatestTable:
     table = LatestTable(spark, new_work_folder(spark, "latest"))
     table.load(inputs.latest(spark, data_dir))

@@ -1,6 +1,6 @@
 """DuckDB SQL for the queries in ``serving``."""
 
-from tiltbook.plans.inputs_sql import EVENTS, HISTORY, NEWEST, STORED, printed, query, rounded
+from tiltbook.plans.inputs_sql import EVENTS, HISTORY, NEWEST, STORED, STORED_MEASURES, printed, query, rounded
 
 SERVE_LOOKUPS = query(
     STORED,
@@ -66,3 +66,19 @@ UPSERT_LATEST = query(
 EXPIRE_LATEST = query(
     STORED, "SELECT *, max(window_end) OVER () - window_end AS age_ms FROM stored QUALIFY age_ms < 60000"
 )
+
+LATEST_VERSUS_HISTORY = query(
+    STORED,
+    HISTORY,
+    f"""archived AS (
+        SELECT symbol, window_end, {STORED_MEASURES} FROM history
+        QUALIFY window_end = max(window_end) OVER (PARTITION BY symbol)
+    )""",
+    """SELECT symbol, s.window_end AS served_end, a.window_end AS archived_end,
+        CASE WHEN s.symbol IS NULL THEN 'not_served' WHEN a.symbol IS NULL THEN 'not_archived'
+             WHEN served_end < archived_end THEN 'store_behind' WHEN served_end > archived_end THEN 'archive_behind'
+             WHEN served_end = archived_end AND s.imbalance = a.imbalance AND s.weighted_bids = a.weighted_bids
+              AND s.weighted_asks = a.weighted_asks THEN 'agree'
+             ELSE 'differ' END AS verdict
+    FROM stored s FULL JOIN archived a USING (symbol)""",
+)

@@ -4,8 +4,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tiltbook.execution import new_work_folder
 from tiltbook.operators.imbalance import measured_events
-from tiltbook.sources.files import new_work_folder
 from tiltbook.sources.tables import read_written, stream_table
 from tiltbook.streaming import signals, windows
 from tiltbook.streaming.runner import Runner

@@ -3,17 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tiltbook.execution import new_work_folder
 from tiltbook.functions.clock import is_before
 from tiltbook.jobs.topic import DEAD_LETTERS, publish_events, replay_into_history, triage_messages
 from tiltbook.plans import inputs
 from tiltbook.schemas import BOOK_MESSAGES, POSITION, WINDOWS
 from tiltbook.sources.archive import read_csv_archive
-from tiltbook.sources.files import new_work_folder
 from tiltbook.sources.history import read_hours, write_hours
 from tiltbook.sources.latest import LatestTable
 from tiltbook.sources.tables import deliver, read_table, read_written, stream_table
 from tiltbook.sources.topic import (
     RECORD_COLUMNS,
+    audit_keys,
     decode_messages,
     describe_partitions,
     encode_events,
@@ -50,6 +51,11 @@ def dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     return rejected.select(*POSITION, "reason", *printable_message()).drop("msg_key")
 
 
+def topic_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per symbol, the messages with a missing or wrong key, which put the symbol's order at risk."""
+    return audit_keys(read_table(spark, data_dir, "book_messages"))
+
+
 def replay_topic_into_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived history after the windows of a full replay of the topic were merged into it."""
     path = new_work_folder(spark, "replayed-history")
@@ -69,7 +75,8 @@ def topic_to_imbalance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive that the main streaming job writes, marking the rows that its latest-value table holds."""
     output = new_work_folder(spark, "imbalance-job")
     run_imbalance_job(stream_table(spark, data_dir, "book_messages"), output, Runner(f"{output}/checkpoint"))
-    served = LatestTable(spark, f"{output}/latest").read().select("symbol", "window_start", F.lit(True).alias("is_latest"))
+    latest = LatestTable(spark, f"{output}/latest").read()
+    served = latest.select("symbol", "window_start", F.lit(True).alias("is_latest"))
     archived = read_csv_archive(spark, f"{output}/archive")
     return archived.join(served, ["symbol", "window_start"], "left").fillna({"is_latest": False})
 

@@ -13,7 +13,7 @@ from tiltbook.functions.numbers import is_finite, parse_integer, parse_number
 from tiltbook.functions.once import with_columns_once
 from tiltbook.schemas import BOUNDS, MEASURES, WINDOW_COLUMNS
 from tiltbook.sources.files import Folder
-from tiltbook.sources.sinks import batch_writer, replacing_partitions
+from tiltbook.sources.sinks import replacing_partitions
 from tiltbook.sources.tables import no_rows, read_written
 
 # The first hour that belongs to the history table.
@@ -29,8 +29,9 @@ def write_csv_archive(windows: DataFrame, path: str, batch_id: int | None = None
     """
     by_hour = windows.withColumn("dt_hour", hour_label("window_start")).hint("rebalance", "dt_hour")
     lines = by_hour.select(archive_line().alias("value"), "dt_hour")
-    writer = replacing_partitions(lines, "dt_hour") if batch_id is None else batch_writer(lines, batch_id, "dt_hour")
-    writer.option("maxRecordsPerFile", _LINES_PER_FILE).text(path)
+    if batch_id is not None:
+        lines = lines.withColumn("batch_id", F.lit(batch_id))
+    replacing_partitions(lines, *lines.columns[1:]).option("maxRecordsPerFile", _LINES_PER_FILE).text(path)
 
 
 def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:

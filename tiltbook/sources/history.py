@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tiltbook.execution import cached, spread
 from tiltbook.functions.clock import hour_label
-from tiltbook.operators.slicing import spread
-from tiltbook.schemas import WINDOW_COLUMNS, WINDOWS
+from tiltbook.schemas import WINDOWS, WINDOW_COLUMNS
 from tiltbook.sources.files import Folder
-from tiltbook.sources.sinks import cached, replacing_partitions
+from tiltbook.sources.sinks import replacing_partitions
 
 _PLAIN_SYMBOL = r"\A[A-Za-z0-9][A-Za-z0-9_.-]{0,99}\z"
 

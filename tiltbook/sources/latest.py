@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tiltbook.functions.formats import stored_text
 from tiltbook.functions.numbers import parse_integer, parse_number
 from tiltbook.operators.imbalance import latest_per_symbol
-from tiltbook.schemas import BOUNDS, MEASURES, WINDOW_COLUMNS, WINDOWS
+from tiltbook.schemas import BOUNDS, MEASURES, WINDOWS, WINDOW_COLUMNS
 from tiltbook.sources.versioned import VersionedTable
 
 # The store holds two keys per symbol: the bare imbalance, and a hash of all five fields.
@@ -58,6 +58,25 @@ def merge_latest(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     return both.withColumn("outcome", outcome).withColumn("entry", entry).select("symbol", "entry.*", "outcome")
 
 
+def compare_with_history(latest: DataFrame, history: DataFrame) -> DataFrame:
+    """Per symbol, whether the latest-value store and the history, which one job feeds, still agree."""
+    fields = F.struct("window_end", *MEASURES)
+    served, archived = F.col("served"), F.col("archived")
+    both = latest.select("symbol", fields.alias("served")).join(
+        latest_per_symbol(history).select("symbol", fields.alias("archived")), "symbol", "full"
+    )
+    verdict = (
+        F.when(served.isNull(), "not_served")
+        .when(archived.isNull(), "not_archived")
+        .when(served["window_end"] < archived["window_end"], "store_behind")
+        .when(served["window_end"] > archived["window_end"], "archive_behind")
+        .when(served == archived, "agree")
+        .otherwise("differ")
+    )
+    ends = [served["window_end"].alias("served_end"), archived["window_end"].alias("archived_end")]
+    return both.select("symbol", *ends, verdict.alias("verdict"))
+
+
 def with_age(latest: DataFrame, now: int | None = None) -> DataFrame:
     """Add ``age_ms``, the time from an entry's window end to ``now``: by default, the newest window end."""
     instant = latest.agg(F.max("window_end")).scalar() if now is None else F.lit(now)

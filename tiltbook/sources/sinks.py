@@ -1,35 +1,20 @@
 """Ways to write a folder of files such that doing it again changes nothing."""
 
 import uuid
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
+from tiltbook.execution import cached
 from tiltbook.sources.files import Folder
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` for the length of a block that feeds several tables. Lost blocks are recomputed."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 def replacing_partitions(rows: DataFrame, *columns: str) -> DataFrameWriter:
     """A writer that replaces the partitions which ``rows`` fill, and leaves all others alone."""
     return rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*columns)
 
 
-def batch_writer(rows: DataFrame, batch_id: int, *outer: str) -> DataFrameWriter:
-    """A writer for a micro-batch's own partition, below the ``outer`` ones, which a retry replaces."""
-    return replacing_partitions(rows.withColumn("batch_id", F.lit(batch_id)), *outer, "batch_id")
-
-
 def append_new(rows: DataFrame, path: str, key: Sequence[str], *partition_by: str) -> None:
     """Add to a Parquet table those of the distinct ``rows`` whose ``key`` it does not hold yet.
 
@@ -54,10 +39,13 @@ def append_new(rows: DataFrame, path: str, key: Sequence[str], *partition_by: st
         append(rows.join(stored, identity, "left_anti").select(*rows.columns))
 
 
-def deliver_batch(rows: DataFrame, path: str, batch_id: int) -> None:
-    """Add the Parquet folder ``batch-<id>`` for another stream to read: all at once, and only once."""
-    folder, name = Folder(rows.sparkSession, path), f"batch-{batch_id:010d}"
+def deliver_batch(rows: DataFrame, path: str, batch_id: int, file_format: str = "parquet") -> None:
+    """Add a micro-batch to a table as the partition ``batch_id``: all at once, and only once.
+
+    A retry leaves the delivered files alone, so that another stream which reads the table sees no repeats.
+    """
+    folder, name = Folder(rows.sparkSession, path), f"batch_id={batch_id}"
     if not folder.holds(name):
-        draft = f"draft-{uuid.uuid4().hex}"
-        rows.write.parquet(f"{path}/{draft}")
+        draft = f"_draft-{uuid.uuid4().hex}"
+        rows.write.save(f"{path}/{draft}", file_format)
         folder.rename(draft, name)

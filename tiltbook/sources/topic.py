@@ -127,6 +127,22 @@ def describe_partitions(messages: DataFrame) -> DataFrame:
     )
 
 
+def audit_keys(messages: DataFrame, schemas: TopicSchemas = CURRENT_SCHEMAS) -> DataFrame:
+    """Per symbol in the records, how its distinct messages were keyed and over how many partitions they lie.
+
+    A topic keeps order only within a partition, so a symbol in more than one may be read out of order.
+    """
+    readable = unframe_messages(messages, schemas).where(F.col("reason").isNull())
+    is_wrong = (F.col("msg_key") != F.col("symbol").cast("binary")).alias("is_wrong")
+    keyed = readable.select(*POSITION, "symbol", is_wrong).distinct()
+    return keyed.groupBy("symbol").agg(
+        F.count("*").alias("messages"),
+        F.count_if(F.col("is_wrong").isNull()).alias("missing_keys"),
+        F.count_if("is_wrong").alias("wrong_keys"),
+        F.count_distinct("topic_partition").alias("partitions"),
+    )
+
+
 def stream_kafka(spark: SparkSession, servers: str, topic: str) -> DataFrame:
     """A Kafka topic, from its earliest offsets, as a stream of messages. Needs Spark's Kafka connector."""
     options = {"kafka.bootstrap.servers": servers, "subscribe": topic, "startingOffsets": "earliest"}

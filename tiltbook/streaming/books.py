@@ -5,18 +5,22 @@ their order does not matter. After a gap a session publishes nothing more, and i
 the next session.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tiltbook.functions.depth import WEIGHTED_DEPTH
-from tiltbook.jobs.book_store import BookStore
+from tiltbook.jobs.book_store import BookStore, KeptLevels
 from tiltbook.operators.imbalance import measured_events
 from tiltbook.operators.replay import publish_books
+from tiltbook.operators.sequencing import SessionLog
 from tiltbook.schemas import POSITION
 from tiltbook.sources.feed import read_diffs, read_snapshots
 from tiltbook.sources.latest import LatestTable
-from tiltbook.sources.sinks import batch_writer, deliver_batch
-from tiltbook.sources.tables import stream_parquet
+from tiltbook.sources.sinks import deliver_batch
+from tiltbook.sources.tables import stream_batches
 from tiltbook.sources.topic import SCHEMA_ID, encode_events
 from tiltbook.streaming.runner import Runner
 from tiltbook.streaming.windows import closed_windows
@@ -32,28 +36,19 @@ def publish_live_books(
     frames: DataFrame, output: str, runner: Runner, schema_id: int = SCHEMA_ID, idle_ms: int | None = None
 ) -> list[StreamingQuery]:
     """Append a message per published book to ``messages``, and every sequence gap to ``gaps``."""
-    store = BookStore(frames.sparkSession, f"{runner.checkpoint}/sessions", "live", idle_ms)
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        with store.advancing(batch_id, read_snapshots(batch), read_diffs(batch), batch) as log:
-            messages = encode_events(publish_books(log), schema_id).sortWithinPartitions(*POSITION)
-            batch_writer(messages, batch_id).parquet(f"{output}/messages")
-            batch_writer(log.gaps().hint("rebalance"), batch_id).parquet(f"{output}/gaps")
+    def publish(log: SessionLog, batch_id: int) -> None:
+        messages = encode_events(publish_books(log), schema_id).sortWithinPartitions(*POSITION)
+        deliver_batch(messages, f"{output}/messages", batch_id)
 
-    return [runner.each_batch(frames, "books", publish)]
+    return [_follow_sessions(frames, runner, "live", idle_ms, publish, partial(_report_gaps, output))]
 
 
 def request_resyncs(
     frames: DataFrame, output: str, runner: Runner, idle_ms: int | None = None
 ) -> list[StreamingQuery]:
     """Append a row to ``gaps`` as soon as a session misses updates. Only ids are kept, no books."""
-    store = BookStore(frames.sparkSession, f"{runner.checkpoint}/sessions", "none", idle_ms)
-
-    def report(batch: DataFrame, batch_id: int) -> None:
-        with store.advancing(batch_id, read_snapshots(batch), read_diffs(batch), batch) as log:
-            batch_writer(log.gaps().hint("rebalance"), batch_id).parquet(f"{output}/gaps")
-
-    return [runner.each_batch(frames, "gaps", report)]
+    return [_follow_sessions(frames, runner, "none", idle_ms, partial(_report_gaps, output))]
 
 
 def serve_live_imbalance(
@@ -64,13 +59,31 @@ def serve_live_imbalance(
     One query measures each published book into the table ``measured``; a second one windows that table.
     """
     spark, measured = frames.sparkSession, f"{output}/measured"
-    store = BookStore(spark, f"{runner.checkpoint}/sessions", "live", idle_ms)
     latest = LatestTable(spark, f"{output}/latest")
 
-    def measure(batch: DataFrame, batch_id: int) -> None:
-        with store.advancing(batch_id, read_snapshots(batch), read_diffs(batch), batch) as log:
-            deliver_batch(measured_events(publish_books(log, WEIGHTED_DEPTH)), measured, batch_id)
+    def measure(log: SessionLog, batch_id: int) -> None:
+        deliver_batch(measured_events(publish_books(log, WEIGHTED_DEPTH)), measured, batch_id)
 
-    books = runner.each_batch(frames, "books", measure)
-    windows = closed_windows(stream_parquet(spark, f"{measured}/batch-*", _MEASURED_BOOKS))
+    books = _follow_sessions(frames, runner, "live", idle_ms, measure)
+    windows = closed_windows(stream_batches(spark, measured, _MEASURED_BOOKS))
     return [books, runner.each_result(windows, "windows", lambda batch, _: latest.upsert(batch))]
+
+
+def _follow_sessions(
+    frames: DataFrame,
+    runner: Runner,
+    keep_levels: KeptLevels,
+    idle_ms: int | None,
+    *consumers: Callable[[SessionLog, int], None],
+) -> StreamingQuery:
+    store = BookStore(frames.sparkSession, f"{runner.checkpoint}/sessions", keep_levels, idle_ms)
+
+    def advance(batch: DataFrame, batch_id: int) -> None:
+        of_batch = [partial(consume, batch_id=batch_id) for consume in consumers]
+        store.advance(batch_id, read_snapshots(batch), read_diffs(batch), batch, of_batch)
+
+    return runner.each_batch(frames, "books", advance)
+
+
+def _report_gaps(output: str, log: SessionLog, batch_id: int) -> None:
+    deliver_batch(log.gaps().hint("rebalance"), f"{output}/gaps", batch_id)

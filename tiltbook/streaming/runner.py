@@ -7,8 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tiltbook.execution import cached
 from tiltbook.sources.files import Folder
-from tiltbook.sources.sinks import cached
 
 BatchHandler = Callable[[DataFrame, int], None]
 

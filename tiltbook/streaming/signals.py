@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tiltbook.execution import side_by_side
 from tiltbook.functions.clock import HOUR, SECOND, floor_to
 from tiltbook.functions.depth import ASK, BID
 from tiltbook.functions.formats import stored_measures
@@ -18,7 +19,7 @@ from tiltbook.operators.events import EVENT_FIELDS, first_copies
 from tiltbook.operators.imbalance import TOLERATED_DISORDER, measured_events
 from tiltbook.operators.timeline import in_hours_with_margin, symbol_hour, with_neighbour
 from tiltbook.schemas import SIDES, WINDOWS
-from tiltbook.sources.sinks import batch_writer
+from tiltbook.sources.sinks import deliver_batch
 from tiltbook.sources.tables import read_written
 from tiltbook.sources.versioned import VersionedTable
 from tiltbook.streaming.runner import Runner
@@ -62,7 +63,7 @@ def pass_distinct_books(events: DataFrame, output: str, runner: Runner) -> list[
         known = None if previous is None else recent.read(previous)
         if known is not None:
             books = in_time(books, known).join(known, key, "left_anti")
-        batch_writer(books, batch_id).parquet(f"{output}/books")
+        deliver_batch(books, f"{output}/books", batch_id)
         passed = read_written(spark, f"{output}/books/batch_id={batch_id}", _BOOK_KEYS)
         known = passed if known is None else known.unionByName(passed)
         recent.write(in_time(known, known), batch_id)
@@ -82,9 +83,12 @@ def _follow_windows(
         previous = recent.newest(before=batch_id)
         if previous is not None:
             windows = windows.unionByName(recent.read(previous).withColumn("is_new", F.lit(False)))
-        batch_writer(signal(windows), batch_id).parquet(path)
-        kept = windows.withColumn("age", age).where(F.col("age") <= look_back)
-        recent.write(kept.select(*batch.columns), batch_id)
+        kept = windows.withColumn("age", age).where(F.col("age") <= look_back).select(*batch.columns)
+        side_by_side(
+            batch.sparkSession,
+            lambda: deliver_batch(signal(windows), path, batch_id),
+            lambda: recent.write(kept, batch_id),
+        )
 
     return runner.each_result(closed_windows(measured_events(events)), "windows", follow)
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tiltbook.execution import cached, side_by_side
 from tiltbook.functions.clock import day_label
 from tiltbook.functions.formats import log_line
 from tiltbook.operators.events import EVENT_FIELDS
@@ -11,9 +12,9 @@ from tiltbook.operators.imbalance import measured_events, with_measures
 from tiltbook.schemas import MEASURES, POSITION
 from tiltbook.sources.archive import write_csv_archive
 from tiltbook.sources.latest import LatestTable
-from tiltbook.sources.sinks import append_new, batch_writer, cached, deliver_batch
-from tiltbook.sources.tables import stream_parquet
-from tiltbook.sources.topic import CURRENT_SCHEMAS, TopicSchemas, decode_messages, screen_messages
+from tiltbook.sources.sinks import append_new, deliver_batch
+from tiltbook.sources.tables import stream_batches
+from tiltbook.sources.topic import CURRENT_SCHEMAS, TopicSchemas, decode_messages, screen_messages, write_kafka
 from tiltbook.streaming.runner import Runner
 from tiltbook.streaming.windows import closed_windows
 
@@ -39,25 +40,23 @@ def run_imbalance_job(
 
     def split(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            dead_letters = batch.where(rejected).drop(*EVENT_FIELDS, *MEASURES).hint("rebalance")
-            batch_writer(dead_letters, batch_id).parquet(f"{output}/dead_letters")
             deliver_batch(batch.where(~rejected).select(*book), f"{output}/measured", batch_id)
+            dead_letters = batch.where(rejected).drop(*EVENT_FIELDS, *MEASURES).distinct()
+            deliver_batch(dead_letters, f"{output}/dead_letters", batch_id)
 
-    def fan_out(batch: DataFrame, batch_id: int) -> None:
-        publish_windows(batch, batch_id, output, latest)
+    def fan_out(windows: DataFrame, batch_id: int) -> None:
+        side_by_side(
+            spark,
+            lambda: deliver_batch(windows.select(log_line()), f"{output}/log", batch_id, "text"),
+            lambda: write_csv_archive(windows, f"{output}/archive", batch_id),
+            lambda: latest.upsert(windows),
+        )
 
     decoding = runner.each_batch(screened, "decoding", split)
-    measured = stream_parquet(spark, f"{output}/measured/batch-*", screened.select(*book).schema)
+    measured = stream_batches(spark, f"{output}/measured", screened.select(*book).schema)
     return [decoding, runner.each_result(closed_windows(measured, POSITION), "windows", fan_out)]
 
 
-def publish_windows(windows: DataFrame, batch_id: int, output: str, latest: LatestTable) -> None:
-    """Send one batch of closed windows to the log, the archive and ``latest``. A retry changes nothing."""
-    batch_writer(windows.select(log_line()), batch_id).text(f"{output}/log")
-    write_csv_archive(windows, f"{output}/archive", batch_id)
-    latest.upsert(windows)
-
-
 def land_messages(messages: DataFrame, output: str, runner: Runner) -> list[StreamingQuery]:
     """Copy the topic unchanged into the table ``raw``, each position once, for later replays.
 
@@ -69,3 +68,8 @@ def land_messages(messages: DataFrame, output: str, runner: Runner) -> list[Stre
         append_new(dated, f"{output}/raw", POSITION, "received_on")
 
     return [runner.each_batch(messages, "landing", land)]
+
+
+def forward_to_kafka(messages: DataFrame, topic: str, runner: Runner, servers: str) -> list[StreamingQuery]:
+    """Publish a table of messages to a Kafka topic, in order and at least once."""
+    return [runner.each_batch(messages, "forwarding", lambda batch, _: write_kafka(batch, servers, topic))]
