@@ -20,6 +20,7 @@ from tiltbook.operators.components import connected_components
 from tiltbook.operators.joins import join_per_key
 from tiltbook.operators.timeline import in_hours_with_margin
 
+_BLOCK_SYMBOLS = 256
 _MOMENTS = (
     "symbol_a string, symbol_b string, lag_seconds int, pairs bigint, "
     "mean_a double, mean_b double, squares_a double, squares_b double, products double"
@@ -27,59 +28,69 @@ _MOMENTS = (
 
 
 def pair_correlations(
-    history: DataFrame, max_lag: int = 1, min_pairs: int = 60, block_symbols: int = 256
+    history: DataFrame, max_lag: int = 1, min_pairs: int = 60, block_symbols: int = _BLOCK_SYMBOLS
 ) -> DataFrame:
     """The correlation of every two symbols at each lag up to ``max_lag`` seconds in either direction.
 
     A positive lag pairs ``symbol_a`` with later values of ``symbol_b``, so it means that the first leads.
     """
-    lags = range(-max_lag, max_lag + 1)
-
-    def tile_moments(tile: pa.Table) -> pa.Table:
-        return _tile_moments(tile, lags)
-
-    tile = ("hour", "low_block", "high_block")
-    tiles = spread(_tiles(history, max_lag, min_pairs, block_symbols), *tile)
-    moments = tiles.groupBy(*tile).applyInArrow(tile_moments, _MOMENTS)
-
-    pairs = F.col("pairs")
-
-    def centred(within: str, left: str, right: str) -> Column:
-        between = F.sum(pairs * F.col(left) * F.col(right))
-        return F.sum(within) + (between - F.sum(pairs * F.col(left)) * F.sum(pairs * F.col(right)) / F.sum(pairs))
-
-    varies = [(F.max(f"squares_{x}") > 0) | (F.min(f"mean_{x}") < F.max(f"mean_{x}")) for x in "ab"]
-    spread_a, spread_b = (F.sqrt(centred(f"squares_{x}", f"mean_{x}", f"mean_{x}")) for x in "ab")
-    pearson = F.try_divide(centred("products", "mean_a", "mean_b"), spread_a * spread_b)
-    return (
-        moments.groupBy("symbol_a", "symbol_b", "lag_seconds")
-        .agg(F.sum(pairs).alias("pairs"), F.when(F.least(*varies), pearson).alias("correlation"))
-        .where(pairs >= min_pairs)
-    )
+    return _correlate(_pack_hours(history, max_lag), max_lag, min_pairs, block_symbols)
 
 
 def correlated_groups(history: DataFrame, min_correlation: float = 0.5, min_pairs: int = 60) -> DataFrame:
     """Each symbol's group of symbols that are correlated directly or through others, named by its least."""
-    links = pair_correlations(history, 0, min_pairs).where(F.col("correlation").between(min_correlation, 2))
+    packed, correlation = _pack_hours(history, 0), F.col("correlation")
+    is_link = (correlation >= min_correlation) & ~F.isnan(correlation)
+    links = _correlate(packed, 0, min_pairs, _BLOCK_SYMBOLS).where(is_link)
     components = connected_components(links, "symbol_a", "symbol_b").withColumnRenamed("node", "symbol")
-    sizes = components.groupBy("component").agg(F.count("*").alias("members"))
-    return history.select("symbol").distinct().join(components.join(sizes, "component"), "symbol", "left").select(
+    linked = components.join(components.groupBy("component").count(), "component")
+    symbols = packed.select("symbol").distinct().join(linked, "symbol", "left")
+    return symbols.select(
         "symbol",
         F.coalesce("component", "symbol").alias("group_symbol"),
-        F.coalesce("members", F.lit(1)).alias("group_size"),
+        F.coalesce("count", F.lit(1)).alias("group_size"),
     )
 
 
-def _tiles(history: DataFrame, max_lag: int, min_pairs: int, block_symbols: int) -> DataFrame:
-    """Each symbol's hour as one row, copied to every pair of that hour's blocks that includes its own."""
-    second = (F.col("offset") / SECOND).cast("int")
-    packed = checkpointed(
-        in_hours_with_margin(history, after=max_lag * SECOND)
-        .repartition("symbol", "hour")
-        .groupBy("symbol", "hour")
-        .agg(F.collect_list(F.struct(second.alias("second"), "imbalance")).alias("points"))
+def _pack_hours(history: DataFrame, max_lag: int) -> DataFrame:
+    """One row per symbol and hour, with the ``points`` of that hour and of ``max_lag`` seconds after it."""
+    point = F.struct((F.col("offset") / SECOND).cast("int").alias("second"), "imbalance")
+    hours = in_hours_with_margin(history, after=max_lag * SECOND).repartition("symbol", "hour")
+    return checkpointed(hours.groupBy("symbol", "hour").agg(F.collect_list(point).alias("points")))
+
+
+def _correlate(packed: DataFrame, max_lag: int, min_pairs: int, block_symbols: int) -> DataFrame:
+    def tile_moments(vectors: pa.Table) -> pa.Table:
+        return _tile_moments(vectors, range(-max_lag, max_lag + 1))
+
+    tile = ("hour", "low_block", "high_block")
+    return (
+        spread(_tiles(packed, min_pairs, block_symbols), *tile)
+        .groupBy(*tile)
+        .applyInArrow(tile_moments, _MOMENTS)
+        .groupBy("symbol_a", "symbol_b", "lag_seconds")
+        .agg(F.sum("pairs").alias("pairs"), _pooled_correlation().alias("correlation"))
+        .where(F.col("pairs") >= min_pairs)
     )
-    # A symbol with fewer rows than that cannot reach ``min_pairs`` with any partner.
+
+
+def _pooled_correlation() -> Column:
+    """Pearson's r from the moments of single hours: their spread within hours plus that between them."""
+    pairs = F.col("pairs")
+
+    def pooled(within: str, left: str, right: str) -> Column:
+        left_total, right_total = F.sum(pairs * F.col(left)), F.sum(pairs * F.col(right))
+        between = F.sum(pairs * F.col(left) * F.col(right)) - left_total * right_total / F.sum(pairs)
+        return F.sum(within) + between
+
+    varies_a, varies_b = ((F.max(f"squares_{x}") > 0) | (F.min(f"mean_{x}") < F.max(f"mean_{x}")) for x in "ab")
+    spread_a, spread_b = (F.sqrt(pooled(f"squares_{x}", f"mean_{x}", f"mean_{x}")) for x in "ab")
+    return F.when(varies_a & varies_b, F.try_divide(pooled("products", "mean_a", "mean_b"), spread_a * spread_b))
+
+
+def _tiles(packed: DataFrame, min_pairs: int, block_symbols: int) -> DataFrame:
+    """Copy each symbol's hour to every pair of that hour's blocks that includes its own."""
+    # A symbol with fewer rows than ``min_pairs`` cannot reach that many with any partner.
     sizes = packed.groupBy("symbol").agg(F.sum(F.array_size("points")).alias("rows"))
     vectors = join_per_key(packed, sizes.where(F.col("rows") >= min_pairs), ["symbol"], "hour", "left_semi")
     blocks = vectors.groupBy("hour").agg(F.ceil(F.count("*") / block_symbols).alias("blocks"))

@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tiltbook.execution import checkpointed
 from tiltbook.functions.clock import DAY, HOUR, SECOND, day_label, floor_to, hour_label
 from tiltbook.operators.timeline import with_neighbour
 
@@ -68,8 +69,8 @@ def missing_seconds(history: DataFrame) -> DataFrame:
     A hole is bordered by rows of its symbol. So nothing at all was written during it exactly if the
     history of all symbols together, filed here under a null symbol, has the very same hole.
     """
-    anyone = history.select(F.lit(None).cast("string").alias("symbol"), "window_start", "window_end").distinct()
-    seconds = history.select(*anyone.columns).unionByName(anyone)
+    bounds = checkpointed(history.select("symbol", "window_start", "window_end"))
+    seconds = bounds.unionByName(bounds.drop("symbol").distinct(), allowMissingColumns=True)
     neighbours = with_neighbour(
         seconds.withColumn("hour", floor_to("window_start", HOUR)),
         "gap_start",

@@ -86,9 +86,7 @@ class BookStore:
             openings, diffs = _resume(saved, openings, diffs)
             arrivals = arrivals.unionByName(_part(saved, "waiting").select(*arrivals.columns))
             levels = self._carried_levels(saved)
-        if self._keep_levels == "none":
-            openings, diffs = openings.drop("bids", "asks"), diffs.drop("bids", "asks")
-        log = sequence(openings, diffs, slice_sessions(arrivals))
+        log = sequence(openings, diffs, slice_sessions(arrivals), with_levels=self._keep_levels != "none")
         books = log if levels is None else with_saved_levels(log, levels)
         with cached(log.rows):
             log.rows.count()

@@ -25,7 +25,7 @@ DEAD_LETTERS = f"{BOOK_MESSAGES}, reason string"
 
 def publish_events(events: DataFrame, path: str, schema_id: int = SCHEMA_ID) -> None:
     """Write each event that the schema can hold to a topic table, once."""
-    append_new(encode_events(events.distinct(), schema_id), path, POSITION, "topic_partition")
+    append_new(encode_events(events, schema_id).distinct(), path, POSITION, "topic_partition")
 
 
 def triage_messages(messages: DataFrame, output: str, schemas: TopicSchemas = CURRENT_SCHEMAS) -> None:
@@ -45,5 +45,5 @@ def triage_messages(messages: DataFrame, output: str, schemas: TopicSchemas = CU
 def replay_into_history(messages: DataFrame, path: str, schemas: TopicSchemas = CURRENT_SCHEMAS) -> None:
     """Recompute every window of the topic and merge the finite ones, rounded, into an hourly history table."""
     windows = windowed_imbalance(decode_messages(messages, schemas), POSITION)
-    finite = windows.where(F.least(*[is_finite(name) for name in MEASURES]))
+    finite = windows.where(F.forall(F.array(*MEASURES), is_finite))
     upsert_hours(finite.withColumns(stored_measures()), path)

@@ -106,21 +106,28 @@ def slice_sessions(diffs: DataFrame) -> Slices:
     return plan_slices(diffs, SESSION, "arrival_seq")
 
 
-def session_log(snapshots: DataFrame, diffs: DataFrame, warmup: int = WARMUP_DIFFS) -> SessionLog:
+def session_log(
+    snapshots: DataFrame, diffs: DataFrame, warmup: int = WARMUP_DIFFS, with_levels: bool = True
+) -> SessionLog:
     """Classify recorded diffs, well-formed or not, against recorded snapshots."""
     openings = snapshot_openings(well_formed_snapshots(snapshots))
-    return sequence(openings, screen_diffs(diffs), slice_sessions(diffs), warmup)
+    return sequence(openings, screen_diffs(diffs), slice_sessions(diffs), warmup, with_levels)
 
 
-def sequence(openings: DataFrame, diffs: DataFrame, slices: Slices, warmup: int = WARMUP_DIFFS) -> SessionLog:
+def sequence(
+    openings: DataFrame, diffs: DataFrame, slices: Slices, warmup: int = WARMUP_DIFFS, with_levels: bool = True
+) -> SessionLog:
     """Classify ``diffs`` from where ``openings`` leave their sessions, in a single shuffle.
 
     An opening row has the book's id as ``final_update_id``, the number of diffs behind it as
     ``diff_count``, and whether a gap ``ended`` the session. A diff without a final id is malformed.
+    Turn ``with_levels`` off if no book is needed, so that a stored or cached log is small.
     """
     counted = F.col("final_update_id").isNotNull().cast("bigint")
     rows = diffs.withColumns({"opening": F.lit(False), "diff_count": counted, "ended": F.lit(False)})
     rows = rows.unionByName(openings.withColumn("opening", F.lit(True)), allowMissingColumns=True)
+    if not with_levels:
+        rows = rows.drop("bids", "asks")
     if not slices.any_cut:
         return SessionLog(_classify(uncut(rows), slices, warmup), slices)
 

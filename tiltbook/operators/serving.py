@@ -26,7 +26,8 @@ def audit_lookups(requests: DataFrame, history: DataFrame) -> DataFrame:
     """Per request, the value that history held for its symbol at that moment, and how old the value was."""
     asked_at = F.unix_millis("requested_at").alias("asked_at")
     asked = requests.distinct().select("request_id", F.upper("symbol").alias("symbol"), asked_at)
-    return join_as_of(asked, history, "asked_at", ["imbalance"]).select(
+    values = checkpointed(history.select("symbol", "window_end", "imbalance"))
+    return join_as_of(asked, values, "asked_at", ["imbalance"]).select(
         "request_id",
         F.when(F.col("window_end").isNotNull(), F.col("symbol")).alias("symbol"),
         "window_end",

@@ -99,7 +99,7 @@ def join_as_of(probes: DataFrame, history: DataFrame, time: str, columns: Sequen
 
     They are null if there is no such window. Windows end on whole seconds, so all probes of a symbol and
     second share one answer. Those answers are found in time order, an hour at a time, and joined back
-    on equal keys, so no probe is compared with more than one window.
+    on equal keys, so no probe is compared with more than one window. ``history`` is read twice.
     """
     probes = probes.withColumn("_second", floor_to(time, SECOND))
     questions = probes.select("symbol", "_second").distinct()

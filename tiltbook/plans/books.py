@@ -32,22 +32,22 @@ def align_diffs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classify_diffs(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every diff, whether it is applied, stale, a gap or unusable, and whether it publishes a book."""
-    return inputs.sessions(spark, data_dir).statuses()
+    return inputs.sessions(spark, data_dir, with_levels=False).statuses()
 
 
 def publishable_diffs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The diffs after which a book is published, with the id that this book has."""
-    return inputs.sessions(spark, data_dir).publications()
+    return inputs.sessions(spark, data_dir, with_levels=False).publications()
 
 
 def sequence_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each broken session missed updates, and how many."""
-    return inputs.sessions(spark, data_dir).gaps()
+    return inputs.sessions(spark, data_dir, with_levels=False).gaps()
 
 
 def resync_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each connection published, why it ended, and how long until its symbol published again."""
-    return sequencing.summarize_sessions(inputs.sessions(spark, data_dir))
+    return sequencing.summarize_sessions(inputs.sessions(spark, data_dir, with_levels=False))
 
 
 def rebuild_books(spark: SparkSession, data_dir: str) -> DataFrame:

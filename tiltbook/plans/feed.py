@@ -44,7 +44,7 @@ def stream_feed_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The books in the messages of a live publisher that is stopped and restarted halfway."""
     output = new_work_folder(spark, "live-books")
     for part in halves(read_table(spark, data_dir, "feed_capture"), "arrival_seq"):
-        publish_live_books(deliver(part, f"{output}/inbox"), output, Runner(f"{output}/checkpoint"))
+        publish_live_books(deliver(part, f"{output}/inbox"), output, Runner(f"{output}/checkpoint"), idle_ms=None)
     books = decode_messages(read_written(spark, f"{output}/messages", PUBLISHED_MESSAGES))
     return books.select("arrival_seq", "session_id", *RECORD_COLUMNS)
 

@@ -29,9 +29,9 @@ def depth(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, "depth_snapshots"), read_table(spark, data_dir, "depth_diffs")
 
 
-def sessions(spark: SparkSession, data_dir: str) -> SessionLog:
+def sessions(spark: SparkSession, data_dir: str, with_levels: bool = True) -> SessionLog:
     """The recorded diffs, classified against the recorded snapshots."""
-    return session_log(*depth(spark, data_dir))
+    return session_log(*depth(spark, data_dir), with_levels=with_levels)
 
 
 def history(spark: SparkSession, data_dir: str) -> DataFrame:

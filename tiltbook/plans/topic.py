@@ -26,7 +26,7 @@ from tiltbook.streaming.topic import land_messages, message_windows, run_imbalan
 
 def encode_book_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each book event that the schema can hold, as the key and the bytes of its message."""
-    return encode_events(inputs.events(spark, data_dir).distinct()).select("arrival_seq", *printable_message())
+    return encode_events(inputs.events(spark, data_dir)).distinct().select("arrival_seq", *printable_message())
 
 
 def write_book_topic(spark: SparkSession, data_dir: str) -> DataFrame:

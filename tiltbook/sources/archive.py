@@ -4,6 +4,9 @@ This library writes ``dt_hour=<hour>`` folders, by the window's own hour. Archiv
 have bare ``<hour>`` folders, by the hour of writing, and contain repeats and damaged lines.
 """
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -116,7 +119,7 @@ def last_written(sound: DataFrame) -> DataFrame:
     windows = sound.groupBy("symbol", "window_start").agg(
         *[F.max_by(name, "line_id").alias(name) for name in MEASURES],
         F.count("*").alias("copies"),
-        F.greatest(*differs).alias("conflicting"),
+        reduce(or_, differs).alias("conflicting"),
     )
     bounded = windows.withColumn("window_end", F.col("window_start") + SECOND)
     return bounded.select(*WINDOW_COLUMNS, "copies", "conflicting")

@@ -18,23 +18,26 @@ def replacing_partitions(rows: DataFrame, *columns: str) -> DataFrameWriter:
 def append_new(rows: DataFrame, path: str, key: Sequence[str], *partition_by: str) -> None:
     """Add to a Parquet table those of the distinct ``rows`` whose ``key`` it does not hold yet.
 
-    Only the partitions and key ranges that the new rows span are read. Files are sorted by key, and a
-    large partition is shared among several tasks.
+    Only the partitions that the new rows fall in are listed, and only the key range they span is read.
+    Partition values must be plain, like numbers or hour labels. Files are sorted by key, and a large
+    partition is shared among several tasks.
     """
-    spark = rows.sparkSession
-    identity = list(dict.fromkeys([*partition_by, *key]))
+    folder, identity = Folder(rows.sparkSession, path), list(dict.fromkeys([*partition_by, *key]))
 
     def append(new: DataFrame) -> None:
         arranged = new.hint("rebalance", *partition_by).sortWithinPartitions(*identity)
         arranged.write.mode("append").partitionBy(*partition_by).parquet(path)
 
-    if not Folder(spark, path).has_data():
+    if not folder.has_data():
         append(rows)
         return
     with cached(rows):
-        spans = rows.agg(*[F.array(F.min(name), F.max(name)) for name in identity]).first()
-        stored = spark.read.schema(rows.schema).parquet(path)
-        for name, (low, high) in zip(identity, spans, strict=True):
+        partition = F.concat_ws("/", F.lit("."), *[F.concat(F.lit(f"{name}="), name) for name in partition_by])
+        key_ranges = [F.array(F.min(name), F.max(name)) for name in key]
+        touched, *spans = rows.agg(F.collect_set(partition), *key_ranges).first()
+        existing = [f"{path}/{name}" for name in touched if folder.holds(name)]
+        stored = rows.sparkSession.read.schema(rows.schema).option("basePath", path).parquet(*existing)
+        for name, (low, high) in zip(key, spans, strict=True):
             stored = stored.where(F.col(name).between(low, high))
         append(rows.join(stored, identity, "left_anti").select(*rows.columns))
 

@@ -2,7 +2,8 @@
 
 Frames of one session must reach the stream in ``arrival_seq`` order from batch to batch; within a batch
 their order does not matter. After a gap a session publishes nothing more, and its symbol resumes with
-the next session.
+the next session. A session that stays silent for ``idle_ms`` counts as closed and is forgotten, which
+bounds the state; with None, sessions are kept for ever.
 """
 
 from collections.abc import Callable
@@ -11,6 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tiltbook.functions.clock import DAY
 from tiltbook.functions.depth import WEIGHTED_DEPTH
 from tiltbook.jobs.book_store import BookStore, KeptLevels
 from tiltbook.operators.imbalance import measured_events
@@ -33,7 +35,7 @@ _MEASURED_BOOKS = (
 
 
 def publish_live_books(
-    frames: DataFrame, output: str, runner: Runner, schema_id: int = SCHEMA_ID, idle_ms: int | None = None
+    frames: DataFrame, output: str, runner: Runner, schema_id: int = SCHEMA_ID, idle_ms: int | None = DAY
 ) -> list[StreamingQuery]:
     """Append a message per published book to ``messages``, and every sequence gap to ``gaps``."""
 
@@ -45,14 +47,14 @@ def publish_live_books(
 
 
 def request_resyncs(
-    frames: DataFrame, output: str, runner: Runner, idle_ms: int | None = None
+    frames: DataFrame, output: str, runner: Runner, idle_ms: int | None = DAY
 ) -> list[StreamingQuery]:
     """Append a row to ``gaps`` as soon as a session misses updates. Only ids are kept, no books."""
     return [_follow_sessions(frames, runner, "none", idle_ms, partial(_report_gaps, output))]
 
 
 def serve_live_imbalance(
-    frames: DataFrame, output: str, runner: Runner, idle_ms: int | None = None
+    frames: DataFrame, output: str, runner: Runner, idle_ms: int | None = DAY
 ) -> list[StreamingQuery]:
     """The whole hot path: frames to books to one-second windows to the table ``latest``.
 

@@ -1,13 +1,12 @@
 """Starting streaming queries, either to catch up with their input and stop, or to follow it."""
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tiltbook.execution import cached
+from tiltbook.execution import SHUFFLE_PARTITIONS, cached, session_defaults, shuffle_partitions
 from tiltbook.sources.files import Folder
 
 BatchHandler = Callable[[DataFrame, int], None]
@@ -68,25 +67,12 @@ class Runner:
 
     def _start(self, spark: SparkSession, writer: DataStreamWriter, name: str) -> StreamingQuery:
         pace = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        # State is opened and committed per partition in every batch, so Spark's 200 suit few clusters.
-        settings = _DEFAULTS | {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+        settings = _DEFAULTS | {SHUFFLE_PARTITIONS: str(shuffle_partitions(spark))}
         if Folder(spark, self.checkpoint).is_local:
             settings |= _LOCAL_DISK_DEFAULTS
-        with _defaults(spark, settings):
+        # A query copies its session when it starts, so the caller's session is put back right after.
+        with session_defaults(spark, settings):
             query = writer.option("checkpointLocation", f"{self.checkpoint}/{name}").trigger(**pace).start()
         if not self.interval:
             query.awaitTermination()
         return query
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """A query copies its session when it starts, so the caller's session can be put back right after."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tiltbook.execution import cached, side_by_side
-from tiltbook.functions.clock import day_label
+from tiltbook.functions.clock import hour_label
 from tiltbook.functions.formats import log_line
 from tiltbook.operators.events import EVENT_FIELDS
 from tiltbook.operators.imbalance import measured_events, with_measures
@@ -64,8 +64,8 @@ def land_messages(messages: DataFrame, output: str, runner: Runner) -> list[Stre
     """
 
     def land(batch: DataFrame, _: int) -> None:
-        dated = batch.distinct().withColumn("received_on", day_label(F.unix_millis("received_at")))
-        append_new(dated, f"{output}/raw", POSITION, "received_on")
+        dated = batch.distinct().withColumn("received_hour", hour_label(F.unix_millis("received_at")))
+        append_new(dated, f"{output}/raw", POSITION, "received_hour")
 
     return [runner.each_batch(messages, "landing", land)]
 
