@@ -3,6 +3,7 @@
 Every window function here sees one symbol and one hour, so no symbol's history meets in a single task.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,6 +15,9 @@ from tiltbook.functions.numbers import correlation
 from tiltbook.operators.joins import join_per_key
 from tiltbook.operators.timeline import consecutive_runs, in_hours_with_margin, seconds_later, symbol_hour
 
+# Halved this often, even the largest double is zero.
+_HALVINGS_TO_ZERO = 2100
+
 
 def rolling_scores(history: DataFrame, seconds: int = 60, min_rows: int = 30, spike: float = 3.0) -> DataFrame:
     """Each row's z-score against its symbol's rows of the previous ``seconds``, and whether it is a spike."""
@@ -119,8 +123,7 @@ def smoothed_imbalance(history: DataFrame, half_life: int = 10 * SECOND, reset_a
     def carry_over(carried: Column, earlier: Column) -> Column:
         return earlier["total"] + F.when(earlier["restarts"] == 0, carried * decay(F.lit(HOUR))).otherwise(0.0)
 
-    double_range_bits = 2100
-    remembered = -(-double_range_bits * half_life // HOUR)
+    remembered = math.ceil(_HALVINGS_TO_ZERO * half_life / HOUR)
     earlier_hours = Window.partitionBy("symbol").orderBy("hour").rowsBetween(-remembered, -1)
     carries = (
         terms.groupBy("symbol", "hour")

@@ -1,8 +1,8 @@
 """Avro binary records as column expressions, for Spark installations without the Avro module.
 
-Writing is built from ordinary expressions. Reading needs a cursor, so it is an Arrow function that steps
-through all records of a batch at once with NumPy. Schemas are parsed Avro JSON made of ``int``, ``long``,
-``double``, ``string``, records, arrays and unions of one such type with ``null``.
+Both directions are Arrow functions that handle one field of all records of a batch at a time. Schemas are
+parsed Avro JSON made of ``int``, ``long``, ``string``, records and arrays. For reading, they may also hold
+``double`` and unions of one type with ``null``.
 """
 
 from collections.abc import Callable
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _SCALARS = {"int": T.LongType(), "long": T.LongType(), "double": T.DoubleType(), "string": T.StringType()}
+_Read = tuple[Callable[[], pa.Array], np.ndarray]
 
 
 def expand_schema(schema, named: dict | None = None) -> dict:
@@ -39,9 +40,13 @@ def expand_schema(schema, named: dict | None = None) -> dict:
 
 
 def write_record(schema: dict) -> Column:
-    """The row's columns, which must hold no null, as a record of strings, longs, records and arrays."""
-    fields = expand_schema(schema)["fields"]
-    return F.concat(*[F.expr(_write(f"`{field['name']}`", field["type"])) for field in fields]).cast("binary")
+    """The columns that the schema names as one record, in the shortest encoding; null if they hold a null."""
+    expanded = expand_schema(schema)
+
+    def write(records: pa.Array) -> pa.Array:
+        return _write(expanded, records)
+
+    return _call_once(write, T.BinaryType(), F.struct(*[field["name"] for field in expanded["fields"]]))
 
 
 def read_record(body: Column, schema: dict) -> Column:
@@ -51,8 +56,7 @@ def read_record(body: Column, schema: dict) -> Column:
     def read(bodies: pa.Array) -> pa.Array:
         return _BatchReader(bodies).records(expanded)
 
-    # Declared non-deterministic only to keep Spark from copying the call into later filters.
-    return F.arrow_udf(read, _spark_type(expanded)).asNondeterministic()(body)
+    return _call_once(read, _spark_type(expanded), body)
 
 
 def resolve_record(record: Column, writer: dict, reader: dict) -> Column:
@@ -64,6 +68,11 @@ def resolve_record(record: Column, writer: dict, reader: dict) -> Column:
     return _resolve(record, expand_schema(writer), expand_schema(reader))
 
 
+def _call_once(function: Callable[[pa.Array], pa.Array], result: T.DataType, argument: Column) -> Column:
+    """Declared non-deterministic only to keep Spark from copying the call into later filters."""
+    return F.arrow_udf(function, result).asNondeterministic()(argument)
+
+
 def _resolve(value: Column, writer: dict, reader: dict) -> Column:
     writer, reader = writer.get("value", writer), reader.get("value", reader)
     if _spark_type(writer) == _spark_type(reader):
@@ -99,35 +108,36 @@ def _spark_type(node: dict) -> T.DataType:
     return _SCALARS[node["type"]]
 
 
-def _write(value: str, node: dict) -> str:
-    """SQL for the bytes of the SQL expression ``value``.
-
-    The bytes are typed as a string, which Spark does not inspect, because only strings have ``array_join``.
-    """
+def _write(node: dict, values: pa.Array) -> pa.Array:
+    """The bytes of each value. Arrow's joins pass a null at any depth on to the whole."""
     match node["type"]:
         case "int" | "long":
-            return _varint(f"(shiftleft(bigint({value}), 1) ^ shiftright(bigint({value}), 63))", 10)
+            return _write_longs(values)
         case "string":
-            return f"concat({_size(f'octet_length({value})')}, {value})"
+            parts = [_write_longs(pc.binary_length(values)), values.cast(pa.binary())]
         case "record":
-            parts = [_write(f"{value}.`{field['name']}`", field["type"]) for field in node["fields"]]
-            return f"concat({', '.join(parts)})"
+            parts = [_write(field["type"], pc.struct_field(values, field["name"])) for field in node["fields"]]
         case "array":
-            items = f"array_join(transform({value}, item -> {_write('item', node['items'])}), '')"
-            return f"if(array_size({value}) = 0, chr(0), concat({_size(f'array_size({value})')}, {items}, chr(0)))"
-    raise ValueError(f"writing {node['type']} is not supported")
-
-
-def _size(count: str) -> str:
-    return f"if({count} < 64, chr(shiftleft({count}, 1)), {_varint(f'(2L * {count})', 5)})"
-
-
-def _varint(unsigned: str, most_bytes: int) -> str:
-    """SQL for seven bits a byte, lowest first, with the top bit set on every byte but the last."""
-    rests = f"transform(sequence(0, {7 * most_bytes - 1}, 7), shift -> shiftrightunsigned({unsigned}, shift))"
-    used = f"filter({rests}, (rest, place) -> place = 0 OR rest != 0)"
-    digits = f"transform({used}, rest -> lpad(hex(rest & 127 | if(rest & -128 = 0, 0, 128)), 2, '0'))"
-    return f"string(unhex(array_join({digits}, '')))"
+            sizes = pc.list_value_length(values)
+            offsets = np.append(0, np.cumsum(sizes.fill_null(0)))
+            items = pc.binary_join(pa.ListArray.from_arrays(offsets, _write(node["items"], values.flatten())), b"")
+            parts = [_write_longs(sizes), items, pc.if_else(pc.equal(sizes, 0), b"", b"\0")]
+        case _:
+            raise ValueError(f"writing {node['type']} is not supported")
+    return pc.binary_join_element_wise(*parts, b"")
+
+
+def _write_longs(values: pa.Array) -> pa.Array:
+    """Zigzag integers: seven bits a byte, lowest first, with the top bit set on every byte but the last."""
+    signed = values.fill_null(0).to_numpy().astype(np.int64)
+    zigzag = ((signed << 1) ^ (signed >> 63)).view(np.uint64)
+    rests = zigzag[:, None] >> np.arange(0, int(zigzag.max(initial=1)).bit_length(), 7, dtype=np.uint64)
+    used = rests > 0
+    used[:, 0] = True
+    octets = np.where(rests > 127, rests | 128, rests).astype(np.uint8)[used]
+    offsets = np.append(0, np.cumsum(used.sum(axis=1))).astype(np.int32)
+    encoded = pa.Array.from_buffers(pa.binary(), len(values), [None, pa.py_buffer(offsets), pa.py_buffer(octets)])
+    return pc.if_else(values.is_valid(), encoded, None) if values.null_count else encoded
 
 
 class _BatchReader:
@@ -139,11 +149,12 @@ class _BatchReader:
     """
 
     def __init__(self, bodies: pa.Array):
-        bodies = pa.concat_arrays([bodies.cast(pa.large_binary()).fill_null(b""), pa.array([b"\0"], pa.large_binary())])
-        _, offsets, self._buffer = bodies.buffers()
-        self._bounds = np.frombuffer(offsets, np.int64, len(bodies))
+        # A spare byte at the end gives reads beyond the last record something to land on.
+        spare = pa.array([b"\0"], pa.large_binary())
+        _, offsets, self._buffer = pa.concat_arrays([bodies.cast(spare.type).fill_null(b""), spare]).buffers()
+        self._bounds = np.frombuffer(offsets, np.int64, len(bodies) + 1)
         self._bytes = np.frombuffer(self._buffer, np.uint8)
-        self._broken = np.zeros(len(bodies) - 1, dtype=bool)
+        self._broken = np.zeros(len(bodies), dtype=bool)
 
     def records(self, schema: dict) -> pa.Array:
         """One struct per body, null where it is broken."""
@@ -152,7 +163,7 @@ class _BatchReader:
         broken = pa.array(self._broken | (after > self._bounds[1:]))
         return pa.StructArray.from_arrays(records.flatten(), fields=list(records.type), mask=broken)
 
-    def _read(self, node: dict, at: np.ndarray, end: np.ndarray) -> tuple[Callable[[], pa.Array], np.ndarray]:
+    def _read(self, node: dict, at: np.ndarray, end: np.ndarray) -> _Read:
         match node["type"]:
             case "string":
                 size, start = self._long(at, end)
@@ -180,6 +191,7 @@ class _BatchReader:
                 return lambda: pa.array(values), after
 
     def _long(self, at: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Zigzag integers of up to ten bytes, and the positions after them."""
         byte = self._bytes.take(at, mode="clip")
         bits, after, going_on = (byte & 127).astype(np.uint64), at + 1, (byte > 127).nonzero()[0]
         for shift in range(7, 64, 7):
@@ -193,33 +205,38 @@ class _BatchReader:
             after[going_on] = end[going_on] + 1
         return ((bits >> 1) ^ -(bits & 1)).view(np.int64), after
 
-    def _array(self, items: dict, at: np.ndarray, end: np.ndarray):
+    def _array(self, items: dict, at: np.ndarray, end: np.ndarray) -> _Read:
         """Walk the blocks to find where each item starts. All items are then built in one read."""
-        after = at.copy()
-        rows, limit, left = np.arange(len(at)), end, np.zeros(len(at), dtype=np.int64)
-        at, starts, owners = at.copy(), [rows[:0]], [rows[:0]]
+        after, at, limit = at.copy(), at.copy(), end
+        rows, left = np.arange(len(at)), np.zeros(len(at), dtype=np.int64)
+        starts, owners = [rows[:0]], [rows[:0]]
         while rows.size:
-            if not left.all() or (at > limit).any():
-                opens = (left == 0).nonzero()[0]
-                count, at[opens] = self._long(at[opens], limit[opens])
-                sized = opens[count < 0]
-                _, at[sized] = self._long(at[sized], limit[sized])
-                left[opens] = np.abs(count)
+            between_blocks = left == 0
+            if between_blocks.any() or (at > limit).any():
+                left[between_blocks], at[between_blocks] = self._block_header(at[between_blocks], limit[between_blocks])
+                # Every item takes at least a byte, which exposes an absurd count at once.
                 after[rows] = at = np.where((left < 0) | (left > limit - at), limit + 1, at)
-                alive = (left > 0) & (at <= limit)
-                rows, at, limit, left = rows[alive], at[alive], limit[alive], left[alive]
+                unfinished = (left > 0) & (at <= limit)
+                rows, at, limit, left = rows[unfinished], at[unfinished], limit[unfinished], left[unfinished]
             starts.append(at)
             owners.append(rows)
-            at = self._read(items, at, limit)[1].copy()
+            _, at = self._read(items, at, limit)
             left -= 1
 
         def build() -> pa.Array:
             sizes = np.bincount(np.concatenate(owners), minlength=len(end))
-            values = self._read(items, np.sort(np.concatenate(starts)), np.repeat(end, sizes))[0]()
-            return pa.ListArray.from_arrays(np.append(0, np.cumsum(sizes)), values)
+            build_items, _ = self._read(items, np.sort(np.concatenate(starts)), np.repeat(end, sizes))
+            return pa.ListArray.from_arrays(np.append(0, np.cumsum(sizes)), build_items())
 
         return build, after
 
+    def _block_header(self, at: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The item count of a block. A negative count is followed by the block's byte size, which is skipped."""
+        count, after = self._long(at, end)
+        has_size = count < 0
+        _, after[has_size] = self._long(after[has_size], end[has_size])
+        return np.abs(count), after
+
     def _texts(self, start: np.ndarray, stop: np.ndarray) -> pa.Array:
         """The strings in the given ascending spans. One that is not UTF-8 breaks its record."""
         cuts = pa.py_buffer(np.append(0, np.column_stack([start, stop])))

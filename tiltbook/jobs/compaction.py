@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tiltbook.execution import side_by_side
 from tiltbook.sources.archive import last_written, parse_lines, sound_lines
 from tiltbook.sources.history import write_hours
 from tiltbook.sources.sinks import append_new
@@ -13,6 +14,9 @@ def compact_archive(lines: DataFrame, output: str) -> None:
 
     The hours written are replaced, so ``lines`` must hold all that was ever archived for them.
     """
-    write_hours(last_written(sound_lines(lines)), f"{output}/history")
-    damaged = parse_lines(lines).where(~F.col("is_sound")).select(*lines.columns)
-    append_new(damaged, f"{output}/quarantine", ["line_id"])
+    damaged = parse_lines(lines).where(~F.col("is_sound")).select(*lines.columns).hint("rebalance")
+    side_by_side(
+        lines.sparkSession,
+        lambda: write_hours(last_written(sound_lines(lines)), f"{output}/history"),
+        lambda: append_new(damaged, f"{output}/quarantine", ["line_id"]),
+    )

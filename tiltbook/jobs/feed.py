@@ -26,7 +26,7 @@ def publish_feed(frames: DataFrame, output: str, schema_id: int = SCHEMA_ID) ->
     with cached(log.rows):
         messages = encode_events(publish_books(log), schema_id)
         append_new(messages, f"{output}/messages", POSITION, "topic_partition")
-        append_new(log.gaps(), f"{output}/gaps", SESSION)
+        append_new(log.gaps().hint("rebalance"), f"{output}/gaps", SESSION)
 
 
 def backfill_imbalance(frames: DataFrame, output: str) -> None:

@@ -36,8 +36,8 @@ def triage_messages(messages: DataFrame, output: str, schemas: TopicSchemas = CU
         *envelope, "msg_key", F.when(rejected, F.col("msg_value")).alias("msg_value"), "reason", *RECORD_COLUMNS
     )
     with cached(screened):
-        dead_letters = screened.where(rejected).drop(*RECORD_COLUMNS)
-        append_new(dead_letters, f"{output}/dead_letters", POSITION, "topic_partition")
+        dead_letters = screened.where(rejected).drop(*RECORD_COLUMNS).hint("rebalance")
+        append_new(dead_letters, f"{output}/dead_letters", POSITION)
         events = screened.where(~rejected).select(*envelope, *RECORD_COLUMNS)
         append_new(events, f"{output}/events", POSITION, "topic_partition")
 

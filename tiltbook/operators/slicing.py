@@ -6,6 +6,7 @@ shuffle partition, so there are at most four cuts per shuffle partition, however
 That bound is what makes it safe to collect and broadcast them.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import accumulate
@@ -18,7 +19,7 @@ from tiltbook.execution import shuffle_partitions
 
 # Keys with fewer rows than this session setting stay whole: stitching would cost more than it saves.
 MIN_SLICE_ROWS = "spark.tiltbook.minSliceRows"
-_DEFAULT_MIN_SLICE_ROWS = 20_000
+_DEFAULT_MIN_SLICE_ROWS = 40_000
 
 
 @dataclass(frozen=True)
@@ -66,8 +67,8 @@ def plan_slices(rows: DataFrame, keys: Sequence[str], order: str) -> Slices:
     smallest = int(spark.conf.get(MIN_SLICE_ROWS, str(_DEFAULT_MIN_SLICE_ROWS)))
     counts = rows.groupBy(*keys).count().where(F.col("count") > smallest)
     largest = counts.orderBy(F.desc("count")).limit(budget).collect()
-    share = max(smallest, -(-rows.count() // budget)) if largest else smallest
-    wanted = [row.asDict() | {"pieces": -(-row["count"] // share)} for row in largest if row["count"] > share]
+    share = math.ceil(max(smallest / 4, rows.count() / budget)) if largest else smallest
+    wanted = [row.asDict() | {"pieces": math.ceil(row["count"] / share)} for row in largest if row["count"] > share]
     if not wanted:
         return Slices(keys)
 

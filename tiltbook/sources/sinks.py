@@ -19,14 +19,13 @@ def append_new(rows: DataFrame, path: str, key: Sequence[str], *partition_by: st
     """Add to a Parquet table those of the distinct ``rows`` whose ``key`` it does not hold yet.
 
     Only the partitions that the new rows fall in are listed, and only the key range they span is read.
-    Partition values must be plain, like numbers or hour labels. Files are sorted by key, and a large
-    partition is shared among several tasks.
+    Partition values must be plain, like numbers or hour labels. Every task writes its own files, sorted by
+    key, so a hot partition is shared among all of them.
     """
     folder, identity = Folder(rows.sparkSession, path), list(dict.fromkeys([*partition_by, *key]))
 
     def append(new: DataFrame) -> None:
-        arranged = new.hint("rebalance", *partition_by).sortWithinPartitions(*identity)
-        arranged.write.mode("append").partitionBy(*partition_by).parquet(path)
+        new.sortWithinPartitions(*identity).write.mode("append").partitionBy(*partition_by).parquet(path)
 
     if not folder.has_data():
         append(rows)

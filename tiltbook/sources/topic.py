@@ -2,15 +2,12 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiltbook.functions.avro import read_record, resolve_record, write_record
-from tiltbook.functions.numbers import is_complete
-from tiltbook.operators.events import EVENT_FIELDS, NUMBER_ARRAYS, with_numbers
+from tiltbook.operators.events import EVENT_FIELDS, with_numbers
 from tiltbook.schemas import POSITION
 
 # The record layout of a book event on the wire, its registered id, and the topic's number of partitions.
@@ -49,7 +46,7 @@ CURRENT_SCHEMAS = TopicSchemas()
 
 
 def message_value(schema_id: int = SCHEMA_ID, schema: dict = EVENT_SCHEMA) -> Column:
-    """The row's event as message bytes. It must hold no null, for which the schema has no place."""
+    """The row's event as message bytes; null if anything in it is null, which the schema cannot hold."""
     return F.concat(F.lit(b"\0" + schema_id.to_bytes(4, "big")), write_record(schema))
 
 
@@ -64,15 +61,13 @@ def encode_events(events: DataFrame, schema_id: int = SCHEMA_ID, partitions: int
     A symbol always goes to the same partition, and ``arrival_seq`` is the offset. That keeps each symbol
     in order without a sort, and gives a message the same position on every retry.
     """
-    is_present = [F.col(name).isNotNull() for name in EVENT_FIELDS]
-    is_present += [is_complete(texts, "") for texts in NUMBER_ARRAYS.values()]
     message = {
         "topic_partition": F.pmod(F.hash("symbol"), F.lit(partitions)),
         "topic_offset": F.col("arrival_seq"),
         "msg_key": F.col("symbol").cast("binary"),
         "msg_value": message_value(schema_id),
     }
-    return events.where(reduce(and_, is_present)).withColumns(message).drop(*RECORD_COLUMNS)
+    return events.withColumns(message).where(F.col("msg_value").isNotNull()).drop(*RECORD_COLUMNS)
 
 
 def unframe_messages(messages: DataFrame, schemas: TopicSchemas = CURRENT_SCHEMAS) -> DataFrame:

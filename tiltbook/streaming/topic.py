@@ -65,7 +65,7 @@ def land_messages(messages: DataFrame, output: str, runner: Runner) -> list[Stre
 
     def land(batch: DataFrame, _: int) -> None:
         dated = batch.distinct().withColumn("received_hour", hour_label(F.unix_millis("received_at")))
-        append_new(dated, f"{output}/raw", POSITION, "received_hour")
+        append_new(dated.hint("rebalance", "received_hour"), f"{output}/raw", POSITION, "received_hour")
 
     return [runner.each_batch(messages, "landing", land)]
 
