@@ -3,7 +3,7 @@ import json
 import pytest
 
 from tests import plain
-from tests.builders import diff, snapshot, table
+from tests.builders import diff, event, snapshot, table
 from tests.compare import rows_of
 from tiltbook import cli
 from tiltbook.sources.latest import LatestTable
@@ -41,6 +41,16 @@ def test_live_messages_feed_the_imbalance_job(spark, tmp_path):
     assert rows_of(latest) == [("X", 12_000, 13_000, 0.5, 12.0, 4.0)]
 
 
+def test_a_stream_can_be_shown_and_a_query_stored(spark, tmp_path):
+    events = f"{tmp_path}/book_events.parquet"
+    table(spark, "book_events", [event(1, 1000), event(2, 9000)]).write.parquet(events)
+    run(spark, f"silences --input {events} --output console --checkpoint {tmp_path}/shown")
+    run(spark, f"silences --input {events} --output {tmp_path}/spells --checkpoint {tmp_path}/stored")
+    run(spark, f"query latest_per_symbol --input {tmp_path} --output {tmp_path}/latest")
+    assert rows_of(spark.read.parquet(f"{tmp_path}/spells")) == [("X", 1000, 1000, 1)]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/latest")) == [("X", 9000, 10_000, 0.0, 1.0, 1.0)]
+
+
 def test_a_streaming_job_needs_a_checkpoint(capsys):
     with pytest.raises(SystemExit):
         cli.main(["alerts", "--input", "events", "--output", "alerts"])

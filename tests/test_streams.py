@@ -5,7 +5,6 @@ import math
 from tests.builders import MIDNIGHT, event, leaning, levels, table
 from tests.compare import assert_same_rows
 from tests.streams import emitted, forget_last_commit
-from tiltbook.operators.imbalance import measured_events
 from tiltbook.sources.tables import deliver, read_written
 from tiltbook.streaming import signals, windows
 from tiltbook.streaming.runner import Runner
@@ -23,7 +22,7 @@ def test_windows_close_once_and_drop_late_events(spark, tmp_path):
         return event(update_id, time, update_id, bids=f"1:{update_id}", symbol=symbol)
 
     def winners(events):
-        return windows.closed_windows(measured_events(events)).select("symbol", "window_start", "weighted_bids")
+        return windows.second_imbalance(events).select("symbol", "window_start", "weighted_bids")
 
     deliveries = [
         [book("A", 10_100, 1), book("A", 12_999, 2), event(9, 99_000, bids="bad:1")],
@@ -42,7 +41,7 @@ def test_a_bar_waits_for_its_minute_and_skips_non_finite_seconds(spark, tmp_path
         [leaning(1, 60_000, 0.5), leaning(2, 70_000, -0.5), event(3, 80_000, bids="1:NaN"), leaning(4, 121_999, 0)],
         [leaning(5, 119_500, 0.75), leaning(6, 122_000, 0, symbol="Y")],
     ]
-    bars = emitted(spark, tmp_path, lambda events: windows.minute_bars(measured_events(events)), deliveries)
+    bars = emitted(spark, tmp_path, windows.minute_bars, deliveries)
     assert bars == [[], [("X", 60_000, 3, 0.5, 0.75, -0.5, 0.75, 0.25)]]
 
 
@@ -104,7 +103,7 @@ def test_a_paced_query_keeps_running_and_leaves_the_session_as_it_was(spark, tmp
     settings = spark.conf.getAll
     events = deliver(table(spark, "book_events", [event(1, 1000), event(2, 9000)]), f"{tmp_path}/inbox")
     runner = Runner(f"{tmp_path}/checkpoint", interval="100 milliseconds")
-    query = runner.to_console(windows.closed_windows(measured_events(events)), "console")
+    query = runner.to_console(windows.second_imbalance(events), "console")
     try:
         query.processAllAvailable()
         assert query.isActive

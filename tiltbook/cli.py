@@ -4,6 +4,7 @@ import argparse
 import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import wraps
 from inspect import Parameter, signature
 from pathlib import Path
 
@@ -21,6 +22,7 @@ from tiltbook.streaming.books import publish_live_books, request_resyncs, serve_
 from tiltbook.streaming.runner import Runner
 from tiltbook.streaming.signals import pass_distinct_books, push_changes, raise_pressure_alerts
 from tiltbook.streaming.topic import forward_to_kafka, land_messages, run_imbalance_job
+from tiltbook.streaming.windows import activity_spells, minute_bars, second_imbalance, sliding_imbalance
 
 
 @dataclass(frozen=True)
@@ -32,6 +34,19 @@ class Job:
     options: tuple[str, ...] = ()
 
 
+def _appending(aggregate: Callable[[DataFrame], DataFrame]) -> Job:
+    """The job that appends an aggregate of book events to a table, or shows it if the output is ``console``."""
+
+    @wraps(aggregate)
+    def run(events: DataFrame, output: str, runner: Runner) -> None:
+        if output == "console":
+            runner.to_console(aggregate(events), aggregate.__name__)
+        else:
+            runner.to_table(aggregate(events), aggregate.__name__, output)
+
+    return Job(run, "book_events")
+
+
 BATCH_JOBS = {
     "publish-feed": Job(publish_feed, "feed_capture", ("schema_id",)),
     "backfill": Job(backfill_imbalance, "feed_capture"),
@@ -47,6 +62,10 @@ STREAMING_JOBS = {
     "land-topic": Job(land_messages, "book_messages"),
     "forward-topic": Job(forward_to_kafka, "book_messages", ("servers",)),
     "imbalance": Job(run_imbalance_job, "book_messages", ("schemas",)),
+    "windows": _appending(second_imbalance),
+    "bars": _appending(minute_bars),
+    "sliding": _appending(sliding_imbalance),
+    "silences": _appending(activity_spells),
     "distinct-books": Job(pass_distinct_books, "book_events"),
     "changes": Job(push_changes, "book_events"),
     "alerts": Job(raise_pressure_alerts, "book_events", ("threshold", "seconds")),

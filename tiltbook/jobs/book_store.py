@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiltbook.execution import cached, side_by_side
-from tiltbook.operators.joins import join_per_key
 from tiltbook.operators.levels import final_levels
 from tiltbook.operators.replay import with_saved_levels
 from tiltbook.operators.sequencing import (
@@ -103,10 +102,11 @@ class BookStore:
     def _without_idle(self, saved: DataFrame) -> DataFrame:
         if self._idle_ms is None:
             return saved
-        heard_at = F.max(F.unix_millis("received_at"))
-        sessions = saved.groupBy(*SESSION).agg(heard_at.alias("heard_at"))
-        active = sessions.where(F.col("heard_at") > saved.agg(heard_at).scalar() - self._idle_ms)
-        return saved.join(active, list(SESSION), "left_semi")
+        heard = saved.where(F.col("part") != "level").withColumn("heard_at", F.unix_millis("received_at"))
+        oldest, newest = heard.agg(F.min("heard_at"), F.max("heard_at")).first()
+        if newest is None or newest - oldest < self._idle_ms:
+            return saved
+        return saved.join(heard.where(F.col("heard_at") > newest - self._idle_ms), list(SESSION), "left_semi")
 
     def _carried_levels(self, saved: DataFrame) -> DataFrame | None:
         if self._keep_levels == "live":
@@ -120,7 +120,7 @@ def _resume(saved: DataFrame, openings: DataFrame, diffs: DataFrame) -> tuple[Da
     session, cursors = list(SESSION), _part(saved, "cursor")
     seen = saved.where(F.col("part") != "level").groupBy(*session).agg(F.max("arrival_seq").alias("seen"))
     is_new = F.col("seen").isNull() | (F.col("arrival_seq") > F.col("seen"))
-    new_diffs = join_per_key(diffs, seen, session, "arrival_seq", "left").where(is_new).drop("seen")
+    new_diffs = diffs.join(seen, session, "left").where(is_new).drop("seen")
     return (
         openings.join(cursors, session, "left_anti").unionByName(cursors, allowMissingColumns=True),
         new_diffs.unionByName(_part(saved, "waiting")),

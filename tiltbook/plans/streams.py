@@ -5,7 +5,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from tiltbook.execution import new_work_folder
-from tiltbook.operators.imbalance import measured_events
 from tiltbook.sources.tables import read_written, stream_table
 from tiltbook.streaming import signals, windows
 from tiltbook.streaming.runner import Runner
@@ -13,12 +12,12 @@ from tiltbook.streaming.runner import Runner
 
 def stream_imbalance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's one-second imbalance, emitted once when its window closes."""
-    return _drain(windows.closed_windows(measured_events(_events(spark, data_dir))), "windows")
+    return _drain(windows.second_imbalance(_events(spark, data_dir)), "windows")
 
 
 def stream_imbalance_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-minute open, high, low and close of the one-second imbalance."""
-    return _drain(windows.minute_bars(measured_events(_events(spark, data_dir))), "bars")
+    return _drain(windows.minute_bars(_events(spark, data_dir)), "bars")
 
 
 def stream_sliding_imbalance(spark: SparkSession, data_dir: str) -> DataFrame:

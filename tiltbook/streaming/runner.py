@@ -6,11 +6,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tiltbook.execution import SHUFFLE_PARTITIONS, cached, session_defaults, shuffle_partitions
+from tiltbook.execution import SHUFFLE_PARTITIONS, cached, session_defaults, session_settings, shuffle_partitions
 from tiltbook.sources.files import Folder
 
 BatchHandler = Callable[[DataFrame, int], None]
 
+_ADAPTIVE = "spark.sql.adaptive.enabled"
 # Used for a query unless the session has its own value.
 _DEFAULTS = {
     # Catching up holds every window of the backlog at once, which must not have to fit in the heap.
@@ -51,13 +52,16 @@ class Runner:
 
     def each_result(self, stream: DataFrame, name: str, handle: BatchHandler) -> StreamingQuery:
         """Like ``each_batch`` for a stream of closed windows, but cached, and only for batches that have any."""
+        # A stateful stream turns adaptive execution off, but the handler's jobs are plain batch jobs.
+        adaptive = {_ADAPTIVE: stream.sparkSession.conf.get(_ADAPTIVE)}
 
         def run(batch: DataFrame, batch_id: int) -> None:
             # Spark fails to cache a batch under the sort order that it inherits from the aggregate.
             with cached(batch.sortWithinPartitions("window_start", "symbol")) as windows:
                 # Counting runs every partition, which a stateful batch needs even if it closes nothing.
                 if windows.count():
-                    handle(windows, batch_id)
+                    with session_settings(batch.sparkSession, adaptive):
+                        handle(windows, batch_id)
 
         return self.each_batch(stream, name, run)
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tiltbook.functions.clock import MINUTE, SECOND, floor_to, to_timestamp
 from tiltbook.functions.numbers import is_finite
 from tiltbook.operators.events import EVENT_FIELDS, quoted_events, valid_events
-from tiltbook.operators.imbalance import ARRIVAL, TOLERATED_DISORDER, precedence, with_measures
+from tiltbook.operators.imbalance import ARRIVAL, TOLERATED_DISORDER, measured_events, precedence, with_measures
 from tiltbook.schemas import MEASURES
 
 
@@ -27,9 +27,14 @@ def closed_windows(measured: DataFrame, arrival: Sequence[str] = ARRIVAL) -> Dat
     return _seconds(measured, arrival).drop("window")
 
 
-def minute_bars(measured: DataFrame) -> DataFrame:
+def second_imbalance(events: DataFrame) -> DataFrame:
+    """Each symbol's imbalance in every second, emitted once when that second closes."""
+    return closed_windows(measured_events(events))
+
+
+def minute_bars(events: DataFrame) -> DataFrame:
     """Open, high, low, close and mean of each minute's finite one-second imbalances."""
-    seconds = _seconds(measured, ARRIVAL).where(is_finite("imbalance"))
+    seconds = _seconds(measured_events(events), ARRIVAL).where(is_finite("imbalance"))
     minute = F.window("window", _duration(MINUTE))
     bars = seconds.groupBy("symbol", floor_to("window_start", MINUTE).alias("minute_start"), minute).agg(
         F.count("*").alias("windows"),
