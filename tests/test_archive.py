@@ -62,6 +62,16 @@ def test_a_range_opens_only_its_own_folders(spark, tmp_path):
     assert rows_of(archive.read_hour_folders(spark, path, "2026-07-01--00")) == []
 
 
+def test_a_filter_on_the_hour_prunes_files_of_the_sql_table(spark, tmp_path):
+    filed = [(f"2026-06-02--0{hour}", SOUND) for hour in range(4)]
+    archive.restore_hour_folders(lines_of(spark, filed), f"{tmp_path}/archive")
+    archive.register_history_table(spark, f"{tmp_path}/archive", "pruned")
+    one_hour = spark.sql("SELECT symbol FROM pruned WHERE dt_hour = '2026-06-02--01'")
+    assert len(one_hour.collect()) == 1
+    scan = one_hour._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numFiles").value() == 1
+
+
 def test_compaction_accounts_for_every_line_and_can_be_repeated(spark, tmp_path):
     texts = ["X,1000,2000,0.1,3,1", SOUND, "Y,0,1000,-0.000000,1,1", "Y,0,1000,0.0,1.0,1", *DAMAGED]
     for _ in range(2):

@@ -1,4 +1,4 @@
-"""Audits and market reports on a made-up stream with disorder, repeats and every kind of flaw."""
+"""Audits, market reports and streams on made-up events with disorder, repeats and every kind of flaw."""
 
 import random
 
@@ -7,7 +7,8 @@ import pytest
 from tests.builders import MIDNIGHT, event, table
 from tests.compare import assert_matches_sql, rows_of
 from tiltbook.analytics.quality import late_events
-from tiltbook.plans import learning, learning_sql, market, market_sql, metric, metric_sql
+from tiltbook.plans import learning, learning_sql, market, market_sql, metric, metric_sql, streams, streams_sql
+from tiltbook.plans.catalog import QUERIES
 from tiltbook.sources.tables import table_path
 
 
@@ -47,6 +48,11 @@ def test_reports_match_their_sql_across_slices(spark, sliced, events_dir, query,
     assert assert_matches_sql(query(spark, events_dir), events_dir, sql)
 
 
+@pytest.mark.parametrize("name", [name for name in QUERIES if QUERIES[name].__module__ == streams.__name__])
+def test_streams_match_their_sql_on_a_table_of_several_files(spark, events_dir, name):
+    assert assert_matches_sql(QUERIES[name](spark, events_dir), events_dir, getattr(streams_sql, name.upper()))
+
+
 def test_late_means_two_seconds_past_the_window_end(spark):
     rows = [
         event(1, 12_999, symbol="Y"),

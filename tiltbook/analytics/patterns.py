@@ -109,14 +109,14 @@ def smoothed_imbalance(history: DataFrame, half_life: int = 10 * SECOND, reset_a
         return F.pow(0.5, millis / half_life)
 
     pause = offset - F.lag(offset).over(symbol_hour())
-    restarts = F.col("pause").isNull() | (F.col("pause") > reset_after)
+    is_restart = F.col("pause").isNull() | (F.col("pause") > reset_after)
     to_hour_end = decay(HOUR - offset)
-    term = F.when(restarts, 1.0).otherwise(1 - decay(F.col("pause"))) * F.col("imbalance") * to_hour_end
+    term = F.when(is_restart, 1.0).otherwise(1 - decay(F.col("pause"))) * F.col("imbalance") * to_hour_end
     terms = (
         in_hours_with_margin(history, before=reset_after)
         .withColumn("pause", pause)
         .where("is_own")
-        .withColumns({"term": term, "restarts": F.count_if(restarts).over(symbol_hour())})
+        .withColumns({"term": term, "restarts": F.count_if(is_restart).over(symbol_hour())})
         .withColumn("total", F.sum("term").over(symbol_hour("restarts")))
     )
 
@@ -132,6 +132,6 @@ def smoothed_imbalance(history: DataFrame, half_life: int = 10 * SECOND, reset_a
         .select("symbol", "hour", F.aggregate("earlier", F.lit(0.0), carry_over).alias("carried"))
     )
     inherited = F.when(F.col("restarts") == 0, F.col("carried") * decay(offset)).otherwise(0.0)
-    smoothed = F.when(restarts, F.col("imbalance")).otherwise(F.col("total") / to_hour_end + inherited)
+    smoothed = F.when(is_restart, F.col("imbalance")).otherwise(F.col("total") / to_hour_end + inherited)
     joined = terms.join(carries, ["symbol", "hour"])
     return joined.select("symbol", "window_start", "imbalance", smoothed.alias("smoothed"))

@@ -3,7 +3,8 @@
 A window partitioned by key sends the whole key to one task. Here a key that holds more than its fair
 share of the rows is cut at quantiles of its order column. The fair share is a quarter of an average
 shuffle partition, so there are at most four cuts per shuffle partition, however large the data is.
-That bound is what makes it safe to collect and broadcast them.
+That bound is what makes it safe to collect and broadcast them. As in range partitioning, the quantiles
+come from a sample. That decides only how even the slices are: results are the same for any cuts.
 """
 
 import math
@@ -20,6 +21,7 @@ from tiltbook.execution import shuffle_partitions
 # Keys with fewer rows than this session setting stay whole: stitching would cost more than it saves.
 MIN_SLICE_ROWS = "spark.tiltbook.minSliceRows"
 _DEFAULT_MIN_SLICE_ROWS = 40_000
+_SAMPLED_ROWS_PER_SLICE = 200
 
 
 @dataclass(frozen=True)
@@ -76,7 +78,8 @@ def plan_slices(rows: DataFrame, keys: Sequence[str], order: str) -> Slices:
     most = wanted[0]["pieces"]
     thinned = F.expr(f"transform(sequence(1, pieces - 1), n -> quantiles[n * {most} div pieces - 1])")
     cuts = (
-        rows.join(F.broadcast(long_keys), list(keys))
+        _sample(rows.select(*keys, order), share)
+        .join(F.broadcast(long_keys), list(keys))
         .groupBy(*keys, "pieces")
         .agg(_quantiles(order, most).alias("quantiles"))
         .select(*keys, F.array_distinct(thinned).alias("cuts"))
@@ -88,10 +91,11 @@ def plan_slices(rows: DataFrame, keys: Sequence[str], order: str) -> Slices:
 def with_earlier_max(rows: DataFrame, order: str, value: str, name: str) -> DataFrame:
     """Add the greatest ``value`` among all rows before each row, in one ``order`` over the whole table.
 
-    ``rows`` is read three times, and should be stored. Both columns are ``bigint`` and ``order`` is unique.
+    ``rows`` is read several times, and should be stored. Both columns are ``bigint`` and ``order`` is unique.
     """
     budget = _slice_budget(rows.sparkSession)
-    cuts = sorted(set(rows.agg(_quantiles(order, budget)).first()[0] or [0]))
+    quantiles = _sample(rows, rows.count() // budget).agg(_quantiles(order, budget))
+    cuts = sorted(set(quantiles.first()[0] or [0]))
     sliced = _locate(rows, _long_array(cuts), len(cuts), F.col(order))
     peaks = dict(sliced.groupBy("slice").agg(F.max(value)).collect())
     carried = accumulate((peaks.get(index) for index in range(-1, len(cuts))), _greater)
@@ -110,6 +114,10 @@ def _slice_budget(spark: SparkSession) -> int:
     return 4 * shuffle_partitions(spark)
 
 
+def _sample(rows: DataFrame, slice_rows: int) -> DataFrame:
+    return rows.sample(_SAMPLED_ROWS_PER_SLICE / max(slice_rows, _SAMPLED_ROWS_PER_SLICE), seed=0)
+
+
 def _quantiles(order: str, pieces: int) -> Column:
     fractions = ", ".join(f"{piece / pieces!r}D" for piece in range(1, pieces))
     return F.expr(f"percentile_approx(`{order}`, array({fractions}), {20 * pieces})")

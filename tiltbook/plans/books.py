@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tiltbook.execution import new_work_folder
 from tiltbook.jobs.book_store import BookStore
-from tiltbook.operators import levels, replay, sequencing
+from tiltbook.operators import changes, levels, replay, sequencing
 from tiltbook.operators.slicing import halves
 from tiltbook.plans import inputs
 from tiltbook.sources.tables import read_table
@@ -83,19 +83,19 @@ def merge_book_levels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conflate_diffs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The applied diffs, compacted into one net diff per session and second."""
-    return levels.conflate_diffs(inputs.sessions(spark, data_dir))
+    return changes.conflate_diffs(inputs.sessions(spark, data_dir))
 
 
 def level_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every quantity that each price level held, and between which update ids."""
-    return levels.level_versions(inputs.sessions(spark, data_dir))
+    return changes.level_versions(inputs.sessions(spark, data_dir))
 
 
 def liquidity_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quantity added and pulled per symbol, minute and side."""
-    return levels.liquidity_turnover(inputs.sessions(spark, data_dir))
+    return changes.liquidity_turnover(inputs.sessions(spark, data_dir))
 
 
 def resync_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """What changed in each book between the end of one session and the snapshot of the next."""
-    return levels.resync_drift(*inputs.depth(spark, data_dir))
+    return changes.resync_drift(*inputs.depth(spark, data_dir))

@@ -31,10 +31,10 @@ def write_csv_archive(windows: DataFrame, path: str, batch_id: int | None = None
     A batch job replaces the hours it writes. A stream passes ``batch_id`` and adds a sub-folder to them.
     """
     by_hour = windows.withColumn("dt_hour", hour_label("window_start")).hint("rebalance", "dt_hour")
-    lines = by_hour.select(archive_line().alias("value"), "dt_hour")
+    lines, folders = by_hour.select(archive_line().alias("value"), "dt_hour"), ["dt_hour"]
     if batch_id is not None:
-        lines = lines.withColumn("batch_id", F.lit(batch_id))
-    replacing_partitions(lines, *lines.columns[1:]).option("maxRecordsPerFile", _LINES_PER_FILE).text(path)
+        lines, folders = lines.withColumn("batch_id", F.lit(batch_id)), [*folders, "batch_id"]
+    replacing_partitions(lines, *folders).option("maxRecordsPerFile", _LINES_PER_FILE).text(path)
 
 
 def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -16,14 +16,14 @@ from tiltbook.functions.clock import HOUR, SECOND, floor_to
 from tiltbook.functions.depth import ASK, BID
 from tiltbook.functions.formats import stored_measures
 from tiltbook.operators.events import EVENT_FIELDS, first_copies
-from tiltbook.operators.imbalance import TOLERATED_DISORDER, measured_events
+from tiltbook.operators.imbalance import TOLERATED_DISORDER
 from tiltbook.operators.timeline import in_hours_with_margin, symbol_hour, with_neighbour
 from tiltbook.schemas import SIDES, WINDOWS
 from tiltbook.sources.sinks import deliver_batch
 from tiltbook.sources.tables import read_written
 from tiltbook.sources.versioned import VersionedTable
 from tiltbook.streaming.runner import Runner
-from tiltbook.streaming.windows import closed_windows
+from tiltbook.streaming.windows import second_imbalance
 
 _BOOK_KEYS = "symbol string, event_time bigint, last_update_id bigint"
 DISTINCT_BOOKS = f"{_BOOK_KEYS}, {SIDES}, arrival_seq bigint"
@@ -83,6 +83,7 @@ def _follow_windows(
         previous = recent.newest(before=batch_id)
         if previous is not None:
             windows = windows.unionByName(recent.read(previous).withColumn("is_new", F.lit(False)))
+        # Spark applies the limit on the rank before the shuffle too, so few rows of a symbol meet.
         kept = windows.withColumn("age", age).where(F.col("age") <= look_back).select(*batch.columns)
         side_by_side(
             batch.sparkSession,
@@ -90,7 +91,7 @@ def _follow_windows(
             lambda: recent.write(kept, batch_id),
         )
 
-    return runner.each_result(closed_windows(measured_events(events)), "windows", follow)
+    return runner.each_result(second_imbalance(events), "windows", follow)
 
 
 def _changes(windows: DataFrame) -> DataFrame:
