@@ -103,6 +103,13 @@ def test_random_sessions_match_a_plain_replay(spark, whole_or_sliced, seed):
     assert_same_rows(publish_books(log), published)
 
 
+def test_levels_that_rested_for_many_slices_surface_when_better_ones_go(spark, sliced):
+    snapshots = [snapshot(0, " ".join(f"{price}:1" for price in range(1, 101)))]
+    diffs = [diff(seq, seq, seq, f"{101 - seq}:{DELETE}", f"{500 - seq * 37 % 101}:1") for seq in range(1, 101)]
+    published = publish_books(log_of(spark, snapshots, diffs), depth=3)
+    assert_same_rows(published, plain.replay(snapshots, diffs, depth=3)[1])
+
+
 @pytest.mark.parametrize(
     "name",
     [

@@ -13,7 +13,7 @@ WEIGHTED_DEPTH = 10
 
 BID, ASK = "bid", "ask"
 
-_DECIMAL = r"[0-9]++(?:\.[0-9]++)?+"
+_DECIMAL = r"[0-9]+(?:\.[0-9]+)?"
 
 
 def has_plain_levels() -> Column:

@@ -65,9 +65,9 @@ def snapshot_levels(snapshots: DataFrame) -> DataFrame:
     return final_levels(openings.withColumn("opening", F.lit(True))).drop("update_id")
 
 
-def top_levels(levels: DataFrame, depth: int = PUBLISHED_DEPTH) -> DataFrame:
-    """The best ``depth`` levels of each session and side, with their ``level_rank`` from 1."""
-    rank = F.row_number().over(Window.partitionBy(*SESSION, "side").orderBy(*best_first()))
+def top_levels(levels: DataFrame, depth: int = PUBLISHED_DEPTH, *scope: str) -> DataFrame:
+    """The best ``depth`` levels of each session, side and further ``scope``, with their ``level_rank`` from 1."""
+    rank = F.row_number().over(Window.partitionBy(*SESSION, "side", *scope).orderBy(*best_first()))
     return levels.withColumn("level_rank", rank).where(F.col("level_rank") <= depth)
 
 

@@ -16,8 +16,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tiltbook.execution import checkpointed
 from tiltbook.functions.depth import ASK, BID, PUBLISHED_DEPTH, TOMBSTONE
-from tiltbook.operators.levels import LEVEL, last_writes, level_writes
+from tiltbook.operators.levels import LEVEL, last_writes, level_writes, top_levels
 from tiltbook.operators.sequencing import APPLIED, SessionLog
 from tiltbook.schemas import SESSION, SIDES
 
@@ -32,7 +33,7 @@ def publish_books(log: SessionLog, depth: int = PUBLISHED_DEPTH) -> DataFrame:
     """
     rows = log.rows
     if log.slices.any_cut:
-        rows = rows.unionByName(_slice_books(log), allowMissingColumns=True)
+        rows = rows.unionByName(_slice_books(log, depth), allowMissingColumns=True)
     writes = F.col("opening") | (F.col("status") == APPLIED)
     group = [*SESSION, *log.slices.columns]
     steps = (
@@ -66,17 +67,25 @@ def _level_openings(levels: DataFrame) -> DataFrame:
     return openings.withColumn("opening", F.lit(True)).drop("side", "price", "quantity")
 
 
-def _slice_books(log: SessionLog) -> DataFrame:
-    """The book at the start of each later slice: a slice's last write holds until the level's next write."""
+def _slice_books(log: SessionLog, depth: int) -> DataFrame:
+    """What can show of the book at the start of each later slice, so that no slice needs the whole book.
+
+    A slice's last write to a level holds until the level is next written. The slice that writes it next
+    needs it. In the slices between, it rests; and of the levels that rest throughout a slice, only the
+    best ``depth`` can ever be published.
+    """
     writes = level_writes(log.effective().where(F.col("slice").isNotNull()))
-    next_written = F.lead("slice").over(Window.partitionBy(*LEVEL).orderBy("slice"))
-    held = (
-        last_writes(writes, "slice", "last_slice")
-        .withColumn("until", F.coalesce(next_written, "last_slice"))
-        .where(~F.col("deletes") & (F.col("slice") < F.col("until")))
-        .select(*LEVEL, "quantity", F.explode(F.sequence(F.col("slice") + 1, "until")).alias("slice"))
-    )
-    return _level_openings(held)
+    next_write = F.lead("slice").over(Window.partitionBy(*LEVEL).orderBy("slice"))
+    last = last_writes(writes, "slice", "last_slice").withColumn("next_write", next_write)
+    held = checkpointed(last.where(~F.col("deletes")))
+
+    rewritten = held.where(F.col("next_write").isNotNull()).withColumn("slice", F.col("next_write"))
+    rests = held.withColumn("until", F.coalesce(F.col("next_write") - 1, "last_slice"))
+    best_rests = top_levels(rests.where(F.col("slice") < F.col("until")), depth, "slice", "until")
+    resting = best_rests.withColumn("slice", F.explode(F.sequence(F.col("slice") + 1, "until")))
+    columns = [*LEVEL, "quantity", "slice"]
+    needed = rewritten.select(*columns).unionByName(top_levels(resting, depth, "slice").select(*columns))
+    return _level_openings(needed)
 
 
 def _fold(batches: Iterator[pa.RecordBatch], depth: int) -> Iterator[pa.RecordBatch]:

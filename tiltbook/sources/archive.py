@@ -16,7 +16,7 @@ from tiltbook.functions.numbers import is_finite, parse_integer, parse_number
 from tiltbook.functions.once import with_columns_once
 from tiltbook.schemas import BOUNDS, MEASURES, WINDOW_COLUMNS
 from tiltbook.sources.files import Folder
-from tiltbook.sources.sinks import replacing_partitions
+from tiltbook.sources.sinks import replace_partitions
 from tiltbook.sources.tables import no_rows, read_written
 
 # The first hour that belongs to the history table.
@@ -34,7 +34,7 @@ def write_csv_archive(windows: DataFrame, path: str, batch_id: int | None = None
     lines, folders = by_hour.select(archive_line().alias("value"), "dt_hour"), ["dt_hour"]
     if batch_id is not None:
         lines, folders = lines.withColumn("batch_id", F.lit(batch_id)), [*folders, "batch_id"]
-    replacing_partitions(lines, *folders).option("maxRecordsPerFile", _LINES_PER_FILE).text(path)
+    replace_partitions(lines, path, folders, "text", maxRecordsPerFile=_LINES_PER_FILE)
 
 
 def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:

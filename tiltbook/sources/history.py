@@ -7,7 +7,7 @@ from tiltbook.execution import cached, spread
 from tiltbook.functions.clock import hour_label
 from tiltbook.schemas import WINDOWS, WINDOW_COLUMNS
 from tiltbook.sources.files import Folder
-from tiltbook.sources.sinks import replacing_partitions
+from tiltbook.sources.sinks import replace_partitions
 
 _PLAIN_SYMBOL = r"\A[A-Za-z0-9][A-Za-z0-9_.-]{0,99}\z"
 
@@ -16,7 +16,7 @@ def write_hours(windows: DataFrame, path: str) -> None:
     """Write windows, with any further columns they have, in place of the hours that they fall in."""
     by_hour = windows.withColumn("dt_hour", hour_label("window_start")).hint("rebalance", "dt_hour")
     in_order = by_hour.sortWithinPartitions("dt_hour", "symbol", "window_start")
-    replacing_partitions(in_order, "dt_hour").parquet(path)
+    replace_partitions(in_order, path, ["dt_hour"])
 
 
 def read_hours(spark: SparkSession, path: str, *further_columns: str) -> DataFrame:
@@ -59,7 +59,7 @@ def write_parquet_archive(windows: DataFrame, path: str) -> None:
     # A partition has at most 3,600 rows, so the work is in opening files.
     partition = ["dt_hour", "symbol"]
     arranged = spread(labelled, *partition).sortWithinPartitions(*partition, "window_start")
-    replacing_partitions(arranged, *partition).parquet(path)
+    replace_partitions(arranged, path, partition)
 
 
 def read_parquet_archive(spark: SparkSession, path: str, symbol: str | None = None) -> DataFrame:

@@ -3,16 +3,20 @@
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiltbook.execution import cached
 from tiltbook.sources.files import Folder
 
 
-def replacing_partitions(rows: DataFrame, *columns: str) -> DataFrameWriter:
-    """A writer that replaces the partitions which ``rows`` fill, and leaves all others alone."""
-    return rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*columns)
+def replace_partitions(
+    rows: DataFrame, path: str, partition_by: Sequence[str], file_format: str = "parquet", **options: str | int
+) -> None:
+    """Write ``rows`` in place of the partitions that they fill, and leave all others alone."""
+    # Replacing moves every partition once more at the end, which a new table can do without.
+    mode = "overwrite" if Folder(rows.sparkSession, path).has_data() else "append"
+    rows.write.save(path, file_format, mode, list(partition_by), partitionOverwriteMode="dynamic", **options)
 
 
 def append_new(rows: DataFrame, path: str, key: Sequence[str], *partition_by: str) -> None:
