@@ -11,6 +11,7 @@ from tests.builders import at, event, levels, message, table
 from tests.compare import assert_same_rows, rows_of
 from tests.plain import avro_long, avro_text, encode
 from tests.streams import forget_last_commit
+from tiltbook.functions.avro import read_record
 from tiltbook.jobs.topic import publish_events, triage_messages
 from tiltbook.sources.archive import read_csv_lines
 from tiltbook.sources.latest import LatestTable
@@ -124,6 +125,18 @@ def test_other_schema_versions_resolve_to_the_current_event(spark):
         decode_messages(messages_of(spark, values), TopicSchemas({7: older}))
 
 
+def test_further_field_types_are_read(spark):
+    phase = {"type": "enum", "name": "Phase", "symbols": ["OPEN", "HALTED"]}
+    types = {"full": "boolean", "lag": "float", "before": phase, "after": "Phase"}
+    schema = {"type": "record", "name": "Extras", "fields": [{"name": n, "type": kind} for n, kind in types.items()]}
+    body = b"\1" + struct.pack("<f", 0.25) + avro_long(0)
+    bodies = messages_of(spark, [body + avro_long(1), body + avro_long(2), body[:3]])
+    records = bodies.select("topic_offset", read_record(F.col("msg_value"), schema))
+    assert_same_rows(records, [(0, (True, 0.25, "OPEN", "HALTED")), (1, None), (2, None)])
+    with pytest.raises(ValueError, match="unsupported"):
+        read_record(F.col("msg_value"), schema | {"fields": [{"name": "tags", "type": {"type": "map"}}]})
+
+
 def test_key_audit_goes_by_the_symbol_in_the_record(spark):
     value = encode(*BOOK)
     rows = [message(1, value), message(2, value, key=None), message(1, value, 3, b"Y"), message(4, value[:-1])]

@@ -2,7 +2,7 @@
 
 Both directions are Arrow functions that handle one field of all records of a batch at a time. Schemas are
 parsed Avro JSON made of ``int``, ``long``, ``string``, records and arrays. For reading, they may also hold
-``double`` and unions of one type with ``null``.
+``boolean``, ``float``, ``double``, enums and unions of one type with ``null``.
 """
 
 from collections.abc import Callable
@@ -14,12 +14,21 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_SCALARS = {"int": T.LongType(), "long": T.LongType(), "double": T.DoubleType(), "string": T.StringType()}
+_SCALARS = {
+    "boolean": T.BooleanType(),
+    "int": T.LongType(),
+    "long": T.LongType(),
+    "float": T.FloatType(),
+    "double": T.DoubleType(),
+    "string": T.StringType(),
+    "enum": T.StringType(),
+}
+_FIXED_WIDTH = {"boolean": np.dtype("?"), "float": np.dtype("<f4"), "double": np.dtype("<f8")}
 _Read = tuple[Callable[[], pa.Array], np.ndarray]
 
 
 def expand_schema(schema, named: dict | None = None) -> dict:
-    """The schema with every node a dict, named records written out, and unions as ``optional`` nodes."""
+    """The schema with every node a dict, named types written out, and unions as ``optional`` nodes."""
     named = {} if named is None else named
     if isinstance(schema, list):
         if len(schema) != 2 or "null" not in schema:
@@ -31,11 +40,12 @@ def expand_schema(schema, named: dict | None = None) -> dict:
         node["items"] = expand_schema(node["items"], named)
     elif node["type"] == "record":
         node["fields"] = [{**field, "type": expand_schema(field["type"], named)} for field in node["fields"]]
-        named[node["name"].rpartition(".")[2]] = node
     elif node["type"] not in _SCALARS:
         node = named.get(node["type"].rpartition(".")[2])
         if node is None:
             raise ValueError(f"unsupported Avro type: {schema}")
+    if "name" in node:
+        named[node["name"].rpartition(".")[2]] = node
     return node
 
 
@@ -77,8 +87,8 @@ def _resolve(value: Column, writer: dict, reader: dict) -> Column:
     writer, reader = writer.get("value", writer), reader.get("value", reader)
     if _spark_type(writer) == _spark_type(reader):
         return value
-    if writer["type"] in ("int", "long") and reader["type"] == "double":
-        return value.cast("double")
+    if writer["type"] in ("int", "long", "float") and reader["type"] in ("float", "double"):
+        return value.cast(reader["type"])
     if writer["type"] != reader["type"]:
         raise ValueError(f"Avro cannot read {writer['type']} as {reader['type']}")
     if reader["type"] == "array":
@@ -183,9 +193,14 @@ class _BatchReader:
                 present = branch == node["branch"]
                 build, after[present] = self._read(node["value"], after[present], end[present])
                 return lambda: build().take(pa.array(np.cumsum(present) - 1, mask=~present)), after
-            case "double":
-                octets = self._bytes.take(at[:, None] + np.arange(8), mode="clip")
-                return lambda: pa.array(octets.view("<f8").ravel()), at + 8
+            case "boolean" | "float" | "double":
+                layout = _FIXED_WIDTH[node["type"]]
+                octets = self._bytes.take(at[:, None] + np.arange(layout.itemsize), mode="clip")
+                return lambda: pa.array(octets.view(layout).ravel()), at + layout.itemsize
+            case "enum":
+                index, after = self._long(at, end)
+                known = (index >= 0) & (index < len(node["symbols"]))
+                return lambda: pa.array(node["symbols"]).take(index * known), np.where(known, after, end + 1)
             case _:
                 values, after = self._long(at, end)
                 return lambda: pa.array(values), after

@@ -2,6 +2,8 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -89,13 +91,10 @@ def unframe_messages(messages: DataFrame, schemas: TopicSchemas = CURRENT_SCHEMA
         name, is_own = f"_written_{schema_id}", F.col("reason").isNull() & (F.col("schema_id") == schema_id)
         as_written[name] = read_record(F.when(is_own, body), writer)
         as_current.append(resolve_record(F.col(name), writer, schemas.reader))
-    record = F.coalesce(*as_current)
-    return framed.withColumns(as_written).select(
-        *messages.columns,
-        "schema_id",
-        F.coalesce("reason", F.when(record.isNull(), "bad_record")).alias("reason"),
-        *[record[name].alias(name) for name in RECORD_COLUMNS],
-    )
+    decoded = framed.withColumns(as_written).withColumn("_record", F.coalesce(*as_current))
+    is_unread = reduce(and_, map(F.isnull, as_written))
+    reason = F.coalesce("reason", F.when(is_unread, "bad_record")).alias("reason")
+    return decoded.select(*messages.columns, "schema_id", reason, *[f"_record.{name}" for name in RECORD_COLUMNS])
 
 
 def decode_messages(messages: DataFrame, schemas: TopicSchemas = CURRENT_SCHEMAS) -> DataFrame:
