@@ -2,6 +2,7 @@ import os
 
 import pytest
 
+from tiltbook.operators.joins import MAX_BROADCAST_ROWS
 from tiltbook.operators.slicing import MIN_SLICE_ROWS
 from tiltbook.session import local_session
 
@@ -42,3 +43,11 @@ def sliced(spark):
 def whole_or_sliced(request):
     if request.param == "sliced":
         request.getfixturevalue("sliced")
+
+
+@pytest.fixture
+def salted(spark):
+    """Treat every per-key table as too large to broadcast."""
+    spark.conf.set(MAX_BROADCAST_ROWS, "0")
+    yield
+    spark.conf.unset(MAX_BROADCAST_ROWS)

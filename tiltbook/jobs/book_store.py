@@ -2,7 +2,8 @@
 
 Between loads, sessions rest in a table instead of in per-key streaming state. Each load then runs through
 the same operators as a batch: a session with a third of the load is sliced like any other, and no book
-or backlog of diffs has to fit in one state value.
+or backlog of diffs has to fit in one state value. Only the books that a load reaches are replayed and
+merged; the others are copied to the next version as they are.
 """
 
 from collections.abc import Callable, Sequence
@@ -13,12 +14,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiltbook.execution import cached, side_by_side
+from tiltbook.operators.joins import join_per_key
 from tiltbook.operators.levels import final_levels
 from tiltbook.operators.replay import with_saved_levels
 from tiltbook.operators.sequencing import (
     APPLIED,
     GAP,
     NO_SNAPSHOT,
+    STALE,
     SessionLog,
     sequence,
     slice_sessions,
@@ -60,11 +63,15 @@ class BookStore:
         """The current price levels, each with the id of the message that last listed it."""
         return _part(self._table.read(), "level")
 
-    def merge(self, snapshots: DataFrame, diffs: DataFrame) -> None:
-        """Merge snapshots and diffs as the next load. What is malformed, or was merged before, is ignored."""
+    def merge(self, snapshots: DataFrame, diffs: DataFrame, arrivals: DataFrame | None = None) -> None:
+        """Merge snapshots and diffs as the next load. What is malformed, or was merged before, is ignored.
+
+        Give ``arrivals``, as in ``advance``, where the diffs are costly to compute.
+        """
         newest = self._table.newest()
         load_id = 0 if newest is None else newest + 1
-        self.advance(load_id, well_formed_snapshots(snapshots), well_formed_diffs(diffs), diffs)
+        arrivals = diffs if arrivals is None else arrivals
+        self.advance(load_id, well_formed_snapshots(snapshots), well_formed_diffs(diffs), arrivals)
 
     def advance(
         self,
@@ -79,52 +86,55 @@ class BookStore:
         A session's diffs must come in loads of rising ``arrival_seq``. A retried load starts again from
         the load before it. ``arrivals`` is any cheap table of the diffs' sessions and ``arrival_seq``.
         """
-        openings, arrivals, levels = snapshot_openings(snapshots), arrivals.select(*SESSION, "arrival_seq"), None
-        if load_id > 0:
-            saved = self._without_idle(self._table.read(load_id - 1))
-            openings, diffs = _resume(saved, openings, diffs)
-            arrivals = arrivals.unionByName(_part(saved, "waiting").select(*arrivals.columns))
-            levels = self._carried_levels(saved)
-        log = sequence(openings, diffs, slice_sessions(arrivals), with_levels=self._keep_levels != "none")
-        books = log if levels is None else with_saved_levels(log, levels)
+        openings, arrivals = snapshot_openings(snapshots), arrivals.select(*SESSION, "arrival_seq")
+        saved = self._table.read(load_id - 1) if load_id > 0 else None
+        if saved is not None:
+            openings, diffs = self._resume(saved, openings, diffs)
+            # Saved levels weigh like diffs, so that a session with a very deep book is sliced as well.
+            arrivals = arrivals.unionByName(saved.where(F.col("part") != "cursor").select(*arrivals.columns))
+        has_levels = self._keep_levels != "none"
+        log = sequence(openings, diffs, slice_sessions(arrivals), with_levels=has_levels)
         with cached(log.rows):
-            log.rows.count()
+            size, books = log.rows.count(), log
+            parts = [_as_part(_cursors(log), "cursor"), _as_part(log.rows.where(_is_waiting()), "waiting")]
+            if has_levels and saved is not None:
+                levels = join_per_key(_part(saved, "level"), self._carried_books(log), SESSION, "price", at_most=size)
+                books = with_saved_levels(log, levels.where("reached").drop("reached"))
+                parts.append(_as_part(levels.where(~F.col("reached")), "level"))
+            if has_levels:
+                parts.append(_as_part(final_levels(books.effective()), "level"))
             outputs = [partial(consume, books) for consume in consumers]
-            side_by_side(diffs.sparkSession, *outputs, partial(self._save, load_id, log, books))
+            side_by_side(diffs.sparkSession, *outputs, partial(self._save, load_id, parts))
 
-    def _save(self, load_id: int, log: SessionLog, books: SessionLog) -> None:
-        parts = [_as_part(_cursors(log), "cursor"), _as_part(log.rows.where(_is_waiting()), "waiting")]
-        if self._keep_levels != "none":
-            parts.append(_as_part(final_levels(books.effective()), "level"))
+    def _save(self, load_id: int, parts: Sequence[DataFrame]) -> None:
         outcome = reduce(lambda rows, part: rows.unionByName(part, allowMissingColumns=True), parts)
         self._table.write(outcome, load_id, "part")
 
-    def _without_idle(self, saved: DataFrame) -> DataFrame:
-        if self._idle_ms is None:
-            return saved
-        heard = saved.where(F.col("part") != "level").withColumn("heard_at", F.unix_millis("received_at"))
-        oldest, newest = heard.agg(F.min("heard_at"), F.max("heard_at")).first()
-        if newest is None or newest - oldest < self._idle_ms:
-            return saved
-        return saved.join(heard.where(F.col("heard_at") > newest - self._idle_ms), list(SESSION), "left_semi")
-
-    def _carried_levels(self, saved: DataFrame) -> DataFrame | None:
-        if self._keep_levels == "live":
-            live = _part(saved, "cursor").where(~F.col("ended"))
-            return _part(saved, "level").join(live, list(SESSION), "left_semi")
-        return _part(saved, "level") if self._keep_levels == "all" else None
-
-
-def _resume(saved: DataFrame, openings: DataFrame, diffs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Put the saved sessions before a load, without its second snapshots and the diffs that it repeats."""
-    session, cursors = list(SESSION), _part(saved, "cursor")
-    seen = saved.where(F.col("part") != "level").groupBy(*session).agg(F.max("arrival_seq").alias("seen"))
-    is_new = F.col("seen").isNull() | (F.col("arrival_seq") > F.col("seen"))
-    new_diffs = diffs.join(seen, session, "left").where(is_new).drop("seen")
-    return (
-        openings.join(cursors, session, "left_anti").unionByName(cursors, allowMissingColumns=True),
-        new_diffs.unionByName(_part(saved, "waiting")),
-    )
+    def _resume(self, saved: DataFrame, openings: DataFrame, diffs: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Put the saved sessions before a load, without its second snapshots and the diffs that it repeats."""
+        known, heard_at = saved.where(F.col("part") != "level"), F.unix_millis("received_at")
+        size, oldest, newest = known.agg(F.count("*"), F.min(heard_at), F.max(heard_at)).first()
+        sessions = known.groupBy(*SESSION).agg(F.max("arrival_seq").alias("seen"), F.max(heard_at).alias("heard_at"))
+        if size and self._idle_ms is not None and newest - oldest >= self._idle_ms:
+            sessions = sessions.where(F.col("heard_at") > newest - self._idle_ms)
+            known = join_per_key(known, sessions, SESSION, "arrival_seq", "left_semi", at_most=size)
+
+        cursors = _part(known, "cursor").withColumn("resumed", F.lit(True))
+        compared = join_per_key(diffs, sessions.drop("heard_at"), SESSION, "arrival_seq", "left", at_most=size)
+        is_new = F.col("seen").isNull() | (F.col("arrival_seq") > F.col("seen"))
+        return (
+            openings.join(cursors, list(SESSION), "left_anti").unionByName(cursors, allowMissingColumns=True),
+            compared.where(is_new).drop("seen").unionByName(_part(known, "waiting")),
+        )
+
+    def _carried_books(self, log: SessionLog) -> DataFrame:
+        """The sessions whose saved levels still count, and whether a diff of this load ``reached`` the book."""
+        is_carried = F.col("resumed") if self._keep_levels == "all" else F.col("resumed") & ~F.col("ended")
+        sessions = log.rows.groupBy(*SESSION).agg(
+            F.bool_or(is_carried).alias("carried"),
+            F.bool_or(F.col("status").isin(APPLIED, STALE)).eqNullSafe(True).alias("reached"),
+        )
+        return sessions.where("carried").drop("carried")
 
 
 def _cursors(log: SessionLog) -> DataFrame:

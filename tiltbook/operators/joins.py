@@ -1,5 +1,6 @@
 """Joining a table with hot keys to a table that has one row per key."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -13,16 +14,21 @@ _DEFAULT_MAX_BROADCAST_ROWS = 500_000
 _SALTS = 64
 
 
-def join_per_key(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], salt: str, how: str = "inner") -> DataFrame:
+def join_per_key(
+    rows: DataFrame, per_key: DataFrame, keys: Sequence[str], salt: str, how: str = "inner", at_most: float = math.inf
+) -> DataFrame:
     """An inner, left or semi join that never brings all ``rows`` of one key together.
 
     The narrow table ``per_key`` is computed once and counted. Within the bound it is broadcast. Beyond it,
     each key is split by a hash of the ``salt`` column of ``rows``, and its one partner is copied to match.
+    A caller that has counted ``at_most`` so many rows for ``per_key`` saves both jobs if that is few enough.
     """
-    stored = checkpointed(per_key)
     bound = int(rows.sparkSession.conf.get(MAX_BROADCAST_ROWS, str(_DEFAULT_MAX_BROADCAST_ROWS)))
-    if stored.count() <= bound:
-        return rows.join(F.broadcast(stored), list(keys), how)
+    if at_most > bound:
+        per_key = checkpointed(per_key)
+        at_most = per_key.count()
+    if at_most <= bound:
+        return rows.join(F.broadcast(per_key), list(keys), how)
     salted = rows.withColumn("_salt", F.pmod(F.hash(salt), F.lit(_SALTS)))
-    copies = stored.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+    copies = per_key.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")

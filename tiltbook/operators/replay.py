@@ -24,6 +24,7 @@ from tiltbook.schemas import SESSION, SIDES
 
 _HEADER = ("arrival_seq", "session_id", "symbol", "event_time", "last_update_id")
 _BOOKS = f"arrival_seq bigint, session_id bigint, symbol string, event_time bigint, last_update_id bigint, {SIDES}"
+_SAVED_SLICE = -1
 
 
 def publish_books(log: SessionLog, depth: int = PUBLISHED_DEPTH) -> DataFrame:
@@ -37,7 +38,7 @@ def publish_books(log: SessionLog, depth: int = PUBLISHED_DEPTH) -> DataFrame:
     writes = F.col("opening") | (F.col("status") == APPLIED)
     group = [*SESSION, *log.slices.columns]
     steps = (
-        rows.where(writes | F.col("publishes"))
+        rows.where((writes | F.col("publishes")) & ~F.col("slice").eqNullSafe(_SAVED_SLICE))
         .repartition(*group)
         .sortWithinPartitions(*group, F.desc("opening"), "arrival_seq")
         .withColumn("last_update_id", F.greatest("id_before", "final_update_id"))
@@ -53,8 +54,13 @@ def publish_books(log: SessionLog, depth: int = PUBLISHED_DEPTH) -> DataFrame:
 
 
 def with_saved_levels(log: SessionLog, levels: DataFrame) -> SessionLog:
-    """Add to a log the ``levels`` that its sessions held before it began."""
+    """Add to a log the ``levels`` that its sessions held before it began.
+
+    Those of a sliced session form a slice before its first, which is never folded. Like any other slice,
+    it passes on only what the later ones can publish.
+    """
     openings = log.slices.assign(_level_openings(levels), F.lit(None))
+    openings = openings.withColumn("slice", F.when(F.col("slice").isNotNull(), _SAVED_SLICE))
     return SessionLog(log.rows.unionByName(openings, allowMissingColumns=True), log.slices)
 
 
