@@ -4,6 +4,7 @@ import math
 
 from tests.builders import MIDNIGHT, table, window, windows
 from tests.compare import assert_same_rows, rows_of
+from tiltbook.analytics.filing import audit_folders
 from tiltbook.jobs.compaction import compact_archive
 from tiltbook.sources import archive, history
 
@@ -112,3 +113,12 @@ def test_an_upsert_leaves_other_hours_untouched(spark, tmp_path):
         assert_same_rows(merged.drop("dt_hour", "origin"), fresh + stored[1:])
         assert sorted(row.symbol for row in merged.where("origin = 'replaced'").collect()) == replaced
     assert files_in(tmp_path / "dt_hour=2026-06-02--01") == untouched != []
+
+
+def test_the_audit_finds_damaged_misfiled_and_superseded_lines(spark):
+    own, later = "1970-01-01--00", "2026-06-02--05"
+    filed = [(own, SOUND), (own, "Y,0,1000,0,1,1"), (later, SOUND), *[("lost", text) for text in DAMAGED]]
+    assert_same_rows(
+        audit_folders(lines_of(spark, filed)),
+        [(own, 1, 2, 0, 0, 1), (later, 1, 1, 0, 1, 0), ("lost", 1, len(DAMAGED), len(DAMAGED), 0, 0)],
+    )

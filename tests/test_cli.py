@@ -3,9 +3,12 @@ import json
 import pytest
 
 from tests import plain
-from tests.builders import diff, event, snapshot, table
-from tests.compare import rows_of
+from tests.builders import DELETE, at, diff, event, snapshot, table, window
+from tests.compare import assert_same_rows, rows_of
 from tiltbook import cli
+from tiltbook.jobs.book_store import BookStore
+from tiltbook.sources.archive import read_csv_archive
+from tiltbook.sources.history import read_parquet_archive
 from tiltbook.sources.latest import LatestTable
 from tiltbook.sources.topic import EVENT_SCHEMA
 
@@ -55,3 +58,46 @@ def test_a_streaming_job_needs_a_checkpoint(capsys):
     with pytest.raises(SystemExit):
         cli.main(["alerts", "--input", "events", "--output", "alerts"])
     assert "--checkpoint" in capsys.readouterr().err
+
+
+def test_a_stream_reports_each_batch_and_what_it_dropped(spark, tmp_path, capsys):
+    reports = []
+    for rows in ([event(1, 1000), event(2, 9000)], [event(3, 1500)], []):
+        if rows:
+            table(spark, "book_events", rows).write.mode("append").parquet(f"{tmp_path}/events")
+        run(spark, f"windows --input {tmp_path}/events --output {tmp_path}/windows --checkpoint {tmp_path}/progress")
+        batches = map(json.loads, capsys.readouterr().out.splitlines())
+        reports.append([(batch["batch"], batch["dropped_as_late"]) for batch in batches])
+    assert reports == [[(0, 0), (1, 0)], [(2, 1)], []]
+
+
+def test_overlapping_parts_of_a_capture_are_landed_and_merged_once(spark, tmp_path):
+    diffs = [diff(1, 1, 1, bids="100:1"), diff(2, 2, 2, bids="99:2"), diff(3, 3, 3, bids=f"100:{DELETE}")]
+    # The cut frame is made up for the test.
+    frames = [(999, at(0), "x", 1, "diff", '{"E":'), *plain.to_frames([snapshot(0, asks="101:4")], diffs)]
+    for index, part in enumerate([frames[:-1], frames]):
+        table(spark, "feed_capture", part).write.parquet(f"{tmp_path}/part{index}")
+        run(spark, f"triage-feed --input {tmp_path}/part{index} --output {tmp_path}/landed")
+        run(spark, f"merge-levels --input {tmp_path}/part{index} --output {tmp_path}/levels")
+    sizes = [spark.read.parquet(f"{tmp_path}/landed/{name}").count() for name in ("diffs", "snapshots", "rejected")]
+    assert sizes == [3, 1, 1]
+    merged = BookStore(spark, f"{tmp_path}/levels").levels()
+    assert_same_rows(merged, [("x", 1, "bid", "99", "2", 2), ("x", 1, "ask", "101", "4", 0)])
+
+
+def test_events_are_archived_and_old_latest_values_expire(spark, tmp_path):
+    table(spark, "book_events", [event(1, 1000, symbol="OLD"), event(2, 9000)]).write.parquet(f"{tmp_path}/events")
+    run(spark, f"archive-events --input {tmp_path}/events --output {tmp_path}")
+    run(spark, f"refresh-latest --input {tmp_path}/events --output {tmp_path}/latest --ttl-ms 8000")
+    expected = [window("OLD", 1000, 0), window("X", 9000, 0)]
+    assert_same_rows(read_csv_archive(spark, f"{tmp_path}/csv").drop("dt_hour"), expected)
+    assert_same_rows(read_parquet_archive(spark, f"{tmp_path}/parquet").drop("dt_hour"), expected)
+    assert_same_rows(LatestTable(spark, f"{tmp_path}/latest").read().drop("outcome"), expected[1:])
+
+
+def test_settings_reach_the_session(monkeypatch):
+    settings = []
+    monkeypatch.setattr(cli, "build_session", lambda name, given: settings.append(given))
+    monkeypatch.setattr(cli, "run_job", lambda spark, arguments: None)
+    cli.main("backfill --input a --output b --conf spark.one=1 --conf spark.two=x=y".split())
+    assert settings == [{"spark.one": "1", "spark.two": "x=y"}]

@@ -3,12 +3,13 @@
 import pytest
 
 from tests import plain
-from tests.builders import at, diff, snapshot, table
+from tests.builders import DELETE, at, diff, snapshot, table
 from tests.compare import assert_same_rows, rows_of
 from tests.streams import forget_last_commit
 from tiltbook.jobs.book_store import BookStore
 from tiltbook.jobs.feed import backfill_imbalance, publish_feed
-from tiltbook.sources.feed import read_diffs, read_snapshots
+from tiltbook.operators.replay import publish_books
+from tiltbook.sources.feed import read_diffs, read_snapshots, rejected_frames
 from tiltbook.sources.history import read_hours
 from tiltbook.sources.latest import LatestTable
 from tiltbook.sources.tables import deliver
@@ -62,6 +63,28 @@ def test_diff_frames_are_read_strictly(spark):
     frames = frames_of(spark, "diff", accepted + rejected)
     expected = [(seq, "x", 1, 1, 2, 3, [("1.5", "2")], []) for seq in range(len(accepted))]
     assert_same_rows(read_diffs(frames.union(frames)).drop("received_at"), expected)
+    assert_same_rows(rejected_frames(frames.union(frames)).select("payload"), [(text,) for text in rejected])
+
+
+def test_a_rejected_frame_names_its_first_flaw(spark):
+    reply = '{"lastUpdateId":1,"bids":[["2","1"]],"asks":[]}'
+    # The damaged frames are made up for the test.
+    cases = [
+        ("ping", "", "unknown_kind"),
+        ("diff", None, "empty"),
+        ("snapshot", " ", "empty"),
+        ("snapshot", reply[:-1], "bad_json"),
+        ("snapshot", reply + reply, "bad_json"),
+        ("snapshot", "[1]", "bad_json"),
+        ("snapshot", '{"error":429}', "missing_key"),
+        ("diff", reply, "missing_key"),
+        ("snapshot", reply.replace('"2"', '"-2"'), "bad_value"),
+        ("snapshot", reply.replace(":1,", ":null,"), "bad_value"),
+        ("snapshot", reply, None),
+        ("snapshot", reply, None),
+    ]
+    frames = table(spark, "feed_capture", [(seq, at(seq), "x", 1, *case[:2]) for seq, case in enumerate(cases)])
+    assert_same_rows(rejected_frames(frames).select("kind", "payload", "reason"), [case for case in cases if case[2]])
 
 
 def test_the_first_well_formed_snapshot_counts(spark):
@@ -129,3 +152,30 @@ def test_idle_sessions_can_be_forgotten(spark, tmp_path, idle_ms, remaining):
     store.merge(snapshots, table(spark, "depth_diffs", [diff(5000, 1, 1, session=2)]))
     store.merge(snapshots.limit(0), table(spark, "depth_diffs", [diff(5001, 2, 2, session=2)]))
     assert {row.session_id for row in store.levels().collect()} == remaining
+
+
+def test_a_forgotten_session_starts_from_its_new_snapshot_alone(spark, tmp_path):
+    store, no_diffs = BookStore(spark, str(tmp_path), idle_ms=1000), table(spark, "depth_diffs", [])
+    first = [snapshot(0, "1:1", session=1), snapshot(0, "2:1", session=2, received=5000)]
+    store.merge(table(spark, "depth_snapshots", first), no_diffs)
+    store.merge(table(spark, "depth_snapshots", [snapshot(9, "3:1", session=1, received=5001)]), no_diffs)
+    assert_same_rows(store.levels().select("session_id", "price"), [(1, "3"), (2, "2")])
+
+
+def test_a_load_replays_only_the_books_that_it_reaches(spark, whole_or_sliced, salted, tmp_path):
+    deep = " ".join(f"{price}:1" for price in range(300, 0, -1))
+    snapshots = [snapshot(0, deep, session=1), snapshot(0, deep, session=2)]
+    diffs = [diff(seq, seq, seq, bids=f"{301 - seq}:{DELETE} {seq}:7") for seq in range(1, 14)]
+    store, none = BookStore(spark, str(tmp_path)), table(spark, "depth_snapshots", [])
+    store.merge(table(spark, "depth_snapshots", snapshots), table(spark, "depth_diffs", diffs[:10]))
+    seen = {}
+
+    def watch(log):
+        seen["replayed"] = rows_of(log.rows.where("bids is not null").select("session_id").distinct())
+        seen["books"] = rows_of(publish_books(log))
+
+    load = table(spark, "depth_diffs", diffs[9:])
+    store.advance(1, none, load, load, [watch])
+    assert seen["replayed"] == [(1,)]
+    assert_same_rows(seen["books"], plain.replay(snapshots, diffs)[1])
+    assert_same_rows(store.levels().groupBy("session_id").count(), [(1, 287), (2, 300)])

@@ -36,6 +36,7 @@ def events_dir(spark, tmp_path_factory):
         (metric.book_quality_report, metric_sql.BOOK_QUALITY_REPORT),
         (metric.late_events, metric_sql.LATE_EVENTS),
         (metric.live_versus_backfill, metric_sql.LIVE_VERSUS_BACKFILL),
+        (metric.disorder_tolerance_sweep, metric_sql.DISORDER_TOLERANCE_SWEEP),
         (metric.imbalance_parameter_sweep, metric_sql.IMBALANCE_PARAMETER_SWEEP),
         (market.quote_bars, market_sql.QUOTE_BARS),
         (market.sweep_costs, market_sql.SWEEP_COSTS),

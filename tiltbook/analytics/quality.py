@@ -1,5 +1,7 @@
 """Audits of the book stream: what is wrong with its books, and what lateness costs a live job."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from tiltbook.execution import checkpointed
 from tiltbook.functions.clock import SECOND, floor_to
 from tiltbook.functions.numbers import INFINITY, is_finite
 from tiltbook.functions.once import with_columns_once
-from tiltbook.operators.events import NUMBER_ARRAYS, valid_events, with_numbers
+from tiltbook.operators.events import EVENT_FIELDS, NUMBER_ARRAYS, valid_events, with_numbers
 from tiltbook.operators.imbalance import TOLERATED_DISORDER, measured_events, precedence
 from tiltbook.operators.slicing import plan_slices, with_earlier_max
 from tiltbook.operators.timeline import with_neighbour
@@ -74,6 +76,41 @@ def live_versus_backfill(events: DataFrame, disorder: int = TOLERATED_DISORDER)
     )
 
 
+def tolerance_sweep(events: DataFrame, disorders: Sequence[int]) -> DataFrame:
+    """For each tolerated disorder, the events that a live job drops and the windows that it loses or gets wrong.
+
+    A longer tolerance delays every result by as much, so this is the table to choose one from.
+    """
+    books = valid_events(events).select("arrival_seq", *EVENT_FIELDS)
+    overdue, disorder = F.coalesce("late_by_ms", F.lit(-1)), F.col("disorder_ms")
+    dropped = [
+        F.struct(F.lit(millis).alias("disorder_ms"), F.count_if(overdue >= millis).alias("late_events"))
+        for millis in disorders
+    ]
+    windows = (
+        _with_lateness(books, disorder=0)
+        .groupBy("window_start", "symbol")
+        .agg(
+            F.count("*").alias("events"),
+            F.min(overdue).alias("least_overdue"),
+            F.max_by(overdue, precedence()).alias("winner_overdue"),
+            F.array(*dropped).alias("dropped"),
+        )
+    )
+    is_lost = F.col("least_overdue") >= disorder
+    return (
+        windows.select("*", F.inline("dropped"))
+        .groupBy(disorder)
+        .agg(
+            F.sum("events").alias("events"),
+            F.sum("late_events").alias("late_events"),
+            F.count("*").alias("windows"),
+            F.count_if(is_lost).alias("lost_windows"),
+            F.count_if(~is_lost & (F.col("winner_overdue") >= disorder)).alias("changed_windows"),
+        )
+    )
+
+
 def _with_lateness(books: DataFrame, disorder: int) -> DataFrame:
     """Compare each distinct event's window with the newest event time that arrived before it."""
     seen = with_earlier_max(checkpointed(books.distinct()), "arrival_seq", "event_time", "seen_time")

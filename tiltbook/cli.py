@@ -9,9 +9,11 @@ from inspect import Parameter, signature
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from tiltbook.jobs.compaction import compact_archive
-from tiltbook.jobs.feed import backfill_imbalance, publish_feed
+from tiltbook.jobs.events import archive_events, refresh_latest
+from tiltbook.jobs.feed import backfill_imbalance, merge_feed_levels, publish_feed, triage_frames
 from tiltbook.jobs.topic import publish_events, replay_into_history, triage_messages
 from tiltbook.plans.catalog import QUERIES
 from tiltbook.schemas import TABLES
@@ -19,11 +21,14 @@ from tiltbook.session import build_session
 from tiltbook.sources.tables import stream_parquet
 from tiltbook.sources.topic import EVENT_SCHEMA, TopicSchemas, stream_kafka
 from tiltbook.streaming.books import publish_live_books, request_resyncs, serve_live_imbalance
+from tiltbook.streaming.progress import ProgressLog
 from tiltbook.streaming.runner import Runner
 from tiltbook.streaming.signals import pass_distinct_books, push_changes, raise_pressure_alerts
 from tiltbook.streaming.topic import forward_to_kafka, land_messages, run_imbalance_job
 from tiltbook.streaming.windows import activity_spells, minute_bars, second_imbalance, sliding_imbalance
 
+_POLL_SECONDS = 5
+
 
 @dataclass(frozen=True)
 class Job:
@@ -38,11 +43,10 @@ def _appending(aggregate: Callable[[DataFrame], DataFrame]) -> Job:
     """The job that appends an aggregate of book events to a table, or shows it if the output is ``console``."""
 
     @wraps(aggregate)
-    def run(events: DataFrame, output: str, runner: Runner) -> None:
+    def run(events: DataFrame, output: str, runner: Runner) -> list[StreamingQuery]:
         if output == "console":
-            runner.to_console(aggregate(events), aggregate.__name__)
-        else:
-            runner.to_table(aggregate(events), aggregate.__name__, output)
+            return [runner.to_console(aggregate(events), aggregate.__name__)]
+        return [runner.to_table(aggregate(events), aggregate.__name__, output)]
 
     return Job(run, "book_events")
 
@@ -50,6 +54,10 @@ def _appending(aggregate: Callable[[DataFrame], DataFrame]) -> Job:
 BATCH_JOBS = {
     "publish-feed": Job(publish_feed, "feed_capture", ("schema_id",)),
     "backfill": Job(backfill_imbalance, "feed_capture"),
+    "triage-feed": Job(triage_frames, "feed_capture"),
+    "merge-levels": Job(merge_feed_levels, "feed_capture"),
+    "archive-events": Job(archive_events, "book_events"),
+    "refresh-latest": Job(refresh_latest, "book_events", ("ttl_ms",)),
     "publish-events": Job(publish_events, "book_events", ("schema_id",)),
     "triage-topic": Job(triage_messages, "book_messages", ("schemas",)),
     "replay-topic": Job(replay_into_history, "book_messages", ("schemas",)),
@@ -79,10 +87,17 @@ def load_schemas(path: str) -> TopicSchemas:
     return TopicSchemas(writers, listed.get("reader", EVENT_SCHEMA))
 
 
+def spark_setting(text: str) -> tuple[str, str]:
+    """Read ``KEY=VALUE``."""
+    key, value = text.split("=", 1)
+    return key, value
+
+
 _OPTIONS = {
     "schema_id": (int, "the schema id to frame messages with"),
     "schemas": (load_schemas, "a JSON file with the Avro schema of each schema id under 'writers'"),
     "idle_ms": (int, "forget a session that has been silent for this many milliseconds"),
+    "ttl_ms": (int, "expire entries that are this many milliseconds older than the newest, or more"),
     "servers": (str, "the Kafka brokers that hold the topic named by --output"),
     "threshold": (float, "the absolute imbalance from which a book leans to one side"),
     "seconds": (int, "for how many seconds in a row a book must lean"),
@@ -112,17 +127,20 @@ def build_parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=QUERIES, metavar="NAME", help=f"one of: {', '.join(QUERIES)}")
     query.add_argument("--input", required=True, help="the folder of the recorded tables")
     query.add_argument("--output", help="a new Parquet folder for the result; without it, the first rows are shown")
+    for command in commands.choices.values():
+        explanation = "a Spark setting, which wins over this library's own; may be repeated"
+        command.add_argument("--conf", type=spark_setting, action="append", metavar="KEY=VALUE", help=explanation)
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name, on the cluster that ``spark-submit`` was pointed at."""
     arguments = build_parser().parse_args(argv)
-    run_job(build_session(f"tiltbook {arguments.job}"), arguments)
+    run_job(build_session(f"tiltbook {arguments.job}", dict(arguments.conf or ())), arguments)
 
 
 def run_job(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    """Run a parsed command in the given session."""
+    """Run a parsed command in the given session. A stream prints a line of JSON for each micro-batch."""
     if arguments.job == "query":
         _run_query(spark, arguments)
         return
@@ -132,9 +150,12 @@ def run_job(spark: SparkSession, arguments: argparse.Namespace) -> None:
         job.run(spark.read.schema(TABLES[job.reads]).parquet(arguments.input), arguments.output, **options)
         return
     runner = Runner(arguments.checkpoint, arguments.interval)
-    job.run(_input_stream(spark, job, arguments), arguments.output, runner, **options)
-    if arguments.interval:
-        spark.streams.awaitAnyTermination()
+    progress = ProgressLog(job.run(_input_stream(spark, job, arguments), arguments.output, runner, **options))
+    has_ended = False
+    while not has_ended:
+        has_ended = not arguments.interval or spark.streams.awaitAnyTermination(_POLL_SECONDS)
+        for batch in progress.new_batches():
+            print(json.dumps(batch), flush=True)
 
 
 def _run_query(spark: SparkSession, arguments: argparse.Namespace) -> None:

@@ -2,12 +2,13 @@
 
 from pyspark.sql import DataFrame
 
-from tiltbook.execution import cached
+from tiltbook.execution import cached, side_by_side
 from tiltbook.functions.depth import WEIGHTED_DEPTH
+from tiltbook.jobs.book_store import BookStore
 from tiltbook.operators.imbalance import windowed_imbalance
 from tiltbook.operators.replay import publish_books
 from tiltbook.schemas import POSITION, SESSION
-from tiltbook.sources.feed import feed_log
+from tiltbook.sources.feed import feed_log, read_diffs, read_snapshots, rejected_frames
 from tiltbook.sources.history import upsert_hours
 from tiltbook.sources.latest import LatestTable
 from tiltbook.sources.sinks import append_new
@@ -36,3 +37,18 @@ def backfill_imbalance(frames: DataFrame, output: str) -> None:
     with cached(windowed_imbalance(books)) as windows:
         upsert_hours(windows, f"{output}/history")
         LatestTable(frames.sparkSession, f"{output}/latest").upsert(windows)
+
+
+def triage_frames(frames: DataFrame, output: str) -> None:
+    """Land a capture as the typed tables ``diffs`` and ``snapshots``, and keep the ``rejected`` frames."""
+    side_by_side(
+        frames.sparkSession,
+        lambda: append_new(read_diffs(frames), f"{output}/diffs", ["arrival_seq"]),
+        lambda: append_new(read_snapshots(frames), f"{output}/snapshots", SESSION),
+        lambda: append_new(rejected_frames(frames), f"{output}/rejected", ["arrival_seq"]),
+    )
+
+
+def merge_feed_levels(frames: DataFrame, path: str) -> None:
+    """Merge the next part of a capture into a table of every session's current price levels."""
+    BookStore(frames.sparkSession, path).merge(read_snapshots(frames), read_diffs(frames), frames)

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tiltbook.analytics.filing import audit_folders
 from tiltbook.execution import new_work_folder
 from tiltbook.jobs.compaction import compact_archive
 from tiltbook.plans import inputs
@@ -44,6 +45,11 @@ def compact_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.read_hours(spark, f"{output}/history", "copies bigint", "conflicting boolean")
 
 
+def archive_folder_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per folder of the recorded archive, the lines that are damaged, in the wrong hour or written again."""
+    return audit_folders(read_table(spark, data_dir, "archive_lines"))
+
+
 def _restore(spark: SparkSession, data_dir: str) -> str:
     path = new_work_folder(spark, "hour-folders")
     archive.restore_hour_folders(read_table(spark, data_dir, "archive_lines"), path)

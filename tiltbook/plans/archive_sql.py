@@ -37,3 +37,16 @@ COMPACT_HISTORY = query(
     f"""SELECT {WINDOW_COLUMNS}, {hour_label("window_start")} AS dt_hour, copies, conflicting
     FROM history JOIN repeats USING (symbol, window_start)""",
 )
+
+ARCHIVE_FOLDER_AUDIT = query(
+    HISTORY,
+    f"""judged AS (
+        SELECT line_id, {hour_label("window_start")} <> folder AS is_misfiled,
+            line_id < max(line_id) OVER (PARTITION BY symbol, window_start) AS is_superseded
+        FROM sound
+    )""",
+    """SELECT split_part(file_path, '/', 1) AS folder, count(DISTINCT file_path) AS files, count(*) AS lines,
+        count(*) FILTER (judged.line_id IS NULL) AS damaged, count(*) FILTER (is_misfiled) AS misfiled,
+        count(*) FILTER (is_superseded) AS superseded
+    FROM archive_lines LEFT JOIN judged USING (line_id) GROUP BY 1""",
+)

@@ -6,7 +6,7 @@ from tiltbook.execution import new_work_folder
 from tiltbook.jobs.feed import PUBLISHED_MESSAGES, backfill_imbalance, publish_feed
 from tiltbook.operators.slicing import halves
 from tiltbook.schemas import WINDOW_COLUMNS
-from tiltbook.sources.feed import read_diffs, read_snapshots
+from tiltbook.sources.feed import read_diffs, read_snapshots, rejected_frames
 from tiltbook.sources.history import read_hours
 from tiltbook.sources.latest import LatestTable
 from tiltbook.sources.tables import deliver, read_table, read_written, stream_table
@@ -25,6 +25,11 @@ def read_depth_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_snapshots(read_table(spark, data_dir, "feed_capture")).drop("received_at")
 
 
+def feed_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The frames that reading the feed skips, each with its payload and the reason."""
+    return rejected_frames(read_table(spark, data_dir, "feed_capture")).drop("received_at")
+
+
 def feed_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The binary messages that rebuilding every book of the capture publishes."""
     output = new_work_folder(spark, "feed-to-topic")

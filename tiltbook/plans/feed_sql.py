@@ -1,6 +1,15 @@
 """DuckDB SQL for the queries in ``feed``."""
 
-from tiltbook.plans.inputs_sql import METRIC, REBUILT, SESSIONS, STORED_MEASURES, WINDOW_COLUMNS, hour_label, query
+from tiltbook.plans.inputs_sql import (
+    METRIC,
+    PLAIN_LEVELS,
+    REBUILT,
+    SESSIONS,
+    STORED_MEASURES,
+    WINDOW_COLUMNS,
+    hour_label,
+    query,
+)
 from tiltbook.plans.topic_sql import MESSAGE_HEX
 
 
@@ -31,6 +40,23 @@ READ_DEPTH_DIFFS = query(_FEED, "SELECT * EXCLUDE (received_at, step) FROM diffs
 
 READ_DEPTH_SNAPSHOTS = query(_FEED, "SELECT symbol, session_id, arrival_seq, last_update_id, bids, asks FROM snapshots")
 
+FEED_DEAD_LETTERS = query(
+    _FEED,
+    f"""accepted AS (
+        SELECT arrival_seq FROM diffs
+        UNION ALL
+        SELECT arrival_seq FROM all_snapshots WHERE last_update_id IS NOT NULL AND {PLAIN_LEVELS}
+    )""",
+    """SELECT arrival_seq, symbol, session_id, kind, payload,
+        CASE WHEN kind NOT IN ('diff', 'snapshot') THEN 'unknown_kind'
+             WHEN coalesce(trim(payload), '') = '' THEN 'empty'
+             WHEN json_type(body) IS DISTINCT FROM 'OBJECT' THEN 'bad_json'
+             WHEN NOT list_has_all(json_keys(body),
+                 if(kind = 'diff', ['E', 'U', 'u', 'b', 'a'], ['lastUpdateId', 'bids', 'asks'])) THEN 'missing_key'
+             ELSE 'bad_value' END AS reason
+    FROM frames ANTI JOIN accepted USING (arrival_seq)""",
+)
+
 FEED_TO_TOPIC = query(
     _FEED, REBUILT, f"SELECT arrival_seq, session_id, symbol AS msg_key, {MESSAGE_HEX} AS value_hex FROM published"
 )

@@ -98,7 +98,7 @@ EVENTS = f"{RECORDED_EVENTS}, {METRIC}"
 
 RECORDED_DEPTH = "all_diffs AS (FROM depth_diffs), all_snapshots AS (SELECT *, 0 AS arrival_seq FROM depth_snapshots)"
 
-_PLAIN_LEVELS = f"""bids IS NOT NULL AND asks IS NOT NULL
+PLAIN_LEVELS = f"""bids IS NOT NULL AND asks IS NOT NULL
     AND len([l FOR l IN bids || asks IF NOT ({_is_plain("l.price")} AND {_is_plain("l.quantity")})]) = 0"""
 
 BEST_FIRST = "if(side = 'bid', -1, 1) * price::DOUBLE, price"
@@ -109,9 +109,9 @@ SESSIONS = f"""
 diffs AS MATERIALIZED (
     SELECT *, row_number() OVER (PARTITION BY symbol, session_id ORDER BY arrival_seq) AS step FROM all_diffs
     WHERE event_time IS NOT NULL AND first_update_id IS NOT NULL AND final_update_id IS NOT NULL
-      AND {_PLAIN_LEVELS}
+      AND {PLAIN_LEVELS}
 ), snapshots AS MATERIALIZED (
-    SELECT * FROM all_snapshots WHERE last_update_id IS NOT NULL AND {_PLAIN_LEVELS}
+    SELECT * FROM all_snapshots WHERE last_update_id IS NOT NULL AND {PLAIN_LEVELS}
     QUALIFY row_number() OVER (PARTITION BY symbol, session_id ORDER BY arrival_seq) = 1
 ), walk(symbol, session_id, step, status, id_before, id_after) AS (
     SELECT symbol, session_id, 0::BIGINT, 'snapshot', NULL::BIGINT, last_update_id FROM snapshots

@@ -61,3 +61,8 @@ def late_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def live_versus_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every window as a live job reports it and as a backfill does."""
     return quality.live_versus_backfill(inputs.events(spark, data_dir))
+
+
+def disorder_tolerance_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a live job would drop, lose and get wrong if it waited from no time to a minute for late events."""
+    return quality.tolerance_sweep(inputs.events(spark, data_dir), (0, 500, 1_000, 2_000, 5_000, 10_000, 60_000))

@@ -89,3 +89,20 @@ LIVE_VERSUS_BACKFILL = query(
              WHEN live.arrival_seq <> w.arrival_seq THEN 'changed' ELSE 'same' END AS verdict
     FROM winners w LEFT JOIN live USING (symbol, window_start)""",
 )
+
+DISORDER_TOLERANCE_SWEEP = query(
+    EVENTS,
+    _SEEN,
+    """tried AS (
+        SELECT *, coalesce(seen_time >= window_end + disorder_ms, false) AS is_dropped
+        FROM (SELECT *, unnest([0, 500, 1000, 2000, 5000, 10000, 60000]) AS disorder_ms FROM seen)
+    ), outcomes AS (
+        SELECT disorder_ms, count(*) AS books, count(*) FILTER (is_dropped) AS dropped,
+            first(arrival_seq ORDER BY last_update_id DESC, arrival_seq) AS backfill,
+            first(arrival_seq ORDER BY last_update_id DESC, arrival_seq) FILTER (NOT is_dropped) AS live
+        FROM tried GROUP BY disorder_ms, symbol, window_start
+    )""",
+    """SELECT disorder_ms, sum(books)::BIGINT AS events, sum(dropped)::BIGINT AS late_events, count(*) AS windows,
+        count(*) FILTER (live IS NULL) AS lost_windows, count(*) FILTER (live <> backfill) AS changed_windows
+    FROM outcomes GROUP BY 1""",
+)

@@ -1,6 +1,6 @@
 """The captured exchange feed: one JSON frame per row, each a depth diff or a snapshot reply.
 
-Frames that are cut, incomplete or of another shape are skipped, never fatal.
+Frames that are cut, incomplete or of another shape are skipped, never fatal. ``rejected_frames`` lists them.
 """
 
 from collections.abc import Mapping
@@ -10,6 +10,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tiltbook.functions.depth import has_plain_levels
 from tiltbook.functions.once import with_columns_once
 from tiltbook.operators.sequencing import (
     WARMUP_DIFFS,
@@ -49,21 +50,56 @@ def feed_log(frames: DataFrame, warmup: int = WARMUP_DIFFS) -> SessionLog:
     return sequence(snapshot_openings(read_snapshots(frames)), read_diffs(frames), slice_sessions(frames), warmup)
 
 
+def rejected_frames(frames: DataFrame) -> DataFrame:
+    """Each frame that is not well-formed, once, with the first ``reason`` that applies.
+
+    The reasons are ``unknown_kind``, ``empty``, ``bad_json`` for anything but one complete object,
+    ``missing_key`` as in notices and error replies, and ``bad_value``.
+    """
+    kinds, kind, payload = {"diff": DIFF_KEYS, "snapshot": SNAPSHOT_KEYS}, F.col("kind"), F.col("payload")
+    is_object = F.json_object_keys(payload).isNotNull() & F.json_array_length(_listed_payload()).eqNullSafe(2)
+    rejected = frames.where(~kind.isin(*kinds)).withColumn("reason", F.lit("unknown_kind"))
+    for name, keys in kinds.items():
+        reason = (
+            F.when(payload.isNull() | (F.trim(payload) == ""), "empty")
+            .when(~is_object, "bad_json")
+            .when(F.array_size(F.array_except(F.lit([*keys.values()]), F.json_object_keys(payload))) > 0, "missing_key")
+            .otherwise("bad_value")
+        )
+        parsed = _with_levels(_with_fields(frames.where(kind == name), keys))
+        is_sound = reduce(and_, map(F.isnotnull, keys), F.col("is_shaped") & has_plain_levels())
+        unsound = parsed.where(~is_sound.eqNullSafe(True))
+        rejected = rejected.unionByName(unsound.select(*frames.columns, reason.alias("reason")))
+    return rejected.distinct()
+
+
 def _parse(frames: DataFrame, keys: Mapping[str, str]) -> DataFrame:
+    return _with_levels(_with_fields(frames, keys).where("is_shaped").select(*_ENVELOPE, *keys))
+
+
+def _with_fields(frames: DataFrame, keys: Mapping[str, str]) -> DataFrame:
+    """Add the values of ``keys``, and whether the payload ``is_shaped`` as one object with sides of pairs."""
     types = {name: "array<array<string>>" if name in _SIDES else "bigint" for name in keys}
     as_sent = ", ".join(f"{keys[name]}: {kind}" for name, kind in types.items())
     as_named = ", ".join(f"{name}: {kind}" for name, kind in types.items())
-    # The parser ignores whatever follows its first value, so the payload is read as the one element of a
-    # list. The cast renames by position, because Spark cannot tell the fields U and u apart by name.
-    listed = F.concat(F.lit("["), "payload", F.lit(",null]"))
-    values = F.from_json(listed, f"array<struct<{as_sent}>>", _STRICT_JSON).cast(f"array<struct<{as_named}>>")
-    parsed = (
-        with_columns_once(frames, {"values": values})
-        .where((F.array_size("values") == 2) & F.get("values", 1).isNull())
-        .select(*_ENVELOPE, "payload", *[F.get("values", 0)[name].alias(name) for name in keys])
+    # The cast renames by position, because Spark cannot tell the fields U and u apart by name.
+    values = F.from_json(_listed_payload(), f"array<struct<{as_sent}>>", _STRICT_JSON)
+    is_single = (F.array_size("values") == 2) & F.get("values", 1).isNull()
+    return (
+        with_columns_once(frames, {"values": values.cast(f"array<struct<{as_named}>>")})
+        .withColumns({name: F.get("values", 0)[name] for name in keys})
+        .withColumn("is_shaped", reduce(and_, [_holds_string_pairs(side, keys[side]) for side in _SIDES], is_single))
+        .drop("values")
     )
-    paired = parsed.where(reduce(and_, [_holds_string_pairs(side, keys[side]) for side in _SIDES]))
-    return with_columns_once(paired.drop("payload"), {side: F.transform(side, _to_level) for side in _SIDES})
+
+
+def _listed_payload() -> Column:
+    """The parser ignores whatever follows its first value, so a payload is read as the first element of a list."""
+    return F.concat(F.lit("["), "payload", F.lit(",null]"))
+
+
+def _with_levels(parsed: DataFrame) -> DataFrame:
+    return with_columns_once(parsed, {side: F.transform(side, _to_level) for side in _SIDES})
 
 
 def _holds_string_pairs(side: str, key: str) -> Column:
