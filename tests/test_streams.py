@@ -2,6 +2,8 @@
 
 import math
 
+import pytest
+
 from tests.builders import MIDNIGHT, event, leaning, levels, table
 from tests.compare import assert_same_rows
 from tests.streams import emitted, forget_last_commit
@@ -111,3 +113,15 @@ def test_a_paced_query_keeps_running_and_leaves_the_session_as_it_was(spark, tmp
     finally:
         query.stop()
     assert spark.conf.getAll == settings
+
+
+def store_windows(events, output, runner):
+    runner.to_table(windows.second_imbalance(events), "windows", output)
+
+
+@pytest.mark.parametrize("job", [store_windows, signals.pass_distinct_books, signals.push_changes])
+def test_a_new_checkpoint_refuses_the_output_of_another(spark, tmp_path, job):
+    events = deliver(table(spark, "book_events", [event(1, 1000), event(2, 9000)]), f"{tmp_path}/inbox")
+    job(events, f"{tmp_path}/output", Runner(f"{tmp_path}/first"))
+    with pytest.raises(ValueError, match="choose a new output folder"):
+        job(events, f"{tmp_path}/output", Runner(f"{tmp_path}/second"))

@@ -27,19 +27,20 @@ class VersionedTable:
 
     def newest(self, before: float = math.inf) -> int | None:
         """The highest complete version below ``before``, if there is one."""
-        return max((version for version in self._complete() if version < before), default=None)
+        return self._last_complete(before)[0]
 
     def read(self, version: int | None = None) -> DataFrame:
         """The given version, by default the newest. A table that was never written is empty."""
-        complete = self._complete()
-        if version is None and not complete:
+        found, name = self._last_complete(math.inf if version is None else version + 1)
+        if version is not None and found != version:
+            raise FileNotFoundError(f"{self._path} has no complete version {version}")
+        if found is None:
             return no_rows(self._spark, self._schema)
-        name = complete[max(complete) if version is None else version]
         return self._spark.read.schema(self._schema).parquet(f"{self._path}/{name}")
 
     def write(self, rows: DataFrame, version: int, *partition_by: str) -> None:
         """Store ``rows`` as that version, unless it is complete already."""
-        if version in self._complete():
+        if self.newest(before=version + 1) == version:
             return
         name = f"v{version:010d}-{uuid.uuid4().hex}"
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
@@ -48,6 +49,9 @@ class VersionedTable:
         if len(self._written) > _KEPT_VERSIONS:
             self._folder.remove(self._written.pop(0))
 
-    def _complete(self) -> dict[int, str]:
-        found = filter(None, map(_VERSION_FOLDER.fullmatch, self._folder.names()))
-        return {int(match[1]): match[0] for match in found if self._folder.holds(f"{match[0]}/_SUCCESS")}
+    def _last_complete(self, before: float) -> tuple[int, str] | tuple[None, None]:
+        """Searches from the newest folder, so that those of earlier runs cost no further request."""
+        for match in filter(None, map(_VERSION_FOLDER.fullmatch, reversed(self._folder.names()))):
+            if int(match[1]) < before and self._folder.holds(f"{match[0]}/_SUCCESS"):
+                return int(match[1]), match[0]
+        return None, None

@@ -6,7 +6,7 @@ the next session. A session that stays silent for ``idle_ms`` counts as closed a
 bounds the state; with None, sessions are kept for ever.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -39,18 +39,18 @@ def publish_live_books(
 ) -> list[StreamingQuery]:
     """Append a message per published book to ``messages``, and every sequence gap to ``gaps``."""
 
-    def publish(log: SessionLog, batch_id: int) -> None:
-        messages = encode_events(publish_books(log), schema_id).sortWithinPartitions(*POSITION)
-        deliver_batch(messages, f"{output}/messages", batch_id)
+    def messages(log: SessionLog) -> DataFrame:
+        return encode_events(publish_books(log), schema_id).sortWithinPartitions(*POSITION)
 
-    return [_follow_sessions(frames, runner, "live", idle_ms, publish, partial(_report_gaps, output))]
+    tables = {f"{output}/messages": messages, f"{output}/gaps": _gaps}
+    return [_follow_sessions(frames, runner, "live", idle_ms, tables)]
 
 
 def request_resyncs(
     frames: DataFrame, output: str, runner: Runner, idle_ms: int | None = DAY
 ) -> list[StreamingQuery]:
     """Append a row to ``gaps`` as soon as a session misses updates. Only ids are kept, no books."""
-    return [_follow_sessions(frames, runner, "none", idle_ms, partial(_report_gaps, output))]
+    return [_follow_sessions(frames, runner, "none", idle_ms, {f"{output}/gaps": _gaps})]
 
 
 def serve_live_imbalance(
@@ -63,10 +63,10 @@ def serve_live_imbalance(
     spark, measured = frames.sparkSession, f"{output}/measured"
     latest = LatestTable(spark, f"{output}/latest")
 
-    def measure(log: SessionLog, batch_id: int) -> None:
-        deliver_batch(measured_events(publish_books(log, WEIGHTED_DEPTH)), measured, batch_id)
+    def measure(log: SessionLog) -> DataFrame:
+        return measured_events(publish_books(log, WEIGHTED_DEPTH))
 
-    books = _follow_sessions(frames, runner, "live", idle_ms, measure)
+    books = _follow_sessions(frames, runner, "live", idle_ms, {measured: measure})
     windows = closed_windows(stream_batches(spark, measured, _MEASURED_BOOKS))
     return [books, runner.each_result(windows, "windows", lambda batch, _: latest.upsert(batch))]
 
@@ -76,16 +76,20 @@ def _follow_sessions(
     runner: Runner,
     keep_levels: KeptLevels,
     idle_ms: int | None,
-    *consumers: Callable[[SessionLog, int], None],
+    tables: Mapping[str, Callable[[SessionLog], DataFrame]],
 ) -> StreamingQuery:
+    """Advance the sessions batch by batch, and append to each path in ``tables`` what it derives from the log."""
     store = BookStore(frames.sparkSession, f"{runner.checkpoint}/sessions", keep_levels, idle_ms)
 
+    def append(path: str, batch_id: int, log: SessionLog) -> None:
+        deliver_batch(tables[path](log), path, batch_id)
+
     def advance(batch: DataFrame, batch_id: int) -> None:
-        of_batch = [partial(consume, batch_id=batch_id) for consume in consumers]
-        store.advance(batch_id, read_snapshots(batch), read_diffs(batch), batch, of_batch)
+        appends = [partial(append, path, batch_id) for path in tables]
+        store.advance(batch_id, read_snapshots(batch), read_diffs(batch), batch, appends)
 
-    return runner.each_batch(frames, "books", advance)
+    return runner.each_batch(frames, "books", advance, list(tables))
 
 
-def _report_gaps(output: str, log: SessionLog, batch_id: int) -> None:
-    deliver_batch(log.gaps().hint("rebalance"), f"{output}/gaps", batch_id)
+def _gaps(log: SessionLog) -> DataFrame:
+    return log.gaps().hint("rebalance")

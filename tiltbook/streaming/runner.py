@@ -1,6 +1,6 @@
 """Starting streaming queries, either to catch up with their input and stop, or to follow it."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,6 +37,9 @@ class Runner:
 
     Without an ``interval``, each query works through the input that is there and has stopped by the time
     it is returned. With one, such as ``"1 second"``, it is returned running.
+
+    A batch that a table already holds is recognised by its number, and a new checkpoint counts from 0 again.
+    So a query without saved progress refuses to append to a table with rows, where it would skip batches.
     """
 
     checkpoint: str
@@ -44,13 +47,19 @@ class Runner:
 
     def to_table(self, stream: DataFrame, name: str, path: str) -> StreamingQuery:
         """Append a stream to a Parquet table, each row exactly once."""
+        self._check_tables(stream.sparkSession, name, [path, f"{path}/_spark_metadata"])
         return self._start(stream.sparkSession, stream.writeStream.format("parquet").option("path", path), name)
 
-    def each_batch(self, stream: DataFrame, name: str, handle: BatchHandler) -> StreamingQuery:
+    def each_batch(
+        self, stream: DataFrame, name: str, handle: BatchHandler, appends_to: Sequence[str] = ()
+    ) -> StreamingQuery:
         """Hand each micro-batch and its id to ``handle``, which may get the same batch again after a failure."""
+        self._check_tables(stream.sparkSession, name, appends_to)
         return self._start(stream.sparkSession, stream.writeStream.foreachBatch(handle), name)
 
-    def each_result(self, stream: DataFrame, name: str, handle: BatchHandler) -> StreamingQuery:
+    def each_result(
+        self, stream: DataFrame, name: str, handle: BatchHandler, appends_to: Sequence[str] = ()
+    ) -> StreamingQuery:
         """Like ``each_batch`` for a stream of closed windows, but cached, and only for batches that have any."""
         # A stateful stream turns adaptive execution off, but the handler's jobs are plain batch jobs.
         adaptive = {_ADAPTIVE: stream.sparkSession.conf.get(_ADAPTIVE)}
@@ -63,12 +72,18 @@ class Runner:
                     with session_settings(batch.sparkSession, adaptive):
                         handle(windows, batch_id)
 
-        return self.each_batch(stream, name, run)
+        return self.each_batch(stream, name, run, appends_to)
 
     def to_console(self, stream: DataFrame, name: str) -> StreamingQuery:
         """Show the first rows of each micro-batch."""
         return self._start(stream.sparkSession, stream.writeStream.format("console").option("truncate", False), name)
 
+    def _check_tables(self, spark: SparkSession, name: str, tables: Sequence[str]) -> None:
+        if not Folder(spark, f"{self.checkpoint}/{name}/offsets").has_data():
+            for path in tables:
+                if Folder(spark, path).has_data():
+                    raise ValueError(f"{path} was not written under {self.checkpoint}; choose a new output folder")
+
     def _start(self, spark: SparkSession, writer: DataStreamWriter, name: str) -> StreamingQuery:
         pace = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         settings = _DEFAULTS | {SHUFFLE_PARTITIONS: str(shuffle_partitions(spark))}

@@ -68,7 +68,7 @@ def pass_distinct_books(events: DataFrame, output: str, runner: Runner) -> list[
         known = passed if known is None else known.unionByName(passed)
         recent.write(in_time(known, known), batch_id)
 
-    return [runner.each_batch(events, "distinct", append)]
+    return [runner.each_batch(events, "distinct", append, [f"{output}/books"])]
 
 
 def _follow_windows(
@@ -91,7 +91,7 @@ def _follow_windows(
             lambda: recent.write(kept, batch_id),
         )
 
-    return runner.each_result(second_imbalance(events), "windows", follow)
+    return runner.each_result(second_imbalance(events), "windows", follow, [path])
 
 
 def _changes(windows: DataFrame) -> DataFrame:

@@ -52,9 +52,10 @@ def run_imbalance_job(
             lambda: latest.upsert(windows),
         )
 
-    decoding = runner.each_batch(screened, "decoding", split)
+    decoding = runner.each_batch(screened, "decoding", split, [f"{output}/measured", f"{output}/dead_letters"])
     measured = stream_batches(spark, f"{output}/measured", screened.select(*book).schema)
-    return [decoding, runner.each_result(closed_windows(measured, POSITION), "windows", fan_out)]
+    windows = closed_windows(measured, POSITION)
+    return [decoding, runner.each_result(windows, "windows", fan_out, [f"{output}/log", f"{output}/archive"])]
 
 
 def land_messages(messages: DataFrame, output: str, runner: Runner) -> list[StreamingQuery]:
