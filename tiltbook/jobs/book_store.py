@@ -98,7 +98,7 @@ class BookStore:
             size, books = log.rows.count(), log
             parts = [_as_part(_cursors(log), "cursor"), _as_part(log.rows.where(_is_waiting()), "waiting")]
             if has_levels and saved is not None:
-                levels = join_per_key(_part(saved, "level"), self._carried_books(log), SESSION, "price", at_most=size)
+                levels = join_per_key(_part(saved, "level"), self._carried_books(log), SESSION, "price")
                 books = with_saved_levels(log, levels.where("reached").drop("reached"))
                 parts.append(_as_part(levels.where(~F.col("reached")), "level"))
             if has_levels:
@@ -117,10 +117,10 @@ class BookStore:
         sessions = known.groupBy(*SESSION).agg(F.max("arrival_seq").alias("seen"), F.max(heard_at).alias("heard_at"))
         if size and self._idle_ms is not None and newest - oldest >= self._idle_ms:
             sessions = sessions.where(F.col("heard_at") > newest - self._idle_ms)
-            known = join_per_key(known, sessions, SESSION, "arrival_seq", "left_semi", at_most=size)
+            known = join_per_key(known, sessions, SESSION, "arrival_seq", "left_semi")
 
         cursors = _part(known, "cursor").withColumn("resumed", F.lit(True))
-        compared = join_per_key(diffs, sessions.drop("heard_at"), SESSION, "arrival_seq", "left", at_most=size)
+        compared = join_per_key(diffs, sessions.drop("heard_at"), SESSION, "arrival_seq", "left")
         is_new = F.col("seen").isNull() | (F.col("arrival_seq") > F.col("seen"))
         return (
             openings.join(cursors, list(SESSION), "left_anti").unionByName(cursors, allowMissingColumns=True),

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiltbook.execution import checkpointed
+from tiltbook.operators.joins import join_per_key
 
 
 def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
@@ -25,14 +26,14 @@ def _with_least(edges: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move the lower end of each edge to that node's least neighbour."""
-    moved = edges.join(_with_least(edges).withColumnRenamed("node", "lower"), "lower", "left")
+    moved = join_per_key(edges, _with_least(edges).withColumnRenamed("node", "lower"), ["lower"], "node", "left")
     return moved.select("node", F.coalesce("least", "lower").alias("lower"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach each node and its lower neighbours to the least of them."""
     attached = F.when(F.col("lower") == F.col("least"), F.col("node")).otherwise(F.col("lower"))
-    moved = edges.join(_with_least(edges), "node")
+    moved = join_per_key(edges, _with_least(edges), ["node"], "lower")
     return moved.select(attached.alias("node"), F.col("least").alias("lower")).distinct()
 
 

@@ -1,34 +1,60 @@
-"""Joining a table with hot keys to a table that has one row per key."""
+"""Joining a table with hot keys to a table that has one row, or a few, per key."""
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
-from tiltbook.execution import checkpointed
+from tiltbook.execution import checkpointed, shuffle_partitions
 
-# The session setting for the most rows that are broadcast.
+# Session settings: the most rows that are broadcast, and the rows of one key that one task is given.
 MAX_BROADCAST_ROWS = "spark.tiltbook.maxBroadcastRows"
+HOT_KEY_ROWS = "spark.tiltbook.hotKeyRows"
 _DEFAULT_MAX_BROADCAST_ROWS = 500_000
-_SALTS = 64
+_DEFAULT_HOT_KEY_ROWS = 100_000
+_MAX_BROADCAST_BYTES = 32 << 20
 
 
-def join_per_key(
-    rows: DataFrame, per_key: DataFrame, keys: Sequence[str], salt: str, how: str = "inner", at_most: float = math.inf
-) -> DataFrame:
-    """An inner, left or semi join that never brings all ``rows`` of one key together.
+def join_per_key(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], salt: str, how: str = "inner") -> DataFrame:
+    """An inner, left, semi or anti join that never brings all ``rows`` of one key together.
 
-    The narrow table ``per_key`` is computed once and counted. Within the bound it is broadcast. Beyond it,
-    each key is split by a hash of the ``salt`` column of ``rows``, and its one partner is copied to match.
-    A caller that has counted ``at_most`` so many rows for ``per_key`` saves both jobs if that is few enough.
+    ``per_key`` is computed once and measured. If its rows and bytes are within bounds it is broadcast, and
+    ``rows`` stay where they are. Otherwise this is ``salted_join``.
     """
-    bound = int(rows.sparkSession.conf.get(MAX_BROADCAST_ROWS, str(_DEFAULT_MAX_BROADCAST_ROWS)))
-    if at_most > bound:
-        per_key = checkpointed(per_key)
-        at_most = per_key.count()
-    if at_most <= bound:
+    per_key = checkpointed(per_key)
+    if can_broadcast(per_key):
         return rows.join(F.broadcast(per_key), list(keys), how)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(salt), F.lit(_SALTS)))
-    copies = per_key.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+    return salted_join(rows, per_key, keys, salt, how)
+
+
+def salted_join(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], salt: str, how: str = "inner") -> DataFrame:
+    """A shuffled join that splits each hot key by a hash of the ``salt`` column of ``rows``.
+
+    Only the partners of hot keys are copied, once for each part. There are no more hot keys than partitions,
+    which bounds their broadcast: any further key is smaller than an average partition.
+    """
+    keys, partitions = list(keys), shuffle_partitions(rows.sparkSession)
+    share = int(rows.sparkSession.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
+    largest = rows.groupBy(*keys).count().where(F.col("count") > share).orderBy(F.desc("count"), *keys)
+    parts = F.least(F.ceil(F.col("count") / share), F.lit(partitions)).cast("int")
+    hot = F.broadcast(checkpointed(largest.limit(partitions).select(*keys, parts.alias("_parts"))))
+
+    parts = F.coalesce("_parts", F.lit(1))
+    salted = rows.join(hot, keys, "left").withColumn("_salt", F.pmod(F.hash(salt), parts))
+    copies = per_key.join(hot, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
+    return salted.drop("_parts").join(copies.drop("_parts"), [*keys, "_salt"], how).drop("_salt")
+
+
+def can_broadcast(table: DataFrame) -> bool:
+    """Whether ``table``, which this reads once, is within the bounds on rows and bytes."""
+    most_rows = int(table.sparkSession.conf.get(MAX_BROADCAST_ROWS, str(_DEFAULT_MAX_BROADCAST_ROWS)))
+    rows, size = table.agg(F.count("*"), F.sum(sum(map(_bytes_of, table.schema.fields)))).first()
+    return rows <= most_rows and (size or 0) <= _MAX_BROADCAST_BYTES
+
+
+def _bytes_of(field: StructField) -> Column:
+    """The size of a value. That of a nested one is taken from its text."""
+    if isinstance(field.dataType, AtomicType) and not isinstance(field.dataType, StringType | BinaryType):
+        return F.lit(8)
+    return F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0)).cast("long") + 8
