@@ -13,7 +13,7 @@ def whole_text(name: str = "text") -> Column:
 
 def with_text(docs: DataFrame, text: Column) -> DataFrame:
     """``docs`` with another text, and with its length in ``n_chars`` if they have that column."""
-    docs = docs.withColumn("text", text)
+    docs = with_fields(docs, F.struct(text.alias("text")))
     if "n_chars" not in docs.columns:
         return docs
     return docs.withColumn("n_chars", F.length(whole_text()).cast(docs.schema["n_chars"].dataType))

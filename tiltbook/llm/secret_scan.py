@@ -38,8 +38,11 @@ class RandomnessModel(NamedTuple):
 
     def score(self, token: Column) -> Column:
         """The logarithm of how much likelier ``token`` is as a random string than as an identifier."""
-        ratios = array_literal(self.ratios, "double")
-        return F.aggregate(_transitions(token), F.lit(0.0), lambda total, pair: total + ratios[pair])
+
+        def total(ratios: Column) -> Column:
+            return F.aggregate(_transitions(token), F.lit(0.0), lambda so_far, pair: so_far + ratios[pair])
+
+        return let(array_literal(self.ratios, "double"), total)
 
 
 def train_model(samples: DataFrame) -> RandomnessModel:
