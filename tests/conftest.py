@@ -2,9 +2,11 @@ import os
 
 import pytest
 
-from tiltbook.operators.joins import MAX_BROADCAST_ROWS
+from tiltbook.execution import session_settings
+from tiltbook.operators.joins import HOT_KEY_ROWS, MAX_BROADCAST_ROWS
 from tiltbook.operators.slicing import MIN_SLICE_ROWS
 from tiltbook.session import local_session
+from tiltbook.sources.files import RETENTION_SECONDS
 
 
 @pytest.fixture(scope="session")
@@ -25,6 +27,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
@@ -47,7 +51,13 @@ def whole_or_sliced(request):
 
 @pytest.fixture
 def salted(spark):
-    """Treat every per-key table as too large to broadcast."""
-    spark.conf.set(MAX_BROADCAST_ROWS, "0")
-    yield
-    spark.conf.unset(MAX_BROADCAST_ROWS)
+    """Treat every per-key table as too large to broadcast, and a key of more than a few rows as hot."""
+    with session_settings(spark, {MAX_BROADCAST_ROWS: "0", HOT_KEY_ROWS: "2"}):
+        yield
+
+
+@pytest.fixture
+def no_retention(spark):
+    """Remove a replaced version of a table at the next write."""
+    with session_settings(spark, {RETENTION_SECONDS: "0"}):
+        yield

@@ -6,13 +6,14 @@ from tests import plain
 from tests.builders import DELETE, at, diff, snapshot, table
 from tests.compare import assert_same_rows, rows_of
 from tests.streams import forget_last_commit
-from tiltbook.jobs.book_store import BookStore
+from tiltbook.functions.clock import DAY
+from tiltbook.jobs.book_store import SKIPPED_DIFFS, BookStore
 from tiltbook.jobs.feed import backfill_imbalance, publish_feed
 from tiltbook.operators.replay import publish_books
 from tiltbook.sources.feed import read_diffs, read_snapshots, rejected_frames
 from tiltbook.sources.history import read_hours
 from tiltbook.sources.latest import LatestTable
-from tiltbook.sources.tables import deliver
+from tiltbook.sources.tables import deliver, read_written
 from tiltbook.streaming.books import publish_live_books, request_resyncs, serve_live_imbalance
 from tiltbook.streaming.runner import Runner
 
@@ -145,21 +146,60 @@ def test_hot_path_keeps_books_and_open_windows_between_runs(spark, tmp_path):
     assert served == [("X", 11_000, 12_000, 0.466667, 11.0, 4.0), ("X", 13_000, 14_000, 0.529412, 13.0, 4.0)]
 
 
-@pytest.mark.parametrize(("idle_ms", "remaining"), [(None, {1, 2}), (1000, {2})])
-def test_idle_sessions_can_be_forgotten(spark, tmp_path, idle_ms, remaining):
-    store = BookStore(spark, str(tmp_path), idle_ms=idle_ms)
-    snapshots = table(spark, "depth_snapshots", [snapshot(0, "1:1", session=1), snapshot(0, "1:1", session=2)])
-    store.merge(snapshots, table(spark, "depth_diffs", [diff(5000, 1, 1, session=2)]))
-    store.merge(snapshots.limit(0), table(spark, "depth_diffs", [diff(5001, 2, 2, session=2)]))
-    assert {row.session_id for row in store.levels().collect()} == remaining
-
-
-def test_a_forgotten_session_starts_from_its_new_snapshot_alone(spark, tmp_path):
-    store, no_diffs = BookStore(spark, str(tmp_path), idle_ms=1000), table(spark, "depth_diffs", [])
-    first = [snapshot(0, "1:1", session=1), snapshot(0, "2:1", session=2, received=5000)]
-    store.merge(table(spark, "depth_snapshots", first), no_diffs)
-    store.merge(table(spark, "depth_snapshots", [snapshot(9, "3:1", session=1, received=5001)]), no_diffs)
-    assert_same_rows(store.levels().select("session_id", "price"), [(1, "3"), (2, "2")])
+def test_hot_path_lists_a_book_whose_window_had_closed(spark, tmp_path):
+    diffs = [diff(seq, seq, seq, bids=f"100:{seq}", time=12_500 if seq == 16 else None) for seq in range(1, 17)]
+    frames = plain.to_frames([snapshot(0, asks="101:4")], diffs)
+    runner = Runner(f"{tmp_path}/checkpoint")
+    for part in (frames[:-1], frames[-1:]):
+        serve_live_imbalance(deliver(table(spark, "feed_capture", part), f"{tmp_path}/inbox"), str(tmp_path), runner)
+        forget_last_commit(runner, "books")
+    assert rows_of(LatestTable(spark, f"{tmp_path}/latest").read().select("weighted_bids")) == [(12.0,)]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/late").select("event_time")) == [(12_500,)]
+
+
+@pytest.mark.parametrize("job", [publish_live_books, request_resyncs, serve_live_imbalance])
+def test_a_session_outlives_two_silent_days_and_a_clock_far_ahead(spark, tmp_path, job):
+    snapshots = [snapshot(0, asks="101:4"), snapshot(0, session=2)]
+    diffs = [*[diff(seq, seq, seq, bids=f"100:{seq}") for seq in range(1, 17)], diff(17, 99, 99)]
+    frames = [
+        (seq, at(seq + (9000 * DAY if session == 2 else 2 * DAY * (seq > 24))), symbol, session, *rest)
+        for seq, _, symbol, session, *rest in plain.to_frames(snapshots, diffs)
+    ]
+    early = [frame for frame in frames if frame[0] <= 24 or frame[3] == 2]
+    for part in (early, [frame for frame in frames if frame not in early]):
+        stream = deliver(table(spark, "feed_capture", part), f"{tmp_path}/inbox")
+        job(stream, str(tmp_path), Runner(f"{tmp_path}/checkpoint"))
+    if job is serve_live_imbalance:
+        assert rows_of(LatestTable(spark, f"{tmp_path}/latest").read().select("window_start")) == [(13_000,)]
+    else:
+        assert rows_of(spark.read.parquet(f"{tmp_path}/gaps").select("received_id")) == [(99,)]
+    if job is publish_live_books:
+        expected = [(plain.encode(*book),) for _, _, *book in plain.replay(snapshots, diffs)[1]]
+        assert_same_rows(spark.read.parquet(f"{tmp_path}/messages").select("msg_value"), expected)
+
+
+def test_a_diff_that_comes_after_a_later_one_is_listed(spark, tmp_path):
+    store, snapshots = BookStore(spark, str(tmp_path)), table(spark, "depth_snapshots", [snapshot(0)])
+    store.merge(snapshots, table(spark, "depth_diffs", [diff(5, 1, 1, "1:1"), diff(9, 1, 1, session=2)]))
+    store.merge(snapshots.limit(0), table(spark, "depth_diffs", [diff(3, 2, 2, "2:1"), diff(8, 1, 1, session=2)]))
+    assert_same_rows(read_written(spark, f"{tmp_path}/skipped", SKIPPED_DIFFS), [("x", 1, 3, 5), ("x", 2, 8, 9)])
+    assert rows_of(store.levels().select("price")) == [("1",)]
+
+
+def test_a_load_neither_reads_nor_writes_the_buckets_that_it_does_not_reach(spark, no_retention, tmp_path):
+    snapshots = table(spark, "depth_snapshots", [snapshot(0, "1:1", session=1), snapshot(0, "2:1", session=10**6)])
+    store = BookStore(spark, str(tmp_path))
+    store.merge(snapshots.where("session_id > 1"), table(spark, "depth_diffs", []))
+    (resting,) = tmp_path.glob("loads/*/bucket=*/*.parquet")
+    content = resting.read_bytes()
+    # The file is damaged on purpose, so that reading it would fail.
+    resting.write_bytes(bytes(len(content)))
+    for seq in (1, 2, 3):
+        store.merge(snapshots.where("session_id = 1"), table(spark, "depth_diffs", [diff(seq, seq, seq, f"1:{seq}")]))
+    resting.write_bytes(content)
+    assert list(tmp_path.glob(f"loads/*/{resting.parent.name}/*.parquet")) == [resting]
+    assert len(list(tmp_path.glob("loads/*/bucket=*"))) == 3
+    assert_same_rows(store.levels().select("price", "quantity"), [("1", "3"), ("2", "1")])
 
 
 def test_a_load_replays_only_the_books_that_it_reaches(spark, whole_or_sliced, salted, tmp_path):

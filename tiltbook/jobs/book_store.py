@@ -2,14 +2,17 @@
 
 Between loads, sessions rest in a table instead of in per-key streaming state. Each load then runs through
 the same operators as a batch: a session with a third of the load is sliced like any other, and no book
-or backlog of diffs has to fit in one state value. Only the books that a load reaches are replayed and
-merged; the others are copied to the next version as they are.
+or backlog of diffs has to fit in one state value. The table has a folder for each bucket of sessions and
+load. A load reads and writes only the buckets that it reaches, so sessions that have closed cost nothing
+but storage, and none is ever forgotten.
 """
 
-from collections.abc import Callable, Sequence
+import uuid
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial, reduce
 from typing import Literal
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +23,7 @@ from tiltbook.operators.replay import with_saved_levels
 from tiltbook.operators.sequencing import (
     APPLIED,
     GAP,
+    MALFORMED,
     NO_SNAPSHOT,
     STALE,
     SessionLog,
@@ -30,10 +34,18 @@ from tiltbook.operators.sequencing import (
     well_formed_snapshots,
 )
 from tiltbook.schemas import DEPTH_DIFFS, SESSION
+from tiltbook.sources.files import OwnFolders
+from tiltbook.sources.sinks import deliver_batch
+from tiltbook.sources.tables import no_rows
 from tiltbook.sources.versioned import VersionedTable
 
 KeptLevels = Literal["all", "live", "none"]
 
+SKIPPED_DIFFS = "symbol string, session_id bigint, arrival_seq bigint, behind_seq bigint"
+# Sessions with neighbouring ids tend to live at the same time, so each run of ids shares a bucket.
+_ID_RUN_BITS = 10
+_BUCKETS = 4096
+
 _SCHEMA = (
     f"{DEPTH_DIFFS}, diff_count bigint, ended boolean, "
     "side string, price string, quantity string, update_id bigint, part string"
@@ -50,27 +62,29 @@ class BookStore:
     """Each session's cursor and price levels, and the diffs that still wait for their snapshot.
 
     ``keep_levels`` says whose levels are carried along: those of ``all`` sessions, only of ``live`` ones
-    that no gap has ended, or ``none``. With ``idle_ms``, a session is forgotten once it has been silent
-    for that long by the collector's clock; the feed has no other sign that a connection closed.
+    that no gap has ended, or ``none``. A diff whose session is already past its ``arrival_seq`` is a repeat or has
+    come too late. It is not applied but listed in the table ``skipped``, which by default lies beside the sessions.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keep_levels: KeptLevels = "all", idle_ms: int | None = None):
-        self._table = VersionedTable(spark, path, _SCHEMA)
-        self._keep_levels = keep_levels
-        self._idle_ms = idle_ms
+    def __init__(self, spark: SparkSession, path: str, keep_levels: KeptLevels = "all", skipped: str | None = None):
+        self._spark, self._path, self._keep_levels = spark, path, keep_levels
+        self._skipped = skipped or f"{path}/skipped"
+        self._index = VersionedTable(spark, f"{path}/index", "bucket int, folder string")
+        self._own = OwnFolders(spark, path)
 
     def levels(self) -> DataFrame:
         """The current price levels, each with the id of the message that last listed it."""
-        return _part(self._table.read(), "level")
+        return _part(self._read(dict(self._index.read().collect())), "level")
 
     def merge(self, snapshots: DataFrame, diffs: DataFrame, arrivals: DataFrame | None = None) -> None:
-        """Merge snapshots and diffs as the next load. What is malformed, or was merged before, is ignored.
+        """Merge snapshots and diffs as the next load. What is malformed, or was merged before, changes no level.
 
         Give ``arrivals``, as in ``advance``, where the diffs are costly to compute.
         """
-        newest = self._table.newest()
+        newest = self._index.newest()
         load_id = 0 if newest is None else newest + 1
-        arrivals = diffs if arrivals is None else arrivals
+        if arrivals is None:
+            arrivals = diffs.unionByName(snapshots, allowMissingColumns=True)
         self.advance(load_id, well_formed_snapshots(snapshots), well_formed_diffs(diffs), arrivals)
 
     def advance(
@@ -84,48 +98,53 @@ class BookStore:
         """Apply a load of well-formed messages, numbered from 0, and hand its log to each of the ``consumers``.
 
         A session's diffs must come in loads of rising ``arrival_seq``. A retried load starts again from
-        the load before it. ``arrivals`` is any cheap table of the diffs' sessions and ``arrival_seq``.
+        the load before it. ``arrivals`` is any cheap table of the messages' sessions and ``arrival_seq``.
         """
         openings, arrivals = snapshot_openings(snapshots), arrivals.select(*SESSION, "arrival_seq")
-        saved = self._table.read(load_id - 1) if load_id > 0 else None
-        if saved is not None:
-            openings, diffs = self._resume(saved, openings, diffs)
+        folders = dict(self._index.read(load_id - 1).collect()) if load_id > 0 else {}
+        touched = arrivals.agg(F.collect_set(_bucket())).first()[0] if folders else []
+        reached = {bucket: folders[bucket] for bucket in touched if bucket in folders}
+        saved = self._read(reached)
+        if reached:
+            openings, diffs = _resume(saved, openings, diffs)
             # Saved levels weigh like diffs, so that a session with a very deep book is sliced as well.
             arrivals = arrivals.unionByName(saved.where(F.col("part") != "cursor").select(*arrivals.columns))
         has_levels = self._keep_levels != "none"
         log = sequence(openings, diffs, slice_sessions(arrivals), with_levels=has_levels)
         with cached(log.rows):
-            size, books = log.rows.count(), log
+            buckets, skipped = log.rows.agg(F.collect_set(_bucket()), F.count_if(_is_skipped())).first()
+            books = log
             parts = [_as_part(_cursors(log), "cursor"), _as_part(log.rows.where(_is_waiting()), "waiting")]
-            if has_levels and saved is not None:
+            if has_levels and reached:
                 levels = join_per_key(_part(saved, "level"), self._carried_books(log), SESSION, "price")
                 books = with_saved_levels(log, levels.where("reached").drop("reached"))
                 parts.append(_as_part(levels.where(~F.col("reached")), "level"))
             if has_levels:
                 parts.append(_as_part(final_levels(books.effective()), "level"))
             outputs = [partial(consume, books) for consume in consumers]
-            side_by_side(diffs.sparkSession, *outputs, partial(self._save, load_id, parts))
-
-    def _save(self, load_id: int, parts: Sequence[DataFrame]) -> None:
+            if skipped:
+                report = log.rows.where(_is_skipped()).select("symbol", "session_id", "arrival_seq", "behind_seq")
+                outputs.append(partial(deliver_batch, report, self._skipped, load_id))
+            side_by_side(self._spark, *outputs, partial(self._save, load_id, parts, buckets, folders))
+
+    def _read(self, folders: Mapping[int, str]) -> DataFrame:
+        if not folders:
+            return no_rows(self._spark, _SCHEMA)
+        return self._spark.read.schema(_SCHEMA).parquet(*[f"{self._path}/{name}" for name in folders.values()])
+
+    def _save(self, load_id: int, parts: Sequence[DataFrame], buckets: list[int], folders: dict[int, str]) -> None:
+        """Write the reached ``buckets`` to new folders. They count once the index of this load names them."""
+        if self._index.newest(before=load_id + 1) == load_id:
+            return
+        name = f"loads/{load_id:010d}-{uuid.uuid4().hex}"
         outcome = reduce(lambda rows, part: rows.unionByName(part, allowMissingColumns=True), parts)
-        self._table.write(outcome, load_id, "part")
-
-    def _resume(self, saved: DataFrame, openings: DataFrame, diffs: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Put the saved sessions before a load, without its second snapshots and the diffs that it repeats."""
-        known, heard_at = saved.where(F.col("part") != "level"), F.unix_millis("received_at")
-        size, oldest, newest = known.agg(F.count("*"), F.min(heard_at), F.max(heard_at)).first()
-        sessions = known.groupBy(*SESSION).agg(F.max("arrival_seq").alias("seen"), F.max(heard_at).alias("heard_at"))
-        if size and self._idle_ms is not None and newest - oldest >= self._idle_ms:
-            sessions = sessions.where(F.col("heard_at") > newest - self._idle_ms)
-            known = join_per_key(known, sessions, SESSION, "arrival_seq", "left_semi")
-
-        cursors = _part(known, "cursor").withColumn("resumed", F.lit(True))
-        compared = join_per_key(diffs, sessions.drop("heard_at"), SESSION, "arrival_seq", "left")
-        is_new = F.col("seen").isNull() | (F.col("arrival_seq") > F.col("seen"))
-        return (
-            openings.join(cursors, list(SESSION), "left_anti").unionByName(cursors, allowMissingColumns=True),
-            compared.where(is_new).drop("seen").unionByName(_part(known, "waiting")),
-        )
+        bucketed = outcome.withColumn("bucket", _bucket()).hint("rebalance", "bucket")
+        bucketed.sortWithinPartitions("bucket", "part").write.partitionBy("bucket").parquet(f"{self._path}/{name}")
+        written = {bucket: f"{name}/bucket={bucket}" for bucket in buckets}
+        folders = folders | written
+        index = {"bucket": pa.array(folders, pa.int32()), "folder": pa.array(folders.values(), pa.string())}
+        self._index.write(self._spark.createDataFrame(pa.table(index)).coalesce(1), load_id)
+        self._own.advance(written.values(), folders.values())
 
     def _carried_books(self, log: SessionLog) -> DataFrame:
         """The sessions whose saved levels still count, and whether a diff of this load ``reached`` the book."""
@@ -137,10 +156,28 @@ class BookStore:
         return sessions.where("carried").drop("carried")
 
 
+def _bucket() -> Column:
+    return F.pmod(F.hash(F.shiftright("session_id", _ID_RUN_BITS)), F.lit(_BUCKETS))
+
+
+def _resume(saved: DataFrame, openings: DataFrame, diffs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Put the saved sessions before a load, without its second snapshots, and disarm the diffs that lag behind."""
+    known = saved.where(F.col("part") != "level")
+    sessions = known.groupBy(*SESSION).agg(F.max("arrival_seq").alias("behind_seq"))
+    cursors = _part(known, "cursor").withColumn("resumed", F.lit(True))
+    compared = join_per_key(diffs, sessions, SESSION, "arrival_seq", "left")
+    is_new = F.col("behind_seq").isNull() | (F.col("arrival_seq") > F.col("behind_seq"))
+    screened = compared.withColumn("final_update_id", F.when(is_new, F.col("final_update_id")))
+    return (
+        openings.join(cursors, list(SESSION), "left_anti").unionByName(cursors, allowMissingColumns=True),
+        screened.unionByName(_part(known, "waiting"), allowMissingColumns=True),
+    )
+
+
 def _cursors(log: SessionLog) -> DataFrame:
     """Where the log leaves each session that has had its snapshot, as an opening row for the next load."""
     sets_id = F.col("opening") | (F.col("status") == APPLIED)
-    sessions = log.rows.where(~_is_waiting()).groupBy(*SESSION)
+    sessions = log.rows.where(~_is_waiting() & ~_is_skipped()).groupBy(*SESSION)
     return sessions.agg(
         F.max("arrival_seq").alias("arrival_seq"),
         F.max("received_at").alias("received_at"),
@@ -154,6 +191,10 @@ def _is_waiting() -> Column:
     return F.col("status").eqNullSafe(NO_SNAPSHOT)
 
 
+def _is_skipped() -> Column:
+    return F.col("status").eqNullSafe(MALFORMED)
+
+
 def _as_part(rows: DataFrame, name: str) -> DataFrame:
     present = [column for column in _PARTS[name] if column in rows.columns]
     return rows.select(*SESSION, *present, F.lit(name).alias("part"))

@@ -1,7 +1,15 @@
 """Folders on whatever file system Spark is configured for: HDFS, an object store or a local disk."""
 
+import time
+from collections import deque
+from collections.abc import Iterable
+
 from pyspark.sql import SparkSession
 
+# The session setting for how long a replaced version of a table stays readable.
+RETENTION_SECONDS = "spark.tiltbook.retentionSeconds"
+_DEFAULT_RETENTION_SECONDS = 600
+
 
 class Folder:
     """The few operations on a folder's direct children that Spark's readers and writers do not offer."""
@@ -23,8 +31,14 @@ class Folder:
         return sorted(status.getPath().getName() for status in self._files.listStatus(self._path))
 
     def has_data(self) -> bool:
-        """Whether it holds anything other than markers and unfinished writes."""
-        return any(not name.startswith(("_", ".")) for name in self.names())
+        """Whether it holds anything other than markers and unfinished writes. It lists no more than it must."""
+        if not self._files.exists(self._path):
+            return False
+        children = self._files.listStatusIterator(self._path)
+        while children.hasNext():
+            if not children.next().getPath().getName().startswith(("_", ".")):
+                return True
+        return False
 
     def holds(self, name: str) -> bool:
         """Whether the relative path ``name`` exists."""
@@ -41,3 +55,22 @@ class Folder:
 
     def _child(self, name: str):
         return self._to_path(self._path, name)
+
+
+class OwnFolders:
+    """The children of a folder that this run wrote. Once replaced, each is removed when its readers have had time."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._folder = Folder(spark, path)
+        self._retention = float(spark.conf.get(RETENTION_SECONDS, str(_DEFAULT_RETENTION_SECONDS)))
+        self._current: set[str] = set()
+        self._replaced: deque[tuple[float, str]] = deque()
+
+    def advance(self, written: Iterable[str], current: Iterable[str]) -> None:
+        """Note what was just ``written``, and all that is ``current`` now. What this replaces outlives the call."""
+        now = time.monotonic()
+        while self._replaced and now - self._replaced[0][0] >= self._retention:
+            self._folder.remove(self._replaced.popleft()[1])
+        own = self._current.union(written)
+        self._current = own.intersection(current)
+        self._replaced.extend((now, name) for name in own - self._current)

@@ -6,24 +6,22 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tiltbook.sources.files import Folder
+from tiltbook.sources.files import Folder, OwnFolders
 from tiltbook.sources.tables import no_rows
 
 _VERSION_FOLDER = re.compile(r"v(\d+)-[0-9a-f]+")
-_KEPT_VERSIONS = 5
 
 
 class VersionedTable:
     """Numbered versions, each in a folder of its own that counts only once Spark has marked it complete.
 
     Every attempt writes to a new folder, so a crash leaves nothing to repair. There is one writer at a
-    time. A long-running one drops its own older versions; it leaves those of earlier runs alone.
+    time. It drops its own versions some minutes after replacing them, and leaves those of earlier runs alone.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self._spark, self._path, self._schema = spark, path, schema
-        self._folder = Folder(spark, path)
-        self._written: list[str] = []
+        self._folder, self._own = Folder(spark, path), OwnFolders(spark, path)
 
     def newest(self, before: float = math.inf) -> int | None:
         """The highest complete version below ``before``, if there is one."""
@@ -38,16 +36,14 @@ class VersionedTable:
             return no_rows(self._spark, self._schema)
         return self._spark.read.schema(self._schema).parquet(f"{self._path}/{name}")
 
-    def write(self, rows: DataFrame, version: int, *partition_by: str) -> None:
+    def write(self, rows: DataFrame, version: int) -> None:
         """Store ``rows`` as that version, unless it is complete already."""
         if self.newest(before=version + 1) == version:
             return
         name = f"v{version:010d}-{uuid.uuid4().hex}"
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.partitionBy(*partition_by).parquet(f"{self._path}/{name}")
-        self._written.append(name)
-        if len(self._written) > _KEPT_VERSIONS:
-            self._folder.remove(self._written.pop(0))
+        writer.parquet(f"{self._path}/{name}")
+        self._own.advance([name], [name])
 
     def _last_complete(self, before: float) -> tuple[int, str] | tuple[None, None]:
         """Searches from the newest folder, so that those of earlier runs cost no further request."""

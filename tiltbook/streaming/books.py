@@ -1,95 +1,110 @@
 """Streams that start from feed frames and keep every session's book live.
 
 Frames of one session must reach the stream in ``arrival_seq`` order from batch to batch; within a batch
-their order does not matter. After a gap a session publishes nothing more, and its symbol resumes with
-the next session. A session that stays silent for ``idle_ms`` counts as closed and is forgotten, which
-bounds the state; with None, sessions are kept for ever.
+their order does not matter. A diff that breaks this rule is listed in the table ``skipped``. After a gap
+a session publishes nothing more, and its symbol resumes with the next session. No session is forgotten,
+however long it is silent.
 """
 
 from collections.abc import Callable, Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tiltbook.functions.clock import DAY
+from tiltbook.execution import cached, side_by_side
+from tiltbook.functions.clock import SECOND
 from tiltbook.functions.depth import WEIGHTED_DEPTH
 from tiltbook.jobs.book_store import BookStore, KeptLevels
-from tiltbook.operators.imbalance import measured_events
+from tiltbook.operators.imbalance import TOLERATED_DISORDER, measured_events, window_winners
 from tiltbook.operators.replay import publish_books
 from tiltbook.operators.sequencing import SessionLog
-from tiltbook.schemas import POSITION
+from tiltbook.schemas import MEASURES, POSITION
 from tiltbook.sources.feed import read_diffs, read_snapshots
 from tiltbook.sources.latest import LatestTable
 from tiltbook.sources.sinks import deliver_batch
-from tiltbook.sources.tables import stream_batches
+from tiltbook.sources.tables import no_rows
 from tiltbook.sources.topic import SCHEMA_ID, encode_events
+from tiltbook.sources.versioned import VersionedTable
 from tiltbook.streaming.runner import Runner
-from tiltbook.streaming.windows import closed_windows
+
+LogHandler = Callable[[SessionLog, int], None]
 
 RESYNC_REQUESTS = "symbol string, session_id bigint, arrival_seq bigint, expected_id bigint, received_id bigint"
-_MEASURED_BOOKS = (
+MEASURED_BOOKS = (
     "arrival_seq bigint, symbol string, event_time bigint, last_update_id bigint, "
     "imbalance double, weighted_bids double, weighted_asks double"
 )
 
 
 def publish_live_books(
-    frames: DataFrame, output: str, runner: Runner, schema_id: int = SCHEMA_ID, idle_ms: int | None = DAY
+    frames: DataFrame, output: str, runner: Runner, schema_id: int = SCHEMA_ID
 ) -> list[StreamingQuery]:
     """Append a message per published book to ``messages``, and every sequence gap to ``gaps``."""
 
-    def messages(log: SessionLog) -> DataFrame:
-        return encode_events(publish_books(log), schema_id).sortWithinPartitions(*POSITION)
+    def publish(log: SessionLog, batch_id: int) -> None:
+        messages = encode_events(publish_books(log), schema_id).sortWithinPartitions(*POSITION)
+        deliver_batch(messages, f"{output}/messages", batch_id)
 
-    tables = {f"{output}/messages": messages, f"{output}/gaps": _gaps}
-    return [_follow_sessions(frames, runner, "live", idle_ms, tables)]
+    handlers = {"messages": publish, "gaps": partial(_report_gaps, output)}
+    return [_follow_sessions(frames, output, runner, "live", handlers)]
 
 
-def request_resyncs(
-    frames: DataFrame, output: str, runner: Runner, idle_ms: int | None = DAY
-) -> list[StreamingQuery]:
+def request_resyncs(frames: DataFrame, output: str, runner: Runner) -> list[StreamingQuery]:
     """Append a row to ``gaps`` as soon as a session misses updates. Only ids are kept, no books."""
-    return [_follow_sessions(frames, runner, "none", idle_ms, {f"{output}/gaps": _gaps})]
+    return [_follow_sessions(frames, output, runner, "none", {"gaps": partial(_report_gaps, output)})]
 
 
-def serve_live_imbalance(
-    frames: DataFrame, output: str, runner: Runner, idle_ms: int | None = DAY
-) -> list[StreamingQuery]:
+def serve_live_imbalance(frames: DataFrame, output: str, runner: Runner) -> list[StreamingQuery]:
     """The whole hot path: frames to books to one-second windows to the table ``latest``.
 
-    One query measures each published book into the table ``measured``; a second one windows that table.
+    It is one query. The books of the windows that are still open rest in a small table between batches, and a
+    book whose window had closed before its batch is listed in the table ``late``.
     """
-    spark, measured = frames.sparkSession, f"{output}/measured"
+    spark = frames.sparkSession
     latest = LatestTable(spark, f"{output}/latest")
+    pending = VersionedTable(spark, f"{runner.checkpoint}/pending", MEASURED_BOOKS)
 
-    def measure(log: SessionLog) -> DataFrame:
-        return measured_events(publish_books(log, WEIGHTED_DEPTH))
+    def serve(log: SessionLog, batch_id: int) -> None:
+        held = pending.read(batch_id - 1) if batch_id else no_rows(spark, MEASURED_BOOKS)
+        fresh = measured_events(publish_books(log, WEIGHTED_DEPTH))
+        with cached(fresh):
+            books = held.unionByName(fresh)
+            was_closed, is_closed = _in_closed_window(held), _in_closed_window(books)
+            if not fresh.where(was_closed).isEmpty():
+                deliver_batch(fresh.where(was_closed), f"{output}/late", batch_id)
+            side_by_side(
+                spark,
+                partial(latest.upsert, window_winners(books.where(is_closed & ~was_closed), MEASURES)),
+                partial(pending.write, books.where(~is_closed), batch_id),
+            )
 
-    books = _follow_sessions(frames, runner, "live", idle_ms, {measured: measure})
-    windows = closed_windows(stream_batches(spark, measured, _MEASURED_BOOKS))
-    return [books, runner.each_result(windows, "windows", lambda batch, _: latest.upsert(batch))]
+    return [_follow_sessions(frames, output, runner, "live", {"late": serve})]
+
+
+def _in_closed_window(seen: DataFrame) -> Column:
+    """Whether a book's window is closed by the newest of the books ``seen``."""
+    newest = seen.agg(F.max("event_time")).first()[0]
+    if newest is None:
+        return F.lit(False)
+    return F.col("event_time") < F.lit(max((newest - TOLERATED_DISORDER) // SECOND * SECOND, -(2**63)))
 
 
 def _follow_sessions(
-    frames: DataFrame,
-    runner: Runner,
-    keep_levels: KeptLevels,
-    idle_ms: int | None,
-    tables: Mapping[str, Callable[[SessionLog], DataFrame]],
+    frames: DataFrame, output: str, runner: Runner, keep_levels: KeptLevels, handlers: Mapping[str, LogHandler]
 ) -> StreamingQuery:
-    """Advance the sessions batch by batch, and append to each path in ``tables`` what it derives from the log."""
-    store = BookStore(frames.sparkSession, f"{runner.checkpoint}/sessions", keep_levels, idle_ms)
-
-    def append(path: str, batch_id: int, log: SessionLog) -> None:
-        deliver_batch(tables[path](log), path, batch_id)
+    """Advance the sessions batch by batch. Each of the ``handlers`` gets the log, and appends to the named table."""
+    store = BookStore(frames.sparkSession, f"{runner.checkpoint}/sessions", keep_levels, f"{output}/skipped")
 
     def advance(batch: DataFrame, batch_id: int) -> None:
-        appends = [partial(append, path, batch_id) for path in tables]
-        store.advance(batch_id, read_snapshots(batch), read_diffs(batch), batch, appends)
+        consumers = [partial(handle, batch_id=batch_id) for handle in handlers.values()]
+        store.advance(batch_id, read_snapshots(batch), read_diffs(batch), batch, consumers)
 
-    return runner.each_batch(frames, "books", advance, list(tables))
+    return runner.each_batch(frames, "books", advance, [f"{output}/{table}" for table in (*handlers, "skipped")])
 
 
-def _gaps(log: SessionLog) -> DataFrame:
-    return log.gaps().hint("rebalance")
+def _report_gaps(output: str, log: SessionLog, batch_id: int) -> None:
+    gaps = log.gaps()
+    if not gaps.isEmpty():
+        deliver_batch(gaps.hint("rebalance"), f"{output}/gaps", batch_id)
