@@ -44,10 +44,20 @@ def test_live_messages_feed_the_imbalance_job(spark, tmp_path):
     assert rows_of(latest) == [("X", 12_000, 13_000, 0.5, 12.0, 4.0)]
 
 
-def test_a_stream_can_be_shown_and_a_query_stored(spark, tmp_path):
+def test_every_window_of_a_large_batch_becomes_a_line(spark, tmp_path, capsys):
+    rows = [*[event(n, n * 1000) for n in range(53)], event(99, 2**63 - 1)]
+    table(spark, "book_events", rows).write.parquet(f"{tmp_path}/in")
+    run(spark, f"windows --input {tmp_path}/in --output {tmp_path}/out --checkpoint {tmp_path}/c --file-format json")
+    lines = [json.loads(row.value) for row in spark.read.text(f"{tmp_path}/out").collect()]
+    assert sorted(line["window_start"] for line in lines) == list(range(0, 50_000, 1000))
+    batches = map(json.loads, capsys.readouterr().out.splitlines())
+    reports = [(batch["watermark"], batch["off_the_clock"]) for batch in batches]
+    assert reports == [(None, 1), ("1970-01-01T00:00:50.000Z", 0)]
+
+
+def test_a_stream_and_a_query_can_be_stored(spark, tmp_path):
     events = f"{tmp_path}/book_events.parquet"
     table(spark, "book_events", [event(1, 1000), event(2, 9000)]).write.parquet(events)
-    run(spark, f"silences --input {events} --output console --checkpoint {tmp_path}/shown")
     run(spark, f"silences --input {events} --output {tmp_path}/spells --checkpoint {tmp_path}/stored")
     run(spark, f"query latest_per_symbol --input {tmp_path} --output {tmp_path}/latest")
     assert rows_of(spark.read.parquet(f"{tmp_path}/spells")) == [("X", 1000, 1000, 1)]

@@ -1,6 +1,7 @@
 """Watermarks, restarts and retries of the streams over book events."""
 
 import math
+from functools import partial
 
 import pytest
 
@@ -69,15 +70,36 @@ def test_a_spell_ends_after_more_than_five_silent_seconds(spark, tmp_path):
     ]
 
 
+def test_a_late_event_does_not_split_a_spell_that_was_emitted(spark, tmp_path):
+    deliveries = [[event(1, 10_000), event(2, 17_000, symbol="Y")], [event(3, 12_000), event(4, 30_000, symbol="Y")]]
+    spells = emitted(spark, tmp_path, windows.activity_spells, deliveries)
+    assert spells == [[("X", 10_000, 10_000, 1)], [("Y", 17_000, 17_000, 1)]]
+
+
+@pytest.mark.parametrize(
+    ("aggregate", "starts"),
+    [
+        (windows.second_imbalance, [-60_000]),
+        (windows.sliding_imbalance, [-68_000, -66_000, -64_000, -62_000, -60_000]),
+        (partial(windows.sliding_imbalance, length=22_000, step=11_000), [-77_000, -66_000]),
+        (windows.activity_spells, [-60_000]),
+    ],
+)
+def test_times_before_1970_keep_their_place(spark, tmp_path, aggregate, starts):
+    (rows,) = emitted(spark, tmp_path, aggregate, [[event(1, -60_000), event(2, -30_000), event(3, -(2**63))]])
+    assert [row[1] for row in rows] == starts
+
+
 def test_each_book_is_passed_on_once(spark, tmp_path):
     deliveries = [
         [event(2, 5000, bids="1:2"), event(1, 5000, bids="1:1"), event(0, 5000, bids="bad:0")],
         [event(3, 5000, bids="1:3"), event(4, 5001, bids="1:4")],
-        [event(5, 5001, bids="1:5")],
+        [event(5, 5001, bids="1:5"), event(6, 3000)],
     ]
     run_with_retries(spark, tmp_path, signals.pass_distinct_books, "distinct", deliveries)
     books = read_written(spark, f"{tmp_path}/books", signals.DISTINCT_BOOKS)
     assert_same_rows(books.select("arrival_seq", "bids"), [(1, levels("1:1")), (4, levels("1:4"))])
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/late").select("arrival_seq"), [(6,)])
 
 
 def test_changes_are_pushed_once_across_hours_and_restarts(spark, tmp_path):
@@ -105,11 +127,11 @@ def test_a_paced_query_keeps_running_and_leaves_the_session_as_it_was(spark, tmp
     settings = spark.conf.getAll
     events = deliver(table(spark, "book_events", [event(1, 1000), event(2, 9000)]), f"{tmp_path}/inbox")
     runner = Runner(f"{tmp_path}/checkpoint", interval="100 milliseconds")
-    query = runner.to_console(windows.second_imbalance(events), "console")
+    query = runner.to_table(windows.second_imbalance(events), "windows", f"{tmp_path}/windows")
     try:
         query.processAllAvailable()
         assert query.isActive
-        assert sum(progress.sink.numOutputRows for progress in query.recentProgress) == 1
+        assert spark.read.parquet(f"{tmp_path}/windows").count() == 1
     finally:
         query.stop()
     assert spark.conf.getAll == settings

@@ -4,7 +4,7 @@ import argparse
 import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import wraps
+from functools import partial
 from inspect import Parameter, signature
 from pathlib import Path
 
@@ -18,6 +18,7 @@ from tiltbook.jobs.topic import publish_events, replay_into_history, triage_mess
 from tiltbook.plans.catalog import QUERIES
 from tiltbook.schemas import TABLES
 from tiltbook.session import build_session
+from tiltbook.sources.files import Folder
 from tiltbook.sources.tables import stream_parquet
 from tiltbook.sources.topic import EVENT_SCHEMA, TopicSchemas, stream_kafka
 from tiltbook.streaming.books import publish_live_books, request_resyncs, serve_live_imbalance
@@ -27,7 +28,9 @@ from tiltbook.streaming.signals import pass_distinct_books, push_changes, raise_
 from tiltbook.streaming.topic import forward_to_kafka, land_messages, run_imbalance_job
 from tiltbook.streaming.windows import activity_spells, minute_bars, second_imbalance, sliding_imbalance
 
-_POLL_SECONDS = 5
+# A file of this name in the checkpoint folder asks a running job to finish.
+STOP_FILE = "_STOP"
+_POLL_SECONDS = 1
 
 
 @dataclass(frozen=True)
@@ -40,15 +43,13 @@ class Job:
 
 
 def _appending(aggregate: Callable[[DataFrame], DataFrame]) -> Job:
-    """The job that appends an aggregate of book events to a table, or shows it if the output is ``console``."""
+    """The job that appends an aggregate of book events to a table."""
 
-    @wraps(aggregate)
-    def run(events: DataFrame, output: str, runner: Runner) -> list[StreamingQuery]:
-        if output == "console":
-            return [runner.to_console(aggregate(events), aggregate.__name__)]
-        return [runner.to_table(aggregate(events), aggregate.__name__, output)]
+    def run(events: DataFrame, output: str, runner: Runner, file_format: str = "parquet") -> list[StreamingQuery]:
+        return [runner.to_table(aggregate(events), aggregate.__name__, output, file_format)]
 
-    return Job(run, "book_events")
+    run.__doc__ = aggregate.__doc__
+    return Job(run, "book_events", ("file_format",))
 
 
 BATCH_JOBS = {
@@ -64,12 +65,12 @@ BATCH_JOBS = {
     "compact-archive": Job(compact_archive, "archive_lines"),
 }
 STREAMING_JOBS = {
-    "live-books": Job(publish_live_books, "feed_capture", ("schema_id", "idle_ms")),
-    "resync-requests": Job(request_resyncs, "feed_capture", ("idle_ms",)),
-    "hot-path": Job(serve_live_imbalance, "feed_capture", ("idle_ms",)),
+    "live-books": Job(publish_live_books, "feed_capture", ("schema_id",)),
+    "resync-requests": Job(request_resyncs, "feed_capture"),
+    "hot-path": Job(serve_live_imbalance, "feed_capture"),
     "land-topic": Job(land_messages, "book_messages"),
     "forward-topic": Job(forward_to_kafka, "book_messages", ("servers",)),
-    "imbalance": Job(run_imbalance_job, "book_messages", ("schemas",)),
+    "imbalance": Job(run_imbalance_job, "book_messages", ("schemas", "archive_interval")),
     "windows": _appending(second_imbalance),
     "bars": _appending(minute_bars),
     "sliding": _appending(sliding_imbalance),
@@ -96,7 +97,8 @@ def spark_setting(text: str) -> tuple[str, str]:
 _OPTIONS = {
     "schema_id": (int, "the schema id to frame messages with"),
     "schemas": (load_schemas, "a JSON file with the Avro schema of each schema id under 'writers'"),
-    "idle_ms": (int, "forget a session that has been silent for this many milliseconds"),
+    "file_format": (str, "parquet, or json or csv for a line of text per result"),
+    "archive_interval": (str, "how often a running job adds to the archive, such as '5 minutes'"),
     "ttl_ms": (int, "expire entries that are this many milliseconds older than the newest, or more"),
     "servers": (str, "the Kafka brokers that hold the topic named by --output"),
     "threshold": (float, "the absolute imbalance from which a book leans to one side"),
@@ -149,13 +151,28 @@ def run_job(spark: SparkSession, arguments: argparse.Namespace) -> None:
     if arguments.job in BATCH_JOBS:
         job.run(spark.read.schema(TABLES[job.reads]).parquet(arguments.input), arguments.output, **options)
         return
-    runner = Runner(arguments.checkpoint, arguments.interval)
-    progress = ProgressLog(job.run(_input_stream(spark, job, arguments), arguments.output, runner, **options))
-    has_ended = False
-    while not has_ended:
-        has_ended = not arguments.interval or spark.streams.awaitAnyTermination(_POLL_SECONDS)
-        for batch in progress.new_batches():
-            print(json.dumps(batch), flush=True)
+    start = partial(job.run, _input_stream(spark, job, arguments), arguments.output, **options)
+    if arguments.interval:
+        _follow(spark, start(Runner(arguments.checkpoint, arguments.interval)), arguments.checkpoint)
+    # A job that was stopped also ends by catching up, so that its slower queries write what they still owe.
+    _print_batches(ProgressLog(start(Runner(arguments.checkpoint))))
+
+
+def _follow(spark: SparkSession, queries: list[StreamingQuery], checkpoint: str) -> None:
+    """Report on running queries until one ends or the stop file appears, and then stop them all."""
+    progress, folder = ProgressLog(queries), Folder(spark, checkpoint)
+    try:
+        while not (folder.holds(STOP_FILE) or any(query.awaitTermination(_POLL_SECONDS) for query in queries)):
+            _print_batches(progress)
+    finally:
+        for query in queries:
+            query.stop()
+        _print_batches(progress)
+
+
+def _print_batches(progress: ProgressLog) -> None:
+    for batch in progress.new_batches():
+        print(json.dumps(batch), flush=True)
 
 
 def _run_query(spark: SparkSession, arguments: argparse.Namespace) -> None:

@@ -60,11 +60,5 @@ def time_of_day(millis: Column | str) -> Column:
     )
 
 
-def to_timestamp(millis: Column | str) -> Column:
-    """A timestamp for watermarks, held between 1970 and 9999 so that a wild time cannot stop a stream."""
-    latest = epoch_millis(datetime(9999, 1, 1, tzinfo=UTC))
-    return F.timestamp_millis(F.least(F.greatest(millis, F.lit(0)), F.lit(latest)))
-
-
 def _clock_field(millis: Column | str, unit: int, within: int) -> Column:
     return F.lpad(F.floor(F.pmod(millis, F.lit(within)) / unit).cast("string"), 2, "0")

@@ -45,11 +45,6 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return stream_parquet(spark, table_path(data_dir, name), TABLES[name])
 
 
-def stream_batches(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Stream a table that another stream delivers batch by batch, and which need not exist yet."""
-    return stream_parquet(spark, f"{path}/batch_id=*", schema)
-
-
 def stream_parquet(
     spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int | None = None
 ) -> DataFrame:

@@ -4,6 +4,8 @@ from collections.abc import Iterable, Iterator
 
 from pyspark.sql.streaming import StreamingQuery
 
+from tiltbook.streaming.windows import CLOCK_REPORT, CLOCK_SHIFT_YEARS
+
 
 class ProgressLog:
     """Follows some queries. Spark keeps only their last hundred batches, so poll before more have run."""
@@ -16,18 +18,27 @@ class ProgressLog:
         """One record for each batch that has finished since the last call.
 
         ``dropped_as_late`` is counted after rows of the same window were combined. It can be less than the
-        number of late events, but is above 0 whenever a window lost one.
+        number of late events, but is above 0 whenever a window lost one. ``off_the_clock`` counts the events whose
+        time no timestamp can hold.
         """
         for query in self._queries:
             for progress in query.recentProgress:
                 # An idle query reports under the id of the batch that it has yet to run.
                 if "addBatch" in progress.durationMs and progress.batchId > self._last_batch.get(query.id, -1):
                     self._last_batch[query.id] = progress.batchId
+                    clock = progress.observedMetrics.get(CLOCK_REPORT)
                     yield {
                         "query": query.id,
                         "batch": progress.batchId,
                         "started_at": progress.timestamp,
                         "duration_ms": progress.batchDuration,
-                        "watermark": progress.eventTime.get("watermark"),
+                        "watermark": _unshifted(progress.eventTime.get("watermark")),
+                        "off_the_clock": clock[0] if clock else 0,
                         "dropped_as_late": sum(state.numRowsDroppedByWatermark for state in progress.stateOperators),
                     }
+
+
+def _unshifted(watermark: str | None) -> str | None:
+    """The event time that a watermark stands for; none until the first event has moved it."""
+    year, _, rest = (watermark or "1970").partition("-")
+    return None if year == "1970" else f"{int(year) - CLOCK_SHIFT_YEARS:04d}-{rest}"

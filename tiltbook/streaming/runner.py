@@ -1,7 +1,7 @@
 """Starting streaming queries, either to catch up with their input and stop, or to follow it."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -11,6 +11,8 @@ from tiltbook.sources.files import Folder
 
 BatchHandler = Callable[[DataFrame, int], None]
 
+# For how long a running query lists a file that it has handed over.
+_HAND_OVER_RETENTION = "6h"
 _ADAPTIVE = "spark.sql.adaptive.enabled"
 # Used for a query unless the session has its own value.
 _DEFAULTS = {
@@ -44,11 +46,39 @@ class Runner:
 
     checkpoint: str
     interval: str | None = None
+    waits: bool = True
+
+    def chain(self, *steps: Callable[["Runner"], list[StreamingQuery]]) -> list[StreamingQuery]:
+        """Run ``steps`` whose queries read what earlier ones hand over.
+
+        They catch up one after the other, the queries of a step side by side, and only then keep running. So no
+        query starts behind the one that feeds it, however long the job was stopped.
+        """
+        queries = []
+        for step in steps:
+            queries += step(replace(self, interval=None, waits=False))
+            for query in queries:
+                query.awaitTermination()
+        return [query for step in steps for query in step(self)] if self.interval else queries
+
+    def slowed_to(self, interval: str) -> "Runner":
+        """The same runner at another pace, if it has one."""
+        return replace(self, interval=self.interval and interval)
+
+    def hand_over(self, stream: DataFrame, name: str, path: str, partition_by: str) -> StreamingQuery:
+        """Append a stream to a Parquet table for another query, which sees whole batches through its commit log.
+
+        An empty batch adds no file. The log of a running query forgets old files, so reading it stays cheap.
+        """
+        self._check_tables(stream.sparkSession, name, [path, f"{path}/_spark_metadata"])
+        options = {"path": path} | ({"retention": _HAND_OVER_RETENTION} if self.interval else {})
+        writer = stream.writeStream.format("parquet").options(**options).partitionBy(partition_by)
+        return self._start(stream.sparkSession, writer, name)
 
-    def to_table(self, stream: DataFrame, name: str, path: str) -> StreamingQuery:
-        """Append a stream to a Parquet table, each row exactly once."""
+    def to_table(self, stream: DataFrame, name: str, path: str, file_format: str = "parquet") -> StreamingQuery:
+        """Append a stream to a table, each row exactly once."""
         self._check_tables(stream.sparkSession, name, [path, f"{path}/_spark_metadata"])
-        return self._start(stream.sparkSession, stream.writeStream.format("parquet").option("path", path), name)
+        return self._start(stream.sparkSession, stream.writeStream.format(file_format).option("path", path), name)
 
     def each_batch(
         self, stream: DataFrame, name: str, handle: BatchHandler, appends_to: Sequence[str] = ()
@@ -74,10 +104,6 @@ class Runner:
 
         return self.each_batch(stream, name, run, appends_to)
 
-    def to_console(self, stream: DataFrame, name: str) -> StreamingQuery:
-        """Show the first rows of each micro-batch."""
-        return self._start(stream.sparkSession, stream.writeStream.format("console").option("truncate", False), name)
-
     def _check_tables(self, spark: SparkSession, name: str, tables: Sequence[str]) -> None:
         if not Folder(spark, f"{self.checkpoint}/{name}/offsets").has_data():
             for path in tables:
@@ -92,6 +118,6 @@ class Runner:
         # A query copies its session when it starts, so the caller's session is put back right after.
         with session_defaults(spark, settings):
             query = writer.option("checkpointLocation", f"{self.checkpoint}/{name}").trigger(**pace).start()
-        if not self.interval:
+        if self.waits and not self.interval:
             query.awaitTermination()
         return query

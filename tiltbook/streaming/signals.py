@@ -49,26 +49,29 @@ def pass_distinct_books(events: DataFrame, output: str, runner: Runner) -> list[
 
     The built-in ``dropDuplicates`` keeps an arbitrary copy instead of the first, and an aggregate would hold
     whole books as state. Here only keys are remembered, and only within the tolerated disorder of the newest
-    event; whatever is older than that when its batch starts is dropped as late.
+    event; whatever is older than that when its batch starts goes to the table ``late`` instead.
     """
     spark, key = events.sparkSession, list(EVENT_FIELDS)
     recent = VersionedTable(spark, f"{runner.checkpoint}/recent", _BOOK_KEYS)
 
-    def in_time(books: DataFrame, known: DataFrame) -> DataFrame:
+    def is_in_time(known: DataFrame) -> Column:
         horizon = F.try_subtract(known.agg(F.max("event_time")).scalar(), F.lit(TOLERATED_DISORDER))
-        return books.where(horizon.isNull() | (F.col("event_time") >= horizon))
+        return horizon.isNull() | (F.col("event_time") >= horizon)
 
     def append(batch: DataFrame, batch_id: int) -> None:
         books, previous = first_copies(batch), recent.newest(before=batch_id)
         known = None if previous is None else recent.read(previous)
         if known is not None:
-            books = in_time(books, known).join(known, key, "left_anti")
+            late = books.where(~is_in_time(known))
+            if not late.isEmpty():
+                deliver_batch(late, f"{output}/late", batch_id)
+            books = books.where(is_in_time(known)).join(known, key, "left_anti")
         deliver_batch(books, f"{output}/books", batch_id)
         passed = read_written(spark, f"{output}/books/batch_id={batch_id}", _BOOK_KEYS)
         known = passed if known is None else known.unionByName(passed)
-        recent.write(in_time(known, known), batch_id)
+        recent.write(known.where(is_in_time(known)), batch_id)
 
-    return [runner.each_batch(events, "distinct", append, [f"{output}/books"])]
+    return [runner.each_batch(events, "distinct", append, [f"{output}/books", f"{output}/late"])]
 
 
 def _follow_windows(

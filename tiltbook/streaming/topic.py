@@ -1,22 +1,24 @@
 """Streams that start from topic messages."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tiltbook.execution import cached, side_by_side
-from tiltbook.functions.clock import hour_label
+from tiltbook.execution import side_by_side
+from tiltbook.functions.clock import day_label, hour_label
 from tiltbook.functions.formats import log_line
 from tiltbook.operators.events import EVENT_FIELDS
 from tiltbook.operators.imbalance import measured_events, with_measures
-from tiltbook.schemas import MEASURES, POSITION
+from tiltbook.schemas import MEASURES, POSITION, WINDOWS
 from tiltbook.sources.archive import write_csv_archive
 from tiltbook.sources.latest import LatestTable
 from tiltbook.sources.sinks import append_new, deliver_batch
-from tiltbook.sources.tables import stream_batches
+from tiltbook.sources.tables import stream_parquet
 from tiltbook.sources.topic import CURRENT_SCHEMAS, TopicSchemas, decode_messages, screen_messages, write_kafka
 from tiltbook.streaming.runner import Runner
-from tiltbook.streaming.windows import closed_windows
+from tiltbook.streaming.windows import closed_windows, is_on_the_clock
 
 
 def message_windows(messages: DataFrame, schemas: TopicSchemas = CURRENT_SCHEMAS) -> DataFrame:
@@ -25,37 +27,61 @@ def message_windows(messages: DataFrame, schemas: TopicSchemas = CURRENT_SCHEMAS
 
 
 def run_imbalance_job(
-    messages: DataFrame, output: str, runner: Runner, schemas: TopicSchemas = CURRENT_SCHEMAS
+    messages: DataFrame,
+    output: str,
+    runner: Runner,
+    schemas: TopicSchemas = CURRENT_SCHEMAS,
+    archive_interval: str = "5 minutes",
 ) -> list[StreamingQuery]:
     """The main job: every closed window goes to the ``log``, the table ``latest`` and the CSV ``archive``.
 
-    Decoding is the costly step, so one query does it once and splits the messages into ``dead_letters``
-    and a narrow table of ``measured`` books. A second query windows that table.
+    Decoding is the costly step, so one query does it once and hands over a narrow table of ``screened`` messages.
+    The next turns those into ``windows``, which a third serves. The archive and the ``dead_letters`` have queries of
+    their own, which write only every ``archive_interval`` so that their files are of a useful size.
     """
     spark, rejected = messages.sparkSession, F.col("reason").isNotNull()
     book = [*POSITION, *EVENT_FIELDS, *MEASURES]
-    evidence = [F.when(rejected, F.col(name)).alias(name) for name in ("received_at", "msg_key", "msg_value")]
-    screened = with_measures(screen_messages(messages, schemas)).select(*book, *evidence, "reason")
+    evidence = {name: F.when(rejected, F.col(name)) for name in ("received_at", "msg_key", "msg_value")}
+    screened = (
+        with_measures(screen_messages(messages, schemas))
+        .withColumn("reason", F.coalesce("reason", F.when(~is_on_the_clock(), "bad_time")))
+        .withColumns(evidence | {"kind": F.when(rejected, "dead").otherwise("book")})
+        .select(*book, *evidence, "reason", "kind")
+    )
     latest = LatestTable(spark, f"{output}/latest")
 
-    def split(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            deliver_batch(batch.where(~rejected).select(*book), f"{output}/measured", batch_id)
-            dead_letters = batch.where(rejected).drop(*EVENT_FIELDS, *MEASURES).distinct()
-            deliver_batch(dead_letters, f"{output}/dead_letters", batch_id)
-
-    def fan_out(windows: DataFrame, batch_id: int) -> None:
-        side_by_side(
-            spark,
-            lambda: deliver_batch(windows.select(log_line()), f"{output}/log", batch_id, "text"),
-            lambda: write_csv_archive(windows, f"{output}/archive", batch_id),
-            lambda: latest.upsert(windows),
-        )
-
-    decoding = runner.each_batch(screened, "decoding", split, [f"{output}/measured", f"{output}/dead_letters"])
-    measured = stream_batches(spark, f"{output}/measured", screened.select(*book).schema)
-    windows = closed_windows(measured, POSITION)
-    return [decoding, runner.each_result(windows, "windows", fan_out, [f"{output}/log", f"{output}/archive"])]
+    def quarantine(batch: DataFrame, batch_id: int) -> None:
+        if not batch.isEmpty():
+            deliver_batch(batch.distinct(), f"{output}/dead_letters", batch_id)
+
+    def serve(windows: DataFrame, batch_id: int) -> None:
+        log = partial(deliver_batch, windows.select(log_line()), f"{output}/log", batch_id, "text")
+        side_by_side(spark, log, partial(latest.upsert, windows))
+
+    def archive(windows: DataFrame, batch_id: int) -> None:
+        write_csv_archive(windows, f"{output}/archive", batch_id)
+
+    def decoding(runner: Runner) -> list[StreamingQuery]:
+        return [runner.hand_over(screened, "decoding", f"{output}/screened", "kind")]
+
+    def windowing(runner: Runner) -> list[StreamingQuery]:
+        decoded = stream_parquet(spark, f"{output}/screened", screened.schema)
+        windows = closed_windows(decoded.where(F.col("kind") == "book").select(*book), POSITION)
+        dated = windows.withColumn("day", day_label("window_start"))
+        dead = decoded.where(F.col("kind") == "dead").select(*POSITION, *evidence, "reason")
+        return [
+            runner.hand_over(dated, "windows", f"{output}/windows", "day"),
+            runner.slowed_to(archive_interval).each_batch(dead, "quarantine", quarantine, [f"{output}/dead_letters"]),
+        ]
+
+    def writing(runner: Runner) -> list[StreamingQuery]:
+        windows = stream_parquet(spark, f"{output}/windows", f"{WINDOWS}, day string").drop("day")
+        return [
+            runner.each_batch(windows, "serving", serve, [f"{output}/log"]),
+            runner.slowed_to(archive_interval).each_batch(windows, "archiving", archive),
+        ]
+
+    return runner.chain(decoding, windowing, writing)
 
 
 def land_messages(messages: DataFrame, output: str, runner: Runner) -> list[StreamingQuery]:

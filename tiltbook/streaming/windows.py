@@ -7,19 +7,36 @@ Every aggregation has a partial stage, so a hot symbol, window or repeated row i
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tiltbook.functions.clock import MINUTE, SECOND, floor_to, to_timestamp
+from tiltbook.functions.clock import DAY, MINUTE, SECOND, floor_to
 from tiltbook.functions.numbers import is_finite
 from tiltbook.operators.events import EVENT_FIELDS, quoted_events, valid_events
 from tiltbook.operators.imbalance import ARRIVAL, TOLERATED_DISORDER, measured_events, precedence, with_measures
 from tiltbook.schemas import MEASURES
 
+# Spark's watermark starts at 1970 and drops whatever is older, so its clock is set this far ahead. That is a whole
+# number of the calendar's cycles of 400 years, which leaves every date as it is but for the year.
+CLOCK_SHIFT_YEARS = 100_000
+_CLOCK_SHIFT = CLOCK_SHIFT_YEARS // 400 * 146_097 * DAY
+# The name under which each micro-batch reports its count of events that are ``off_the_clock``.
+CLOCK_REPORT = "clock"
+
+
+def is_on_the_clock() -> Column:
+    """Whether a timestamp can stand for the event's time: that is, within ``CLOCK_SHIFT_YEARS`` of 1970."""
+    return F.col("event_time").between(DAY - _CLOCK_SHIFT, _CLOCK_SHIFT)
+
 
 def with_event_time(events: DataFrame, disorder: int = TOLERATED_DISORDER) -> DataFrame:
-    """Add the watermarked timestamp ``at``, allowing events to be ``disorder`` milliseconds out of order."""
-    return events.withColumn("at", to_timestamp("event_time")).withWatermark("at", _duration(disorder))
+    """Add the watermarked timestamp ``at``, allowing events to be ``disorder`` milliseconds out of order.
+
+    An event whose time no timestamp can hold is left out, and counted in the batch's progress report.
+    """
+    counted = events.observe(CLOCK_REPORT, F.count_if(~is_on_the_clock()).alias("off_the_clock"))
+    timed = counted.where(is_on_the_clock()).withColumn("at", F.timestamp_millis(F.col("event_time") + _CLOCK_SHIFT))
+    return timed.withWatermark("at", _duration(disorder))
 
 
 def closed_windows(measured: DataFrame, arrival: Sequence[str] = ARRIVAL) -> DataFrame:
@@ -50,9 +67,10 @@ def minute_bars(events: DataFrame) -> DataFrame:
 def sliding_imbalance(events: DataFrame, length: int = 10 * SECOND, step: int = 2 * SECOND) -> DataFrame:
     """The mean and range of the imbalance of each symbol's quoted books, in overlapping windows."""
     books = with_measures(quoted_events(events)).select("arrival_seq", "symbol", "event_time", "imbalance")
+    aligned = {"slideDuration": _duration(step), "startTime": _duration(_CLOCK_SHIFT % step)}
     once = (
         with_event_time(books)
-        .groupBy("arrival_seq", "symbol", F.window("at", _duration(step)))
+        .groupBy("arrival_seq", "symbol", F.window("at", _duration(step), **aligned))
         .agg(F.max("imbalance").alias("imbalance"))
     )
     statistics = {
@@ -61,16 +79,18 @@ def sliding_imbalance(events: DataFrame, length: int = 10 * SECOND, step: int =
         "min_imbalance": F.min("imbalance"),
         "max_imbalance": F.max("imbalance"),
     }
-    windows = once.groupBy("symbol", F.window("window", _duration(length), _duration(step))).agg(
+    windows = once.groupBy("symbol", F.window("window", _duration(length), **aligned)).agg(
         *[value.alias(name) for name, value in statistics.items()]
     )
-    bounds = [F.unix_millis(f"window.{edge}").alias(f"window_{edge}") for edge in ("start", "end")]
+    bounds = [(F.unix_millis(f"window.{edge}") - _CLOCK_SHIFT).alias(f"window_{edge}") for edge in ("start", "end")]
     return windows.select("symbol", *bounds, *statistics)
 
 
 def activity_spells(events: DataFrame, silence: int = 5 * SECOND) -> DataFrame:
     """A symbol's spell of valid books, once it has been followed by more than ``silence`` milliseconds."""
-    books = with_event_time(valid_events(events).select(*EVENT_FIELDS))
+    # A session window would accept a late event whose own spell is still open, and so split a spell that was
+    # emitted. Deduplication judges lateness by the event's own time, and counts what it drops.
+    books = with_event_time(valid_events(events).select(*EVENT_FIELDS)).dropDuplicates()
     spells = books.groupBy("symbol", F.session_window("at", _duration(silence))).agg(
         F.min("event_time").alias("first_time"),
         F.max("event_time").alias("last_time"),
