@@ -9,7 +9,8 @@ import pytest
 from tests import plain
 from tests.builders import at
 from tests.compare import assert_same_rows, rows_of, sql_rows
-from tiltbook.plans import inputs, inputs_sql, topic, topic_sql
+from tiltbook.functions.clock import is_hour_label
+from tiltbook.plans import archive, inputs, inputs_sql, topic, topic_sql
 from tiltbook.sources.tables import read_table
 
 
@@ -80,6 +81,26 @@ def test_main_job(spark, data_dir, recorded):
     assert_same_rows(topic.topic_to_imbalance(spark, data_dir), expected)
 
 
+def test_report_on_the_live_archive(spark, data_dir, recorded):
+    select = "SELECT symbol, folder, window_start, imbalance FROM sound"
+    lines = sql_rows(data_dir, inputs_sql.query(inputs_sql.HISTORY, select))
+    records = [row[4] for row in recorded if is_valid(row[4])]
+    newest_time = max(record[1] for record in records)
+    for row in map(archived, windows(records)):
+        if row[2] + 2000 <= newest_time and all(map(math.isfinite, row[3:6])):
+            lines.append((row[0], row[6], row[1], row[3]))
+    groups = {}
+    for symbol, hour, *window in lines:
+        if is_hour_label(hour) and hour >= "2026-06-01--00":
+            groups.setdefault((symbol, hour), []).append(window)
+    expected = []
+    for key, members in groups.items():
+        starts, values = zip(*members, strict=True)
+        mean = sum(values) / len(values)
+        expected.append((*key, len(starts), len(set(starts)), min(starts), max(starts), mean, min(values), max(values)))
+    assert_same_rows(archive.live_archive_report(spark, data_dir), expected)
+
+
 def test_resumed_job(spark, data_dir, recorded):
     valid = [(received < inputs.CUTOFF, record) for _, _, received, _, record in recorded if is_valid(record)]
     first_mark = max(record[1] for early, record in valid if early) - 2000

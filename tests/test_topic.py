@@ -2,18 +2,20 @@
 
 import random
 import struct
+import time
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests import plain
-from tests.builders import at, event, levels, message, table
+from tests.builders import MIDNIGHT, at, event, levels, message, table
 from tests.compare import assert_same_rows, rows_of
 from tests.plain import avro_long, avro_text, encode
 from tests.streams import forget_last_commit
 from tiltbook.functions.avro import read_record
+from tiltbook.functions.clock import HOUR
 from tiltbook.jobs.topic import publish_events, triage_messages
-from tiltbook.sources.archive import read_csv_lines
+from tiltbook.sources.archive import read_csv_lines, register_history_table, restore_hour_folders
 from tiltbook.sources.latest import LatestTable
 from tiltbook.sources.tables import deliver
 from tiltbook.sources.topic import (
@@ -184,10 +186,10 @@ def test_landing_ignores_repeats_across_batches_and_retries(spark, tmp_path):
 def test_retried_batches_change_no_output_of_the_main_job(spark, tmp_path):
     runner = Runner(f"{tmp_path}/checkpoint")
     rows = [message(n, encode("X", n * 1000, n, levels("1:2 1:1"), levels("2:1"))) for n in (1, 4, 7)]
-    for part in ([*rows[:2], message(9, b"")], rows[2:]):
+    for part in ([*rows[:2], message(9, b""), message(8, encode("X", 2**62, 1, [], []))], rows[2:]):
         run_imbalance_job(deliver(table(spark, "book_messages", part), f"{tmp_path}/inbox"), str(tmp_path), runner)
-        forget_last_commit(runner, "decoding")
-        forget_last_commit(runner, "windows")
+        for query_name in ("decoding", "windows", "quarantine", "serving", "archiving"):
+            forget_last_commit(runner, query_name)
     starts = (1000, 4000)
     assert_same_rows(
         read_csv_lines(spark, f"{tmp_path}/archive"),
@@ -201,4 +203,34 @@ def test_retried_batches_change_no_output_of_the_main_job(spark, tmp_path):
         ("X", 4000, 5000, 0.487179, 2.9, 1.0)
     ]
     dead_letters = spark.read.parquet(f"{tmp_path}/dead_letters")
-    assert rows_of(dead_letters.select("topic_offset", "reason")) == [(9, "too_short")]
+    assert_same_rows(dead_letters.select("topic_offset", "reason"), [(8, "bad_time"), (9, "too_short")])
+
+
+def test_the_running_job_serves_at_once_and_archives_at_its_own_pace_for_sql(spark, tmp_path):
+    def arrive(*hours):
+        rows = [message(hour, encode("X", MIDNIGHT + hour * HOUR, 1, levels("1:1"), [])) for hour in hours]
+        return deliver(table(spark, "book_messages", rows).coalesce(1), f"{tmp_path}/inbox")
+
+    earlier = table(spark, "archive_lines", [(1, "2026-06-02--01/old.csv", "OLD,0,1000,0.5,3,1")])
+    restore_hour_folders(earlier, f"{tmp_path}/archive")
+    runner = Runner(f"{tmp_path}/checkpoint", interval="100 milliseconds")
+    queries = run_imbalance_job(arrive(0, 1), str(tmp_path), runner, archive_interval="1000 days")
+    try:
+        while queries[-1].isActive and queries[-1].status["message"] != "Waiting for next trigger":
+            time.sleep(0.1)
+        arrive(2)
+        for query in (queries[0], queries[1], queries[3]):
+            query.processAllAvailable()
+        assert LatestTable(spark, f"{tmp_path}/latest").read().first().window_start == MIDNIGHT + HOUR
+        assert register_history_table(spark, f"{tmp_path}/archive").count() == 2
+    finally:
+        for query in queries:
+            query.stop()
+
+    # These files are damaged on purpose: one was never committed, and the other lies in an hour not asked for.
+    (tmp_path / "windows" / "day=2026-06-02" / "part-half-written.parquet").write_text("broken")
+    run_imbalance_job(arrive(), str(tmp_path), Runner(runner.checkpoint))
+    (tmp_path / "archive" / "dt_hour=2026-06-02--00" / "broken.gz").write_text("broken")
+    register_history_table(spark, f"{tmp_path}/archive")
+    hour = spark.sql("SELECT symbol, window_start, imbalance FROM imbalance WHERE dt_hour = '2026-06-02--01'")
+    assert_same_rows(hour, [("OLD", 0, 0.5), ("X", MIDNIGHT + HOUR, 1.0)])

@@ -8,7 +8,9 @@ from tiltbook.jobs.compaction import compact_archive
 from tiltbook.plans import inputs
 from tiltbook.schemas import WINDOW_COLUMNS
 from tiltbook.sources import archive, history
-from tiltbook.sources.tables import read_table
+from tiltbook.sources.tables import read_table, stream_table
+from tiltbook.streaming.runner import Runner
+from tiltbook.streaming.topic import run_imbalance_job
 
 
 def write_csv_archive(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,6 +40,23 @@ def read_history_range(
     return archive.sound_lines(lines).select(*WINDOW_COLUMNS, "dt_hour")
 
 
+def live_archive_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per symbol and hour, a summary of the recorded archive after the main job has streamed the topic into it."""
+    output = new_work_folder(spark, "cold-path")
+    archive.restore_hour_folders(read_table(spark, data_dir, "archive_lines"), f"{output}/archive")
+    run_imbalance_job(stream_table(spark, data_dir, "book_messages"), output, Runner(f"{output}/checkpoint"))
+    archive.register_history_table(spark, f"{output}/archive")
+    return spark.sql(
+        """
+        SELECT symbol, dt_hour, count(*) AS lines, count(DISTINCT window_start) AS windows,
+               min(window_start) AS first_window, max(window_start) AS last_window,
+               avg(imbalance) AS mean_imbalance, min(imbalance) AS min_imbalance, max(imbalance) AS max_imbalance
+        FROM sound_imbalance
+        GROUP BY symbol, dt_hour
+        """
+    )
+
+
 def compact_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recorded archive as a clean typed table, with how often each window had been written."""
     output = new_work_folder(spark, "compacted")

@@ -70,18 +70,26 @@ def restore_hour_folders(lines: DataFrame, path: str) -> None:
 def read_hour_folders(
     spark: SparkSession, path: str, first: str = FIRST_HOUR, last: str | None = None
 ) -> DataFrame:
-    """The lines in the bare hour folders from ``first`` to ``last``, both included. No other is opened."""
-    hours = [name for name in Folder(spark, path).names() if is_hour_label(name) and first <= name <= (last or name)]
-    if not hours:
+    """The lines in the hour folders of either layout from ``first`` to ``last``, both included.
+
+    No other folder is listed. ``dt_hour`` comes from a file's path, so a filter on it skips files unopened.
+    """
+    hours = {name: name.removeprefix("dt_hour=") for name in Folder(spark, path).names()}
+    folders = [name for name, hour in hours.items() if is_hour_label(hour) and first <= hour <= (last or hour)]
+    if not folders:
         return no_rows(spark, "line_text string, dt_hour string")
-    folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
-    lines = spark.read.text([f"{path}/{hour}" for hour in hours])
-    return lines.select(F.col("value").alias("line_text"), folder.alias("dt_hour"))
+    lines = spark.read.text([f"{path}/{name}" for name in folders], recursiveFileLookup=True)
+    hour = F.regexp_extract("_metadata.file_path", r".*[/=](\d+-\d\d-\d\d--\d\d)/", 1)
+    return lines.select(F.col("value").alias("line_text"), hour.alias("dt_hour"))
 
 
 def register_history_table(spark: SparkSession, path: str, name: str = "imbalance") -> DataFrame:
-    """Expose bare hour folders to SQL as the view ``name``: every line, with null for an unreadable field."""
+    """Expose an archive to SQL as the view ``name``: every line, with null for an unreadable field.
+
+    The view ``sound_<name>`` has only the sound lines. Both cover the files that exist now.
+    """
     typed = parse_lines(read_hour_folders(spark, path).where(F.col("line_text").rlike(r"\S")))
+    typed.where("is_sound").select(*WINDOW_COLUMNS, "dt_hour").createOrReplaceTempView(f"sound_{name}")
     table = typed.select(*WINDOW_COLUMNS, "dt_hour").withColumn("symbol", F.nullif("symbol", F.lit("")))
     table.createOrReplaceTempView(name)
     return spark.table(name)
