@@ -14,6 +14,20 @@ def rows_of(frame):
     return [_plain(row) for row in frame.toArrow().to_pylist()]
 
 
+def executed_nodes(frame):
+    """Run a query, and list the name and the output rows of each node of its final plan, from the root down."""
+
+    def walk(node):
+        rows = node.metrics().get("numOutputRows")
+        yield node.nodeName(), rows.get().value() if rows.isDefined() else None
+        children = [node.children().apply(index) for index in range(node.children().size())]
+        for child in [node.plan()] if node.nodeName().endswith("QueryStage") else children:
+            yield from walk(child)
+
+    frame.collect()
+    return list(walk(frame._jdf.queryExecution().executedPlan().executedPlan()))
+
+
 def sql_result(data_dir, sql):
     """The column names and rows of a DuckDB query over the tables in ``data_dir``."""
     with duckdb.connect() as database:

@@ -5,26 +5,35 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import assert_same_rows
-from tiltbook.execution import shared_folder, side_by_side
-from tiltbook.operators.joins import MAX_BROADCAST_ROWS, join_per_key
+from tests.compare import assert_same_rows, executed_nodes
+from tiltbook.execution import session_settings, shared_folder, side_by_side
+from tiltbook.operators.joins import HOT_KEY_ROWS, MAX_BROADCAST_ROWS, can_broadcast, join_per_key, salted_join
 
 
-@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_broadcast_and_salted_joins_equal_a_plain_join(spark, how):
     rows = spark.range(3000).withColumn("key", F.when(F.col("id") % 7 > 0, F.least(F.col("id") % 20, F.lit(5))))
     per_key = spark.range(2, 9).select(F.col("id").alias("key"), (F.col("id") * 2).alias("value"))
     expected = rows.join(per_key, "key", how).collect()
     assert_same_rows(join_per_key(rows, per_key, ["key"], "id", how), expected)
-    spark.conf.set(MAX_BROADCAST_ROWS, "6")
-    try:
+    with session_settings(spark, {MAX_BROADCAST_ROWS: "6", HOT_KEY_ROWS: "200"}):
         salted = join_per_key(rows, per_key, ["key"], "id", how)
-    finally:
-        spark.conf.unset(MAX_BROADCAST_ROWS)
     assert "_salt" in salted._jdf.queryExecution().optimizedPlan().toString()
     assert_same_rows(salted, expected)
 
 
+def test_only_the_partner_of_a_hot_key_is_copied(spark):
+    rows = spark.range(3000).withColumn("key", F.least("id", F.lit(999)))
+    with session_settings(spark, {HOT_KEY_ROWS: "200"}):
+        joined = salted_join(rows, spark.range(1000).toDF("key"), ["key"], "id")
+    assert [made for name, made in executed_nodes(joined) if name == "Generate"] == [999 + 4]
+
+
+def test_a_few_wide_rows_are_not_broadcast(spark):
+    assert can_broadcast(spark.range(40).select(F.repeat(F.lit("x"), 1000).alias("text")))
+    assert not can_broadcast(spark.range(40).select(F.array(F.repeat(F.lit("x"), 1_000_000)).alias("texts")))
+
+
 def test_a_cluster_never_falls_back_to_a_temporary_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

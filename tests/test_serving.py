@@ -1,10 +1,13 @@
 """The latest-value table and what is served from it."""
 
 import math
+from itertools import dropwhile
 
-from tests.builders import at, table, window, windows
-from tests.compare import assert_same_rows, rows_of
-from tiltbook.operators.serving import answer_lookups, gauges
+from tests.builders import MIDNIGHT, at, event, table, window, windows
+from tests.compare import assert_same_rows, executed_nodes, rows_of
+from tiltbook.functions.clock import HOUR
+from tiltbook.operators.serving import answer_lookups, audit_lookups, feed_frames, gauges
+from tiltbook.plans import serving
 from tiltbook.sources.latest import LatestTable, compare_with_history, stored_entries, to_key_values
 from tiltbook.sources.versioned import VersionedTable
 
@@ -89,7 +92,7 @@ def test_expiry_is_exclusive_and_stable(spark, tmp_path):
     assert_same_rows(latest.read().drop("outcome"), rows[:1])
 
 
-def test_an_unfinished_version_is_invisible_and_only_own_versions_are_dropped(spark, tmp_path):
+def test_an_unfinished_version_is_invisible_and_only_own_versions_are_dropped(spark, no_retention, tmp_path):
     VersionedTable(spark, str(tmp_path), "id bigint").write(spark.range(1), 0)
     VersionedTable(spark, str(tmp_path), "id bigint").write(spark.range(99), 1)
     next(tmp_path.glob("v*1-*/_SUCCESS")).unlink()
@@ -98,4 +101,48 @@ def test_an_unfinished_version_is_invisible_and_only_own_versions_are_dropped(sp
     assert (versions.newest(), versions.read().count()) == (0, 1)
     for version in range(1, 8):
         versions.write(spark.range(version + 1), version)
-    assert (versions.newest(), versions.read().count(), versions.newest(before=3)) == (7, 8, 0)
+    assert (versions.newest(), versions.read().count()) == (7, 8)
+    assert (versions.newest(before=7), versions.newest(before=6)) == (6, 0)
+
+
+def test_a_slow_reader_survives_many_upserts(spark, tmp_path):
+    latest = LatestTable(spark, str(tmp_path))
+    latest.upsert(windows(spark, [window("X", 0, 0.5)]))
+    opened = latest.read()
+    for second in range(1, 8):
+        latest.upsert(windows(spark, [window("X", second * 1000, 0)]))
+    assert rows_of(opened.select("imbalance")) == [(0.5,)]
+
+
+def test_exported_values_keep_their_minus_when_they_round_to_zero(spark, tmp_path):
+    events = [event(1, 0, bids="1:1", asks="2:1.0000002"), event(2, 0, bids="1:-0.00001", symbol="Y")]
+    table(spark, "book_events", events).write.parquet(f"{tmp_path}/book_events.parquet")
+    texts = {row[:2]: row[2] for row in rows_of(serving.latest_key_values(spark, str(tmp_path)))}
+    assert (texts["imbalance:X", ""], texts["imbalance:detail:Y", "weighted_bids"]) == ("-0.000000", "-0.0000")
+
+
+def test_polls_are_made_once_after_the_last_shuffle(spark, data_dir):
+    nodes = executed_nodes(serving.serve_feed_frames(spark, data_dir))
+    frames = next(rows for _, rows in nodes if rows is not None)
+    below_join = dropwhile(lambda node: not node[0].endswith("Join"), nodes)
+    assert all((rows or 0) < frames / 2 for _, rows in below_join)
+
+
+def test_the_final_plan_of_past_lookups_scans_no_table_again(spark, data_dir):
+    names = [name for name, _ in executed_nodes(serving.lookups_as_of(spark, data_dir))]
+    assert not any(name == "Exchange" or "parquet" in name for name in names)
+
+
+def test_frames_and_lookups_across_hours_with_a_hot_symbol(spark, salted):
+    ends = [MIDNIGHT + offset for offset in (-1000, 0, 1000, 5000, 2 * HOUR, 2 * HOUR + 3000)]
+    history = windows(spark, [window("X", end - 1000, 0) for end in ends])
+    spans = [(-3500, 2500), (-1, 0), (999, 2 * HOUR + 4000), (HOUR - 500, HOUR + 400), (9 * HOUR, 9 * HOUR + 1001)]
+    spans = [(number, MIDNIGHT + opened, MIDNIGHT + closed) for number, (opened, closed) in enumerate(spans)]
+    subscriptions = table(spark, "feed_subscriptions", [(n, *map(at, span), "x") for n, *span in spans])
+    polls = [(n, time) for n, opened, closed in spans for time in range(opened, closed, 1000)]
+    seen = [(n, time, max((end for end in ends if end <= time), default=None)) for n, time in polls]
+    frames = feed_frames(subscriptions, history).select("subscription_id", "poll_time", "window_end")
+    assert_same_rows(frames, [row for row in seen if row[2]])
+    requests = table(spark, "lookup_requests", [(n, at(time), "x") for n, (_, time) in enumerate(polls)])
+    answers = audit_lookups(requests, history).select("request_id", "window_end")
+    assert_same_rows(answers, [(n, row[2]) for n, row in enumerate(seen)])

@@ -72,10 +72,15 @@ def latest_book_per_window(events: DataFrame, width: int = SECOND) -> DataFrame:
     return window_winners(valid_events(events), columns, width=width)
 
 
+def newest_windows(windows: DataFrame) -> DataFrame:
+    """Each symbol's newest window."""
+    newest = F.max_by(F.struct(*BOUNDS, *MEASURES), "window_start").alias("newest")
+    return windows.groupBy("symbol").agg(newest).select("symbol", "newest.*")
+
+
 def latest_per_symbol(windows: DataFrame) -> DataFrame:
     """Each symbol's newest window, rounded as the latest-value store keeps it."""
-    newest = F.max_by(F.struct(*BOUNDS, *MEASURES), "window_start").alias("newest")
-    return windows.groupBy("symbol").agg(newest).select("symbol", "newest.*").withColumns(stored_measures())
+    return newest_windows(windows).withColumns(stored_measures())
 
 
 def parameter_sweep(events: DataFrame, widths: Sequence[int], depths: Sequence[int]) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
-from tiltbook.execution import checkpointed, shuffle_partitions
+from tiltbook.execution import checkpointed, shuffle_partitions, spread
 
 # Session settings: the most rows that are broadcast, and the rows of one key that one task is given.
 MAX_BROADCAST_ROWS = "spark.tiltbook.maxBroadcastRows"
@@ -28,14 +28,17 @@ def join_per_key(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], salt:
     return salted_join(rows, per_key, keys, salt, how)
 
 
-def salted_join(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], salt: str, how: str = "inner") -> DataFrame:
+def salted_join(
+    rows: DataFrame, per_key: DataFrame, keys: Sequence[str], salt: str, how: str = "inner", fan_out: int = 1
+) -> DataFrame:
     """A shuffled join that splits each hot key by a hash of the ``salt`` column of ``rows``.
 
     Only the partners of hot keys are copied, once for each part. There are no more hot keys than partitions,
-    which bounds their broadcast: any further key is smaller than an average partition.
+    which bounds their broadcast: any further key is smaller than an average partition. If each row is to become
+    up to ``fan_out`` rows after the join, keys count as that much larger, and small partitions are not merged.
     """
     keys, partitions = list(keys), shuffle_partitions(rows.sparkSession)
-    share = int(rows.sparkSession.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
+    share = int(rows.sparkSession.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS))) / fan_out
     largest = rows.groupBy(*keys).count().where(F.col("count") > share).orderBy(F.desc("count"), *keys)
     parts = F.least(F.ceil(F.col("count") / share), F.lit(partitions)).cast("int")
     hot = F.broadcast(checkpointed(largest.limit(partitions).select(*keys, parts.alias("_parts"))))
@@ -43,6 +46,8 @@ def salted_join(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], salt:
     parts = F.coalesce("_parts", F.lit(1))
     salted = rows.join(hot, keys, "left").withColumn("_salt", F.pmod(F.hash(salt), parts))
     copies = per_key.join(hot, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
+    if fan_out > 1:
+        salted = spread(salted, *keys, "_salt")
     return salted.drop("_parts").join(copies.drop("_parts"), [*keys, "_salt"], how).drop("_salt")
 
 

@@ -94,7 +94,7 @@ def book_as_of(snapshots: DataFrame, diffs: DataFrame, instant: datetime) -> Dat
     log = session_log(chosen, join_per_key(diffs, chosen.select(*SESSION), SESSION, "arrival_seq", "left_semi"))
     remaining = checkpointed(_levels_and_id(log.effective().where(in_time)))
     ids = remaining.where(F.col("side").isNull()).select(*SESSION, F.col("update_id").alias("last_update_id"))
-    book = remaining.where(F.col("side").isNotNull()).join(ids, list(SESSION))
+    book = join_per_key(remaining.where(F.col("side").isNotNull()), ids, SESSION, "price")
     return book.select("symbol", "session_id", "last_update_id", "side", "price", "quantity")
 
 

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiltbook.execution import checkpointed, spread
-from tiltbook.functions.clock import HOUR, SECOND, time_of_day
-from tiltbook.operators.joins import join_per_key
-from tiltbook.operators.timeline import join_as_of
+from tiltbook.execution import checkpointed
+from tiltbook.functions.clock import HOUR, SECOND, floor_to, time_of_day
+from tiltbook.operators.joins import join_per_key, salted_join
+from tiltbook.operators.timeline import hourly_values, join_as_of, last_ended_by, values_in_force
 from tiltbook.schemas import MEASURES, WINDOW_COLUMNS
 
 # The reply to a lookup that finds nothing; the symbol follows as it was typed.
@@ -26,8 +26,7 @@ def audit_lookups(requests: DataFrame, history: DataFrame) -> DataFrame:
     """Per request, the value that history held for its symbol at that moment, and how old the value was."""
     asked_at = F.unix_millis("requested_at").alias("asked_at")
     asked = requests.distinct().select("request_id", F.upper("symbol").alias("symbol"), asked_at)
-    values = checkpointed(history.select("symbol", "window_end", "imbalance"))
-    return join_as_of(asked, values, "asked_at", ["imbalance"]).select(
+    return join_as_of(asked, history, "asked_at", ["imbalance"], "request_id").select(
         "request_id",
         F.when(F.col("window_end").isNotNull(), F.col("symbol")).alias("symbol"),
         "window_end",
@@ -37,23 +36,40 @@ def audit_lookups(requests: DataFrame, history: DataFrame) -> DataFrame:
 
 
 def feed_frames(subscriptions: DataFrame, history: DataFrame) -> DataFrame:
-    """The frame that each subscriber gets every second: its symbol's latest window, even if unchanged."""
-    history = checkpointed(history)
-    first_values = history.groupBy("symbol").agg(F.min("window_end").alias("first_value"))
-    opened, first_value = F.unix_millis("opened_at"), F.col("first_value")
+    """The frame that each subscriber gets every second: its symbol's latest window, even if unchanged.
+
+    Each hour of a subscription meets that hour's values in one row. Polls are made only after the last shuffle.
+    """
+    hourly = hourly_values(history, MEASURES)
+    first_values = hourly.groupBy("symbol").agg(F.min(F.col("values")[0]["window_end"]).alias("first_value"))
+    opened = F.unix_millis("opened_at")
     # Polls before a symbol's first value see nothing, so they are never generated.
-    first_poll = F.greatest(opened, first_value + F.pmod(opened, F.lit(SECOND)))
-    spans = (
+    first_poll = F.greatest(opened, F.col("first_value") + F.pmod(opened, F.lit(SECOND)))
+    hours = checkpointed(
         join_per_key(subscriptions.withColumn("symbol", F.upper("symbol")), first_values, ["symbol"], "subscription_id")
         .select("subscription_id", "symbol", first_poll.alias("first"), (F.unix_millis("closed_at") - 1).alias("last"))
         .where(F.col("first") <= F.col("last"))
+        .withColumn("hour", F.explode(F.sequence(floor_to("first", HOUR), "last", F.lit(HOUR))))
+    )
+    in_force = values_in_force(hours, hourly)
+    joined = salted_join(hours, in_force, ["symbol", "hour"], "subscription_id", "left", fan_out=HOUR // SECOND)
+
+    # Every poll of a subscription comes this long after a whole second, and windows end on whole seconds.
+    phase = F.pmod("first", F.lit(SECOND))
+    first = F.greatest("first", F.col("hour") + phase)
+    last = floor_to(F.least("last", F.col("hour") + (HOUR - 1)) - phase, SECOND) + phase
+    indexes = F.sequence(last_ended_by(first), last_ended_by(last))
+    seen = joined.where(first <= last).withColumn("index", F.explode(indexes))
+    value, following = F.get("values", "index"), F.get("values", F.col("index") + 1)
+    spells = seen.select(
+        "subscription_id",
+        "symbol",
+        value.alias("value"),
+        F.greatest(first, value["window_end"] + phase).alias("since"),
+        F.least(last, following["window_end"] - 1).alias("until"),
     )
-    # A long subscription is spread over tasks by the hour before it is expanded into seconds.
-    hours = spans.withColumn("first", F.explode(F.sequence("first", "last", F.lit(HOUR))))
-    ticks = F.sequence("first", F.least("last", F.col("first") + (HOUR - 1)), F.lit(SECOND))
-    polls = spread(hours, "subscription_id", "first").withColumn("poll_time", F.explode(ticks))
-    frames = join_as_of(polls, history, "poll_time", MEASURES)
-    return frames.select("subscription_id", "poll_time", "symbol", "window_end", *MEASURES)
+    poll_time = F.explode(F.sequence("since", "until", F.lit(SECOND))).alias("poll_time")
+    return spells.select("subscription_id", poll_time, "symbol", "value.*")
 
 
 def gauges(latest: DataFrame) -> DataFrame:

@@ -9,7 +9,9 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tiltbook.execution import checkpointed
 from tiltbook.functions.clock import HOUR, SECOND, floor_to
+from tiltbook.operators.joins import join_per_key
 
 
 def with_neighbour(
@@ -94,32 +96,48 @@ def consecutive_runs(
     return pieces.where(~on_border).unionByName(join_adjacent(pieces.where(on_border)))
 
 
-def join_as_of(probes: DataFrame, history: DataFrame, time: str, columns: Sequence[str]) -> DataFrame:
-    """Add to each probe ``window_end`` and the ``columns`` of its symbol's last window to end by ``time``.
+def hourly_values(history: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """A stored row per symbol and ``hour``, with the ``values`` of the windows that end in it, in time order.
 
-    They are null if there is no such window. Windows end on whole seconds, so all probes of a symbol and
-    second share one answer. Those answers are found in time order, an hour at a time, and joined back
-    on equal keys, so no probe is compared with more than one window. ``history`` is read twice.
+    A value has ``window_end`` and the ``columns``. There are at most 3,600 in a row.
     """
-    probes = probes.withColumn("_second", floor_to(time, SECOND))
-    questions = probes.select("symbol", "_second").distinct()
-    found = F.struct("window_end", *columns).alias("found")
-    facts = history.select("symbol", F.col("window_end").alias("_second"), found)
-    merged = facts.unionByName(questions, allowMissingColumns=True)
-    merged = merged.withColumn("hour", floor_to("_second", HOUR))
-
-    earlier_hours = Window.partitionBy("symbol").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    values = F.sort_array(F.collect_list(F.struct("window_end", *columns))).alias("values")
+    return checkpointed(history.groupBy("symbol", floor_to("window_end", HOUR).alias("hour")).agg(values))
+
+
+def values_in_force(asked: DataFrame, hourly: DataFrame) -> DataFrame:
+    """The ``hourly_values`` of each symbol and ``hour`` that is ``asked``, after the last one of any earlier hour."""
+    lasts = hourly.select("symbol", "hour", F.element_at("values", -1).alias("last"))
+    hours = lasts.unionByName(asked.select("symbol", "hour", F.lit(True).alias("asked")), allowMissingColumns=True)
+    earlier = Window.partitionBy("symbol").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
-        merged.groupBy("symbol", "hour")
-        .agg(F.max("found").alias("found"))
-        .select("symbol", "hour", F.max("found").over(earlier_hours).alias("carried"))
-    )
-    so_far = Window.partitionBy("symbol", "hour").orderBy("_second")
-    answers = (
-        merged.withColumn("in_hour", F.max("found").over(so_far))
-        .where(F.col("found").isNull())
-        .join(carried, ["symbol", "hour"])
-        .select("symbol", "_second", F.coalesce("in_hour", "carried").alias("answer"))
-        .select("symbol", "_second", "answer.*")
+        hours.groupBy("symbol", "hour")
+        .agg(F.max("last").alias("last"), F.bool_or("asked").alias("asked"))
+        .withColumn("carried", F.array_compact(F.array(F.max("last").over(earlier))))
+        .where("asked")
     )
-    return probes.join(answers, ["symbol", "_second"], "left").drop("_second")
+    values = F.coalesce(F.concat("carried", "values"), F.col("carried"))
+    return carried.join(hourly, ["symbol", "hour"], "left").select("symbol", "hour", values.alias("values"))
+
+
+def join_as_of(probes: DataFrame, history: DataFrame, time: str, columns: Sequence[str], salt: str) -> DataFrame:
+    """Add to each probe ``window_end`` and the ``columns`` of its symbol's last window to end by ``time``.
+
+    They are null if there is no such window. The probes are computed once, and each searches the values of its own
+    hour by bisection. Those of a hot symbol and hour are split by their ``salt`` column.
+    """
+    probes = checkpointed(probes.withColumn("hour", floor_to(time, HOUR)))
+    in_force = values_in_force(probes, hourly_values(history, columns))
+    joined = join_per_key(probes, in_force, ["symbol", "hour"], salt, "left")
+    answer = F.get("values", last_ended_by(F.col(time)))
+    return joined.withColumn("answer", answer).select(*probes.drop("hour").columns, "answer.*")
+
+
+def last_ended_by(time: Column) -> Column:
+    """The index of the last of an hour's ``values`` whose window has ended by ``time``, or -1."""
+
+    def advance(index: Column, step: Column) -> Column:
+        return F.when(F.get("values", index + step)["window_end"] <= time, index + step).otherwise(index)
+
+    steps = [1 << bit for bit in reversed(range((HOUR // SECOND + 1).bit_length()))]
+    return F.aggregate(F.lit(steps), F.lit(-1), advance)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tiltbook.execution import new_work_folder
 from tiltbook.functions.clock import MINUTE
 from tiltbook.operators import serving
-from tiltbook.operators.imbalance import latest_per_symbol
+from tiltbook.operators.imbalance import newest_windows
 from tiltbook.plans import inputs
 from tiltbook.sources.latest import LatestTable, compare_with_history, to_key_values, with_age
 from tiltbook.sources.tables import read_table
@@ -34,7 +34,7 @@ def dashboard_gauges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_key_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's newest window as the keys and fields of a key-value store."""
-    return to_key_values(latest_per_symbol(inputs.windows(spark, data_dir)))
+    return to_key_values(newest_windows(inputs.windows(spark, data_dir)))
 
 
 def upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
