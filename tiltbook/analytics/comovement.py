@@ -1,9 +1,9 @@
 """Which symbols' imbalances move together.
 
 Joining the history with itself by second would produce a row for every two symbols in every second.
-Here each symbol's hour is packed into one vector, the symbols of an hour are cut into blocks of bounded
-size, and one matrix product per two blocks gives the moments of all their pairs for that whole hour.
-Only those moments are shuffled and added up, so the results are exact.
+Here each symbol's hour is packed into one vector, the symbols of a day are cut into blocks of bounded
+size, and one matrix product per two blocks gives the moments of all their pairs for a whole hour. Two blocks
+stay in one task for the day, which adds up its hours. Only those sums are shuffled, and the results are exact.
 """
 
 from collections.abc import Sequence
@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiltbook.execution import checkpointed, spread
-from tiltbook.functions.clock import HOUR, SECOND
+from tiltbook.functions.clock import DAY, HOUR, SECOND, floor_to
 from tiltbook.operators.components import connected_components
 from tiltbook.operators.joins import join_per_key
 from tiltbook.operators.timeline import in_hours_with_margin
@@ -63,10 +63,10 @@ def _correlate(packed: DataFrame, max_lag: int, min_pairs: int, block_symbols: i
     def tile_moments(vectors: pa.Table) -> pa.Table:
         return _tile_moments(vectors, range(-max_lag, max_lag + 1))
 
-    tile = ("hour", "low_block", "high_block")
+    tile = ("day", "low_block", "high_block")
     return (
         spread(_tiles(packed, min_pairs, block_symbols), *tile)
-        .groupBy(*tile)
+        .groupBy(*tile, "hour")
         .applyInArrow(tile_moments, _MOMENTS)
         .groupBy("symbol_a", "symbol_b", "lag_seconds")
         .agg(F.sum("pairs").alias("pairs"), _pooled_correlation().alias("correlation"))
@@ -89,13 +89,14 @@ def _pooled_correlation() -> Column:
 
 
 def _tiles(packed: DataFrame, min_pairs: int, block_symbols: int) -> DataFrame:
-    """Copy each symbol's hour to every pair of that hour's blocks that includes its own."""
+    """Copy each symbol's hour to every pair of that day's blocks that includes its own."""
     # A symbol with fewer rows than ``min_pairs`` cannot reach that many with any partner.
     sizes = packed.groupBy("symbol").agg(F.sum(F.array_size("points")).alias("rows"))
     vectors = join_per_key(packed, sizes.where(F.col("rows") >= min_pairs), ["symbol"], "hour", "left_semi")
-    blocks = vectors.groupBy("hour").agg(F.ceil(F.count("*") / block_symbols).alias("blocks"))
+    vectors = vectors.withColumn("day", floor_to("hour", DAY))
+    blocks = vectors.groupBy("day").agg(F.ceil(F.count_distinct("symbol") / block_symbols).alias("blocks"))
     return (
-        join_per_key(vectors, blocks, ["hour"], "symbol")
+        join_per_key(vectors, blocks, ["day"], "symbol")
         .withColumn("block", F.pmod(F.xxhash64("symbol"), "blocks"))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumns({"low_block": F.least("block", "partner"), "high_block": F.greatest("block", "partner")})
