@@ -83,6 +83,12 @@ def test_forecasts_find_a_second_lag_and_never_look_ahead(spark):
     assert [row[3] for row in scored] == pytest.approx(best, abs=0.02)
 
 
+def test_a_short_series_gets_a_second_lag_too(spark):
+    rows = [window("X", MIDNIGHT + second * 1000, np.sin(second)) for second in range(120)]
+    scored = rows_of(forecast.forecast_imbalance(windows(spark, rows), at(MIDNIGHT + 100_000)))
+    assert [row[3] for row in scored] == pytest.approx([row[2] for row in scored], abs=0.02)
+
+
 def test_long_run_shares_are_the_limit_of_the_chain(spark, data_dir, steps):
     moves = defaultdict(lambda: np.zeros((5, 5), dtype=int))
     for symbol, _, *values in steps:
@@ -144,6 +150,31 @@ def test_planted_regimes_are_recovered_for_symbols_of_any_size(spark):
     assert np.mean([row[3] == truth[row[:2]] for row in labelled if row[:2] in truth]) > 0.93
 
 
+def test_regimes_do_not_depend_on_where_hours_begin_and_say_if_unconverged(spark):
+    rng = random.Random(10)
+    seconds = [*range(0, 200), *range(290, 400, 2), *range(9000, 9050)]
+    values = [(rng.gauss(0.3 * (second // 30 % 3), 0.3), rng.lognormvariate(0, 1)) for second in seconds]
+    results = []
+    for start in (MIDNIGHT, MIDNIGHT - 105_000):
+        rows = [window("X", start + second * 1000, *value) for second, value in zip(seconds, values, strict=True)]
+        with pytest.warns(RuntimeWarning, match="not converged"):
+            labelled = regimes.label_regimes(windows(spark, rows), max_iterations=2, tolerance=0)
+        results.append([(row[1] - start, *row[3:]) for row in rows_of(labelled)])
+    assert_same_rows(*results)
+
+
+def test_every_episode_is_ranked_and_a_thin_symbol_is_held_against_all(spark):
+    rng, diffs = random.Random(11), []
+    for step in range(1, 2501):
+        bids = {40: "50:900", 41: f"50:{DELETE}"}.get(step % 100, f"{100 + rng.randrange(5)}:{rng.uniform(1, 3):.2f}")
+        diffs.append(diff(step, step, step, bids, time=step * 250))
+    diffs.append(diff(9000, 1, 1, "50:900", session=2, symbol="thin"))
+    snapshots = table(spark, "depth_snapshots", [snapshot(0), snapshot(0, session=2, symbol="thin")])
+    episodes = anomalies.unusual_episodes(session_log(snapshots, table(spark, "depth_diffs", diffs)))
+    expected = [("thin", 1, "large_add"), *[("x", rank, "flash_order") for rank in range(1, 26)]]
+    assert_same_rows(episodes.select("symbol", "episode_rank", "kind"), expected)
+
+
 def test_planted_episodes_rank_first_against_each_symbols_own_norm(spark, whole_or_sliced):
     rng, diffs = random.Random(9), []
     planted = {

@@ -10,9 +10,6 @@ from pyspark.sql import functions as F
 from tiltbook.functions.clock import SECOND, epoch_millis
 from tiltbook.operators.timeline import in_hours_with_margin, seconds_later
 
-# A further lag is not even considered with fewer training rows than this for it.
-_ROWS_PER_EXTRA_LAG = 1000
-
 
 def forecast_imbalance(history: DataFrame, split: datetime, max_lags: int = 3) -> DataFrame:
     """Train on the rows before ``split``, then forecast each later row that has a row one second before it."""
@@ -48,7 +45,7 @@ def _fit(examples: DataFrame, lags: list[str]) -> tuple[float, dict[str, float]]
         return 0.0, {}
 
     candidates = []
-    for order in range(1, min(len(lags), 1 + count // _ROWS_PER_EXTRA_LAG) + 1):
+    for order in range(1, len(lags) + 1):
         used = slice(1, order + 1)
         slopes = np.linalg.lstsq(covariances[used, used], covariances[0, used])[0]
         unexplained = max(covariances[0, 0] - slopes @ covariances[0, used], 1e-24)

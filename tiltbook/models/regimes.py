@@ -1,10 +1,14 @@
 """Hidden market regimes: a Gaussian hidden Markov model of imbalance and depth, trained by Baum-Welch.
 
 Both features are standardised per symbol, so that one model describes all symbols and a regime means
-"for this symbol". Each symbol's hour is one sequence. Tasks run the forward-backward pass over their
-sequences and return sufficient statistics, Spark adds those up, and only the sums update the model.
+"for this symbol". A symbol's whole history is one chain, in which a missing second is a step without an
+observation, yet no task gets more than hours of it. Each hour is reduced to a small transfer matrix, and a
+scan over those tells every hour what lies before and after it. Tasks then run the forward-backward pass over
+their hours and return sufficient statistics, Spark adds those up, and only the sums update the model.
 """
 
+import math
+import warnings
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -18,14 +22,15 @@ from pyspark.sql import functions as F
 from tiltbook.execution import checkpointed, spread
 from tiltbook.functions.clock import HOUR, SECOND, floor_to
 from tiltbook.operators.joins import join_per_key
+from tiltbook.operators.timeline import with_neighbour
 
 _FEATURES = ("tilt_score", "depth_score")
 _LABELS = (
     "symbol string, window_start bigint, imbalance double, "
     "regime int, confidence double, regime_tilt double, regime_depth double"
 )
-# A missing second is a step without an observation. After this many, more make no practical difference.
-_LONGEST_PAUSE = 60
+_TRANSFERS = "symbol string, hour bigint, transfer array<double>"
+_SURROUNDINGS = "symbol string, hour bigint, before array<double>, after array<double>"
 _LEAST_VARIANCE = 0.01
 _SEQUENCES_AT_ONCE = 512
 
@@ -40,7 +45,9 @@ class RegimeModel:
     variances: np.ndarray
 
 
-def label_regimes(history: DataFrame, regimes: int = 3, max_iterations: int = 20, tolerance: float = 2e-3) -> DataFrame:
+def label_regimes(
+    history: DataFrame, regimes: int = 3, max_iterations: int = 100, tolerance: float = 2e-3
+) -> DataFrame:
     """Label every second with its most probable regime, numbered from most ask-heavy to most bid-heavy.
 
     ``confidence`` is that probability. ``regime_tilt`` and ``regime_depth`` describe the regime: its mean
@@ -48,11 +55,11 @@ def label_regimes(history: DataFrame, regimes: int = 3, max_iterations: int = 20
     """
     sequences = checkpointed(_sequences(history))
     model = fit_regimes(sequences, regimes, max_iterations, tolerance)
-    return sequences.mapInArrow(partial(_label, model), _LABELS)
+    return _in_context(sequences, model).mapInArrow(partial(_label, model), _LABELS)
 
 
 def fit_regimes(sequences: DataFrame, regimes: int, max_iterations: int, tolerance: float) -> RegimeModel:
-    """Iterate until the log-likelihood per second gains less than ``tolerance``."""
+    """Iterate until the log-likelihood per second gains less than ``tolerance``, or warn that it never did."""
     model = RegimeModel(
         start=np.full(regimes, 1 / regimes),
         transitions=0.85 * np.eye(regimes) + 0.15 / regimes,
@@ -61,18 +68,20 @@ def fit_regimes(sequences: DataFrame, regimes: int, max_iterations: int, toleran
     )
     likelihood = -np.inf
     for _ in range(max_iterations):
-        partial_sums = sequences.mapInArrow(partial(_expect, model), "slot bigint, value double")
+        partial_sums = _in_context(sequences, model).mapInArrow(partial(_expect, model), "slot bigint, value double")
         sums = dict(partial_sums.groupBy("slot").sum("value").collect())
         if not sums:
-            break
+            return model
         previous = likelihood
         model, likelihood = _maximise(np.array([sums[slot] for slot in range(len(sums))]), regimes)
         if likelihood - previous < tolerance:
-            break
+            return model
+    warnings.warn(f"the regimes had not converged after {max_iterations} iterations", RuntimeWarning, stacklevel=2)
     return model
 
 
 def _sequences(history: DataFrame) -> DataFrame:
+    """The ``points`` of each symbol and hour, each with the ``pause`` in seconds since the symbol's previous one."""
     depth = F.log(F.abs("weighted_bids") / 2 + F.abs("weighted_asks") / 2 + 1e-4)
     tilt = F.least(F.greatest("imbalance", F.lit(-1.0)), F.lit(1.0))
     features = dict(zip(_FEATURES, (tilt, depth), strict=True))
@@ -82,9 +91,42 @@ def _sequences(history: DataFrame) -> DataFrame:
         *[F.greatest(F.stddev_pop(name), F.lit(1e-6)).alias(f"{name}_spread") for name in features],
     )
     scores = [((F.col(name) - F.col(f"{name}_mean")) / F.col(f"{name}_spread")).alias(name) for name in features]
-    points = F.sort_array(F.collect_list(F.struct("window_start", "imbalance", *scores)))
+    second = F.expr(f"window_start DIV {SECOND}")
+    pause = F.zeroifnull(second - F.col("previous")).alias("pause")
+    points = F.sort_array(F.collect_list(F.struct("window_start", "imbalance", pause, *scores)))
     scaled = join_per_key(raw, scales, ["symbol"], "window_start").withColumn("hour", floor_to("window_start", HOUR))
-    return spread(scaled, "symbol", "hour").groupBy("symbol", "hour").agg(points.alias("points"))
+    paced = with_neighbour(scaled, "previous", second, keys=["symbol"], bucket=["hour"], order=["window_start"])
+    return spread(paced, "symbol", "hour").groupBy("symbol", "hour").agg(points.alias("points"))
+
+
+def _in_context(sequences: DataFrame, model: RegimeModel) -> DataFrame:
+    """Add to each hour the regime's chances ``before`` it, and each regime's fit to all that comes ``after`` it."""
+    transfers = sequences.mapInArrow(partial(_transfers, model), _TRANSFERS)
+    surroundings = transfers.groupBy("symbol").applyInArrow(_scan_hours, _SURROUNDINGS)
+    return join_per_key(sequences, surroundings, ["symbol", "hour"], "hour")
+
+
+def _transfers(model: RegimeModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for sequences in _by_length(batches):
+        matrices = _Walk(model, sequences["points"]).transfers().reshape(len(sequences), -1)
+        yield sequences.select(["symbol", "hour"]).append_column("transfer", pa.array(matrices.tolist()))
+
+
+def _scan_hours(hours: pa.Table) -> pa.Table:
+    hours = hours.sort_by("hour")
+    flat = np.array(hours["transfer"].to_pylist())
+    regimes = math.isqrt(flat.shape[1])
+    transfers = flat.reshape(-1, regimes, regimes)
+    before, after = np.full((2, len(hours), regimes), 1 / regimes)
+    for hour in range(1, len(hours)):
+        before[hour] = _normalised(before[hour - 1] @ transfers[hour - 1])
+        after[-hour - 1] = _normalised(transfers[-hour] @ after[-hour])
+    surroundings = {"before": before.tolist(), "after": after.tolist()}
+    return pa.table({"symbol": hours["symbol"], "hour": hours["hour"], **surroundings})
+
+
+def _normalised(weights: np.ndarray) -> np.ndarray:
+    return weights / weights.sum(axis=-1, keepdims=True)
 
 
 def _maximise(sums: np.ndarray, regimes: int) -> tuple[RegimeModel, float]:
@@ -105,7 +147,7 @@ def _maximise(sums: np.ndarray, regimes: int) -> tuple[RegimeModel, float]:
 
 def _expect(model: RegimeModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for sequences in _by_length(batches):
-        walk = _ForwardBackward(model, sequences["points"])
+        walk = _ForwardBackward(model, sequences)
         weights = walk.posteriors.T
         per_regime = [walk.starts, weights.sum(axis=1), weights @ walk.features, weights @ walk.features**2, walk.moves]
         sums = np.append(walk.log_likelihood, np.column_stack(per_regime))
@@ -114,7 +156,7 @@ def _expect(model: RegimeModel, batches: Iterator[pa.RecordBatch]) -> Iterator[p
 
 def _label(model: RegimeModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for sequences in _by_length(batches):
-        points, posteriors = sequences["points"], _ForwardBackward(model, sequences["points"]).posteriors
+        points, posteriors = sequences["points"], _ForwardBackward(model, sequences).posteriors
         regime = posteriors.argmax(axis=1)
         yield pa.record_batch(
             {
@@ -137,38 +179,65 @@ def _by_length(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.take(order[first : first + _SEQUENCES_AT_ONCE])
 
 
-class _ForwardBackward:
-    """The scaled forward-backward pass over many sequences at once, on arrays of step, sequence and regime."""
+class _Walk:
+    """The points of many sequences, which are stepped through together."""
 
     def __init__(self, model: RegimeModel, points: pa.Array):
-        flat, sequence = points.flatten(), pc.list_parent_indices(points).to_numpy()
+        flat, lengths = points.flatten(), pc.list_value_length(points).to_numpy()
         self.features = np.column_stack([flat.field(name).to_numpy() for name in _FEATURES])
-        pauses = np.diff(flat.field("window_start").to_numpy() // SECOND, prepend=0)
-        clock = np.cumsum(np.clip(pauses, 1, _LONGEST_PAUSE))
-        bounds = np.searchsorted(sequence, np.arange(len(points) + 1))
-        step = clock - clock[bounds[:-1]][sequence]
-
         distances = (self.features[:, None, :] - model.means) ** 2 / model.variances
         log_density = -0.5 * (distances + np.log(2 * np.pi * model.variances)).sum(axis=2)
-        peak = log_density.max(axis=1, keepdims=True)
-        evidence = np.ones((step.max() + 1, len(points), len(model.start)))
-        evidence[step, sequence] = np.exp(log_density - peak)
-
-        forward, scale = np.empty_like(evidence), np.empty_like(evidence[:, :, :1])
-        expected = model.start
-        for now in range(len(evidence)):
-            joint = expected * evidence[now]
-            scale[now] = joint.sum(axis=1, keepdims=True)
-            forward[now] = joint / scale[now]
-            expected = forward[now] @ model.transitions
-        evidence /= scale
-        backward = np.ones_like(evidence)
-        for now in range(len(evidence) - 1, 0, -1):
-            backward[now - 1] = (evidence[now] * backward[now]) @ model.transitions.T
-
-        smoothed = forward * backward
-        has_next = np.arange(len(evidence) - 1)[:, None] < step[bounds[1:] - 1]
-        self.posteriors = smoothed[step, sequence]
-        self.starts = smoothed[0].sum(axis=0)
-        self.moves = model.transitions * (forward[:-1][has_next].T @ (evidence * backward)[1:][has_next])
-        self.log_likelihood = np.log(scale).sum() + peak.sum()
+        self.peaks = log_density.max(axis=1, keepdims=True)
+        self.evidence = np.exp(log_density - self.peaks)
+
+        # A symbol's first point has no pause, and its regime does not depend on any before it.
+        self.pauses, self.pause_of = np.unique(flat.field("pause").to_numpy(), return_inverse=True)
+        powers = np.array([np.linalg.matrix_power(model.transitions, pause) for pause in self.pauses.tolist()])
+        powers[self.pauses == 0] = model.start
+        self.matrices = powers[self.pause_of] * self.evidence[:, None, :]
+
+        firsts = np.cumsum(lengths) - lengths
+        unfinished = (np.flatnonzero(lengths > step) for step in range(lengths.max()))
+        self.steps = [(sequences, firsts[sequences] + step) for step, sequences in enumerate(unfinished)]
+
+    def transfers(self) -> np.ndarray:
+        """Per sequence, regime before it and regime at its end, the chance of its points, up to a factor."""
+        product = self.matrices[self.steps[0][1]]
+        for sequences, points in self.steps[1:]:
+            longer = product[sequences] @ self.matrices[points]
+            product[sequences] = longer / longer.sum(axis=(1, 2), keepdims=True)
+        return product
+
+
+class _ForwardBackward(_Walk):
+    """The scaled forward-backward pass over sequences whose surroundings are known."""
+
+    def __init__(self, model: RegimeModel, hours: pa.RecordBatch):
+        super().__init__(model, hours["points"])
+        behind, ahead = (np.array(hours[name].to_pylist()) for name in ("before", "after"))
+        earlier, later = np.empty((2, *self.evidence.shape))
+        for sequences, points in self.steps:
+            earlier[points] = behind[sequences]
+            behind[sequences] = _normalised((earlier[points, None] @ self.matrices[points])[:, 0])
+        for sequences, points in reversed(self.steps):
+            later[points] = ahead[sequences]
+            ahead[sequences] = _normalised((self.matrices[points] @ later[points, :, None])[:, :, 0])
+
+        joint = (earlier[:, None] @ self.matrices)[:, 0]
+        self.posteriors = _normalised(joint * later)
+        self.starts = self.posteriors[self.pauses[self.pause_of] == 0].sum(axis=0)
+        self.log_likelihood = np.log(joint.sum(axis=1)).sum() + self.peaks.sum()
+
+        arrivals = self.evidence * later / (joint * later).sum(axis=1, keepdims=True)
+        ends = np.zeros((len(self.pauses), *model.transitions.shape))
+        np.add.at(ends, self.pause_of, earlier[:, :, None] * arrivals[:, None, :])
+        self.moves = sum(map(partial(_moves_within, model.transitions), self.pauses.tolist(), ends))
+
+
+def _moves_within(transitions: np.ndarray, pause: int, ends: np.ndarray) -> np.ndarray:
+    """The expected moves in all the steps of a pause, given the weights of the regimes at its two ``ends``.
+
+    The sum over those steps is a corner of the power of a block matrix.
+    """
+    blocks = np.block([[transitions.T, ends], [np.zeros_like(ends), transitions.T]])
+    return transitions * np.linalg.matrix_power(blocks, pause)[: len(ends), len(ends) :]

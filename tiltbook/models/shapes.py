@@ -1,5 +1,6 @@
 """Clustering books by how their quantity is spread over the first levels."""
 
+import warnings
 from functools import partial
 
 from pyspark.ml.clustering import KMeans
@@ -12,19 +13,25 @@ from tiltbook.functions.depth import WEIGHTED_DEPTH, level_shares
 from tiltbook.operators.events import quoted_events
 
 
-def cluster_shapes(events: DataFrame, clusters: int = 3, restarts: int = 2, depth: int = WEIGHTED_DEPTH) -> DataFrame:
+def cluster_shapes(
+    events: DataFrame, clusters: int = 3, restarts: int = 2, depth: int = WEIGHTED_DEPTH, max_iterations: int = 200
+) -> DataFrame:
     """Each quoted book's k-means cluster, and its distance to the mean shape of that cluster.
 
     k-means can settle in a poor optimum, so it is run from several seeds side by side and the best is kept.
+    A warning says if that run had not converged within ``max_iterations``.
     """
     shaped = quoted_events(events).select("arrival_seq", "symbol", level_shares("+", depth).alias("shape"))
     books = checkpointed(shaped.distinct()).withColumn("features", array_to_vector("shape"))
     if books.isEmpty():
         return books.select("arrival_seq", "symbol", F.lit(0).alias("cluster_id"), F.lit(0.0).alias("distance"))
 
-    runs = [KMeans(k=clusters, seed=seed, maxIter=60, tol=3e-4, predictionCol="cluster_id") for seed in range(restarts)]
+    settings = {"k": clusters, "maxIter": max_iterations, "tol": 3e-4, "predictionCol": "cluster_id"}
+    runs = [KMeans(seed=seed, **settings) for seed in range(restarts)]
     models = side_by_side(events.sparkSession, *[partial(run.fit, books) for run in runs])
     best = min(models, key=lambda model: model.summary.trainingCost)
+    if best.summary.numIter >= max_iterations:
+        warnings.warn(f"the shapes had not converged after {max_iterations} iterations", RuntimeWarning, stacklevel=2)
 
     # The model's centres lag one step behind its assignment, so the means are taken afresh: one per cluster.
     assigned = best.transform(books)

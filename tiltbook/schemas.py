@@ -33,6 +33,8 @@ TABLES = {
     "latest_hashes": LATEST_HASHES,
     "lookup_requests": LOOKUP_REQUESTS,
     "feed_subscriptions": FEED_SUBSCRIPTIONS,
+    "watch_diffs": DEPTH_DIFFS,
+    "watch_snapshots": DEPTH_SNAPSHOTS,
 }
 
 # One symbol's result for one window: the row of the history, the archive and the latest-value table.
