@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tiltbook.analytics import feed_load, market
+from tiltbook.analytics import backtest, feed_load, market
 from tiltbook.plans import inputs
 from tiltbook.sources.tables import read_table
 
@@ -22,6 +22,11 @@ def forward_returns_by_imbalance(spark: SparkSession, data_dir: str) -> DataFram
     return market.returns_by_imbalance(inputs.events(spark, data_dir))
 
 
+def backtest_imbalance_signal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each symbol's daily trades, equity and drawdown from following an imbalance of a half or more."""
+    return backtest.backtest(inputs.events(spark, data_dir))
+
+
 def approx_feed_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketched percentiles of the feed's latency per hour."""
     return feed_load.feed_latency(read_table(spark, data_dir, "depth_diffs"))
