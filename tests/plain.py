@@ -91,6 +91,51 @@ def encode(symbol, time, update_id, bids, asks, schema_id=258, block=None, sized
     return b"\0" + schema_id.to_bytes(4) + body
 
 
+def resolve(value, schemas):
+    """The schema id and the current event in a message of any of the ``schemas``, or None."""
+    stream, named = io.BytesIO(value), {}
+
+    def take(count):
+        assert 0 <= count <= len(value or b"") - stream.tell()
+        return stream.read(count)
+
+    def long(shift=0):
+        (byte,) = take(1)
+        return (byte % 128 << shift) + (long(shift + 7) if byte > 127 else 0)
+
+    def read(kind):
+        match kind:
+            case "int" | "long":
+                return -(zigzag + 1) // 2 if (zigzag := long()) % 2 else zigzag // 2
+            case "string" | "bytes":
+                return take(read("long")).decode()
+            case "null" | "boolean" | "double":
+                return take({"null": 0, "boolean": 1, "double": 8}[kind])
+            case list():
+                return read(dict(enumerate(kind))[read("long")])
+            case {"type": "record"}:
+                named[kind["name"]] = kind
+                return {field["name"]: read(field["type"]) for field in kind["fields"]}
+            case {"type": "array", "items": items}:
+                named.update({items["name"]: items} if isinstance(items, dict) else {})
+                found = []
+                while count := read("long"):
+                    if count < 0:
+                        read("long")
+                    found += [read(items) for _ in range(abs(count))]
+                return found
+            case _:
+                return read(kind["type"] if isinstance(kind, dict) else named[kind])
+
+    try:
+        schema_id = int.from_bytes(take(5))
+        record = read(json.loads(schemas[schema_id]))
+        sides = [[(level["price"], level["quantity"]) for level in record[side]] for side in ("bids", "asks")]
+        return schema_id, record["symbol"], record["event_time"] + 0, record["last_update_id"] + 0, *sides
+    except (AssertionError, KeyError, TypeError, ValueError):
+        return None
+
+
 def decode(value):
     """The record in a message, or the reason why there is none."""
     if value is None or len(value) < 5:

@@ -53,6 +53,14 @@ def test_decoded_events(spark, data_dir, recorded):
     assert_same_rows(topic.decode_book_events(spark, data_dir), expected)
 
 
+def test_events_of_every_registered_version(spark, data_dir):
+    schemas = dict(rows_of(read_table(spark, data_dir, "writer_schemas")))
+    messages = set(rows_of(read_table(spark, data_dir, "versioned_messages")))
+    expected = [(row[1], row[0], *event) for row in messages if (event := plain.resolve(row[4], schemas))]
+    assert len({row[2] for row in expected}) > 3
+    assert_same_rows(topic.decode_versioned_messages(spark, data_dir), expected)
+
+
 def test_dead_letters(spark, data_dir, recorded):
     expected = [
         (partition, offset, record if isinstance(record, str) else "bad_number", None if value is None else value.hex())

@@ -1,19 +1,22 @@
-"""Avro binary records as column expressions, for Spark installations without the Avro module.
+"""Avro binary records as column expressions. Reading uses Spark's Avro module where that is installed.
 
-Both directions are Arrow functions that handle one field of all records of a batch at a time. Schemas are
+Otherwise both are Arrow functions that handle one field of all records of a batch at a time. Schemas are
 parsed Avro JSON made of ``int``, ``long``, ``string``, records and arrays. For reading, they may also hold
 ``boolean``, ``float``, ``double``, enums and unions of one type with ``null``.
 """
 
+import json
 from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.avro.functions import from_avro
 
+_SPARK_DECODER = "org.apache.spark.sql.avro.AvroDataToCatalyst"
 _SCALARS = {
     "boolean": T.BooleanType(),
     "int": T.LongType(),
@@ -66,7 +69,12 @@ def read_record(body: Column, schema: dict) -> Column:
     def read(bodies: pa.Array) -> pa.Array:
         return _BatchReader(bodies).records(expanded)
 
-    return _call_once(read, _spark_type(expanded), body)
+    if not SparkSession.active()._jvm.org.apache.spark.util.Utils.classIsLoadable(_SPARK_DECODER):
+        return _call_once(read, _spark_type(expanded), body)
+    # Spark's decoder gives a broken record as one whose fields are all null, and does not check its texts.
+    decoded = F.array(from_avro(body, json.dumps(schema), {"mode": "PERMISSIVE"}).cast(_spark_type(expanded)))
+    broken = F.struct(*[F.lit(None) for _ in expanded["fields"]]).cast(_spark_type(expanded))
+    return F.get(F.filter(decoded, lambda record: (record != broken) & F.is_valid_utf8(record.cast("string"))), 0)
 
 
 def resolve_record(record: Column, writer: dict, reader: dict) -> Column:

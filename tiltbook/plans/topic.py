@@ -15,10 +15,12 @@ from tiltbook.sources.tables import deliver, read_table, read_written, stream_ta
 from tiltbook.sources.topic import (
     RECORD_COLUMNS,
     audit_keys,
+    complete_events,
     decode_messages,
     describe_partitions,
     encode_events,
     printable_message,
+    registered_schemas,
 )
 from tiltbook.streaming.runner import Runner
 from tiltbook.streaming.topic import land_messages, message_windows, run_imbalance_job
@@ -43,6 +45,13 @@ def decode_book_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode_messages(messages).select(*POSITION, *RECORD_COLUMNS)
 
 
+def decode_versioned_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current book event in every message that its registered schema version resolves."""
+    messages = read_table(spark, data_dir, "versioned_messages").select(*POSITION, "msg_value").distinct()
+    decoded = decode_messages(messages, registered_schemas(read_table(spark, data_dir, "writer_schemas")))
+    return complete_events(decoded).select(*POSITION, "schema_id", *RECORD_COLUMNS)
+
+
 def dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that were quarantined, each with the reason and its bytes."""
     output = new_work_folder(spark, "triage")

@@ -18,6 +18,7 @@ BOOK_EVENTS = (
 BOOK_MESSAGES = (
     "topic_offset bigint, topic_partition int, received_at timestamp, msg_key binary, msg_value binary"
 )
+WRITER_SCHEMAS = "schema_id bigint, schema_text string"
 ARCHIVE_LINES = "line_id bigint, file_path string, line_text string"
 LATEST_HASHES = "store_key string, field_name string, field_text string"
 LOOKUP_REQUESTS = "request_id bigint, requested_at timestamp, symbol string"
@@ -33,6 +34,8 @@ TABLES = {
     "latest_hashes": LATEST_HASHES,
     "lookup_requests": LOOKUP_REQUESTS,
     "feed_subscriptions": FEED_SUBSCRIPTIONS,
+    "versioned_messages": BOOK_MESSAGES,
+    "writer_schemas": WRITER_SCHEMAS,
     "watch_diffs": DEPTH_DIFFS,
     "watch_snapshots": DEPTH_SNAPSHOTS,
 }

@@ -1,6 +1,8 @@
 """Book events as topic messages: keyed by symbol, valued by a zero byte, a schema id and an Avro record."""
 
+import json
 from collections.abc import Mapping
+from contextlib import suppress
 from dataclasses import dataclass, field
 from functools import reduce
 from operator import and_
@@ -34,6 +36,7 @@ PARTITIONS = 12
 
 RECORD_COLUMNS = (*EVENT_FIELDS, "bids", "asks")
 _HEADER_BYTES = 5
+_MAX_VERSIONS = 200
 
 
 @dataclass(frozen=True)
@@ -47,6 +50,30 @@ class TopicSchemas:
 CURRENT_SCHEMAS = TopicSchemas()
 
 
+def registered_schemas(registry: DataFrame) -> TopicSchemas:
+    """The versions in a table of ``schema_id`` and ``schema_text`` that can be read as the current event.
+
+    The messages of any other version then have an unknown schema. Bytes are read as text, which they must be.
+    """
+
+    def bytes_as_text(node: dict) -> dict:
+        kind = node.get("type")
+        if isinstance(kind, list):
+            return node | {"type": ["string" if branch == "bytes" else branch for branch in kind]}
+        return node | {"type": "string"} if kind == "bytes" else node
+
+    versions = registry.select("schema_id", "schema_text").limit(_MAX_VERSIONS + 1).collect()
+    if len(versions) > _MAX_VERSIONS:
+        raise ValueError(f"one pass decodes at most {_MAX_VERSIONS} versions; pass only those of this topic")
+    writers = {SCHEMA_ID: EVENT_SCHEMA}
+    for schema_id, text in versions:
+        with suppress(ValueError, KeyError, TypeError):
+            writer = json.loads(text, object_hook=bytes_as_text)
+            resolve_record(F.col("record"), writer, EVENT_SCHEMA)
+            writers[schema_id] = writer
+    return TopicSchemas(writers)
+
+
 def message_value(schema_id: int = SCHEMA_ID, schema: dict = EVENT_SCHEMA) -> Column:
     """The row's event as message bytes; null if anything in it is null, which the schema cannot hold."""
     return F.concat(F.lit(b"\0" + schema_id.to_bytes(4, "big")), write_record(schema))
@@ -103,6 +130,12 @@ def decode_messages(messages: DataFrame, schemas: TopicSchemas = CURRENT_SCHEMAS
     return readable.drop("msg_key", "msg_value", "reason")
 
 
+def complete_events(decoded: DataFrame) -> DataFrame:
+    """The decoded events without a null at any depth. Only a version with optional fields can hold one."""
+    whole = [~F.exists(F.col(side)[name], F.isnull) for side in ("bids", "asks") for name in ("price", "quantity")]
+    return decoded.dropna(subset=RECORD_COLUMNS).where(reduce(and_, whole))
+
+
 def screen_messages(messages: DataFrame, schemas: TopicSchemas = CURRENT_SCHEMAS) -> DataFrame:
     """Every message with its event and its numbers. ``reason`` is null exactly if the event is valid."""
     reason = F.coalesce("reason", F.when(~F.col("is_valid"), "bad_number"))
