@@ -49,6 +49,8 @@ _FEED_CHARS = 1 << 16
 _KERNEL = np.exp(-0.5 * np.arange(-2, 3) ** 2)
 _MAX_LINKED_SHARE = 0.6
 _MAX_LINES_AFTER_TITLE = 4
+# A region with the title outweighs one without, such as unmarked comments, of up to so many times its text.
+_TITLE_BONUS = 4
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -222,9 +224,10 @@ def _furniture_lines(page: _Page, chars: np.ndarray) -> np.ndarray:
 
 def _lines_of_main_region(page: _Page, weights: Counter) -> list[int]:
     """The lines of the heaviest region, and of those siblings that are further sections of it."""
-    best = max(weights, key=weights.get)
+    titled = {line.block.region for line in page.lines if line.block.tag == "h1"}
+    best = max(weights, key=lambda region: weights[region] * (_TITLE_BONUS if region in titled else 1))
     siblings = [element for element in page.elements if element.parent is best.parent and element.tag == best.tag]
-    if best.article:
+    if best.article or (best in titled and best.tag != "section"):
         parts = [best]
     elif best.classes or best.tag == "section":
         parts = [sibling for sibling in siblings if sibling.classes == best.classes]
