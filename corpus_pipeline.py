@@ -13,6 +13,7 @@ from tiltbook.llm.decontamination import drop_contaminated
 from tiltbook.llm.quality import keep_good_documents
 from tiltbook.llm.queries import read_corpus_table, tokenizer_path, with_token_digests
 from tiltbook.llm.simhash import drop_near_duplicates
+from tiltbook.sources.files import Folder
 
 
 def clean(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,10 +51,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is a table in the shared folder, which the next stage reads."""
+    """Apply the stages to ``documents``. Each result is a table in the shared folder, which the next stage reads.
+
+    A table is removed once the next one is complete, so at most two copies of the corpus exist besides the input.
+    """
     folder = new_work_folder(spark, "corpus")
     docs = read_corpus_table(spark, sf_dir, "documents")
+    previous = None
     for name, stage in STAGES:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        if previous:
+            Folder(spark, folder).remove(previous)
+        docs, previous = spark.read.parquet(f"{folder}/{name}"), name
     return docs
