@@ -27,6 +27,7 @@ LAYOUTS = {
     f"<div>{COMMENTS}</div><div>Made in 2026</div>",
     "long comments": f'<div>{ARTICLE}</div><section id="comments">{COMMENTS * 3}</section>',
     "long unmarked comments": f"<div>{ARTICLE}</div><div><p>{prose(4, 12)}</p><p>{prose(5, 12)}</p></div>",
+    "inline wrapper": f"<div>{LINKS}</div><div><font>{ARTICLE}</font></div>",
     "flat": f"<body><div>{LINKS}</div>{ARTICLE}<div>{LINKS}</div><div>Imprint</div></body>",
     "title above": f"<div>{LINKS}</div><div><h1>{BLOCKS[0]}</h1><div>{BODY}</div></div>",
     "sections": f"<div><section>{ARTICLE.replace('<p>Short.</p>', '<p>Short.</p></section><section>')}</section></div>",

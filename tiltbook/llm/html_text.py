@@ -97,22 +97,22 @@ def _smoothed(ratios: np.ndarray) -> np.ndarray:
 
 
 def _high_cluster(values: np.ndarray) -> np.ndarray:
-    """Which values reach the threshold that leaves the least variance within two clusters."""
-    ordered = np.sort(values)
-    lower = np.arange(len(values))
-    deviations = np.cumsum(ordered) - ordered - lower * ordered.mean()
-    between = deviations**2 / np.maximum(lower * (len(values) - lower), 1)
-    return values >= ordered[between.argmax()]
+    """Which values reach the threshold of the best two clusters, of which the low one is centred on zero."""
+    falling = np.sort(values)[::-1]
+    explained = np.cumsum(falling) ** 2 / np.arange(1, len(values) + 1)
+    return values >= falling[explained.argmax()]
 
 
 class _Element:
-    """An element, with the lines from ``first`` up to ``end`` and with what it inherits from its parents."""
+    """An element, with its lines from ``first`` up to ``end``, its ``parent`` block and what it inherits."""
 
     def __init__(self, tag: str, attributes: dict[str, str | None], parent: "_Element | None", first: int):
-        self.tag, self.classes, self.parent, self.first, self.end = tag, attributes.get("class"), parent, first, first
+        self.tag, self.classes, self.first, self.end = tag, attributes.get("class"), first, first
+        self.parent = parent and parent.block
         inherited = (parent.article, parent.unseen, parent.linked) if parent else (None, False, False)
         self.article, self.unseen, self.linked = inherited
         self.block = self if tag in _BLOCKS or not parent else parent.block
+        self.ends_line = self.block is self and not self.unseen
         self.region = self
 
         marks = {tag} & _FURNITURE
@@ -194,7 +194,7 @@ class _Page(HTMLParser):
 
     def _close_innermost(self) -> _Element:
         element = self._open[-1]
-        if element.block is element and not (element.parent and element.parent.unseen):
+        if element.ends_line:
             self._end_line()
         element.end = len(self.lines)
         self._open_tags[element.tag] -= 1
