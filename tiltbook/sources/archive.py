@@ -4,6 +4,7 @@ This library writes ``dt_hour=<hour>`` folders, by the window's own hour. Archiv
 have bare ``<hour>`` folders, by the hour of writing, and contain repeats and damaged lines.
 """
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from operator import or_
 
@@ -23,6 +24,7 @@ from tiltbook.sources.tables import no_rows, read_written
 FIRST_HOUR = "2026-06-01--00"
 # Lines are about 70 bytes. Allowing 128 for each keeps a file within 128 MiB.
 _LINES_PER_FILE = 1024 * 1024
+_RENAMES_AT_ONCE = 16
 
 
 def write_csv_archive(windows: DataFrame, path: str, batch_id: int | None = None) -> None:
@@ -62,9 +64,10 @@ def restore_hour_folders(lines: DataFrame, path: str) -> None:
     writer = filed.hint("rebalance", "folder").write.option("maxRecordsPerFile", _LINES_PER_FILE)
     writer.partitionBy("folder").text(path)
     root = Folder(lines.sparkSession, path)
-    for name in root.names():
-        if is_hour_label(hour := name.removeprefix("folder=")):
-            root.rename(name, hour)
+    hours = {name: hour for name in root.names() if is_hour_label(hour := name.removeprefix("folder="))}
+    # On an object store a rename is a copy, which the store can do many of at once.
+    with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
+        list(pool.map(root.rename, hours, hours.values()))
 
 
 def read_hour_folders(
