@@ -2,6 +2,7 @@
 
 import math
 import os
+import re
 
 import duckdb
 
@@ -14,6 +15,16 @@ def rows_of(frame):
     return [_plain(row) for row in frame.toArrow().to_pylist()]
 
 
+def plan_of(frame):
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def assert_can_scale(plan):
+    """The plan has no cross join, no row-at-a-time Python and no window over all rows."""
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
+    assert not re.search(r"Window .*\n.*Sort .*\n.*Exchange SinglePartition", plan)
+
+
 def executed_nodes(frame):
     """Run a query, and list the name and the output rows of each node of its final plan, from the root down."""
 

@@ -5,7 +5,7 @@ import pkgutil
 
 import pytest
 
-from tests.compare import assert_matches_sql
+from tests.compare import assert_can_scale, assert_matches_sql, plan_of
 from tiltbook import plans
 
 
@@ -18,6 +18,26 @@ def _cases():
                     yield pytest.param(getattr(queries, name.lower()), sql, id=name.lower())
 
 
+@pytest.fixture
+def inner_plans(spark, monkeypatch):
+    """The plans of all that is written or checkpointed meanwhile, also by the batches of a stream."""
+    frame_type, plans = type(spark.range(0)), []
+
+    def recording(method):
+        def record(frame):
+            plans.append(plan_of(frame))
+            return method(frame)
+
+        return record
+
+    monkeypatch.setattr(frame_type, "checkpoint", recording(frame_type.checkpoint))
+    monkeypatch.setattr(frame_type, "write", property(recording(frame_type.write.fget)))
+    return plans
+
+
 @pytest.mark.parametrize(("query", "sql"), list(_cases()))
-def test_query_matches_its_sql(spark, data_dir, query, sql):
-    assert assert_matches_sql(query(spark, data_dir), data_dir, sql)
+def test_query_matches_its_sql_with_plans_that_can_scale(spark, data_dir, inner_plans, query, sql):
+    result = query(spark, data_dir)
+    assert assert_matches_sql(result, data_dir, sql)
+    for plan in (*inner_plans, plan_of(result)):
+        assert_can_scale(plan)

@@ -1,21 +1,15 @@
 """Properties that hold for every query: they survive empty tables, and their plans can scale."""
 
-import re
-
 import pytest
 
 from tests.builders import table
-from tests.compare import rows_of
+from tests.compare import assert_can_scale, plan_of, rows_of
 from tiltbook.plans import books, learning, metric
 from tiltbook.plans.catalog import QUERIES
 from tiltbook.schemas import TABLES
 from tiltbook.sources.tables import table_path
 
 
-def plan_of(frame):
-    return frame._jdf.queryExecution().executedPlan().toString()
-
-
 @pytest.fixture(scope="module")
 def empty_dir(spark, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("empty"))
@@ -27,9 +21,7 @@ def empty_dir(spark, tmp_path_factory):
 @pytest.mark.parametrize("query", list(QUERIES.values()), ids=list(QUERIES))
 def test_query_handles_empty_tables_without_a_cross_join_or_global_window(spark, empty_dir, query):
     result = query(spark, empty_dir)
-    plan = plan_of(result)
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
-    assert not re.search(r"Window .*\n.*Sort .*\n.*Exchange SinglePartition", plan)
+    assert_can_scale(plan_of(result))
     zero_weights = [(rank, 0.0, 0) for rank in range(1, 11)]
     assert rows_of(result) == (zero_weights if query is learning.fit_level_weights else [])
 
