@@ -6,6 +6,7 @@ token is a secret if the first explains it far better. Once trained, a scan is o
 
 import math
 from collections.abc import Callable
+from functools import partial
 from string import ascii_lowercase, ascii_uppercase, digits
 from typing import NamedTuple
 
@@ -39,10 +40,13 @@ class RandomnessModel(NamedTuple):
     def score(self, token: Column) -> Column:
         """The logarithm of how much likelier ``token`` is as a random string than as an identifier."""
 
-        def total(ratios: Column) -> Column:
-            return F.aggregate(_transitions(token), F.lit(0.0), lambda so_far, pair: so_far + ratios[pair])
+        def total(data: Column, ratios: Column) -> Column:
+            def add(so_far: Column, place: Column) -> Column:
+                return F.coalesce(so_far + ratios[_pair_at(data, place)], so_far)
 
-        return let(array_literal(self.ratios, "double"), total)
+            return F.aggregate(F.sequence(F.lit(1), F.length(data)), F.lit(0.0), add)
+
+        return let(token.cast("binary"), lambda data: let(array_literal(self.ratios, "double"), partial(total, data)))
 
 
 def train_model(samples: DataFrame) -> RandomnessModel:
@@ -50,9 +54,11 @@ def train_model(samples: DataFrame) -> RandomnessModel:
 
     Samples with a null are ignored. Without samples of both labels the model finds nothing.
     """
-    pairs = samples.dropna(subset=["is_random"]).select("is_random", F.explode(_transitions(F.col("token"))))
+    data = F.col("token").cast("binary")
+    places = samples.select("is_random", "token", F.explode(F.sequence(F.lit(1), F.length(data))).alias("place"))
+    pairs = places.select("is_random", _pair_at(data, F.col("place")).alias("pair"))
     counts = np.zeros((2, len(_ALPHABET) ** 2))
-    for is_random, pair, count in pairs.groupBy(*pairs.columns).count().collect():
+    for is_random, pair, count in pairs.groupBy(*pairs.columns).count().dropna().collect():
         counts[int(is_random), pair] = count
     if not counts.any(axis=1).all():
         return RandomnessModel([0.0] * counts.shape[1])
@@ -166,14 +172,10 @@ def _between(data: Column, spans: Column) -> Column:
     return let(data, pieces).cast("array<string>")
 
 
-def _transitions(token: Column) -> Column:
-    """The number of each pair of neighbouring characters. Those outside the alphabet are skipped."""
-    characters = F.transform(F.split(token, ""), lambda character: F.instr(F.lit(_ALPHABET), character) - 1)
-
-    def pairs(codes: Column) -> Column:
-        return F.transform(F.slice(codes, 2, F.size(codes)), lambda code, i: codes[i] * len(_ALPHABET) + code)
-
-    return let(F.filter(characters, lambda code: code >= 0), pairs)
+def _pair_at(data: Column, place: Column) -> Column:
+    """The number of the pair of characters at a place in a token's bytes; null if one is not in the alphabet."""
+    first, second = (F.instr(F.lit(_ALPHABET), F.substr(data, place + i, F.lit(1)).cast("string")) - 1 for i in (0, 1))
+    return F.when((place < F.length(data)) & (F.least(first, second) >= 0), first * len(_ALPHABET) + second)
 
 
 def _chain(counts: np.ndarray) -> np.ndarray:
