@@ -64,6 +64,15 @@ def test_a_stream_and_a_query_can_be_stored(spark, tmp_path):
     assert rows_of(spark.read.parquet(f"{tmp_path}/latest")) == [("X", 9000, 10_000, 0.0, 1.0, 1.0)]
 
 
+def test_the_stop_file_makes_a_paced_job_catch_up_and_finish(spark, tmp_path):
+    table(spark, "book_events", [event(1, 1000), event(2, 9000)]).write.parquet(f"{tmp_path}/in")
+    (tmp_path / cli.STOP_FILE).touch()
+    command = f"windows --input {tmp_path}/in --output {tmp_path}/out --checkpoint {tmp_path} --interval".split()
+    cli.run_job(spark, cli.build_parser().parse_args([*command, "1 hour"]))
+    assert not spark.streams.active
+    assert spark.read.parquet(f"{tmp_path}/out").count() == 1
+
+
 def test_a_streaming_job_needs_a_checkpoint(capsys):
     with pytest.raises(SystemExit):
         cli.main(["alerts", "--input", "events", "--output", "alerts"])

@@ -221,9 +221,11 @@ def test_a_load_replays_only_the_books_that_it_reaches(spark, whole_or_sliced, s
     assert_same_rows(store.levels().groupBy("session_id").count(), [(1, 287), (2, 300)])
 
 
-def test_a_load_never_starts_from_an_older_one_than_its_predecessor(spark, tmp_path):
+def test_a_load_never_starts_from_older_or_missing_sessions(spark, tmp_path):
     snapshots, diffs = table(spark, "depth_snapshots", [snapshot(0)]), table(spark, "depth_diffs", [])
     store = BookStore(spark, str(tmp_path))
     store.merge(snapshots, diffs)
     with pytest.raises(FileNotFoundError, match="no complete version 1"):
         store.advance(2, snapshots, diffs, diffs)
+    with pytest.raises(ValueError, match="arrivals must list"):
+        store.advance(1, snapshots, diffs, diffs)

@@ -113,6 +113,8 @@ class BookStore:
         log = sequence(openings, diffs, slice_sessions(arrivals), with_levels=has_levels)
         with cached(log.rows):
             buckets, skipped = log.rows.agg(F.collect_set(_bucket()), F.count_if(_is_skipped())).first()
+            if (folders.keys() - reached).intersection(buckets):
+                raise ValueError("arrivals must list the sessions of all snapshots and diffs of the load")
             books = log
             parts = [_as_part(_cursors(log), "cursor"), _as_part(log.rows.where(_is_waiting()), "waiting")]
             if has_levels and reached:
