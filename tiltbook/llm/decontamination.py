@@ -5,11 +5,9 @@ of the benchmark leave the scan. They are joined to the items on their seeds, an
 threshold is tiled. The filter and the bounds only save work: they never lose a pair.
 """
 
-import re
 from functools import partial
 
 import numpy as np
-import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,9 +17,6 @@ from tiltbook.llm.columns import whole_text
 from tiltbook.llm.tiling import Tile, Words, greedy_tiles
 from tiltbook.operators.joins import join_per_key
 
-_WORD = re.compile(r"\w+")
-# Kana and Han characters, each of which counts as a word since no spaces part them.
-_UNSPACED = re.compile(r"[\u3040-\u30ff\u3400-\u9fff]")
 # An item needs this many words covered, or all that it has: fewer are shared by chance.
 _MIN_COVERED_WORDS = 8
 _FILTER_BITS_PER_SEED = 256
@@ -154,14 +149,13 @@ def _excerpt(text: Column, min_match: int, seed_filter: np.ndarray | None) -> Co
     """The ``seeds`` of a text that pass the filter, if there is one, and their ``words`` at their ``positions``."""
 
     def excerpt(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        spelt = _WORD.findall(text.lower() if text.isascii() else _UNSPACED.sub(r" \g<0> ", text.casefold()))
-        words = np.fromiter(map(xxhash.xxh3_64_intdigest, map(str.encode, spelt)), np.uint64, len(spelt))
-        starts, seeds = Words(words, np.arange(len(words))).windows(min_match)
+        words = Words.of(text)
+        starts, seeds = words.windows(min_match)
         if seed_filter is not None:
             passing = _passes(seeds, seed_filter)
             starts, seeds = starts[passing], seeds[passing]
         positions = np.unique(starts[:, None] + np.arange(min_match)) if len(starts) else starts
-        return seeds.view(np.int64), words[positions].view(np.int64), positions.astype(np.int32)
+        return seeds.view(np.int64), words.words[positions].view(np.int64), positions.astype(np.int32)
 
     return map_values(text, excerpt, "seeds array<long>, words array<long>, positions array<int>")
 

@@ -1,5 +1,6 @@
 """Greedy string tiling with running Karp-Rabin hashes (Wise, 1993), on words that are 64-bit numbers."""
 
+import re
 from bisect import bisect_left
 from typing import NamedTuple
 
@@ -8,6 +9,10 @@ import numpy as np
 # Hashes are polynomials modulo 2**64. The base is odd, so it has an inverse.
 _BASE = 0x1E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
+# Kana and Han characters, each of which counts as a word since no spaces part them.
+_UNSPACED = re.compile(r"[\u3040-\u30ff\u3400-\u9fff]")
+# A long text is hashed in pieces that end between words.
+_PIECE = re.compile(r".{1,500000}\w*", re.DOTALL)
 
 
 class Tile(NamedTuple):
@@ -18,20 +23,35 @@ class Tile(NamedTuple):
     length: int
 
 
+class RollingHash:
+    """The Karp-Rabin hash of any stretch of a sequence of numbers, from the hashes of its prefixes."""
+
+    def __init__(self, numbers: np.ndarray):
+        weighted = numbers.astype(np.uint64) * np.cumprod(np.full(len(numbers), _BASE, np.uint64))
+        self._sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(weighted)])
+        self._unshifts = np.cumprod(np.full(len(numbers), _INVERSE, np.uint64))
+
+    def between(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return (self._sums[ends] - self._sums[starts]) * self._unshifts[starts]
+
+
 class Words:
     """Some of a text's ``words``, at rising ``positions``. A match never spans a position that is missing."""
 
     def __init__(self, words: np.ndarray, positions: np.ndarray):
-        self.words, self.positions = words, positions
-        weighted = words.view(np.uint64) * np.cumprod(np.full(len(words), _BASE, np.uint64))
-        self._sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(weighted)])
-        self._unshifts = np.cumprod(np.full(len(words), _INVERSE, np.uint64))
+        self.words, self.positions, self._hash = words, positions, RollingHash(words)
+
+    @classmethod
+    def of(cls, text: str) -> "Words":
+        """All the runs of letters and digits in a text, without regard to case."""
+        words = np.concatenate([_word_hashes(piece[0]) for piece in _PIECE.finditer(text or " ")])
+        return cls(words, np.arange(len(words)))
 
     def windows(self, length: int) -> tuple[np.ndarray, np.ndarray]:
         """The index and the hash of every run of ``length`` adjacent words."""
         count = max(len(self.words) - length + 1, 0)
         starts = np.flatnonzero(self.positions[length - 1 :] - self.positions[:count] == length - 1)
-        return starts, ((self._sums[length:] - self._sums[:count]) * self._unshifts[:count])[starts]
+        return starts, self._hash.between(starts, starts + length)
 
     def without(self, marked: np.ndarray) -> "Words":
         return Words(self.words[~marked], self.positions[~marked])
@@ -68,3 +88,13 @@ def _longest_match(doc: Words, item: Words, lengths: range) -> int:
         return not np.isin(item.windows(length)[1], doc.windows(length)[1]).any()
 
     return lengths.start + bisect_left(lengths, True, key=has_no_match) - 1
+
+
+def _word_hashes(text: str) -> np.ndarray:
+    text = text.lower() if text.isascii() else _UNSPACED.sub(r" \g<0> ", text.casefold())
+    characters = np.frombuffer(f" {text} ".encode("utf-32-le"), "<U1")
+    in_word = np.strings.isalnum(characters)
+    edges = np.flatnonzero(in_word[1:] != in_word[:-1]) + 1
+    hashes = RollingHash(characters.view("<u4")).between(edges[::2], edges[1::2])
+    # The shift keeps letters from cancelling out between neighbouring words when those are hashed in turn.
+    return hashes ^ (hashes >> 29)
