@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tiltbook.execution import checkpointed
+from tiltbook.execution import checkpointed, spread
 from tiltbook.llm.batches import map_values
 from tiltbook.llm.columns import whole_text
 from tiltbook.llm.tiling import Tile, Words, greedy_tiles
@@ -77,7 +77,7 @@ def _leaks_by_text(
     reach = shared.groupBy("digest", "item_key", "missing").agg(F.sum("places").alias("places"))
     pairs = reach.where(min_match * F.col("places") >= F.col("missing")).select("digest", "item_key")
 
-    pairs = join_per_key(checkpointed(pairs), suspects, ["digest"], "item_key")
+    pairs = join_per_key(checkpointed(spread(pairs, "digest", "item_key")), suspects, ["digest"], "item_key")
     pairs = join_per_key(pairs, items, ["item_key"], "digest")
     tile_type = "array<struct<doc_start: int, item_start: int, length: int>>"
     tiles = map_values(F.struct("doc", "item"), partial(_tiles, min_match=min_match), tile_type)
