@@ -3,20 +3,26 @@
 Each document is judged alone, so this is one pass without a shuffle.
 """
 
-from collections import Counter
+import re
 from collections.abc import Callable, Mapping
+from functools import reduce
+from operator import or_
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tiltbook.llm.batches import map_values
+from tiltbook.llm.batches import map_batches
 from tiltbook.llm.columns import let, unused_name, whole_text, with_fields, with_text
 
 LineRule = Callable[[Column], Column]
 
 _SENTENCE_END = r"""[.!?…।؟]["'”’»)\]]*+(?:\s|$)|[。！？]|:\s*+$"""
 _NOISE = r"[#*$%&<>!?~^=\\]"
-_MENU_SEPARATOR = r"[|»›•·→]| [>/] "
+_MENU_SEPARATORS = ("|", "»", "›", "•", "·", "→", "> ", "/ ")
 # What the links and buttons of a page say.
 _MENU_LINE = (
     r"(?i)^\W*+(?:home|menu|search|log ?in|sign (?:in|up)|skip to (?:main )?content|back to top|read more"
@@ -43,8 +49,10 @@ def bad_punctuation(line: Column) -> Column:
 
 def navigation(line: Column) -> Column:
     """The line is a row of three or more short items, or the label of a link."""
-    items = F.regexp_count(line, F.lit(_MENU_SEPARATOR)) + 1
-    return (items >= F.greatest(F.length(line) / 30, F.lit(3))) | line.rlike(_MENU_LINE)
+    # Few lines have any separator, and a plain search rules out the others much faster than a pattern.
+    has_separator = reduce(or_, map(line.contains, _MENU_SEPARATORS))
+    items = F.regexp_count(line, F.lit("|".join(map(re.escape, _MENU_SEPARATORS)))) + 1
+    return (has_separator & (items >= F.greatest(F.length(line) / 30, F.lit(3)))) | line.rlike(_MENU_LINE)
 
 
 def boilerplate(line: Column) -> Column:
@@ -77,7 +85,7 @@ def assess_quality(
     A null or empty text has no words and fails. Every row is returned, repeated ones too, and columns with the names
     of the new ones are replaced.
     """
-    counted = with_fields(docs, map_values(whole_text().cast("binary"), _count_words, _WORD_COUNTS))
+    counted = with_fields(docs, map_batches(whole_text(), _count_words, _WORD_COUNTS))
     cleaned = with_fields(counted, let(whole_text(), lambda text: _clean(text, rules)))
     words, repeated = F.col("n_words"), F.col("n_repeat_words")
     base_failed = (words < min_words) | (100 * repeated > max_repeat_percent * words)
@@ -120,18 +128,34 @@ def _distinct_lines(text: Column) -> Column:
     return F.transform(F.array_distinct(numbered), lambda line: F.substring_index(line, "\n", -1))
 
 
-def _count_words(text: bytes) -> tuple[int, int, int, int, int]:
-    words = text.split()
+def _count_words(texts: pa.Array) -> pa.Array:
+    trimmed = pc.ascii_trim_whitespace(texts)
+    words = pc.ascii_split_whitespace(pc.if_else(pc.equal(trimmed, ""), None, trimmed))
+    encoded = texts.cast(pa.large_binary()).to_pylist()
+    counts = {
+        "n_words": pc.list_value_length(words).fill_null(0).to_numpy(),
+        "word_chars": [len(text.translate(None, _SPACES_AND_CONTINUATION_BYTES)) for text in encoded],
+        "n_symbols": [len(text) - len(text.translate(None, _SYMBOLS)) for text in encoded],
+        "n_dup_lines": [_repeated_lines(text) for text in encoded],
+        "n_repeat_words": _repeated_words(words),
+    }
+    return pa.StructArray.from_arrays([pa.array(values, pa.int64()) for values in counts.values()], list(counts))
+
+
+def _repeated_lines(text: bytes) -> int:
     lines = [line for line in text.split(b"\n") if line and not line.isspace()]
-    windows = list(zip(words, words[1:], words[2:], strict=False))
-    repeated: set[int] = set()
-    if len(set(windows)) < len(windows):
-        seen = Counter(windows)
-        repeated = {i + offset for i, window in enumerate(windows) if seen[window] > 1 for offset in range(3)}
-    return (
-        len(words),
-        len(text.translate(None, _SPACES_AND_CONTINUATION_BYTES)),
-        len(text) - len(text.translate(None, _SYMBOLS)),
-        len(lines) - len(set(lines)),
-        len(repeated),
-    )
+    return len(lines) - len(set(lines))
+
+
+def _repeated_words(words: pa.ListArray) -> np.ndarray:
+    """For each list of words, how many lie in a three-word window that it has more than once."""
+    owners = pc.list_parent_indices(words).to_numpy()
+    ids = words.flatten().dictionary_encode().indices.to_numpy().astype(np.int64)
+    starts = np.flatnonzero(owners[:-2] == owners[2:])
+    # Two numbers at a time are packed into one and numbered afresh, so no two different windows share a key.
+    heads, _ = pd.factorize(owners[starts] << 32 | ids[starts])
+    tails, _ = pd.factorize(ids[starts + 1] << 32 | ids[starts + 2])
+    recurring = starts[pd.Index(heads << 32 | tails).duplicated(keep=False)]
+    covered = np.zeros(len(ids), bool)
+    covered[recurring[:, None] + np.arange(3)] = True
+    return np.bincount(owners[covered], minlength=len(words))
