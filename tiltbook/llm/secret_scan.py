@@ -28,7 +28,8 @@ _HEX = "[0-9a-f]{16,}"
 # The characters of the tokens that the chains judge, by class.
 _CLASSES = (ascii_lowercase, ascii_uppercase, digits, "+/_-")
 _ALPHABET = "".join(_CLASSES)
-_TOKEN = "(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+={0,2}"
+# Java tests a class of single characters against a table, over twice as fast as one of ranges.
+_TOKEN = f"[{_ALPHABET}]{{16,}}={{0,2}}"
 
 
 class RandomnessModel(NamedTuple):
