@@ -9,7 +9,7 @@ from tests.compare import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, recorded, sentences
 from tiltbook.llm import queries
 from tiltbook.llm.decontamination import drop_contaminated, find_leaks, flag_contaminated
-from tiltbook.llm.tiling import Words, greedy_tiles
+from tiltbook.llm.tiling import SeedIndex, Words, greedy_tiles
 
 
 def plain_tiles(doc, item, min_match):
@@ -38,6 +38,14 @@ def benchmark(spark, texts, ids=None):
 def test_tiling_matches_the_naive_greedy_search(doc, item, min_match):
     sides = [Words(np.array(words, np.int64), np.arange(len(words))) for words in (doc, item)]
     assert greedy_tiles(*sides, min_match) == plain_tiles(doc, item, min_match)
+    for text in (doc, doc[:9] + item + doc[9:15] + item):
+        index = SeedIndex(Words(np.array(text, np.int64), np.arange(len(text))), min_match)
+        assert index.tiles(sides[1].words) == plain_tiles(text, item, min_match)
+
+
+def test_no_tile_spans_words_that_an_excerpt_leaves_out():
+    index = SeedIndex(Words(np.arange(6), np.array([0, 1, 2, 7, 8, 9])), 2)
+    assert index.tiles(np.arange(6)) == [(0, 0, 3), (7, 3, 3)]
 
 
 def test_no_pair_is_lost_to_the_filter_or_to_shared_templates(spark, salted):
@@ -68,6 +76,12 @@ def test_reordered_and_interrupted_passages_are_caught(spark):
     assert_same_rows(flagged, [(0, True, 1, 0, 1.0), (1, True, 1, 0, 0.5), (2, False, 0, None, None)])
 
 
+def test_a_text_that_quotes_a_whole_benchmark_leaks_every_item(spark):
+    items = [f"Which of these is true? {prose(i, 3)}" for i in range(2500)]
+    leaks = find_leaks(documents(spark, ["\n".join(items)]), benchmark(spark, items))
+    assert_same_rows(leaks, [(0, i, 1.0, [(32 * i, 0, 32)]) for i in range(len(items))])
+
+
 def test_the_query_flags_the_documents_that_quote_an_item(spark, data_dir):
     items = [" ".join(text.split()) for text in recorded(data_dir, "benchmark", "item_id", "text").values()]
     texts = {i: " ".join(text.split()) for i, text in recorded(data_dir, "documents", "doc_id", "text").items()}

@@ -2,25 +2,28 @@
 
 A *seed* is a run of ``min_match`` words. The corpus is read once, and only the excerpts whose seeds pass a Bloom filter
 of the benchmark leave the scan. They are joined to the items on their seeds, and each pair that could reach the
-threshold is tiled. The filter and the bounds only save work: they never lose a pair.
+threshold is tiled. A text meets its items in blocks, so one that quotes a whole benchmark is not copied for each item.
+The filter and the bounds only save work: they never lose a pair.
 """
 
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tiltbook.execution import checkpointed, spread
-from tiltbook.llm.batches import map_values
+from tiltbook.llm.batches import map_batches, map_values
 from tiltbook.llm.columns import whole_text
-from tiltbook.llm.tiling import Tile, Words, greedy_tiles
+from tiltbook.llm.tiling import SeedIndex, Tile, Words
 from tiltbook.operators.joins import join_per_key
 
 # An item needs this many words covered, or all that it has: fewer are shared by chance.
 _MIN_COVERED_WORDS = 8
 _FILTER_BITS_PER_SEED = 256
 _MAX_FILTER_BITS = 1 << 28
+_ITEMS_PER_BLOCK = 1024
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, min_match: int = 4, min_coverage: float = 0.5) -> DataFrame:
@@ -77,16 +80,27 @@ def _leaks_by_text(
     reach = shared.groupBy("digest", "item_key", "missing").agg(F.sum("places").alias("places"))
     pairs = reach.where(min_match * F.col("places") >= F.col("missing")).select("digest", "item_key")
 
-    pairs = join_per_key(checkpointed(spread(pairs, "digest", "item_key")), suspects, ["digest"], "item_key")
-    pairs = join_per_key(pairs, items, ["item_key"], "digest")
-    tile_type = "array<struct<doc_start: int, item_start: int, length: int>>"
-    tiles = map_values(F.struct("doc", "item"), partial(_tiles, min_match=min_match), tile_type)
-    tiled = pairs.withColumn("tiles", F.explode(F.array(tiles)))
+    tiled = _tiled(pairs, suspects, items, min_match)
     covered = F.aggregate("tiles.length", F.lit(0), lambda total, length: total + length)
-    coverage = (covered / F.size("item.words")).alias("coverage")
+    coverage = (covered / F.size("words")).alias("coverage")
     return excerpts, tiled.where(covered >= F.col("required")).select("digest", "item_id", coverage, "tiles")
 
 
+def _tiled(pairs: DataFrame, suspects: DataFrame, items: DataFrame, min_match: int) -> DataFrame:
+    """Each pair's ``digest`` and ``tiles``, with its item's ``item_id``, ``words`` and number of words ``required``."""
+    number = F.row_number().over(Window.partitionBy("digest").orderBy("item_key")) - 1
+    pairs = spread(checkpointed(pairs.withColumn("block", F.floor(number / _ITEMS_PER_BLOCK))), "digest", "block")
+    items = items.select("item_key", F.struct("item_id", "required", "item.words").alias("item"))
+    blocks = join_per_key(pairs, items, ["item_key"], "digest").groupBy("digest", "block")
+    excerpts = suspects.select("digest", "doc.words", "doc.positions")
+    blocks = join_per_key(blocks.agg(F.collect_list("item").alias("items")), excerpts, ["digest"], "block")
+
+    texts = F.struct("words", "positions", F.col("items.words").alias("items"))
+    tile_type = "array<array<struct<doc_start: int, item_start: int, length: int>>>"
+    blocks = blocks.withColumn("tiles", map_batches(texts, partial(_tiles, min_match=min_match), tile_type))
+    return blocks.select("digest", F.inline(F.arrays_zip("items", "tiles"))).select("digest", "items.*", "tiles")
+
+
 def _digest(text: Column) -> Column:
     return F.unhex(F.md5(text))
 
@@ -160,6 +174,12 @@ def _excerpt(text: Column, min_match: int, seed_filter: np.ndarray | None) -> Co
     return map_values(text, excerpt, "seeds array<long>, words array<long>, positions array<int>")
 
 
-def _tiles(pair: dict, min_match: int) -> list[Tile]:
-    doc, item = (Words(np.array(side["words"], np.int64), np.array(side["positions"])) for side in pair.values())
-    return greedy_tiles(doc, item, min_match)
+def _tiles(blocks: pa.StructArray, min_match: int) -> pa.Array:
+    """For each block, the tiles of its text with each of its items."""
+
+    def tile_block(block: pa.StructScalar) -> list[list[Tile]]:
+        index = SeedIndex(Words(block["words"].values.to_numpy(), block["positions"].values.to_numpy()), min_match)
+        return [index.tiles(words.values.to_numpy()) for words in block["items"].values]
+
+    tile = pa.struct(dict.fromkeys(Tile._fields, pa.int32()))
+    return pa.array([tile_block(block) for block in blocks], pa.list_(pa.list_(tile)))

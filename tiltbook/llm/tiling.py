@@ -53,10 +53,50 @@ class Words:
         starts = np.flatnonzero(self.positions[length - 1 :] - self.positions[:count] == length - 1)
         return starts, self._hash.between(starts, starts + length)
 
+    def find(self, other: "Words", starts: np.ndarray) -> int | None:
+        """The position of the first of the indexes ``starts`` from which all words of ``other`` follow, if any."""
+        length = len(other.words)
+        starts = starts[(starts >= 0) & (starts + length <= len(self.words))]
+        adjacent = self.positions[starts + length - 1] - self.positions[starts] == length - 1
+        for start in starts[adjacent & (self._hash.between(starts, starts + length) == other.windows(length)[1])]:
+            if np.array_equal(self.words[start : start + length], other.words):
+                return int(self.positions[start])
+        return None
+
     def without(self, marked: np.ndarray) -> "Words":
         return Words(self.words[~marked], self.positions[~marked])
 
 
+class SeedIndex:
+    """A text's runs of ``length`` words in the order of their hashes, to compare one long text with many items."""
+
+    def __init__(self, text: Words, length: int):
+        starts, seeds = text.windows(length)
+        order = np.argsort(seeds, kind="stable")
+        self._text, self._length, self._starts, self._seeds = text, length, starts[order], seeds[order]
+
+    def tiles(self, words: np.ndarray) -> list[Tile]:
+        """The ``greedy_tiles`` of the text and an item's ``words``, sought only in the runs that both have.
+
+        The longest possible tile is the whole item. It is looked for at the item's rarest run alone, so a template
+        that the text repeats before every item costs nothing there.
+        """
+        item = Words(words, np.arange(len(words)))
+        seeds, offsets = np.unique(item.windows(self._length)[1], return_index=True)
+        if not len(seeds):
+            return []
+        lows, highs = (np.searchsorted(self._seeds, seeds, side) for side in ("left", "right"))
+        counts = highs - lows
+        rarest = counts.argmin()
+        start = self._text.find(item, self._starts[lows[rarest] : highs[rarest]] - offsets[rarest])
+        if start is not None:
+            return [Tile(start, 0, len(words))]
+
+        starts = self._starts[np.repeat(highs - np.cumsum(counts), counts) + np.arange(counts.sum())]
+        shared = np.unique(starts[:, None] + np.arange(self._length))
+        return greedy_tiles(Words(self._text.words[shared], self._text.positions[shared]), item, self._length)
+
+
 def greedy_tiles(doc: Words, item: Words, min_match: int) -> list[Tile]:
     """Mark the longest common runs of unmarked words, again and again, down to ``min_match`` words.
 
