@@ -7,6 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tests.llm import layouts
 from tests.llm.corpus import by_id, prose, recorded
 from tiltbook.llm import queries
 from tiltbook.llm.html_text import extract_main_text, main_text
@@ -41,6 +42,21 @@ def test_the_article_is_found_in_any_layout(layout):
     assert main_text(LAYOUTS[layout]).split("\n") == BLOCKS
 
 
+def test_nearly_every_generated_page_gives_exactly_its_article():
+    pages = [layouts.page(seed, *layout) for seed in range(100, 110) for layout in layouts.LAYOUTS]
+    assert sum(main_text(page) == article for page, article in pages) >= 0.99 * len(pages)
+
+
+@pytest.mark.parametrize("subject", ["Comments", "Advertisement"])
+def test_a_section_about_furniture_is_part_of_the_article(subject):
+    page = f"<div>{ARTICLE}<section><h2>{subject}</h2><p>{prose(4, 2)}</p></section></div>"
+    assert main_text(page).split("\n") == [*BLOCKS, subject, prose(4, 2)]
+
+
+def test_the_label_of_an_advert_takes_no_article_text_with_it():
+    assert main_text(f"<div><h1>{BLOCKS[0]}</h1><div><div>Advertisement</div>{BODY}</div></div>").split("\n") == BLOCKS
+
+
 def test_references_white_space_and_inline_markup():
     page = "<title>No</title><p> Fish &amp;\n\t<b>ch</b>ips&nbsp;&#233; <a href=x>here</a> <script>'</p>'</script>&lt;3"
     assert main_text(page) == "Fish & chips é here <3"

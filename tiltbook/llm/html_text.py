@@ -2,11 +2,13 @@
 
 Parser events cut a page into lines, one for each block of text. A line's ratio of text to tags is smoothed with its
 neighbours', and the ratios are split into a low and a high cluster. The element that holds most of the high cluster is
-the content region. Its short lines stay too, however low their own ratios are.
+the content region. Its short lines stay too, however low their own ratios are. Furniture within it goes: boxes that
+their tag, name or first line gives away, and those that are mostly links.
 """
 
 import re
 from collections import Counter
+from collections.abc import Iterable, Iterator
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -39,6 +41,12 @@ _FURNITURE_WORDS = frozenset(
     comment comments reply replies responses discussion""".split()
 )
 _ARTICLE_WORDS = frozenset("article post entry story".split())
+# What the first line of an advert or of a thread of comments says, in English, German, Spanish and French.
+_ADVERT_LABEL = re.compile(r"(?i)\W*(?:advertisement|sponsored(?: content)?|anzeige|werbung|publicidad|publicité)\W*")
+_THREAD_LABEL = re.compile(
+    r"(?i)(?:\d+ |reader )?(?:comments?|kommentare?|comentarios?|commentaires?)(?: \(\d+\))?:?"
+    r"|\d+ (?:repl(?:y|ies)|responses?)|leave a (?:comment|reply)"
+)
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _OPEN_MARKUP = re.compile("<[A-Za-z/!?]")
@@ -49,6 +57,8 @@ _FEED_CHARS = 1 << 16
 _KERNEL = np.exp(-0.5 * np.arange(-2, 3) ** 2)
 _MAX_LINKED_SHARE = 0.6
 _MAX_LINES_AFTER_TITLE = 4
+_MAX_ADVERT_CHARS = 300
+_MIN_LINKS_IN_BOX = 3
 # A region with the title outweighs one without, such as unmarked comments, of up to so many times its text.
 _TITLE_BONUS = 4
 
@@ -88,6 +98,8 @@ def main_text(html: str) -> str:
     for i in content:
         weights[page.lines[i].block.region] += int(own_chars[i])
     chosen = _with_title(page, _lines_of_main_region(page, weights), link_list)
+    if link_list[chosen].sum() >= _MIN_LINKS_IN_BOX:
+        furniture |= _lines_in(page, _link_boxes(page, link_list, own_chars, own_chars[chosen].sum()))
     return "\n".join(page.lines[i].text for i in chosen if not furniture[i] and stays(i))
 
 
@@ -208,17 +220,60 @@ class _Page(HTMLParser):
 
 
 def _furniture_lines(page: _Page, chars: np.ndarray) -> np.ndarray:
-    """Which lines lie in a marked element, other than one that wraps both the page's title and most of its text."""
+    """Which lines lie in a labelled box, or in a marked one unless it wraps the page's title and most of its text."""
     below = [0, *np.cumsum(chars).tolist()]
     landmarks = (element.first for tag in ("main", "h1", "article") for element in page.elements if element.tag == tag)
     landmark = next(landmarks, -1)
-    depth = np.zeros(len(chars) + 1, np.int64)
-    for element in page.elements:
-        if element.furniture:
-            first, end = element.first, element.end
-            if not (first <= landmark < end and 2 * (below[end] - below[first]) > below[-1]):
-                depth[first] += 1
-                depth[end] -= 1
+
+    def wraps_page(box: _Element) -> bool:
+        return box.first <= landmark < box.end and 2 * (below[box.end] - below[box.first]) > below[-1]
+
+    marked = [range(box.first, box.end) for box in page.elements if box.furniture and not wraps_page(box)]
+    return _lines_in(page, [*marked, *_labelled_boxes(page, below)])
+
+
+def _labelled_boxes(page: _Page, chars_below: list[int]) -> Iterator[range]:
+    """The lines of the adverts and threads that begin by saying what they are."""
+    for i, line in enumerate(page.lines):
+        block = line.block
+        if block.tag in ("p", "div") and _ADVERT_LABEL.fullmatch(line.text):
+            box = _box_around(block)
+            is_small = chars_below[box.end] - chars_below[i] <= _MAX_ADVERT_CHARS
+            is_advert = box.first == i and box.tag == "div" and is_small
+            yield range(i, box.end if is_advert else i + 1)
+        elif block.tag in _HEADINGS and block.tag != "h1" and _THREAD_LABEL.fullmatch(line.text):
+            box = _box_around(block)
+            if box.first == i and box.tag in ("div", "section"):
+                # Each comment has a box of its own, whereas a section on that subject goes straight on in prose.
+                following = page.lines[i + 1].block
+                if following.parent is not box or following.tag not in _PROSE:
+                    yield range(i, box.end)
+
+
+def _box_around(block: _Element) -> _Element:
+    """The innermost element from ``block`` outwards that has several lines, or else the whole page."""
+    while block.parent and block.end - block.first < 2:
+        block = block.parent
+    return block
+
+
+def _link_boxes(page: _Page, link_list: np.ndarray, own_chars: np.ndarray, region_chars: int) -> Iterator[range]:
+    """The lines of the boxes that are mostly links, and have neither a title nor half as much text as the region."""
+    is_title = [line.block.tag == "h1" for line in page.lines]
+    below = np.cumsum([(0, 0, 0), *zip(link_list, is_title, own_chars, strict=True)], axis=0)
+    for box in page.elements:
+        if box.tag in ("div", "section"):
+            links, titles, chars = below[box.end] - below[box.first]
+            is_links = links >= _MIN_LINKS_IN_BOX and 2 * links > box.end - box.first
+            if is_links and not titles and 2 * chars < region_chars:
+                yield range(box.first, box.end)
+
+
+def _lines_in(page: _Page, boxes: Iterable[range]) -> np.ndarray:
+    depth = np.zeros(len(page.lines) + 1, np.int64)
+    for box in boxes:
+        depth[box.start] += 1
+        depth[box.stop] -= 1
     return np.cumsum(depth[:-1]) > 0
 
 
