@@ -4,7 +4,7 @@ import pytest
 
 from tests.builders import table
 from tests.compare import assert_can_scale, plan_of, rows_of
-from tiltbook.plans import books, learning, metric
+from tiltbook.plans import books, feed, learning, metric
 from tiltbook.plans.catalog import QUERIES
 from tiltbook.schemas import TABLES
 from tiltbook.sources.tables import table_path
@@ -35,3 +35,8 @@ def test_core_queries_shuffle_once_and_skip_unused_columns(spark, data_dir, quer
     plan = plan_of(query(spark, data_dir))
     assert plan.count("Exchange ") == 1
     assert "received_at" not in plan
+
+
+@pytest.mark.parametrize(("query", "tables"), [(feed.feed_dead_letters, 1), (books.resync_drift, 2)])
+def test_an_audit_plan_scans_each_of_its_tables_once(spark, data_dir, query, tables):
+    assert plan_of(query(spark, data_dir)).count("FileScan") == tables

@@ -58,32 +58,34 @@ def rejected_frames(frames: DataFrame) -> DataFrame:
     """
     kinds, kind, payload = {"diff": DIFF_KEYS, "snapshot": SNAPSHOT_KEYS}, F.col("kind"), F.col("payload")
     is_object = F.json_object_keys(payload).isNotNull() & F.json_array_length(_listed_payload()).eqNullSafe(2)
-    rejected = frames.where(~kind.isin(*kinds)).withColumn("reason", F.lit("unknown_kind"))
+    judged = frames.withColumn("reason", F.lit("unknown_kind"))
+    # The frames are read once. Each step parses those of one kind, and passes the others on as they are.
     for name, keys in kinds.items():
+        is_kind = kind.eqNullSafe(name)
         reason = (
-            F.when(payload.isNull() | (F.trim(payload) == ""), "empty")
+            F.when(~is_kind, F.col("reason"))
+            .when(reduce(and_, map(F.isnotnull, keys), F.col("is_shaped") & has_plain_levels()), None)
+            .when(payload.isNull() | (F.trim(payload) == ""), "empty")
             .when(~is_object, "bad_json")
             .when(F.array_size(F.array_except(F.lit([*keys.values()]), F.json_object_keys(payload))) > 0, "missing_key")
             .otherwise("bad_value")
         )
-        parsed = _with_levels(_with_fields(frames.where(kind == name), keys))
-        is_sound = reduce(and_, map(F.isnotnull, keys), F.col("is_shaped") & has_plain_levels())
-        unsound = parsed.where(~is_sound.eqNullSafe(True))
-        rejected = rejected.unionByName(unsound.select(*frames.columns, reason.alias("reason")))
-    return rejected.distinct()
+        parsed = _with_levels(_with_fields(judged, keys, F.when(is_kind, _listed_payload())))
+        judged = with_columns_once(parsed, {"reason": reason}).select(*judged.columns)
+    return judged.where(F.col("reason").isNotNull()).distinct()
 
 
 def _parse(frames: DataFrame, keys: Mapping[str, str]) -> DataFrame:
-    return _with_levels(_with_fields(frames, keys).where("is_shaped").select(*_ENVELOPE, *keys))
+    return _with_levels(_with_fields(frames, keys, _listed_payload()).where("is_shaped").select(*_ENVELOPE, *keys))
 
 
-def _with_fields(frames: DataFrame, keys: Mapping[str, str]) -> DataFrame:
-    """Add the values of ``keys``, and whether the payload ``is_shaped`` as one object with sides of pairs."""
+def _with_fields(frames: DataFrame, keys: Mapping[str, str], listed: Column) -> DataFrame:
+    """Add the values of ``keys`` in a ``listed`` payload, and whether it ``is_shaped`` as one object with pairs."""
     types = {name: "array<array<string>>" if name in _SIDES else "bigint" for name in keys}
     as_sent = ", ".join(f"{keys[name]}: {kind}" for name, kind in types.items())
     as_named = ", ".join(f"{name}: {kind}" for name, kind in types.items())
     # The cast renames by position, because Spark cannot tell the fields U and u apart by name.
-    values = F.from_json(_listed_payload(), f"array<struct<{as_sent}>>", _STRICT_JSON)
+    values = F.from_json(listed, f"array<struct<{as_sent}>>", _STRICT_JSON)
     is_single = (F.array_size("values") == 2) & F.get("values", 1).isNull()
     return (
         with_columns_once(frames, {"values": values.cast(f"array<struct<{as_named}>>")})
