@@ -9,7 +9,7 @@ from tests.compare import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, recorded, sentences
 from tiltbook.llm import queries
 from tiltbook.llm.decontamination import drop_contaminated, find_leaks, flag_contaminated
-from tiltbook.llm.tiling import SeedIndex, Words, greedy_tiles
+from tiltbook.llm.tiling import SeedIndex, Words
 
 
 def plain_tiles(doc, item, min_match):
@@ -36,11 +36,9 @@ def benchmark(spark, texts, ids=None):
 @settings(max_examples=200, deadline=None)
 @given(st.lists(st.integers(0, 2), max_size=40), st.lists(st.integers(0, 2), max_size=25), st.integers(1, 4))
 def test_tiling_matches_the_naive_greedy_search(doc, item, min_match):
-    sides = [Words(np.array(words, np.int64), np.arange(len(words))) for words in (doc, item)]
-    assert greedy_tiles(*sides, min_match) == plain_tiles(doc, item, min_match)
     for text in (doc, doc[:9] + item + doc[9:15] + item):
         index = SeedIndex(Words(np.array(text, np.int64), np.arange(len(text))), min_match)
-        assert index.tiles(sides[1].words) == plain_tiles(text, item, min_match)
+        assert index.tiles(np.array(item, np.int64)) == plain_tiles(text, item, min_match)
 
 
 def test_no_tile_spans_words_that_an_excerpt_leaves_out():
@@ -48,6 +46,25 @@ def test_no_tile_spans_words_that_an_excerpt_leaves_out():
     assert index.tiles(np.arange(6)) == [(0, 0, 3), (7, 3, 3)]
 
 
+def test_a_run_of_common_seeds_is_found_behind_all_their_other_places():
+    text = [0, 1, 8, 1, 2, 9] * 500 + [0, 1, 2]
+    assert SeedIndex(Words(np.array(text), np.arange(len(text))), 2).tiles(np.arange(3)) == [(3000, 0, 3)]
+
+
+def test_partly_quoted_items_do_not_visit_every_copy_of_their_template(monkeypatch):
+    items = np.column_stack([np.tile(np.arange(6), (20_000, 1)), 6 + np.arange(400_000).reshape(-1, 20)])
+    quoted = np.delete(items, [6, 20], axis=1).ravel()
+    index, visited, with_hash = SeedIndex(Words(quoted, np.arange(len(quoted))), 4), [], Words.with_hash
+
+    def counting(words, starts, *run):
+        visited.append(len(starts))
+        return with_hash(words, starts, *run)
+
+    monkeypatch.setattr(Words, "with_hash", counting)
+    assert index.tiles(items[1000]) == [(24_006, 7, 13), (0, 0, 6), (24_019, 21, 5)]
+    assert 0 < sum(visited) < 200
+
+
 def test_no_pair_is_lost_to_the_filter_or_to_shared_templates(spark, salted):
     rng = random.Random(1)
     template = list("abcdeab")

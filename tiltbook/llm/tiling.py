@@ -1,7 +1,8 @@
 """Greedy string tiling with running Karp-Rabin hashes (Wise, 1993), on words that are 64-bit numbers."""
 
 import re
-from bisect import bisect_left
+from collections.abc import Iterator
+from heapq import heappop, heappush
 from typing import NamedTuple
 
 import numpy as np
@@ -13,6 +14,7 @@ _INVERSE = pow(_BASE, -1, 1 << 64)
 _UNSPACED = re.compile(r"[\u3040-\u30ff\u3400-\u9fff]")
 # A long text is hashed in pieces that end between words.
 _PIECE = re.compile(r".{1,500000}\w*", re.DOTALL)
+_FIRST_PLACES = 64
 
 
 class Tile(NamedTuple):
@@ -53,81 +55,109 @@ class Words:
         starts = np.flatnonzero(self.positions[length - 1 :] - self.positions[:count] == length - 1)
         return starts, self._hash.between(starts, starts + length)
 
-    def find(self, other: "Words", starts: np.ndarray) -> int | None:
-        """The position of the first of the indexes ``starts`` from which all words of ``other`` follow, if any."""
-        length = len(other.words)
+    def hash_of(self, start: int, length: int) -> np.ndarray:
+        """The hash of one run, as an array of one number."""
+        return self._hash.between(np.array([start]), np.array([start + length]))
+
+    def with_hash(self, starts: np.ndarray, length: int, run_hash: np.ndarray) -> np.ndarray:
+        """Those of the indexes ``starts`` from which ``length`` adjacent words follow that have ``run_hash``."""
         starts = starts[(starts >= 0) & (starts + length <= len(self.words))]
         adjacent = self.positions[starts + length - 1] - self.positions[starts] == length - 1
-        for start in starts[adjacent & (self._hash.between(starts, starts + length) == other.windows(length)[1])]:
-            if np.array_equal(self.words[start : start + length], other.words):
-                return int(self.positions[start])
-        return None
-
-    def without(self, marked: np.ndarray) -> "Words":
-        return Words(self.words[~marked], self.positions[~marked])
+        return starts[adjacent & (self._hash.between(starts, starts + length) == run_hash)]
 
 
 class SeedIndex:
-    """A text's runs of ``length`` words in the order of their hashes, to compare one long text with many items."""
+    """A text's runs of ``min_match`` words in the order of their hashes, to compare one long text with many items."""
 
-    def __init__(self, text: Words, length: int):
-        starts, seeds = text.windows(length)
+    def __init__(self, text: Words, min_match: int):
+        starts, seeds = text.windows(min_match)
         order = np.argsort(seeds, kind="stable")
-        self._text, self._length, self._starts, self._seeds = text, length, starts[order], seeds[order]
+        self.text, self.min_match, self.starts, self.seeds = text, min_match, starts[order], seeds[order]
 
     def tiles(self, words: np.ndarray) -> list[Tile]:
-        """The ``greedy_tiles`` of the text and an item's ``words``, sought only in the runs that both have.
+        """Mark the longest run of unmarked words that the text and an item have, again and again, down to a seed.
 
-        The longest possible tile is the whole item. It is looked for at the item's rarest run alone, so a template
-        that the text repeats before every item costs nothing there.
+        Of equally long runs, the earliest in the item goes first, and then the earliest in the text. Each word of the
+        item waits in a queue with a bound on its run. Marks only shorten runs, so one that meets its bound is next.
         """
-        item = Words(words, np.arange(len(words)))
-        seeds, offsets = np.unique(item.windows(self._length)[1], return_index=True)
-        if not len(seeds):
-            return []
-        lows, highs = (np.searchsorted(self._seeds, seeds, side) for side in ("left", "right"))
-        counts = highs - lows
-        rarest = counts.argmin()
-        start = self._text.find(item, self._starts[lows[rarest] : highs[rarest]] - offsets[rarest])
-        if start is not None:
-            return [Tile(start, 0, len(words))]
-
-        starts = self._starts[np.repeat(highs - np.cumsum(counts), counts) + np.arange(counts.sum())]
-        shared = np.unique(starts[:, None] + np.arange(self._length))
-        return greedy_tiles(Words(self._text.words[shared], self._text.positions[shared]), item, self._length)
-
-
-def greedy_tiles(doc: Words, item: Words, min_match: int) -> list[Tile]:
-    """Mark the longest common runs of unmarked words, again and again, down to ``min_match`` words.
-
-    Of equally long runs, the earliest in the item goes first, and then the earliest in the document.
-    """
-    tiles: list[Tile] = []
-    length = min(len(doc.words), len(item.words)) + 1
-    while (length := _longest_match(doc, item, range(min_match, length))) >= min_match:
-        doc_marked, item_marked = np.zeros(len(doc.words), bool), np.zeros(len(item.words), bool)
-        (doc_starts, doc_hashes), (item_starts, item_hashes) = doc.windows(length), item.windows(length)
-        shared = np.isin(item_hashes, doc_hashes)
-        for i, window_hash in zip(item_starts[shared], item_hashes[shared], strict=True):
-            if item_marked[i : i + length].any():
+        tiling = _Tiling(self, Words(words, np.arange(len(words))))
+        queue = sorted((-length, start) for start, length in tiling.bounds())
+        while queue:
+            negated, start = heappop(queue)
+            bound = tiling.unmarked_words(start, -negated)
+            if bound < self.min_match:
                 continue
-            for d in doc_starts[doc_hashes == window_hash]:
-                in_doc, in_item = slice(d, d + length), slice(i, i + length)
-                if not doc_marked[in_doc].any() and np.array_equal(doc.words[in_doc], item.words[in_item]):
-                    doc_marked[in_doc] = item_marked[in_item] = True
-                    tiles.append(Tile(int(doc.positions[d]), int(item.positions[i]), length))
-                    break
-        doc, item = doc.without(doc_marked), item.without(item_marked)
-    return tiles
-
-
-def _longest_match(doc: Words, item: Words, lengths: range) -> int:
-    """The greatest of ``lengths`` at which two windows have one hash, or less than all of them."""
-
-    def has_no_match(length: int) -> bool:
-        return not np.isin(item.windows(length)[1], doc.windows(length)[1]).any()
-
-    return lengths.start + bisect_left(lengths, True, key=has_no_match) - 1
+            length, place = tiling.longest_run(start, bound)
+            if length == -negated:
+                tiling.mark(place, start, length)
+            elif length:
+                heappush(queue, (-length, start))
+        return tiling.tiles
+
+
+class _Tiling:
+    """The ``tiles`` of one text and one item so far, and the search for runs among the words that they leave."""
+
+    def __init__(self, index: SeedIndex, item: Words):
+        self.tiles: list[Tile] = []
+        self._index, self._item = index, item
+        seeds = item.windows(index.min_match)[1]
+        self._lows = np.searchsorted(index.seeds, seeds, "left")
+        self._counts = np.searchsorted(index.seeds, seeds, "right") - self._lows
+        self._text_marks: set[int] = set()
+        self._item_marks = bytearray(len(item.words))
+        # For a first seed, the latest run that had no free place. Marks only grow, so it will never have one.
+        self._missed: dict[int, np.ndarray] = {}
+
+    def bounds(self) -> Iterator[tuple[int, int]]:
+        """The start of each seed that the text has too, and the number of words that such seeds span from there."""
+        starts = np.flatnonzero(self._counts)
+        absent = np.append(np.flatnonzero(self._counts == 0), len(self._counts))
+        lengths = absent[np.searchsorted(absent, starts)] - starts + self._index.min_match - 1
+        return zip(starts.tolist(), lengths.tolist(), strict=True)
+
+    def unmarked_words(self, start: int, most: int) -> int:
+        """How many words of the item are unmarked in a row from ``start``, up to ``most``."""
+        mark = self._item_marks.find(1, start, start + most)
+        return most if mark < 0 else mark - start
+
+    def longest_run(self, start: int, bound: int) -> tuple[int, int | None]:
+        """The length of the item's longest run from ``start`` that is free in the text, or 0, and its place there."""
+        words, seed = self._item.words[start:], int(self._lows[start])
+        if (missed := self._missed.get(seed)) is not None and np.array_equal(words[: len(missed)], missed):
+            bound = min(bound, len(missed) - 1)
+        best, low, length = (0, None), self._index.min_match, bound
+        while low <= bound:
+            place = self._first_free(start, length)
+            if place is None:
+                bound, self._missed[seed] = length - 1, words[:length]
+            else:
+                best, low = (length, place), length + 1
+            length = (low + bound) // 2
+        return best
+
+    def mark(self, place: int, start: int, length: int) -> None:
+        self.tiles.append(Tile(int(self._index.text.positions[place]), start, length))
+        self._text_marks.update(range(place, place + length))
+        self._item_marks[start : start + length] = b"\1" * length
+
+    def _first_free(self, start: int, length: int) -> int | None:
+        """The first index at which the text has a run of the item, all unmarked.
+
+        Only the places of the run's rarest seed are tried, in growing steps, so a template that the text repeats
+        before every item costs about as much as one that it has once.
+        """
+        text, run = self._index.text, self._item.words[start : start + length]
+        run_hash = self._item.hash_of(start, length)
+        rarest = start + int(self._counts[start : start + length - self._index.min_match + 1].argmin())
+        places, step = self._index.starts[self._lows[rarest] :][: self._counts[rarest]], _FIRST_PLACES
+        while len(places):
+            for place in text.with_hash(places[:step] - (rarest - start), length, run_hash).tolist():
+                is_free = self._text_marks.isdisjoint(range(place, place + length))
+                if is_free and np.array_equal(text.words[place : place + length], run):
+                    return place
+            places, step = places[step:], 4 * step
+        return None
 
 
 def _word_hashes(text: str) -> np.ndarray:
