@@ -1,3 +1,4 @@
+import base64
 import os
 import random
 
@@ -50,6 +51,23 @@ def test_words_far_longer_than_the_window(tokenizer):
     assert_like_library(tokenizer, ["a" * length + "b", f"x {letters} y", "!" * (length + 1), "é日" * length])
 
 
+def test_long_stretches_without_white_space_are_read_in_short_chunks(tokenizer, monkeypatch):
+    rng, encoder, seen = random.Random(4), tokenizer[1], []
+    words = encoder._words
+    monkeypatch.setattr(encoder, "_words", lambda chunk: seen.append(len(chunk)) or words(chunk))
+    chinese = "".join(rng.choices("天地玄黄宇宙洪荒の，。、", k=30_000))
+    assert_like_library(tokenizer, [base64.b64encode(rng.randbytes(60_000)).decode(), chinese])
+    assert max(seen) < 2000
+
+
+def test_no_cut_within_a_stretch_changes_a_token(tokenizer, monkeypatch):
+    monkeypatch.setattr(bpe, "_LONG_CHUNK_BYTES", 1)
+    monkeypatch.setattr(bpe, "_NEW_BYTES_PER_STEP", 4096)
+    rng = random.Random(5)
+    parts = [*"aZst'19½<|>=.é五の。，Σİ \xa0\u0301\u0338\u3099", "'ll", "<|endoftext|>", "<|startoftext|>"]
+    assert_like_library(tokenizer, ["".join(rng.choices(parts, k=200)) for _ in range(300)])
+
+
 def test_the_lookahead_is_sufficient_for_random_merge_lists():
     rng = random.Random(2)
     for _ in range(60):

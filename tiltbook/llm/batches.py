@@ -11,13 +11,13 @@ from pyspark.sql.types import DataType
 _SLICE_BYTES = 4 << 20
 
 
-def slices[T: (pa.Array, pa.RecordBatch)](batch: T) -> Iterator[T]:
-    """``batch`` in parts of a few megabytes, or of one row."""
-    if len(batch) <= 1 or batch.nbytes <= _SLICE_BYTES:
+def slices[T: (pa.Array, pa.RecordBatch)](batch: T, max_bytes: int = _SLICE_BYTES) -> Iterator[T]:
+    """``batch`` in parts of at most ``max_bytes``, or of one row."""
+    if len(batch) <= 1 or batch.nbytes <= max_bytes:
         yield batch
     else:
-        yield from slices(batch.slice(0, len(batch) // 2))
-        yield from slices(batch.slice(len(batch) // 2))
+        yield from slices(batch.slice(0, len(batch) // 2), max_bytes)
+        yield from slices(batch.slice(len(batch) // 2), max_bytes)
 
 
 def map_batches(column: Column, function: Callable[[pa.Array], pa.Array], result_type: str) -> Column:

@@ -9,6 +9,7 @@ import re
 from collections.abc import Iterable, Iterator
 from itertools import chain
 from pathlib import Path
+from string import digits, punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tiltbook.llm.batches import map_batches
+from tiltbook.llm.batches import map_batches, slices
 from tiltbook.llm.columns import whole_text, with_fields
 from tiltbook.llm.transducer import MergeTransducer
 
@@ -30,6 +31,11 @@ _BYTE_OF = {chr(byte): byte for byte in _PRINTABLE} | {
 _FIRST_ADDED_SYMBOL = 0x200
 # The last but one byte of each white-space character outside ASCII.
 _WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xC2)
+# In UTF-8: a common Han character or a hiragana, and the commas and the full stop that are written after them.
+_UNSPACED_LETTER = rb"[\xe5-\xe8][\x80-\xbf]{2}|\xe3\x81[\x81-\xbf]"
+_UNSPACED_STOP = "、|，|。".encode()
+_LONG_CHUNK_BYTES = 1024
+_NEW_BYTES_PER_STEP = 1 << 20
 _MAX_REMEMBERED_CHUNKS = 500_000
 _DECODED_IDS_PER_STEP = 65_536
 
@@ -68,7 +74,9 @@ def token_count(text: Column, tokenizer_path: str) -> Column:
 class Encoder:
     """Encodes batches of texts with a byte-level BPE file of the ``tokenizers`` library.
 
-    Texts are cut where white space begins. Each distinct chunk is encoded once, and a bounded number are remembered.
+    Texts are cut where white space begins. A long stretch without any, such as minified code, base64 or Chinese, is
+    also cut where a letter meets a digit or punctuation. Each distinct chunk is encoded once, a bounded number at a
+    time, and a bounded number are remembered.
     """
 
     def __init__(self, tokenizer_path: str):
@@ -90,16 +98,18 @@ class Encoder:
             self._last_ids[ord(symbol)] = vocabulary[token]
 
         self._known_chunks, self._known_ids = pa.array([], pa.large_string()), pa.array([], pa.list_(pa.int32()))
-        probe = ["One,", " 22.", "\n\nthree", "\tfour", "  five"]
+        self._word_end = _word_end_pattern(added)
+        probe = ["One", ",", " 22.", "\n\nthree", "3", "\tfour", "'s", "  five五", "。"]
         if self._words("".join(probe)) != [word for chunk in probe for word in self._words(chunk)]:
-            raise ValueError("this tokenizer's words do not end where white space begins")
+            raise ValueError("this tokenizer's words do not end where white space, digits and punctuation begin")
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text, none of which may be null."""
-        chunks, text_offsets = _cut_at_white_space(texts)
+        chunks, text_offsets = _cut_into_chunks(texts, self._word_end)
         known = len(self._known_chunks)
         coded = pa.concat_arrays([self._known_chunks, chunks]).dictionary_encode()
-        ids = pa.concat_arrays([self._known_ids, self._encode_chunks(coded.dictionary[known:])])
+        steps = slices(coded.dictionary[known:], _NEW_BYTES_PER_STEP)
+        ids = pa.concat_arrays([self._known_ids, *map(self._encode_chunks, steps)])
         self._known_chunks = coded.dictionary.slice(0, _MAX_REMEMBERED_CHUNKS)
         self._known_ids = ids.slice(0, _MAX_REMEMBERED_CHUNKS)
         return _concatenated(ids.take(coded.indices[known:]), text_offsets)
@@ -191,8 +201,19 @@ def _vocabulary(spec: dict) -> dict[str, int]:
     return spec["model"]["vocab"] | {token["content"]: token["id"] for token in spec["added_tokens"]}
 
 
-def _cut_at_white_space(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The texts cut wherever ASCII white space follows anything but white space, and each text's first chunk."""
+def _word_end_pattern(added_tokens: list[str]) -> re.Pattern[bytes]:
+    """Matches a digit or punctuation after a letter, unless the two could be part of an added token."""
+    added = "".join(added_tokens)
+    stops = "|".join(re.escape(stop) for stop in digits + punctuation if stop not in added) or "(?!)"
+    pattern = f"(?<=[A-Za-z])(?:{stops})".encode()
+    return re.compile(pattern + b"|(?<=%b)(?:%b)" % (_UNSPACED_LETTER, _UNSPACED_STOP) if added.isascii() else pattern)
+
+
+def _cut_into_chunks(texts: pa.Array, word_end: re.Pattern[bytes]) -> tuple[pa.Array, np.ndarray]:
+    """The chunks of all texts, and each text's first chunk.
+
+    A chunk ends wherever ASCII white space follows anything but white space, or once it is long at a ``word_end``.
+    """
     texts = pa.concat_arrays([texts.cast(pa.large_string())])
     text_starts = np.frombuffer(texts.buffers()[1], np.int64, len(texts) + 1)
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8, text_starts[-1])
@@ -202,6 +223,13 @@ def _cut_at_white_space(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     is_start[cuts] = (data[cuts - 1] < 0x80) | ~np.isin(data[cuts - 2], _WIDE_SPACE_BYTES)
     is_start[text_starts] = True
     starts = np.flatnonzero(is_start)
+    long_chunks = np.flatnonzero(np.diff(starts) > _LONG_CHUNK_BYTES)
+    for at, end in zip(starts[long_chunks].tolist(), starts[long_chunks + 1].tolist(), strict=True):
+        while cut := word_end.search(data, at + _LONG_CHUNK_BYTES, end):
+            at = cut.start()
+            is_start[at] = True
+    if len(long_chunks):
+        starts = np.flatnonzero(is_start)
     chunks = pa.LargeStringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), pa.py_buffer(data))
     return chunks, np.searchsorted(starts, text_starts)
 
