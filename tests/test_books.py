@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 
 from tests import plain
 from tests.builders import DELETE, at, diff, levels, snapshot, table
-from tests.compare import assert_matches_sql, assert_same_rows, rows_of, sql_rows
+from tests.compare import assert_matches_sql, assert_same_rows, plan_of, rows_of, sql_rows
+from tiltbook.execution import session_settings
 from tiltbook.jobs.book_store import BookStore
 from tiltbook.operators.levels import book_as_of
 from tiltbook.operators.replay import publish_books
-from tiltbook.operators.sequencing import session_log, slice_sessions
+from tiltbook.operators.sequencing import TASK_ENTRIES, session_log, slice_sessions
+from tiltbook.operators.slicing import MIN_SLICE_ROWS
 from tiltbook.plans import books, books_sql
 from tiltbook.sources.tables import read_table, table_path
 
@@ -28,6 +30,13 @@ def random_dir(spark, tmp_path_factory):
     return folder
 
 
+@pytest.fixture
+def small_tasks(spark):
+    """Give a task only a few hundred entries, so that a small log needs many tasks, as a large one does."""
+    with session_settings(spark, {TASK_ENTRIES: "500"}):
+        yield
+
+
 def test_hand_worked_session(spark):
     start = [snapshot(100, "100:5 99:3", "101:1 102:4")]
     diffs = [
@@ -138,6 +147,38 @@ def test_a_hot_session_is_cut_evenly_and_others_stay_whole(spark):
     assert max(row[2] for row in sizes) < 600_000 / 14
 
 
+@pytest.mark.parametrize("sessions", [100, 400])
+def test_a_task_gets_no_more_books_when_the_log_grows(spark, small_tasks, tmp_path, sessions):
+    side, folder = " ".join(f"{price}:1" for price in range(1, 25)), str(tmp_path)
+    snapshots = [snapshot(0, bids=side, session=session) for session in range(sessions)]
+    diffs = [diff(session, 1, 1, asks=side, session=session) for session in range(sessions)]
+    for name, rows in [("depth_snapshots", snapshots), ("depth_diffs", diffs)]:
+        table(spark, name, rows).write.parquet(table_path(folder, name))
+    for query in (books.final_books, books.top_levels, books.snapshot_levels, books.level_versions):
+        tasks = query(spark, folder).groupBy(F.spark_partition_id()).agg(F.count_distinct("session_id"))
+        sizes = [size for _, size in rows_of(tasks)]
+        assert sum(sizes) == sessions
+        assert max(sizes) <= 40, query.__name__
+    for query in (books.final_books, books.rebuild_books):
+        assert plan_of(query(spark, folder)).count("Exchange ") == 1
+
+
+def test_slices_do_not_grow_with_a_long_session(spark, small_tasks):
+    side = " ".join(f"{price}:1" for price in range(1, 25))
+    with session_settings(spark, {MIN_SLICE_ROWS: "3"}):
+        log = log_of(spark, [snapshot(0)], [diff(seq, seq, seq, side) for seq in range(1, 801)])
+    sizes = [size for _, size in rows_of(log.diffs().groupBy("slice").agg(F.sum(F.array_size("bids"))))]
+    assert sum(sizes) == 800 * 24
+    assert max(sizes) <= 500
+
+
+@pytest.mark.parametrize(
+    "name", ["final_books", "top_levels", "book_as_of", "rebuild_books", "level_versions", "merge_book_levels"]
+)
+def test_small_tasks_change_no_result(spark, whole_or_sliced, small_tasks, random_dir, name):
+    assert assert_matches_sql(getattr(books, name)(spark, random_dir), random_dir, getattr(books_sql, name.upper()))
+
+
 def test_book_as_of_uses_the_latest_session_before_the_instant(spark):
     snapshots = [
         snapshot(1, "5:1", session=1, received=0),

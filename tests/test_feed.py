@@ -1,16 +1,19 @@
 """Parsing the JSON feed, and the batch and streaming jobs that start from it."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import plain
 from tests.builders import DELETE, at, diff, snapshot, table
 from tests.compare import assert_same_rows, rows_of
 from tests.streams import forget_last_commit
+from tiltbook.execution import session_settings
 from tiltbook.functions.clock import DAY
 from tiltbook.jobs.book_store import SKIPPED_DIFFS, BookStore
 from tiltbook.jobs.feed import backfill_imbalance, publish_feed
 from tiltbook.operators.replay import publish_books
-from tiltbook.sources.feed import read_diffs, read_snapshots, rejected_frames
+from tiltbook.operators.sequencing import TASK_ENTRIES
+from tiltbook.sources.feed import feed_log, read_diffs, read_snapshots, rejected_frames
 from tiltbook.sources.history import read_hours
 from tiltbook.sources.latest import LatestTable
 from tiltbook.sources.tables import deliver, read_written
@@ -35,6 +38,17 @@ def deliveries(spark, tmp_path):
         yield deliver(table(spark, "feed_capture", part), f"{tmp_path}/inbox")
 
 
+def test_a_capture_is_spread_by_the_entries_of_its_frames(spark):
+    side = " ".join(f"{price}:1" for price in range(1, 49))
+    snapshots = [snapshot(0, session=session) for session in range(200)]
+    diffs = [diff(session, 1, 1, side, session=session) for session in range(200)]
+    with session_settings(spark, {TASK_ENTRIES: "500"}):
+        log = feed_log(table(spark, "feed_capture", plain.to_frames(snapshots, diffs)))
+    sizes = [size for _, size in rows_of(log.diffs().groupBy(F.spark_partition_id()).agg(F.count("status")))]
+    assert sum(sizes) == 200
+    assert max(sizes) <= 40
+
+
 def test_diff_frames_are_read_strictly(spark):
     good = '{"E":1,"U":2,"u":3,"b":[["1.5","2"]],"a":[]}'
     accepted = [

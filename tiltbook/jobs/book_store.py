@@ -27,6 +27,7 @@ from tiltbook.operators.sequencing import (
     NO_SNAPSHOT,
     STALE,
     SessionLog,
+    level_partitions,
     sequence,
     slice_sessions,
     snapshot_openings,
@@ -99,18 +100,20 @@ class BookStore:
 
         A session's diffs must come in loads of rising ``arrival_seq``. A retried load starts again from
         the load before it. ``arrivals`` is any cheap table of the messages' sessions and ``arrival_seq``.
+        If it also has their ``bids`` and ``asks``, or a count of their ``entries``, tasks are sized by those.
         """
-        openings, arrivals = snapshot_openings(snapshots), arrivals.select(*SESSION, "arrival_seq")
         folders = dict(self._index.read(load_id - 1).collect()) if load_id > 0 else {}
         touched = arrivals.agg(F.collect_set(_bucket())).first()[0] if folders else []
         reached = {bucket: folders[bucket] for bucket in touched if bucket in folders}
         saved = self._read(reached)
+        has_levels = self._keep_levels != "none"
+        partitions = level_partitions(arrivals, saved) if has_levels else None
+        openings, arrivals = snapshot_openings(snapshots), arrivals.select(*SESSION, "arrival_seq")
         if reached:
             openings, diffs = _resume(saved, openings, diffs)
             # Saved levels weigh like diffs, so that a session with a very deep book is sliced as well.
             arrivals = arrivals.unionByName(saved.where(F.col("part") != "cursor").select(*arrivals.columns))
-        has_levels = self._keep_levels != "none"
-        log = sequence(openings, diffs, slice_sessions(arrivals), with_levels=has_levels)
+        log = sequence(openings, diffs, slice_sessions(arrivals, partitions), with_levels=has_levels)
         with cached(log.rows):
             buckets, skipped = log.rows.agg(F.collect_set(_bucket()), F.count_if(_is_skipped())).first()
             if (folders.keys() - reached).intersection(buckets):

@@ -8,7 +8,7 @@ from tiltbook.jobs.book_store import BookStore
 from tiltbook.operators.imbalance import windowed_imbalance
 from tiltbook.operators.replay import publish_books
 from tiltbook.schemas import POSITION, SESSION
-from tiltbook.sources.feed import feed_log, read_diffs, read_snapshots, rejected_frames
+from tiltbook.sources.feed import feed_log, frame_arrivals, read_diffs, read_snapshots, rejected_frames
 from tiltbook.sources.history import upsert_hours
 from tiltbook.sources.latest import LatestTable
 from tiltbook.sources.sinks import append_new
@@ -51,4 +51,4 @@ def triage_frames(frames: DataFrame, output: str) -> None:
 
 def merge_feed_levels(frames: DataFrame, path: str) -> None:
     """Merge the next part of a capture into a table of every session's current price levels."""
-    BookStore(frames.sparkSession, path).merge(read_snapshots(frames), read_diffs(frames), frames)
+    BookStore(frames.sparkSession, path).merge(read_snapshots(frames), read_diffs(frames), frame_arrivals(frames))

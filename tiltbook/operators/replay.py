@@ -38,8 +38,7 @@ def publish_books(log: SessionLog, depth: int = PUBLISHED_DEPTH) -> DataFrame:
     writes = F.col("opening") | (F.col("status") == APPLIED)
     group = [*SESSION, *log.slices.columns]
     steps = (
-        rows.where((writes | F.col("publishes")) & ~F.col("slice").eqNullSafe(_SAVED_SLICE))
-        .repartition(*group)
+        log.slices.distribute(rows.where((writes | F.col("publishes")) & ~F.col("slice").eqNullSafe(_SAVED_SLICE)))
         .sortWithinPartitions(*group, F.desc("opening"), "arrival_seq")
         .withColumn("last_update_id", F.greatest("id_before", "final_update_id"))
         .select(

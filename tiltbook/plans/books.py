@@ -62,7 +62,8 @@ def book_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best 20 levels a side of each session's last book, as ranked rows."""
-    best = levels.top_levels(levels.final_levels(inputs.sessions(spark, data_dir).effective()))
+    log = inputs.sessions(spark, data_dir)
+    best = levels.top_levels(levels.final_levels(log.effective(), log.slices))
     return best.select("symbol", "session_id", "side", "level_rank", "price", "quantity")
 
 

@@ -15,6 +15,7 @@ from tiltbook.functions.once import with_columns_once
 from tiltbook.operators.sequencing import (
     WARMUP_DIFFS,
     SessionLog,
+    level_partitions,
     sequence,
     slice_sessions,
     snapshot_openings,
@@ -45,9 +46,16 @@ def read_snapshots(frames: DataFrame) -> DataFrame:
     return snapshots.groupBy(*SESSION).agg(first).select("symbol", "session_id", "first.*")
 
 
+def frame_arrivals(frames: DataFrame) -> DataFrame:
+    """Each frame's session and ``arrival_seq``, and about how many ``entries`` it lists: each opens a bracket."""
+    brackets = F.octet_length("payload") - F.octet_length(F.replace("payload", F.lit("[")))
+    return frames.select(*SESSION, "arrival_seq", brackets.alias("entries"))
+
+
 def feed_log(frames: DataFrame, warmup: int = WARMUP_DIFFS) -> SessionLog:
     """Classify a whole capture. A snapshot opens its session wherever it falls among the diffs."""
-    return sequence(snapshot_openings(read_snapshots(frames)), read_diffs(frames), slice_sessions(frames), warmup)
+    slices = slice_sessions(frames, level_partitions(frame_arrivals(frames)))
+    return sequence(snapshot_openings(read_snapshots(frames)), read_diffs(frames), slices, warmup)
 
 
 def rejected_frames(frames: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from tiltbook.operators.imbalance import TOLERATED_DISORDER, measured_events, wi
 from tiltbook.operators.replay import publish_books
 from tiltbook.operators.sequencing import SessionLog
 from tiltbook.schemas import MEASURES, POSITION
-from tiltbook.sources.feed import read_diffs, read_snapshots
+from tiltbook.sources.feed import frame_arrivals, read_diffs, read_snapshots
 from tiltbook.sources.latest import LatestTable
 from tiltbook.sources.sinks import deliver_batch
 from tiltbook.sources.tables import no_rows
@@ -99,7 +99,7 @@ def _follow_sessions(
 
     def advance(batch: DataFrame, batch_id: int) -> None:
         consumers = [partial(handle, batch_id=batch_id) for handle in handlers.values()]
-        store.advance(batch_id, read_snapshots(batch), read_diffs(batch), batch, consumers)
+        store.advance(batch_id, read_snapshots(batch), read_diffs(batch), frame_arrivals(batch), consumers)
 
     return runner.each_batch(frames, "books", advance, [f"{output}/{table}" for table in (*handlers, "skipped")])
 
